@@ -93,8 +93,7 @@ def format_value(value: str, data_type: DataType, separator: str) -> str:
     if isinstance(data_type, StringType):
         needs_quotes = literal(rf'\A\z|["\r\n{re.escape(separator)}]')
         text = f"""IF({value} RLIKE {needs_quotes}, '"' || replace({value}, '"', '""') || '"', {value})"""
-    elif isinstance(data_type, DecimalType):
-        text = f"trim(to_char({value}, 'MI{'9' * (data_type.precision - data_type.scale - 1)}0.{'0' * data_type.scale}'))"
     else:
-        text = f"CAST({value} AS STRING)"
+        # Unlike CAST, this writes decimals without an exponent even where ANSI mode is off.
+        text = f"try_cast({value} AS STRING)"
     return f"coalesce({text}, '')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,6 +14,12 @@ def open_ended(end: Column | str) -> Column:
     return F.coalesce(end, F.lit(date.max))
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """A filter for a list of days that Spark pushes down to the scan."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def day_count(first: Column | str, last: Column | str) -> Column:
     """The number of days from ``first`` to ``last``, both included."""
     return F.datediff(last, first) + 1

@@ -26,6 +26,11 @@ def total(amount: Column | str, result_type: DecimalType = TOTAL) -> Column:
     return or_zero(F.sum(amount)).cast(result_type)
 
 
+def times(amount: Column | str, count: str) -> Column:
+    """MONEY times a count of rows, 0 for a null amount. A plain product with a long would lose two places."""
+    return (or_zero(amount) * F.col(count).cast(DecimalType(14, 0))).cast(SUBTOTAL)
+
+
 def rate_or_one(rate: Column | str) -> Column:
     """The multiplier for a missing rate is 1, typed so that it does not widen the product."""
     return F.coalesce(rate, F.lit(1).cast(RATE))

@@ -14,9 +14,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.operators.extracts import parse_lines, violations
+from bankmart.functions.money import times, total
+from bankmart.operators.extracts import parse_lines, typed_columns, violations
 from bankmart.operators.joins import lookup_join, measured
 from bankmart.operators.merge import union_all, upsert
+from bankmart.operators.ordering import count_copies
 from bankmart.session import run_together
 from bankmart.sources import audit
 from bankmart.sources.deliveries import read_delivery
@@ -59,13 +61,11 @@ def upsert_rows(
     warehouse: Warehouse, table: Table, changes: DataFrame, sequence: str | None = None, carried: str | None = None
 ) -> None:
     """Merge ``changes`` into a stored keyed table, rewriting only the days that they touch."""
-    stored = warehouse.read(table)
     if table.partition_by and warehouse.exists(table):
-        day = table.partition_by[0]
-        touched = stored.where(F.col(day).isin([row[day] for row in changes.select(day).distinct().collect()]))
-        warehouse.rewrite_partitions(table, upsert(touched, changes, table.key, sequence, carried))
+        days = [row[0] for row in changes.select(table.partition_by[0]).distinct().collect()]
+        warehouse.rewrite_partitions(table, upsert(warehouse.read(table, days), changes, table.key, sequence, carried))
     else:
-        warehouse.replace(table, upsert(stored, changes, table.key, sequence, carried))
+        warehouse.replace(table, upsert(warehouse.read(table), changes, table.key, sequence, carried))
 
 
 def upsert_files(warehouse: Warehouse, records: DataFrame, table: Table) -> int:
@@ -89,26 +89,41 @@ def append_files(warehouse: Warehouse, records: DataFrame, table: Table, chosen:
         return warehouse.append(table, lines.where("is_data").select("value.*"))
 
 
-def replace_postings(warehouse: Warehouse, records: DataFrame) -> int:
+def replace_postings(warehouse: Warehouse, records: DataFrame, keep_repeats: bool = False) -> int:
     """Replace all postings with those of the accepted files, if there is such a file, and return their number.
 
-    Lines of equal text count once, also across files. Text is compared before typing, so that 1.0 and
-    1.00 stay two postings.
+    Lines of equal text count once, also across files, unless ``keep_repeats``. Text is compared before
+    typing, so 1.0 and 1.00 stay two postings.
     """
     with accepted_lines(warehouse, records, POSTING_EXTRACT) as lines:
         if lines.isEmpty():
             warehouse.create(POSTINGS)
             return 0
-        distinct = lines.where("is_data").select("text", "value").distinct()
-        return warehouse.replace(POSTINGS, distinct.selectExpr("value.*", "NULL AS received_at"))
+        texts = lines.where("is_data").select("texts")
+        kept = texts if keep_repeats else texts.distinct()
+        return warehouse.replace(POSTINGS, kept.selectExpr(*typed_columns(POSTING_EXTRACT), "NULL AS received_at"))
+
+
+def collapsed_postings(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The lines and money that ``replace_postings`` would drop as repeats, per day and pair of accounts.
+
+    Two real postings can have the same text, so their sender should confirm these.
+    """
+    with accepted_lines(warehouse, records, POSTING_EXTRACT) as lines:
+        repeated = count_copies(lines.where("is_data").select("texts")).where("copies > 1")
+        dropped = repeated.selectExpr(*typed_columns(POSTING_EXTRACT), "copies - 1 AS lines")
+        amounts = [total(times(name, "lines")).alias(name) for name in ("credit_amount", "debet_amount")]
+        pairs = dropped.groupBy("oper_date", "credit_account_rk", "debet_account_rk")
+        return warehouse.note("collapsed_postings", pairs.agg(F.sum("lines").alias("dropped_lines"), *amounts)).rows
 
 
 def load_detail_layer(
-    warehouse: Warehouse, location: str, tables: Sequence[Table] = LEDGER_EXTRACTS
+    warehouse: Warehouse, location: str, tables: Sequence[Table] = LEDGER_EXTRACTS, keep_repeats: bool = False
 ) -> dict[str, int]:
     """Load the ledger files at ``location``, log each table's load, and return the rows loaded per table.
 
-    The tables load side by side, and trouble with one does not stop the others.
+    The tables load side by side, and trouble with one does not stop the others. ``keep_repeats`` is for
+    senders whose equal posting lines are separate postings.
     """
 
     def load(table: Table) -> int:
@@ -116,7 +131,7 @@ def load_detail_layer(
         if table.key:
             loaded = upsert_files(warehouse, records, table)
         else:
-            loaded = replace_postings(warehouse, records)
+            loaded = replace_postings(warehouse, records, keep_repeats)
             done.append(audit.entry(audit.TRUNCATE, table, audit.COMPLETED))
         audit.record(warehouse, *done, audit.entry(audit.UPLOAD, table, audit.COMPLETED, f"{loaded} records"))
         return loaded

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from bankmart.jobs.loads import accepted_lines, append_files
 from bankmart.operators.duplicates import first_per_key
+from bankmart.operators.extracts import text_of
 from bankmart.plans import loan_mart
 from bankmart.session import run_together
 from bankmart.sources.deliveries import read_delivery
-from bankmart.sources.warehouse import Findings, Warehouse
+from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS, STAGED_PRODUCTS, Table
 
 
@@ -45,7 +45,7 @@ def rebuild_mart(warehouse: Warehouse) -> int:
     return warehouse.replace(LOAN_MART, loan_mart.loan_holiday_info(*map(warehouse.read, (DEALS, HOLIDAYS, PRODUCTS))))
 
 
-def repair(warehouse: Warehouse, location: str, product_start_dates: Sequence[date]) -> Findings:
+def repair(warehouse: Warehouse, location: str, start_dates: Sequence[date]) -> DataFrame:
     """Load the missing deal and product versions, remove repeated products and rebuild the mart.
 
     The profile from before the repair is kept under ``findings/loan_profile``. Returns the mart rows of
@@ -56,13 +56,13 @@ def repair(warehouse: Warehouse, location: str, product_start_dates: Sequence[da
     warehouse.note("loan_profile", loan_mart.version_profile(*before))
 
     def repair_products() -> None:
-        append_files(warehouse, records, PRODUCTS, _starts_on(product_start_dates))
+        append_files(warehouse, records, PRODUCTS, _starts_on(start_dates))
         deduplicate(warehouse, PRODUCTS)
 
     run_together(warehouse.spark, partial(append_files, warehouse, records, DEALS), repair_products)
     rebuild_mart(warehouse)
-    return warehouse.report("duplicated_deals", loan_mart.duplicated_deals(warehouse.read(LOAN_MART)))
+    return warehouse.report("duplicated_deals", loan_mart.duplicated_deals(warehouse.read(LOAN_MART))).rows
 
 
 def _starts_on(days: Sequence[date]) -> Column:
-    return F.col(f"text.{loan_mart.VERSION}").isin([day.isoformat() for day in days])
+    return text_of(PRODUCTS, loan_mart.VERSION).isin([day.isoformat() for day in days])

@@ -52,18 +52,20 @@ def fill_turnover(
 
     With ``cut_off``, postings received from that time on are left for a later ``restate``.
     """
-    postings = warehouse.read(POSTINGS)
+    postings = warehouse.read(POSTINGS, period and period.days())
     if cut_off:
         postings = postings.where(~_received_since(cut_off))
     days = period.days() if period else booking_days(postings)
-    rows = turnover.account_turnover(postings, warehouse.read(ACCOUNTS), warehouse.read(RATES), period, rules.open_ended_rates)
+    accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
+    rows = turnover.account_turnover(postings, accounts, rates, period, rules.open_ended_rates)
     with audit.audited_run(warehouse, audit.FILL_TURNOVER, [_target(day) for day in days]):
         return _replace_days(warehouse, TURNOVER, rows, days, [ACCOUNTS, RATES])
 
 
 def fill_turnover_strictly(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """``fill_turnover``, refusing each day on which a moving account or its rate has several versions in force."""
-    postings, accounts, rates = (warehouse.read(table) for table in (POSTINGS, ACCOUNTS, RATES))
+    postings = warehouse.read(POSTINGS, period and period.days())
+    accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
     rows = turnover.with_clash(turnover.account_turnover(postings, accounts, rates, period), accounts, rates, period)
     days = period.days() if period else booking_days(postings)
     return store_unless_clashing(warehouse, audit.FILL_TURNOVER, rows, {(day,): _target(day) for day in days})
@@ -71,15 +73,15 @@ def fill_turnover_strictly(warehouse: Warehouse, period: Period | None = None) -
 
 def seed_balances(warehouse: Warehouse, day: date, rules: Rules = AS_BOOKED) -> int:
     """Start the balance mart from the source system's snapshot of ``day``, and return the rows written."""
-    rows = balances.opening_balances(warehouse.read(SNAPSHOTS), warehouse.read(RATES), day, rules.open_ended_rates)
+    snapshot = warehouse.read(SNAPSHOTS, [day])
+    rows = balances.opening_balances(snapshot, warehouse.read(RATES), day, rules.open_ended_rates)
     return _replace_days(warehouse, BALANCES, rows, [day], [RATES])
 
 
 def fill_balances(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED) -> int:
     """Roll the stored balances of the day before ``period`` through it, and return the rows written."""
-    spans = balances.balance_spans(
-        warehouse.read(ACCOUNTS), warehouse.read(BALANCES), warehouse.read(TURNOVER), period, rules.same_day
-    )
+    opening, moves = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, [period.eve, *period.days()])
+    spans = balances.balance_spans(warehouse.read(ACCOUNTS), opening, moves, period, rules.same_day)
     with audit.audited_run(warehouse, audit.FILL_BALANCES, [_target(day) for day in period.days()]):
         return _replace_days(warehouse, BALANCES, balances.daily_balances(spans), period.days(), [ACCOUNTS])
 
@@ -126,14 +128,14 @@ def restate(warehouse: Warehouse, period: Period, closed_at: datetime, rules: Ru
 
     Returns the balances that changed, which are also kept under ``findings/restated_balances``.
     """
-    late = warehouse.read(POSTINGS).where(period.holds("oper_date") & _received_since(closed_at))
+    late = warehouse.read(POSTINGS, period.days()).where(_received_since(closed_at))
     first = late.agg(F.min("oper_date")).first()[0]
-    affected = Period(first, period.last).holds("on_date") if first else F.lit(False)
+    affected = Period(first, period.last).days() if first else []
     with ScratchFolder(warehouse.spark) as scratch:
-        before = scratch.store(warehouse.read(BALANCES).where(affected))
+        before = scratch.store(warehouse.read(BALANCES, affected))
         if first:
             roll_forward(warehouse, Period(first, period.last), rules)
-        changes = balances.changed_balances(before, warehouse.read(BALANCES).where(affected))
+        changes = balances.changed_balances(before, warehouse.read(BALANCES, affected))
         return warehouse.report("restated_balances", changes).rows
 
 

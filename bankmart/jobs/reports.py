@@ -81,7 +81,9 @@ def import_f101(warehouse: Warehouse, location: str) -> int:
 
 
 def _trial_balance(warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
-    totals = f101.ledger_totals(warehouse.read(ACCOUNTS), warehouse.read(BALANCES), warehouse.read(TURNOVER), periods)
+    balances = warehouse.read(BALANCES, {day for period in periods for day in (period.eve, period.last)})
+    turnover = warehouse.read(TURNOVER, {day for period in periods for day in period.days()})
+    totals = f101.ledger_totals(warehouse.read(ACCOUNTS), balances, turnover, periods)
     return f101.trial_balance(totals, warehouse.read(CHART))
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.errors import MissingInputError
 from bankmart.operators.constraints import require_valid
 from bankmart.operators.merge import union_all
 from bankmart.session import run_together
@@ -19,9 +20,11 @@ def set_up(warehouse: Warehouse, existing: Dump | None = None) -> list[Table]:
 
     Source tables take over their rows from ``existing``, which must keep the tables' keys and rules.
     """
+    if existing is not None and not any(map(existing.exists, SOURCE_TABLES)):
+        raise MissingInputError(f"{existing.folder} holds no table to take over")
 
     def create(table: Table) -> bool:
-        if warehouse.exists(table) or existing is None or table not in SOURCE_TABLES or not existing.has(table):
+        if warehouse.exists(table) or existing is None or table not in SOURCE_TABLES or not existing.exists(table):
             return warehouse.create(table)
         rows = existing.read(table)
         require_valid(rows, table)

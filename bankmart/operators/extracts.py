@@ -22,7 +22,8 @@ def parse_lines(records: DataFrame, table: Table) -> DataFrame:
 
     - ``is_data``: false on the header line;
     - ``carried``: the names of the columns that its file has;
-    - ``text`` and ``value``: its fields before and after typing, as structs with the table's columns;
+    - ``texts``: its unquoted fields in the order of the table's columns, with nulls recognised;
+    - ``value``: the same after typing, as a struct;
     - ``line_fault``: 'header' or 'shape' if its fields could not be told apart;
     - ``field_faults``: for each column the rule that it breaks, or null.
     """
@@ -33,10 +34,11 @@ def parse_lines(records: DataFrame, table: Table) -> DataFrame:
         WHEN NOT is_data AND NOT header_is_sound THEN 'header'
         WHEN is_data AND header_is_sound AND array_size(fields) IS DISTINCT FROM array_size(carried) THEN 'shape'
     END AS line_fault"""
-    null_tokens = file_format.binding is not Binding.POSITION
+    text = csv.field_text("field", null_tokens=file_format.binding is not Binding.POSITION)
     numbered = list(enumerate(table.fields))
+    in_table_order = ", ".join(f"get(fields, positions[{i}])" for i, _ in numbered)
     faults = ", ".join(
-        f"IF(text_{i} IS NOT NULL AND value_{i} IS NULL, 'type', {broken_rule(f'value_{i}', field)})"
+        f"IF(texts[{i}] IS NOT NULL AND value.{field.name} IS NULL, 'type', {broken_rule(f'value.{field.name}', field)})"
         for i, field in numbered
     )
     return (
@@ -44,22 +46,31 @@ def parse_lines(records: DataFrame, table: Table) -> DataFrame:
         .where("line_no = header_no OR line_text <> ''")
         .selectExpr("*", "line_no > header_no AS is_data")
         .selectExpr("*", f"IF(is_data AND header_is_sound, {fields}, NULL) AS fields")
-        .selectExpr("*", line_fault, *(f"get(fields, positions[{i}]) AS field_{i}" for i, _ in numbered))
-        .selectExpr("*", *(f"{csv.field_text(f'field_{i}', null_tokens)} AS text_{i}" for i, _ in numbered))
-        .selectExpr("*", *(f"{csv.parse_value(f'text_{i}', field.type)} AS value_{i}" for i, field in numbered))
+        .selectExpr("*", line_fault, f"transform(array({in_table_order}), field -> {text}) AS texts")
+        .selectExpr("*", f"struct({', '.join(typed_columns(table))}) AS value")
         .selectExpr(
             "file_no",
             "line_no",
             "is_data",
             "carried",
-            f"struct({', '.join(f'text_{i} AS {field.name}' for i, field in numbered)}) AS text",
-            f"struct({', '.join(f'value_{i} AS {field.name}' for i, field in numbered)}) AS value",
+            "texts",
+            "value",
             "line_fault",
             f"IF(fields IS NOT NULL AND line_fault IS NULL, array({faults}), NULL) AS field_faults",
         )
     )
 
 
+def typed_columns(table: Table) -> list[str]:
+    """SQL for the table's columns, read from a line's ``texts``."""
+    return [f"{csv.parse_value(f'texts[{i}]', field.type)} AS {field.name}" for i, field in enumerate(table.fields)]
+
+
+def text_of(table: Table, column: str) -> Column:
+    """A parsed line's field as it was written."""
+    return F.col("texts")[table.columns.index(column)]
+
+
 def _layouts(records: DataFrame, table: Table) -> DataFrame:
     """Per file: its header's line, whether that is sound, and each column's field position (-1 if absent)."""
 
@@ -95,7 +106,7 @@ def _is_sound() -> Column:
 
 def _identity(table: Table) -> Column:
     """What tells a file's sound lines apart: the typed key or, without one, the text. Null on other lines."""
-    identity = F.struct(*(f"value.{name}" for name in table.key)) if table.key else F.col("text")
+    identity = F.struct(*(f"value.{name}" for name in table.key)) if table.key else F.col("texts")
     return F.when(_is_sound(), identity).alias("identity")
 
 
@@ -103,7 +114,7 @@ def _clash(table: Table) -> Column:
     """Whether a group of lines with one identity breaks the table's key."""
     if not table.key:
         return F.lit(False)
-    return F.expr("min(text) <> max(text)" if table.file_format.drop_repeats else "count(*) > 1")
+    return F.expr("min(texts) <> max(texts)" if table.file_format.drop_repeats else "count(*) > 1")
 
 
 def violations(lines: DataFrame, table: Table) -> DataFrame:
@@ -118,9 +129,9 @@ def violations(lines: DataFrame, table: Table) -> DataFrame:
     END"""
     found = lines.selectExpr("file_no", "line_no", f"explode({faults}) AS (column_name, rule)").where("rule IS NOT NULL")
     if table.key:
-        sound = lines.where(_is_sound()).select("file_no", "line_no", "text", _identity(table))
+        sound = lines.where(_is_sound()).select("file_no", "line_no", "texts", _identity(table))
         clashes = sound.groupBy("file_no", "identity").agg(_clash(table).alias("clash")).where("clash").drop("clash")
-        clashing = lookup_join(sound.drop("text"), measured(clashes), ["file_no", "identity"], "semi")
+        clashing = lookup_join(sound.drop("texts"), measured(clashes), ["file_no", "identity"], "semi")
         found = found.unionByName(clashing.selectExpr("file_no", "line_no", "'' AS column_name", "'key' AS rule"))
     return found.select(F.lit(table.name).alias("target_table"), "*")
 

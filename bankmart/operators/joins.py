@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +34,9 @@ def join_on(
 ) -> DataFrame:
     """Join on equally named ``keys`` and an optional further condition, keeping one copy of the keys."""
     twins = {key: f"_lookup_{key}" for key in keys}
-    tests = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    condition = reduce(operator.and_, tests if where is None else [*tests, where])
+    condition = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
+    if where is not None:
+        condition &= where
     return facts.join(lookup.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
@@ -81,7 +80,7 @@ def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 def _spread(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lane: str) -> DataFrame:
     """Give each row one of its key's lanes. Rows with a null key match nothing and may go anywhere."""
     row_hash = F.xxhash64(*rows.columns)
-    has_null_key = reduce(operator.or_, (F.isnull(key) for key in keys))
+    has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     choice = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, F.coalesce("_lanes", F.lit(1))))
     return join_on(rows, F.broadcast(hot), keys).withColumn(lane, choice).drop("_lanes")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.functions.money import SUBTOTAL, or_zero
+from bankmart.functions.money import SUBTOTAL, or_zero, times
 from bankmart.session import shuffle_partitions
 from bankmart.sources.scratch import ScratchFolder
 
@@ -66,11 +66,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
         ranged.withColumns({"_key": F.struct(*keys or [F.lit(0)]), "_block": F.spark_partition_id()}),
         most_copies=F.max("copies"),
     )
-
-    def times(count: Column) -> Column:
-        return (or_zero(amount) * count.cast("decimal(14,0)")).cast(SUBTOTAL)
-
-    copies, weight = F.sum("copies"), F.sum(times(F.col("copies")))
+    copies, weight = F.sum("copies"), F.sum(times(amount, "copies"))
     earlier_blocks = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # Only the key that a block starts with can have earlier blocks: at most one row per block.
     carried = (
@@ -88,5 +84,5 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
     return expand_copies(placed, spread=(seen["most_copies"] or 0) > COPIES_PER_CHUNK).select(
         *rows.columns,
         (or_zero("_rows") + or_zero("_rows_here") + F.col("copy_no")).alias("row_no"),
-        (before + times(F.col("copy_no"))).cast(SUBTOTAL).alias("running_total"),
+        (before + times(amount, "copy_no")).cast(SUBTOTAL).alias("running_total"),
     )

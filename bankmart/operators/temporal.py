@@ -30,7 +30,7 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def covers(day: str) -> Column:
-    return F.col(day).between(F.col("first_date"), F.col("last_date"))
+    return F.expr(f"first_date <= {day} AND {day} <= last_date")
 
 
 def as_spans(versions: DataFrame, start: Column | str, end: Column | str, *columns: Column | str) -> DataFrame:
@@ -43,7 +43,7 @@ def touching(spans: DataFrame, period: Period | None) -> DataFrame:
     """The spans that share a day with ``period``; all of them without one."""
     if period is None:
         return spans
-    return spans.where((F.col("first_date") <= period.last) & (F.col("last_date") >= period.first))
+    return spans.where(f"first_date <= DATE '{period.last}' AND last_date >= DATE '{period.first}'")
 
 
 def clip(spans: DataFrame, period: Period) -> DataFrame:
@@ -78,30 +78,29 @@ def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: Column) -> DataF
     last by ``tie_break`` counts.
     """
     ordered = _in_date_order(keys, *tie_break)
-    values = F.struct(*(name for name in spans.columns if name not in (*keys, "first_date", "last_date")))
-
-    def piece(first: Column, last: Column, held: Column) -> Column:
-        return F.struct(first.alias("first_date"), last.alias("last_date"), held.alias("values"))
-
-    def resume(pieces: Column, earlier: Column) -> Column:
-        covered = F.element_at(pieces, -1).last_date
-        reach = F.least(earlier.last_date, "limit")
-        resumed = F.array_append(pieces, piece(F.date_add(covered, 1), reach, earlier["values"]))
-        return F.when(reach > covered, resumed).otherwise(pieces)
-
-    neighbours = spans.select(
-        "*",
-        piece(F.col("first_date"), F.col("last_date"), values).alias("span"),
-        F.date_sub(F.lead("first_date").over(ordered), 1).alias("limit"),
-        (F.col("last_date") > F.lead("last_date").over(ordered)).alias("outlasts_next"),
-    )
-    waiting = F.collect_list(F.when(F.col("outlasts_next"), F.col("span"))).over(_before(ordered))
-    own_piece = piece(F.col("first_date"), F.least("span.last_date", "limit"), F.col("span.values"))
+    values = ", ".join(name for name in spans.columns if name not in (*keys, "first_date", "last_date"))
+    covered, reach = "element_at(pieces, -1).last_date", "least(earlier.last_date, share_end)"
+    pieces = f"""aggregate(
+        reverse(waiting),
+        array(struct(first_date, least(last_date, share_end) AS last_date, held)),
+        (pieces, earlier) -> IF(
+            {reach} > {covered},
+            array_append(pieces, struct({covered} + 1 AS first_date, {reach} AS last_date, earlier.held AS held)),
+            pieces))"""
     return (
-        neighbours.withColumn("waiting", waiting)
-        .select(*keys, F.inline(F.aggregate(F.reverse("waiting"), F.array(own_piece), resume)))
+        spans.select(
+            "*",
+            F.expr(f"struct({values}) AS held"),
+            F.expr("lead(first_date - 1)").over(ordered).alias("share_end"),
+            F.lead("last_date").over(ordered).alias("next_end"),
+        )
+        .withColumn(
+            "waiting",
+            F.expr("collect_list(IF(last_date > next_end, struct(last_date, held), NULL))").over(_before(ordered)),
+        )
+        .selectExpr(*keys, f"inline({pieces})")
         .where("first_date <= last_date")
-        .select(*keys, "first_date", "last_date", "values.*")
+        .selectExpr(*keys, "first_date", "last_date", "held.*")
     )
 
 
@@ -147,9 +146,10 @@ def lookup_series(facts: DataFrame, pieces: DataFrame, keys: Sequence[str], day:
     A fact is compared with the pieces of its own bucket of days instead of its key's whole history.
     """
 
-    def bucket(column: str) -> Column:
-        clamped = F.least(F.greatest(column, F.lit(BUCKETED_RANGE.first)), F.lit(BUCKETED_RANGE.last))
-        return F.floor(F.unix_date(clamped) / BUCKET_DAYS)
+    def bucket(column: str) -> str:
+        clamped = f"least(greatest({column}, DATE '{BUCKETED_RANGE.first}'), DATE '{BUCKETED_RANGE.last}')"
+        return f"unix_date({clamped}) DIV {BUCKET_DAYS}"
 
-    bucketed = pieces.withColumn("_bucket", F.explode(F.sequence(bucket("first_date"), bucket("last_date"))))
-    return lookup_as_of(facts.withColumn("_bucket", bucket(day)), bucketed, [*keys, "_bucket"], day).drop("_bucket")
+    pieces = pieces.selectExpr("*", f"explode(sequence({bucket('first_date')}, {bucket('last_date')})) AS _bucket")
+    facts = facts.selectExpr("*", f"{bucket(day)} AS _bucket")
+    return lookup_as_of(facts, pieces, [*keys, "_bucket"], day).drop("_bucket")

@@ -17,7 +17,7 @@ ONE_DAY = timedelta(days=1)
 def parse_date(value: date | str) -> date:
     """Return a date given as such or as yyyy-MM-dd; any other text is a ValueError."""
     if isinstance(value, date):
-        return value
+        return date(value.year, value.month, value.day)
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"{value!r} is not a date written as yyyy-MM-dd")
     return date.fromisoformat(value)
@@ -74,4 +74,4 @@ class Period:
 
     def holds(self, column: str) -> Column:
         """A filter on a date column that Spark pushes down to the scan."""
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'")

@@ -136,6 +136,22 @@ def chart_rollup(report: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
 
+def corrections(report: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Every amount in which the corrected copy differs from the report, and whether its whole row is new."""
+    amounts = [field.name for field in F101.fields if field.type == MONEY]
+
+    def cells(rows: DataFrame, name: str) -> DataFrame:
+        return rows.unpivot(list(F101.key), amounts, "column_name", name)
+
+    reported = cells(report, "reported").withColumn("was_reported", F.lit(True))
+    return (
+        cells(corrected, "corrected")
+        .join(reported, [*F101.key, "column_name"], "left")
+        .where("corrected IS DISTINCT FROM reported")
+        .selectExpr(*F101.key, "column_name", "reported", "corrected", "was_reported IS NULL AS is_new_row")
+    )
+
+
 def with_clash(report: DataFrame, chart: DataFrame) -> DataFrame:
     """Add ``clash``: whether the chart has several rows for the ledger account, whatever their dates."""
     versions = chart.groupBy(chart_number()).agg(F.count("*").alias("versions"))

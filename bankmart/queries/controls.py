@@ -11,7 +11,7 @@ from bankmart.operators.merge import labelled_union, union_all
 from bankmart.operators.profiles import missing_parents
 from bankmart.plans import controls, dimensions, runs
 from bankmart.queries.defaults import QUARTER, read
-from bankmart.sources.warehouse import Dump
+from bankmart.sources.warehouse import open_tables
 from bankmart.tables import (
     ACCOUNTS,
     AUDIT_LOG,
@@ -39,18 +39,18 @@ def account_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlaps, gaps, open ends and inverted intervals in the four versioned dimensions."""
-    dump = Dump(spark, data_dir)
+    source = open_tables(spark, data_dir)
     issues = {
-        table.name: controls.interval_issues(dump.read(table), *columns) for table, columns in VERSIONED_DIMENSIONS.items()
+        table.name: controls.interval_issues(source.read(table), *columns) for table, columns in VERSIONED_DIMENSIONS.items()
     }
     return labelled_union("source_table", issues)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that rows point to but their parent table lacks."""
-    dump = Dump(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return union_all(
-        missing_parents(dump.read(child), columns, dump.read(parent), key).select(
+        missing_parents(source.read(child), columns, source.read(parent), key).select(
             F.lit(child.name).alias("source_table"), "*"
         )
         for child, columns, parent, key in FOREIGN_KEYS

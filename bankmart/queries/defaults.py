@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.periods import Period
 from bankmart.sources.scratch import ScratchFolder
-from bankmart.sources.warehouse import Dump, Warehouse
+from bankmart.sources.warehouse import Warehouse, open_tables
 from bankmart.tables import Table
 
 JANUARY = Period(date(2018, 1, 1), date(2018, 1, 31))
@@ -22,9 +22,9 @@ MISSING_PRODUCT_DATES = (date(2023, 1, 1), date(2023, 8, 11))
 
 
 def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [Dump(spark, data_dir).read(table) for table in tables]
+    return list(map(open_tables(spark, data_dir).read, tables))
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in scratch space whose tables start as those in ``data_dir``."""
-    return Warehouse(spark, ScratchFolder(spark).path, base=Dump(spark, data_dir))
+    return Warehouse(spark, ScratchFolder(spark).path, base=open_tables(spark, data_dir))

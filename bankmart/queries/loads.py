@@ -69,6 +69,12 @@ def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_load(spark, data_dir, tables.POSTING_EXTRACT)
 
 
+def collapsed_posting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and money that loading the posting files drops as repeats, for their sender to confirm."""
+    records = read_delivery(spark, data_dir, [tables.POSTING_EXTRACT])
+    return loads.collapsed_postings(trial_warehouse(spark, data_dir), records)
+
+
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all six ledger loads and return the audit records that they add."""
     warehouse = trial_warehouse(spark, data_dir)

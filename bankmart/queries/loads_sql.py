@@ -144,6 +144,8 @@ LOADED_POSTINGS = f"""
 
 APPENDED_DEALS = f"SELECT * FROM deal_info UNION ALL SELECT * EXCLUDE (file_no, carried, texts) FROM {_lines(tables.DEALS)}"
 
+DELIVERED_PRODUCTS = f"SELECT * EXCLUDE (file_no, carried, texts) FROM {_lines(tables.PRODUCTS)}"
+
 APPENDED_PRODUCTS = f"""
     SELECT * FROM product UNION ALL (
         WITH chosen AS (
@@ -170,6 +172,14 @@ LOAD_LEDGER_ACCOUNTS = f"WITH {CHECKED_FILES} {upserted(tables.CHART)}"
 LOAD_BALANCE_SNAPSHOTS = f"WITH {CHECKED_FILES} {upserted(tables.SNAPSHOTS)}"
 LOAD_POSTINGS = f"WITH {CHECKED_FILES} {LOADED_POSTINGS}"
 
+COLLAPSED_POSTING_LINES = f"""
+WITH {CHECKED_FILES}
+SELECT oper_date, credit_account_rk, debet_account_rk, count(*) AS dropped_lines,
+    coalesce(sum(credit_amount), 0) AS credit_amount, coalesce(sum(debet_amount), 0) AS debet_amount
+FROM (SELECT * FROM {_lines(tables.POSTING_EXTRACT)} QUALIFY row_number() OVER (PARTITION BY texts) > 1)
+GROUP BY oper_date, credit_account_rk, debet_account_rk
+"""
+
 WAREHOUSE_SETUP = """
 SELECT * FROM (VALUES
     ('ds', 'md_account_d', 7, (SELECT count(*) FROM md_account_d)),

@@ -93,6 +93,11 @@ def duplicate_holiday_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_evenly(duplicated_entities(*read(spark, data_dir, HOLIDAYS), "deal_rk", VERSION), [VERSION, "deal_rk"])
 
 
+def duplicate_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of each deal that the stored loan-holiday mart holds twice within one version date."""
+    return loan_mart.duplicated_deals(loan_holiday_mart(spark, data_dir))
+
+
 def duplicate_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of each duplicated product, in the stored table and in the staged delivery."""
     found = {
@@ -113,6 +118,13 @@ def product_keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_difference(*read(spark, data_dir, PRODUCTS, STAGED_PRODUCTS), PRODUCT_VERSION)
 
 
+def product_delivery_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the sound product files and list the versions in which they differ from the stored table."""
+    warehouse = trial_warehouse(spark, data_dir)
+    loans.stage_products(warehouse, data_dir)
+    return keyed_difference(warehouse.read(PRODUCTS), warehouse.read(STAGED_PRODUCTS), PRODUCT_VERSION)
+
+
 def loan_version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version date, why deals find no product or holiday, to tell which dates need loading."""
     return loan_mart.version_coverage(*read(spark, data_dir, DEALS, HOLIDAYS, PRODUCTS))

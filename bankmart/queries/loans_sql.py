@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bankmart.queries.loads_sql import APPENDED_DEALS, APPENDED_PRODUCTS, CHECKED_FILES
+from bankmart.queries.loads_sql import APPENDED_DEALS, APPENDED_PRODUCTS, CHECKED_FILES, DELIVERED_PRODUCTS
 from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
 
 
@@ -58,6 +58,7 @@ WITH {CHECKED_FILES}, deal_info AS ({APPENDED_DEALS}), product AS (SELECT DISTIN
 """
 
 LOAN_MART_FANOUT_CHECK = _duplicated(f"(SELECT * EXCLUDE (account_rk) FROM ({LOAN_HOLIDAY_MART}))", "deal_rk")
+DUPLICATE_MART_ROWS = _duplicated(f"({LOAN_HOLIDAY_MART})", "deal_rk")
 DUPLICATE_DEAL_ROWS = _duplicated("deal_info", "deal_rk")
 DUPLICATE_HOLIDAY_ROWS = _duplicated("loan_holiday", "deal_rk")
 DUPLICATE_PRODUCT_ROWS = " UNION ALL ".join(
@@ -107,6 +108,8 @@ SELECT product_rk, effective_from_date,
 FROM counted
 """
 
+PRODUCT_DELIVERY_PREVIEW = f"WITH {CHECKED_FILES}, product_v2 AS ({DELIVERED_PRODUCTS}) FROM ({PRODUCT_KEYED_DIFF})"
+
 LOAN_VERSION_COVERAGE = """
 WITH graded AS (
     SELECT effective_from_date,

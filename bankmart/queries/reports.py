@@ -16,6 +16,7 @@ from bankmart.queries.defaults import JANUARY, JANUARY_REPORT_DATE, QUARTER, QUA
 from bankmart.session import run_together
 from bankmart.sources.deliveries import read_csv_records
 from bankmart.sources.scratch import materialize
+from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import ACCOUNTS, CHART, F101, F101_COPY, POSTINGS, RATES, SNAPSHOTS
 
 
@@ -51,12 +52,22 @@ def f101_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_name", record_no.cast("long").alias("line_no"), "line_text")
 
 
-def f101_import_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copy of January's report after merging the delivered hand corrections into it."""
+def _with_corrections(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = trial_warehouse(spark, data_dir)
     close.rebuild(warehouse, JANUARY, [JANUARY_REPORT_DATE])
     reports.import_f101(warehouse, data_dir)
-    return warehouse.read(F101_COPY)
+    return warehouse
+
+
+def f101_import_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy of January's report after merging the delivered hand corrections into it."""
+    return _with_corrections(spark, data_dir).read(F101_COPY)
+
+
+def f101_hand_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount of January's report that the delivered hand corrections change or add, for sign-off."""
+    warehouse = _with_corrections(spark, data_dir)
+    return f101.corrections(warehouse.read(F101), warehouse.read(F101_COPY))
 
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +77,21 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read_exported_f101(spark, path)
 
 
-def _january_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _january_totals(spark: SparkSession, data_dir: str, same_day: bool = False) -> DataFrame:
     """January's ``ledger_totals`` without stored marts; only the last day's balances are ever spelled out."""
     postings, accounts, rates, snapshots = read(spark, data_dir, POSTINGS, ACCOUNTS, RATES, SNAPSHOTS)
     opening = balances.opening_balances(snapshots, rates, JANUARY.eve)
     turnover = materialize(account_turnover(postings, accounts, rates, JANUARY))
-    spans = balances.balance_spans(accounts, opening, turnover, JANUARY)
+    spans = balances.balance_spans(accounts, opening, turnover, JANUARY, same_day)
     closing = balances.daily_balances(clip(spans, Period.of_day(JANUARY.last)))
     return f101.ledger_totals(accounts, opening.unionByName(closing), turnover, [JANUARY])
 
 
+def f101_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January's trial balance if closing balances include the turnover of the month's last day."""
+    return f101.trial_balance(_january_totals(spark, data_dir, same_day=True), *read(spark, data_dir, CHART))
+
+
 def f101_balance_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row of January's report, how far opening plus turnover is from closing, and why."""
     return f101.balance_identity(_january_totals(spark, data_dir), *read(spark, data_dir, CHART)).drop(*F101.partition_by)

@@ -22,11 +22,11 @@ def _amount(measure: str, split: str) -> str:
     return f"coalesce({value}, {default})::DECIMAL(23,8) AS {measure}_{split}"
 
 
-def _report(last_day: str, *report_dates: str) -> str:
+def _report(last_day: str, *report_dates: str, same_day: bool = False) -> str:
     """A WITH clause up to ``entries`` (every mart amount under its ledger account), ``chart`` and ``report``."""
     in_period = "on_date BETWEEN from_date AND to_date"
     return f"""
-    WITH RECURSIVE {marts(last_day)},
+    WITH RECURSIVE {marts(last_day, same_day)},
     periods AS (
         SELECT (day - INTERVAL 1 MONTH)::DATE AS from_date, day - 1 AS to_date
         FROM (SELECT unnest({list(report_dates)})::DATE AS day)
@@ -56,6 +56,19 @@ _QUARTER = _report("2018-03-31", "2018-02-01", "2018-03-01", "2018-03-31", "2018
 F101_REPORT = f"{_JANUARY} SELECT * FROM report"
 F101_MULTI_PERIOD = f"{_QUARTER} SELECT * FROM report"
 F101_IMPORT_MERGE = f"{_JANUARY}, {CHECKED_FILES} {upserted(tables.F101, 'report')}"
+F101_SAME_DAY = f"{_report('2018-01-31', '2018-02-01', same_day=True)} SELECT * FROM report"
+
+_AMOUNTS = tables.F101.columns[5:]
+
+F101_HAND_CORRECTIONS = f"""{_JANUARY}, {CHECKED_FILES}
+SELECT * FROM (
+    SELECT from_date, to_date, ledger_account, unnest({_AMOUNTS}) AS column_name,
+        unnest([{", ".join(f"report.{name}" for name in _AMOUNTS)}]) AS reported,
+        unnest([{", ".join(f"merged.{name}" for name in _AMOUNTS)}]) AS corrected,
+        report.from_date IS NULL AS is_new_row
+    FROM ({upserted(tables.F101, "report")}) merged LEFT JOIN report USING (from_date, to_date, ledger_account)
+) WHERE reported IS DISTINCT FROM corrected
+"""
 
 MONTH_END_CLOSE = f"""
 WITH {CHECKED_FILES},

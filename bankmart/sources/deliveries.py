@@ -46,7 +46,7 @@ def read_delivery(spark: SparkSession, location: str, tables: Sequence[Table]) -
         if len(tables) != 1:
             raise MissingInputError(f"{location} is one file, but the job needs a folder with files for several tables")
         paths = {tables[0].name: [location]}
-    elif Dump(spark, location).has(DELIVERY):
+    elif Dump(spark, location).exists(DELIVERY):
         return Dump(spark, location).read(DELIVERY)
     else:
         paths = {table.name: found for table in tables if (found := _files_of(spark, location, table))}

@@ -32,6 +32,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small note such as a stored schema, or "" if there is none."""
     filesystem, location = locate(spark, path)

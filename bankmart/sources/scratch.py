@@ -7,12 +7,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from bankmart.errors import BankmartError
 from bankmart.sources import files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -35,10 +40,10 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, parent: str | None = None, durable: bool = False):
         self.spark = spark
-        self.path = f"{parent or shared_folder(spark)}/bankmart-{uuid.uuid4().hex}"
+        self.path = f"{parent or _scope.get() or shared_folder(spark)}/bankmart-{uuid.uuid4().hex}"
         self._filesystem, self._location = files.locate(spark, self.path)
         self._filesystem.mkdirs(self._location)
-        if not durable:
+        if not durable and not _scope.get():
             self._filesystem.deleteOnExit(self._location)
 
     def __enter__(self) -> ScratchFolder:
@@ -65,5 +70,16 @@ class ScratchFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for several readers. They stay readable until the application ends."""
+    """Compute ``rows`` once for several readers. They last until the application or the ``scratch_scope`` ends."""
     return ScratchFolder(rows.sparkSession).store(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchFolder]:
+    """Free all scratch space taken within the block at its end, so that a long-lived application piles none up."""
+    with ScratchFolder(spark) as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield folder
+        finally:
+            _scope.reset(token)

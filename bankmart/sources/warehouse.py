@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankmart.errors import ConstraintError
+from bankmart.functions.dates import on_days
 from bankmart.session import run_together
 from bankmart.sources import files
 from bankmart.sources.scratch import ScratchFolder
@@ -24,6 +25,9 @@ from bankmart.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Spark's names for overwriting a whole table, and only the partitions that the new rows fall into.
+WHOLE_TABLE, TOUCHED_PARTITIONS = "static", "dynamic"
+
 
 class Dump:
     """A read-only folder with one ``<table>.parquet`` per table, as exported from another system."""
@@ -35,7 +39,7 @@ class Dump:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
-    def has(self, table: Table) -> bool:
+    def exists(self, table: Table) -> bool:
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
@@ -50,14 +54,19 @@ class Findings(NamedTuple):
     path: str
 
 
+class _Written(NamedTuple):
+    rows: int
+    partitions: set[tuple]
+
+
 class Warehouse:
     """Reads and writes declared tables.
 
-    With a ``base`` dump, a table that has not been written yet is read from there. A job can thus be
-    tried on exported data without copying the tables that it only reads.
+    With a ``base``, a table that has not been written here yet is read from there. A job can thus be
+    tried on exported or production data without changing it or copying the tables that it only reads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Dump | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: Dump | Warehouse | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
@@ -72,20 +81,24 @@ class Warehouse:
     def stored_schema(self, table: Table) -> StructType:
         return StructType.fromDDL(files.read_text(self.spark, self._schema_note(table)))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it does not exist yet."""
-        self._finish_interrupted_write(table)
-        if self.exists(table):
-            return self.spark.read.schema(table.schema).parquet(self.path(table)).select(table.columns)
-        if self._is_in_base(table):
-            return self.base.read(table)
-        return self._no_rows(table)
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table's rows; none if it does not exist yet.
+
+        ``days`` picks values of the first partition column, without even listing the other days' files.
+        """
+        if pending := self._pending(table):
+            rows = self._as_if_published(table, *pending)
+        elif self.exists(table):
+            rows = self._scan(table, days)
+        else:
+            rows = self.base.read(table) if self._is_in_base(table) else self._no_rows(table)
+        return rows if days is None else rows.where(on_days(table.partition_by[0], days))
 
     def create(self, table: Table, rows: DataFrame | None = None) -> bool:
         """Create the table with ``rows``, or empty, unless it exists. Returns whether it was created."""
         self._finish_interrupted_write(table)
         if not self.exists(table):
-            self._write(table, self.read(table) if rows is None else rows, "overwrite")
+            self._write(table, self.read(table) if rows is None else rows, WHOLE_TABLE)
             return True
         if self.stored_schema(table) != table.schema:
             raise ConstraintError(f"{table} is stored with other columns than it is declared with")
@@ -94,36 +107,31 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
         self._take_over_base(table)
-        return self._write(table, rows, "append")
+        return self._write(table, rows).rows
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the whole table and return its new size. ``rows`` may be computed from the table itself."""
-        return self._stage_and_publish(table, rows, "static")
+        """Replace the whole table and return its new size. ``rows`` may be computed from the table itself.
+
+        The new rows are staged in full before an old one is touched, so a stop at any point loses nothing.
+        """
+        return self._stage_and_publish(table, rows, WHOLE_TABLE)
 
     def rewrite_partitions(self, table: Table, rows: DataFrame) -> int:
         """Like ``replace``, for only those partitions that ``rows`` fall into."""
         self._take_over_base(table)
-        return self._stage_and_publish(table, rows, "dynamic")
+        return self._stage_and_publish(table, rows, TOUCHED_PARTITIONS)
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> int:
-        """Replace the partitions that ``rows`` fall into, for rows that can be computed again from other data.
+    def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable[tuple] = ()) -> int:
+        """Replace the partitions that ``rows`` fall into, and empty those of ``slices`` that get no rows.
 
-        Spark swaps partitions in only when the write has succeeded, so a failed run leaves the old ones.
+        For rows that can be computed again from other tables, so they are written only once. Spark swaps
+        the partitions in when the write has succeeded; a failed run leaves the old ones.
         """
         self._take_over_base(table)
-        return self._write(table, rows, "overwrite", "dynamic")
-
-    def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable[Sequence[date]]) -> int:
-        """Replace the named partitions of a mart, also those that now have no rows, and no others."""
-        self._take_over_base(table)
-        folders = {"/".join(map("{}={}".format, table.partition_by, values)) for values in slices}
-        old_files = self._files(table)
-        written = self.overwrite_partitions(table, rows)
-        if old_files:
-            depth = len(table.partition_by)
-            untouched = {"/".join(file.split("/")[-depth - 1 : -1]) for file in old_files & self._files(table)}
-            run_together(self.spark, *(partial(self._empty_partition, table, name) for name in folders & untouched))
-        return written
+        written = self._write(table, rows, TOUCHED_PARTITIONS)
+        emptied = set(slices) - written.partitions
+        run_together(self.spark, *(partial(self._empty_partition, table, values) for values in emptied))
+        return written.rows
 
     def note(self, subject: str, rows: DataFrame) -> Findings:
         """Save rows for the record under ``<root>/findings/<subject>``."""
@@ -141,66 +149,94 @@ class Warehouse:
         return found
 
     def findings(self, subject: str) -> DataFrame:
-        """Everything reported on a subject so far, with a ``run`` column that sorts by time."""
+        """Everything saved on a subject so far, with a ``run`` column that sorts by time."""
         return self.spark.read.parquet(f"{self.root}/findings/{subject}")
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, overwrite: str = "static") -> int:
-        rows = rows.to(table.schema)
+    def _scan(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        folders = self.path(table)
+        if days is not None:
+            folders += f"/{table.partition_by[0]}={{{','.join(map(str, days))}}}"
+            if not files.any_matching(self.spark, folders):
+                return self._no_rows(table)
+        return self.spark.read.schema(table.schema).option("basePath", self.path(table)).parquet(folders).to(table.schema)
+
+    def _write(self, table: Table, rows: DataFrame, overwrite: str | None = None) -> _Written:
+        rows, measures = rows.to(table.schema), [F.expr("count(*) AS rows")]
         if table.partition_by:
             # Few files per day, while the adaptive planner still splits a heavy day over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
+            measures.append(F.collect_set(F.struct(*table.partition_by)).alias("partitions"))
         observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.path(table), mode=mode, partitionBy=list(table.partition_by) or None)
+        writer = rows.observe(observation, *measures).write.partitionBy(*table.partition_by)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite) if overwrite else writer.mode("append")
+        writer.parquet(self.path(table))
         if not self.exists(table):
             files.write_text(self.spark, self._schema_note(table), table.schema.toDDL())
-        return observation.get["rows"]
+        seen = observation.get
+        return _Written(seen["rows"], set(map(tuple, seen.get("partitions", ()))))
 
     def _stage_and_publish(self, table: Table, rows: DataFrame, overwrite: str) -> int:
-        """Overwrite from a complete staged copy, noting where it is so that a stop midway loses nothing."""
+        """Overwrite from a complete staged copy. Until that is done, a note beside the table points to the copy."""
         self._finish_interrupted_write(table)
+        if not self.exists(table):
+            return self._write(table, rows, WHOLE_TABLE).rows
         staging = ScratchFolder(self.spark, parent=f"{self.root}/staging", durable=True)
+        staged = f"{staging.path}/{table.name}"
         try:
-            rows.to(table.schema).write.parquet(f"{staging.path}/rows")
+            rows.to(table.schema).write.parquet(staged)
         except BaseException:
             staging.remove()
             raise
-        files.write_text(self.spark, self._pending_note(table), f"{overwrite} {staging.path}/rows")
-        written = self._publish(table, overwrite, f"{staging.path}/rows")
+        files.write_text(self.spark, self._pending_note(table), f"{overwrite} {staged}")
+        written = self._publish(table, overwrite, staged)
         staging.remove()
         return written
 
     def _publish(self, table: Table, overwrite: str, staged: str) -> int:
-        written = self._write(table, self.spark.read.schema(table.schema).parquet(staged), "overwrite", overwrite)
+        written = self._write(table, self.spark.read.schema(table.schema).parquet(staged), overwrite)
         files.write_text(self.spark, self._pending_note(table), "")
-        return written
+        return written.rows
+
+    def _pending(self, table: Table) -> list[str]:
+        """The overwrite mode and staged copy of a write that is under way or was interrupted; else empty."""
+        return files.read_text(self.spark, self._pending_note(table)).split(maxsplit=1)
+
+    def _as_if_published(self, table: Table, overwrite: str, staged: str) -> DataFrame:
+        rows = self.spark.read.schema(table.schema).parquet(staged)
+        if overwrite == WHOLE_TABLE:
+            return rows
+        partition = F.concat_ws("/", *table.partition_by)
+        replaced = [row[0] for row in rows.select(partition).distinct().collect()]
+        return rows.unionByName(self._scan(table).where(~partition.isin(replaced)))
 
     def _finish_interrupted_write(self, table: Table) -> None:
-        pending = files.read_text(self.spark, self._pending_note(table))
-        if pending:
-            overwrite, staged = pending.split(" ", 1)
-            self._publish(table, overwrite, staged)
-            log.warning("finished an interrupted write of %s; its staged copy %s is no longer needed", table, staged)
+        if pending := self._pending(table):
+            self._publish(table, *pending)
+            log.warning("finished an interrupted write of %s; its staged copy %s is no longer needed", table, pending[1])
 
     def _take_over_base(self, table: Table) -> None:
         self._finish_interrupted_write(table)
         if not self.exists(table) and self._is_in_base(table):
             self.create(table)
 
-    def _empty_partition(self, table: Table, folder: str) -> None:
-        self._no_rows(table).drop(*table.partition_by).write.parquet(f"{self.path(table)}/{folder}", mode="overwrite")
-
-    def _files(self, table: Table) -> set[str]:
-        return set(self.read(table).inputFiles()) if self.exists(table) else set()
+    def _empty_partition(self, table: Table, values: tuple) -> None:
+        folder = "/".join([self.path(table), *map("{}={}".format, table.partition_by, values)])
+        if files.exists(self.spark, folder):
+            self._no_rows(table).drop(*table.partition_by).write.parquet(folder, mode="overwrite")
 
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)).to(table.schema)
 
     def _is_in_base(self, table: Table) -> bool:
-        return self.base is not None and self.base.has(table)
+        return self.base is not None and self.base.exists(table)
 
     def _schema_note(self, table: Table) -> str:
         return f"{self.path(table)}.schema"
 
     def _pending_note(self, table: Table) -> str:
         return f"{self.path(table)}.pending"
+
+
+def open_tables(spark: SparkSession, folder: str) -> Dump | Warehouse:
+    """The tables in ``folder``, whether that is a warehouse's root or a dump."""
+    return Warehouse(spark, folder) if files.any_matching(spark, f"{folder}/*/*.schema") else Dump(spark, folder)

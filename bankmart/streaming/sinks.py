@@ -6,7 +6,8 @@ overwrites the batch's own partition, so that a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.operators.temporal import latest_per_key
 from bankmart.session import settings_for
-from bankmart.sources.scratch import ScratchFolder
+from bankmart.sources.scratch import scratch_scope
 from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import ID, Field, Table
 
@@ -38,12 +39,14 @@ def batch_table(name: str, fields: Iterable[Field], key: tuple[str, ...] = (), b
 
 
 def write_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    warehouse.overwrite_partitions(table, rows.withColumn(BATCH, F.lit(batch_id)))
+    warehouse.replace_slices(table, rows.withColumn(BATCH, F.lit(batch_id)))
 
 
-def read_batches(warehouse: Warehouse, table: Table, before: int | None = None) -> DataFrame:
+def read_batches(
+    warehouse: Warehouse, table: Table, before: int | None = None, days: Collection[date] | None = None
+) -> DataFrame:
     """The rows of all batches, or of those before one."""
-    rows = warehouse.read(table)
+    rows = warehouse.read(table, days)
     return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
 
@@ -72,7 +75,7 @@ def start_stream(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with ScratchFolder(warehouse.spark) as scratch:
+        with scratch_scope(warehouse.spark) as scratch:
             rows, seen = scratch.store_observed(batch, rows=F.count("*"))
             if seen["rows"]:
                 handle(rows, batch_id)
