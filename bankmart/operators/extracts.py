@@ -105,9 +105,8 @@ def _is_sound() -> Column:
 
 
 def _identity(table: Table) -> Column:
-    """What tells a file's sound lines apart: the typed key or, without one, the text. Null on other lines."""
-    identity = F.struct(*(f"value.{name}" for name in table.key)) if table.key else F.col("texts")
-    return F.when(_is_sound(), identity).alias("identity")
+    """What tells a file's sound lines apart: the typed key or, without one, the text."""
+    return F.struct(*(f"value.{name}" for name in table.key)) if table.key else F.col("texts")
 
 
 def _clash(table: Table) -> Column:
@@ -120,7 +119,7 @@ def _clash(table: Table) -> Column:
 def violations(lines: DataFrame, table: Table) -> DataFrame:
     """Every fault in parsed lines, by file, line, column and rule. Faults of a whole line have column ''.
 
-    For a table with a key, ``lines`` is read three times and should be stored first.
+    For a table with a key, ``lines`` is read three times, so it pays to store it first.
     """
     columns = ", ".join(map(csv.literal, table.columns))
     faults = f"""CASE
@@ -129,7 +128,9 @@ def violations(lines: DataFrame, table: Table) -> DataFrame:
     END"""
     found = lines.selectExpr("file_no", "line_no", f"explode({faults}) AS (column_name, rule)").where("rule IS NOT NULL")
     if table.key:
-        sound = lines.where(_is_sound()).select("file_no", "line_no", "texts", _identity(table))
+        # Unlike a filter, a generator is not pushed below the parsing, which would repeat that for every column.
+        identities = F.explode(F.when(_is_sound(), F.array(_identity(table)))).alias("identity")
+        sound = lines.select("file_no", "line_no", "texts", identities)
         clashes = sound.groupBy("file_no", "identity").agg(_clash(table).alias("clash")).where("clash").drop("clash")
         clashing = lookup_join(sound.drop("texts"), measured(clashes), ["file_no", "identity"], "semi")
         found = found.unionByName(clashing.selectExpr("file_no", "line_no", "'' AS column_name", "'key' AS rule"))
@@ -138,7 +139,7 @@ def violations(lines: DataFrame, table: Table) -> DataFrame:
 
 def verdicts(lines: DataFrame, table: Table) -> DataFrame:
     """Per file, in one pass: the lines read, the lines that a load would keep, and the number of faults."""
-    groups = lines.groupBy("file_no", _identity(table)).agg(
+    groups = lines.groupBy("file_no", F.when(_is_sound(), _identity(table)).alias("identity")).agg(
         F.count_if("is_data").alias("lines"),
         F.expr("count(line_fault) + sum(coalesce(array_size(array_compact(field_faults)), 0))").alias("faults"),
         _clash(table).alias("clash"),

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from bankmart.session import get_session, settings_for
-from bankmart.sources.warehouse import Warehouse
+from bankmart.sources.warehouse import Dump, Warehouse
+from tests import small_bank
 from tests.helpers import write_dump
 from tests.odd_tables import odd_tables
 
@@ -43,6 +44,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def bank(spark, tmp_path) -> Warehouse:
+    """A warehouse that starts with the tables of ``small_bank``."""
+    return Warehouse(spark, str(tmp_path / "bank"), Dump(spark, write_dump(tmp_path / "dump", small_bank.ROWS)))
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Plan as for tables that are all too large to broadcast."""

@@ -89,5 +89,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert {exact_part(row): row[place] for row in actual} == pytest.approx(wanted, rel=1e-12)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose computation fails only once it runs."""
+    return rows.where("assert_true(rand() < 0, 'made-up failure') IS NULL")
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
