@@ -186,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.name == "rules":
                 command.add_argument("--same-day", action="store_true", help="balances include the same day's turnover")
-                command.add_argument("--open-ended-rates", action="store_true", help="a rate without an end stays valid")
+                command.add_argument("--open-ended-rates", action="store_true", help="rates without an end stay valid")
             elif parameter.default is parameter.empty:
                 command.add_argument(parameter.name, **ARGUMENTS[parameter.name])
             else:

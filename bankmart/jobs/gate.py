@@ -27,7 +27,7 @@ def store_unless_clashing(
     slice_columns = list(table.partition_by)
 
     def as_rows(slices: list[tuple[date, ...]]) -> DataFrame:
-        columns = {name: pa.array([values[i] for values in slices], pa.date32()) for i, name in enumerate(slice_columns)}
+        columns = {name: pa.array([row[i] for row in slices], pa.date32()) for i, name in enumerate(slice_columns)}
         return spark.createDataFrame(pa.table(columns))
 
     with ScratchFolder(spark) as scratch:
@@ -37,7 +37,9 @@ def store_unless_clashing(
         passed = [values for values in targets if values not in refused]
         with audit.audited_run(warehouse, procedure, [targets[values] for values in passed]):
             warehouse.replace_slices(table, rows.join(F.broadcast(as_rows(passed)), slice_columns, "semi"), passed)
-        checked = rows.groupBy(slice_columns).agg(F.count("*").alias("keys"), F.count_if("clash").alias("clashing_keys"))
+        checked = rows.groupBy(slice_columns).agg(
+            F.count("*").alias("keys"), F.count_if("clash").alias("clashing_keys")
+        )
         stored = warehouse.read(table).groupBy(slice_columns).agg(F.count("*").alias("rows_stored"))
         outcome = as_rows(list(targets)).join(checked, slice_columns, "left").join(stored, slice_columns, "left")
         return warehouse.note(f"strict_runs/{table.name}", outcome.fillna(0)).rows

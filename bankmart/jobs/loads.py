@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.money import times, total
 from bankmart.operators.extracts import parse_lines, typed_columns, violations
-from bankmart.operators.joins import lookup_join, measured
+from bankmart.operators.joins import fits_broadcast, lookup_join
 from bankmart.operators.merge import union_all, upsert
 from bankmart.operators.ordering import count_copies
 from bankmart.session import run_together
@@ -53,7 +53,10 @@ def accepted_lines(
             lines = scratch.store(lines)
         faults = warehouse.report(f"refused_files/{table.name}", violations(lines, table))
         if faults.size:
-            lines = lookup_join(lines, measured(faults.rows.select("file_no").distinct()), ["file_no"], "anti")
+            refused = faults.rows.select("file_no")
+            if not fits_broadcast(refused):
+                refused = scratch.store(refused.distinct())
+            lines = lookup_join(lines, refused, ["file_no"], "anti")
         yield lines
 
 
@@ -75,11 +78,11 @@ def upsert_files(warehouse: Warehouse, records: DataFrame, table: Table) -> int:
     """
     with accepted_lines(warehouse, records, table) as lines:
         changes = lines.where("is_data").select("file_no", "carried", "value.*")
-        applied = changes.select("file_no", *table.key).distinct().count()
-        if applied:
-            upsert_rows(warehouse, table, changes, "file_no", "carried")
-        else:
-            warehouse.create(table)
+        applied, _ = run_together(
+            warehouse.spark,
+            changes.select("file_no", *table.key).distinct().count,
+            partial(upsert_rows, warehouse, table, changes, "file_no", "carried"),
+        )
     return applied
 
 

@@ -55,7 +55,8 @@ def export_f101(warehouse: Warehouse, folder: str, report_date: date | str | Non
         day = parse_date(report_date)
         rows, name = rows.where(F.col("from_date") == Period.reported_on(day).first), f"{name}_{day}"
     path = f"{folder.rstrip('/')}/{name}.csv"
-    write_csv_file(rows, [F.desc("from_date"), F.asc("ledger_account"), F.asc("to_date")], path, F101.file_format.separator)
+    order = [F.desc("from_date"), F.asc("ledger_account"), F.asc("to_date")]
+    write_csv_file(rows, order, path, F101.file_format.separator)
     return path
 
 

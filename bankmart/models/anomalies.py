@@ -72,13 +72,8 @@ def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:
 
 def _timing_surprise(bank_shares: list[float]) -> Column:
     """How much rarer the posting's time slot is than the account's favourite one."""
-    weights = F.expr(
-        "array("
-        + ", ".join(
-            f"slots[{index}] - int(slot = {index}) + {PRIOR_POSTINGS * share}D" for index, share in enumerate(bank_shares)
-        )
-        + ")"
-    )
+    others = [F.expr(f"slots[{index}] - int(slot = {index})") for index in range(TIME_SLOTS)]
+    weights = F.array(*(count + PRIOR_POSTINGS * share for count, share in zip(others, bank_shares)))
     return or_zero(F.log(F.array_max(weights) / F.get(weights, "slot")))
 
 

@@ -39,7 +39,8 @@ def score_examples(examples: DataFrame, categories: Sequence[str], numbers: Sequ
     with ScratchFolder(examples.sparkSession) as scratch:
         examples = scratch.store(examples)
         moments = [function(name) for name in numbers for function in (F.avg, F.stddev_pop)]
-        size, share, *scales = examples.where("NOT is_test").agg(F.count("*"), F.expr("avg(int(label))"), *moments).first()
+        training = examples.where("NOT is_test")
+        size, share, *scales = training.agg(F.count("*"), F.expr("avg(int(label))"), *moments).first()
         if share in (None, 0, 1):
             return materialize(examples.withColumn("score", F.lit(0.5 if share is None else share)))
 

@@ -51,7 +51,8 @@ def forecast_volume(
     history = volume.where(training.holds("on_date"))
     bank_week = [(legs or 0) + 1 for legs in history.agg(*by_weekday).first()]
     bank_share = F.lit([legs / sum(bank_week) for legs in bank_week])[F.weekday("on_date")]
-    share = (F.col("week")[F.weekday("on_date")] + RHYTHM_PRIOR_LEGS * bank_share) / (F.col("recent") + RHYTHM_PRIOR_LEGS)
+    own_legs = F.col("week")[F.weekday("on_date")]
+    share = (own_legs + RHYTHM_PRIOR_LEGS * bank_share) / (F.col("recent") + RHYTHM_PRIOR_LEGS)
     rows = (
         history.groupBy("ledger_account")
         .agg(

@@ -11,8 +11,9 @@ from bankmart.errors import ConstraintError
 from bankmart.tables import Field, Table
 
 
-def broken_rule(value: str, field: Field) -> str:
-    """SQL for the rule that a value breaks: 'required', 'length', 'range' or null. Null passes the last two."""
+def broken_rule(field: Field, prefix: str = "") -> str:
+    """SQL for the rule that a column breaks: 'required', 'length', 'range' or null. Null passes the last two."""
+    value = prefix + field.name
     tests = {
         "required": f"{value} IS NULL" if field.required else "false",
         "length": f"length({value}) > {field.max_length}" if field.max_length else "false",
@@ -28,7 +29,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
     """The number of rows that break each rule, by column. A repeated key has column '' and rule 'key'."""
-    rules = ", ".join(f"'{field.name}', {broken_rule(field.name, field)}" for field in table.fields)
+    rules = ", ".join(f"'{field.name}', {broken_rule(field)}" for field in table.fields)
     found = rows.selectExpr(f"stack({len(table.fields)}, {rules}) AS (column_name, rule)", "1L AS row_count")
     if table.key:
         repeats = repeated_keys(rows, table.key).selectExpr("'' AS column_name", "'key' AS rule", "row_count")

@@ -38,7 +38,7 @@ def parse_lines(records: DataFrame, table: Table) -> DataFrame:
     numbered = list(enumerate(table.fields))
     in_table_order = ", ".join(f"get(fields, positions[{i}])" for i, _ in numbered)
     faults = ", ".join(
-        f"IF(texts[{i}] IS NOT NULL AND value.{field.name} IS NULL, 'type', {broken_rule(f'value.{field.name}', field)})"
+        f"IF(texts[{i}] IS NOT NULL AND value.{field.name} IS NULL, 'type', {broken_rule(field, 'value.')})"
         for i, field in numbered
     )
     return (
@@ -126,7 +126,8 @@ def violations(lines: DataFrame, table: Table) -> DataFrame:
         WHEN line_fault IS NOT NULL THEN map('', line_fault)
         WHEN array_max(field_faults) IS NOT NULL THEN map_from_arrays(array({columns}), field_faults)
     END"""
-    found = lines.selectExpr("file_no", "line_no", f"explode({faults}) AS (column_name, rule)").where("rule IS NOT NULL")
+    checked = lines.selectExpr("file_no", "line_no", f"explode({faults}) AS (column_name, rule)")
+    found = checked.where("rule IS NOT NULL")
     if table.key:
         # Unlike a filter, a generator is not pushed below the parsing, which would repeat that for every column.
         identities = F.explode(F.when(_is_sound(), F.array(_identity(table)))).alias("identity")

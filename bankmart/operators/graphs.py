@@ -6,8 +6,8 @@ spread a hub's edges. Every iteration is written to shared storage, so a lost ex
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle
+from collections.abc import Iterator, Sequence
+from itertools import chain, cycle, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from bankmart.session import shuffle_partitions
 from bankmart.sources.scratch import ScratchFolder, materialize
 
 EDGES_PER_LANE = 10_000
+# Trails through a payment network are short, so most searches end before shortcuts are worth building.
+STEPS_BEFORE_SHORTCUTS = 20
 
 
 class _Iterations:
@@ -55,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
     loop = _Iterations()
-    links = edges.where("source <> target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high > low")
     links, _ = loop.advance(links.distinct(), F.count("*"))
     steps, idle_steps = cycle([large_star, small_star]), 0
     while idle_steps < 2:
@@ -113,19 +115,22 @@ def earliest_arrival(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The earliest ``time`` at which each ``node`` can be reached from ``origins`` (``node``, ``time``).
 
     An edge with a ``time`` can be taken only if its source was reached by then. Each iteration follows
-    the edges of just those nodes whose time has improved, until none does.
+    the edges of just those nodes whose time has improved, until none does. Should that take long,
+    shortcuts of doubling length join in, so that a chain does not cost one iteration per link.
     """
     with ScratchFolder(edges.sparkSession) as scratch:
         edges = scratch.store(edges.where("source <> target").select("source", "target", "time").distinct())
+        shortcuts = chain(repeat(None, STEPS_BEFORE_SHORTCUTS), _ever_longer_shortcuts(edges))
         loop, improved = _Iterations(), F.count_if("improved")
         start = origins.groupBy("node").agg(F.min("time").alias("time"), F.lit(True).alias("improved"))
         reached, active = loop.advance(start, improved)
         while active:
-            frontier = measured(reached.where("improved").selectExpr("node AS source", "time AS since"))
-            offers = lookup_join(edges, frontier, ["source"], "semi", F.expr("time >= since"))
+            offers = _arrivals(edges.withColumn("departure", F.col("time")), reached.where("improved"))
+            if (jumps := next(shortcuts)) is not None:
+                offers = offers.union(_arrivals(jumps, reached))
             best = (
                 reached.selectExpr("node", "time", "time AS known")
-                .union(offers.selectExpr("target", "time", "NULL"))
+                .unionByName(offers, allowMissingColumns=True)
                 .groupBy("node")
                 .agg(F.min("time").alias("time"), F.expr("min(time) IS DISTINCT FROM min(known) AS improved"))
             )
@@ -133,6 +138,27 @@ def earliest_arrival(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return reached.select("node", "time")
 
 
+def _arrivals(routes: DataFrame, reached: DataFrame) -> DataFrame:
+    """Where and when the routes end whose source is reached by their ``departure``."""
+    sources = measured(reached.selectExpr("node AS source", "time AS since"))
+    taken = lookup_join(routes, sources, ["source"], "semi", F.expr("departure >= since"))
+    return taken.selectExpr("target AS node", "time")
+
+
+def _ever_longer_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """One route into each node: its earliest edge, extended backwards to twice the length on each step."""
+    first_edges = edges.groupBy("target").agg(F.min("time").alias("time"), F.min_by("source", "time").alias("source"))
+    loop = _Iterations()
+    routes = first_edges.withColumn("departure", F.col("time"))
+    while True:
+        routes, _ = loop.advance(routes, F.count("*"))
+        yield routes
+        feeders = routes.selectExpr("target AS source", "struct(source, departure, time) AS feeder")
+        routes = lookup_join(routes, feeders, ["source"], "inner", F.expr("feeder.time <= departure")).select(
+            "target", "time", "feeder.source", "feeder.departure"
+        )
+
+
 def directed_triangles(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """Every cycle a -> b -> c -> a inside a group of ``within``, once, with the number of edges as ``weight``.
 

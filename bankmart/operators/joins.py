@@ -12,6 +12,8 @@ from bankmart.sources.scratch import materialize
 
 # Hot keys are spotted in a sample. It decides only how rows are spread, never which rows are joined.
 HOT_KEY_SAMPLE = 0.01
+# Lanes are smaller than a partition, so that the few which land in the same one do not overfill it.
+LANES_PER_PARTITION = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,6 +31,14 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def salt(rows: DataFrame) -> Column:
+    """A number that scatters the rows of one key, and even identical rows as widely as they lie now.
+
+    Unlike a random number it does not depend on the order of rows, so a retried task repeats it exactly.
+    """
+    return F.expr(f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})")
+
+
 def join_on(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
@@ -51,9 +61,8 @@ def lookup_join(
     """``join_on`` for facts whose keys may be skewed. ``how`` is left, inner, semi or anti.
 
     A lookup that is checked to be small is broadcast. Otherwise each hot key's facts are spread over
-    as many lanes as its share calls for, and only its lookup rows are repeated. The lane is a hash of
-    the row, so a retried task sends every row to the same place; a mass of identical rows is left to
-    the adaptive planner's skew split. ``key_source`` names a cheaper plan with the same keys as ``facts``.
+    as many lanes as its share calls for, and only its lookup rows are repeated. ``key_source`` names a
+    cheaper plan with the same keys as ``facts``, in which to look for the hot ones.
     """
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how, where)
@@ -79,9 +88,8 @@ def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 def _spread(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lane: str) -> DataFrame:
     """Give each row one of its key's lanes. Rows with a null key match nothing and may go anywhere."""
-    row_hash = F.xxhash64(*rows.columns)
     has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    choice = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, F.coalesce("_lanes", F.lit(1))))
+    choice = F.when(has_null_key, salt(rows)).otherwise(F.pmod(salt(rows), F.coalesce("_lanes", F.lit(1))))
     return join_on(rows, F.broadcast(hot), keys).withColumn(lane, choice).drop("_lanes")
 
 
@@ -92,11 +100,11 @@ def _repeat(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lane: str) ->
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill over half a shuffle partition: fewer than twice the number of partitions.
+    """The keys that need more than one lane, of which there are fewer than lanes in all.
 
     They are written out so that both sides of the join see the same list.
     """
     counts = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    lanes = F.ceil(share * 2 * shuffle_partitions(facts.sparkSession))
+    lanes = F.ceil(share * LANES_PER_PARTITION * shuffle_partitions(facts.sparkSession))
     return materialize(counts.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.operators.joins import fits_broadcast, lookup_join
+
 _BEFORE_ANY_CHANGE = -(2**63)
 
 
@@ -34,15 +36,22 @@ def upsert(
     ``sequence`` names the column that orders them, and ``carried`` an array of the columns that a row's
     batch has. Within a batch, rows of one key must be equal.
 
-    This is one aggregation, so a key that is sent again and again is reduced before the shuffle.
+    Rows are merged in one aggregation, so a key that is sent again and again is reduced before the
+    shuffle. If a large table gets few changes, its other rows pass through without being shuffled.
     """
 
-    def latest(name: str) -> str:
-        supplied = "false" if name not in changed else f"array_contains({carried}, '{name}')" if carried else "true"
-        return f"max_by({name}, IF(_is_stored OR {supplied}, _sequence, NULL)) AS {name}"
-
-    columns, changed = stored.columns, set(changes.columns)
-    old = stored.withColumns({"_is_stored": F.lit(True), "_sequence": F.lit(_BEFORE_ANY_CHANGE)})
-    new = changes.withColumns({"_is_stored": F.lit(False), "_sequence": F.col(sequence) if sequence else F.lit(0)})
-    values = [F.expr(latest(name)) for name in columns if name not in keys]
-    return union_all([old, new]).groupBy(*keys).agg(F.max("_sequence"), *values).select(columns)
+    def latest(name: str) -> Column:
+        supplied = f"array_contains({carried}, '{name}')" if carried else str(name in changes.columns)
+        return F.expr(f"max_by({name}, IF(_is_stored OR {supplied}, _sequence, NULL)) AS {name}")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        old = rows.selectExpr("*", "true AS _is_stored", f"{_BEFORE_ANY_CHANGE}L AS _sequence")
+        new = changes.selectExpr("*", "false AS _is_stored", f"{sequence or 0} AS _sequence")
+        values = [latest(name) for name in stored.columns if name not in keys]
+        return union_all([old, new]).groupBy(*keys).agg(F.max("_sequence"), *values).select(stored.columns)
+
+    changed_keys = changes.select(*keys)
+    if fits_broadcast(stored) or not fits_broadcast(changed_keys):
+        return merged(stored)
+    matched, others = (lookup_join(stored, changed_keys, keys, how) for how in ("semi", "anti"))
+    return others.unionByName(merged(matched))

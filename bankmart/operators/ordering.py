@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.functions.money import SUBTOTAL, or_zero, times
+from bankmart.functions.money import SUBTOTAL, or_zero
+from bankmart.operators.joins import salt
 from bankmart.session import shuffle_partitions
-from bankmart.sources.scratch import ScratchFolder
+from bankmart.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 1_000
 BLOCKS_PER_PARTITION = 4
@@ -31,23 +32,17 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def expand_copies(rows: DataFrame, spread: bool = True) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered as ``copy_no`` from 1.
-
-    The copies of a row are made in chunks, which are spread over the cluster unless the caller knows
-    that there are few.
-    """
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered as ``copy_no`` from 1. Many tasks share a large count."""
     chunks = rows.withColumn("_chunk", F.expr(f"explode(sequence(1L, copies, {COPIES_PER_CHUNK}L))"))
-    if spread:
-        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     numbers = F.expr(f"explode(sequence(_chunk, least(_chunk + {COPIES_PER_CHUNK - 1}, copies)))")
-    return chunks.withColumn("copy_no", numbers).drop("_chunk")
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    return spread.withColumn("copy_no", numbers).drop("_chunk")
 
 
 def sort_evenly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last, breaking all ties so that equal rows can span partitions."""
-    numbered = expand_copies(count_copies(rows))
-    return numbered.orderBy(*ascending(columns), F.xxhash64(*rows.columns, "copy_no")).select(rows.columns)
+    """Sort ascending with nulls last, breaking ties so that a heavy value can span partitions."""
+    return rows.withColumn("_salt", salt(rows)).orderBy(*ascending(columns), "_salt").drop("_salt")
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
@@ -55,34 +50,34 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
 
     A plain window would give a key's every row to one task. Here the rows are cut into sorted blocks
     of even size, totals run within blocks, and each block starts from the totals of the blocks before.
-    The blocks are written out because their borders come from a sample and must not move on a retry.
-    Identical rows travel as one. A null amount adds 0.
+    The blocks are written out because their borders come from a sample and must be the same for both
+    steps. A null amount adds 0.
     """
-    spark = rows.sparkSession
-    ranged = count_copies(rows).repartitionByRange(
-        BLOCKS_PER_PARTITION * shuffle_partitions(spark), *ascending([*keys, *order])
+    block_count = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    keys = list(keys) or ["_overall"]
+    blocks = materialize(
+        rows.withColumns({"_overall": F.lit(True), "_salt": salt(rows)})
+        .repartitionByRange(block_count, *ascending([*keys, *order, "_salt"]))
+        .drop("_salt")
+        .withColumn("_block", F.spark_partition_id())
     )
-    blocks, seen = ScratchFolder(spark).store_observed(
-        ranged.withColumns({"_key": F.struct(*keys or [F.lit(0)]), "_block": F.spark_partition_id()}),
-        most_copies=F.max("copies"),
-    )
-    copies, weight = F.sum("copies"), F.sum(times(amount, "copies"))
-    earlier_blocks = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     # Only the key that a block starts with can have earlier blocks: at most one row per block.
     carried = (
-        blocks.groupBy("_key", "_block")
-        .agg(copies.alias("_rows"), weight.alias("_total"))
-        .withColumns({"_rows": F.sum("_rows").over(earlier_blocks), "_total": F.sum("_total").over(earlier_blocks)})
+        blocks.groupBy(*keys, "_block")
+        .agg(F.count("*").alias("_rows"), F.sum(amount).alias("_total"))
+        .withColumns({name: F.sum(name).over(earlier_blocks) for name in ("_rows", "_total")})
         .where("_rows > 0")
+        .select(F.struct(*keys, "_block").alias("_part"), "_rows", F.col("_total").cast(SUBTOTAL))
     )
-    earlier_rows = (
-        Window.partitionBy("_key", "_block").orderBy(*ascending(order)).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = blocks.withColumns({"_rows_here": copies.over(earlier_rows), "_total_here": weight.over(earlier_rows)})
-    placed = placed.join(F.broadcast(carried), ["_key", "_block"], "left")
-    before = or_zero("_total").cast(SUBTOTAL) + or_zero("_total_here").cast(SUBTOTAL)
-    return expand_copies(placed, spread=(seen["most_copies"] or 0) > COPIES_PER_CHUNK).select(
-        *rows.columns,
-        (or_zero("_rows") + or_zero("_rows_here") + F.col("copy_no")).alias("row_no"),
-        (before + times(amount, "copy_no")).cast(SUBTOTAL).alias("running_total"),
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*ascending(order))
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        blocks.withColumns({"_row_here": F.row_number().over(so_far), "_total_here": F.sum(amount).over(so_far)})
+        .join(F.broadcast(carried), F.struct(*keys, "_block") == F.col("_part"), "left")
+        .select(
+            *rows.columns,
+            (or_zero("_rows") + F.col("_row_here")).alias("row_no"),
+            (or_zero("_total") + or_zero("_total_here")).cast(SUBTOTAL).alias("running_total"),
+        )
     )

@@ -14,7 +14,8 @@ def key_profile(rows: DataFrame, key: str, version: str, min_rows: int = 1) -> D
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values and the count of the most frequent value."""
-    values = rows.select([F.col(name).cast("string") for name in rows.columns]).unpivot([], None, "column_name", "value")
+    as_text = rows.select([F.col(name).cast("string") for name in rows.columns])
+    values = as_text.unpivot([], None, "column_name", "value")
     counts = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     # Keeps every column in the profile of an empty table.
     every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.accounts import debit_sign, is_rouble
@@ -46,7 +46,7 @@ def balance_spans(
 
     ``opening`` must hold the balance rows of the day before. The recurrence is solved with running sums
     over just the days on which something happens to an account, in one shuffle. The far more numerous
-    idle days are never shuffled; ``daily_balances`` fills them in.
+    idle days take no part in that; ``daily_balances`` fills them in.
     """
     lag = 0 if same_day else 1
     # Sign 0 stands for an unknown account type, since null means "no new version on this day".
@@ -72,7 +72,7 @@ def balance_spans(
         "debet_amount_rub - credit_amount_rub AS flow_rub",
     )
 
-    # Within a day a new version comes before the flow. A flow that follows a gap must see the gap too.
+    # Within a day a new version comes before the flow.
     in_order = Window.partitionBy("account_rk").orderBy("first_date", F.desc_nulls_last("open_until"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     open_before = F.max("open_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -94,7 +94,7 @@ def balance_spans(
     counts = F.lit(True) if same_day else (F.col("first_date") == period.eve) | F.expr("first_date > reopened_on")
     run_so_far = Window.partitionBy("account_rk", "run").orderBy("first_date")
 
-    def balance(flow: str):
+    def balance(flow: str) -> Column:
         step = F.when(counts, signed(F.col("sign"), F.col(flow)))
         return F.when(F.col("sign") != 0, or_zero(F.sum(step).over(run_so_far))).cast(MONEY)
 
@@ -117,7 +117,9 @@ def changed_balances(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days and accounts whose balance differs between two states of the mart. Null equals null."""
 
     def named(balances: DataFrame, state: str) -> DataFrame:
-        return balances.withColumnsRenamed({"balance_out": f"{state}_balance", "balance_out_rub": f"{state}_balance_rub"})
+        return balances.selectExpr(
+            "on_date", "account_rk", f"balance_out AS {state}_balance", f"balance_out_rub AS {state}_balance_rub"
+        )
 
     return (
         named(old, "old")

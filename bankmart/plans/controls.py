@@ -41,7 +41,9 @@ def interval_issues(versions: DataFrame, entity: str, start: str, end: str) -> D
 def overlaps(spans: DataFrame, entity: str, period: Period) -> DataFrame:
     """The days of ``period`` on which an entity has several versions in force, one row per later version."""
     contested = temporal.with_earlier_end(spans, [entity]).where("first_date <= earlier_end")
-    shared_days = contested.selectExpr(f"{entity} AS entity_id", "first_date", "least(last_date, earlier_end) AS last_date")
+    shared_days = contested.selectExpr(
+        f"{entity} AS entity_id", "first_date", "least(last_date, earlier_end) AS last_date"
+    )
     return temporal.clip(shared_days, period)
 
 
@@ -118,7 +120,7 @@ def dormant_spells(accounts: DataFrame, postings: DataFrame, period: Period, min
     open_runs = temporal.clip(temporal.merge_spans(account_spans(accounts, period=period), ["account_rk"]), period)
     openings = open_runs.selectExpr("account_rk", "date_sub(first_date, 1) AS day", "last_date AS open_until")
     booked = postings.where(Period(period.first, period.last + ONE_DAY).holds("oper_date"))
-    activity = legs(booked).selectExpr("account_rk", "oper_date AS day").distinct().withColumn("active_on", F.col("day"))
+    activity = legs(booked).selectExpr("account_rk", "oper_date AS day", "oper_date AS active_on").distinct()
     in_order = "PARTITION BY account_rk ORDER BY day, open_until NULLS FIRST"
     return (
         union_all([openings, activity])

@@ -63,14 +63,17 @@ def newest_chart(chart: DataFrame, columns: Sequence[str]) -> DataFrame:
     return temporal.latest_per_key(versions, ["ledger_account"], "start_date").drop("start_date")
 
 
-def open_accounts(accounts: DataFrame, currencies: DataFrame, rates: DataFrame, chart: DataFrame, day: date) -> DataFrame:
+def open_accounts(
+    accounts: DataFrame, currencies: DataFrame, rates: DataFrame, chart: DataFrame, day: date
+) -> DataFrame:
     """The accounts open on ``day`` with their currency, rate and ledger account; null where none is in force."""
     currency_spans = temporal.as_spans(
         currencies, "data_actual_date", open_ended("data_actual_end_date"), "currency_rk", "code_iso_char"
     )
     chart_spans = temporal.as_spans(chart, "start_date", open_ended("end_date"), chart_number(), "ledger_account_name")
     found = temporal.in_force_on(account_spans(accounts, [*ACCOUNT_VALUES, "ledger_account"]), ["account_rk"], day)
-    for key, spans in [("currency_rk", currency_spans), ("currency_rk", rate_spans(rates)), ("ledger_account", chart_spans)]:
+    lookups = [("currency_rk", currency_spans), ("currency_rk", rate_spans(rates)), ("ledger_account", chart_spans)]
+    for key, spans in lookups:
         found = lookup_join(found, temporal.in_force_on(spans, [key], day), [key])
     return found.select(
         "account_rk",

@@ -26,7 +26,8 @@ MERGE_FAN_IN = 256
 def daily_activity(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The number of ``legs`` per ``on_date`` and open account, with the account's ledger account that day."""
     counts = legs(postings).groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(F.count("*").alias("legs"))
-    return temporal.join_as_of(counts, account_timeline(accounts, ["ledger_account"]), ["account_rk"], "on_date", "inner")
+    versions = account_timeline(accounts, ["ledger_account"])
+    return temporal.join_as_of(counts, versions, ["account_rk"], "on_date", "inner")
 
 
 def active_accounts(postings: DataFrame, accounts: DataFrame, trailing_days: int = 30) -> DataFrame:
@@ -52,7 +53,8 @@ def debit_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The median and upper quantiles of debit amounts per month and currency, each an amount that occurred."""
     group = ["month_start", "currency_code"]
     versions = account_timeline(accounts, ["currency_code"]).withColumnRenamed("account_rk", "debet_account_rk")
-    debits = temporal.lookup_as_of(postings.where("debet_amount IS NOT NULL"), versions, ["debet_account_rk"], "oper_date")
+    with_amount = postings.where("debet_amount IS NOT NULL")
+    debits = temporal.lookup_as_of(with_amount, versions, ["debet_account_rk"], "oper_date")
     amounts = materialize(
         debits.select(
             month_start("oper_date").alias("month_start"),

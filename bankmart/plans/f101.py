@@ -22,7 +22,9 @@ from bankmart.plans.dimensions import account_timeline, chart_number, newest_cha
 from bankmart.tables import F101, F101_MEASURES
 
 
-def ledger_totals(accounts: DataFrame, balances: DataFrame, turnover: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def ledger_totals(
+    accounts: DataFrame, balances: DataFrame, turnover: DataFrame, periods: Sequence[Period]
+) -> DataFrame:
     """The report's twelve amounts for every period and every ledger account that has any mart row in it.
 
     Also counts ``opening_accounts`` and ``closing_accounts`` and sums ``last_day_net_debit``. Opening
@@ -42,7 +44,11 @@ def ledger_totals(accounts: DataFrame, balances: DataFrame, turnover: DataFrame,
         .selectExpr("account_rk", "block", "day", "balance_out_rub AS balance")
     )
     movements = turnover.where(reduce(operator.or_, (period.holds("on_date") for period in periods))).selectExpr(
-        "account_rk", "'turnover' AS block", "on_date AS day", "debet_amount_rub AS debit", "credit_amount_rub AS credit"
+        "account_rk",
+        "'turnover' AS block",
+        "on_date AS day",
+        "debet_amount_rub AS debit",
+        "credit_amount_rub AS credit",
     )
     whole_range = Period.spanning(day for period in periods for day in (period.first, period.last))
     versions = account_timeline(accounts, ["ledger_account", "currency_code"], whole_range)

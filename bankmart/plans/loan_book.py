@@ -60,7 +60,8 @@ def book_on(deals: DataFrame, holidays: DataFrame, days: Sequence[date]) -> Data
         return spans.withColumn("on_date", F.explode(F.lit(sorted(set(days))))).where(temporal.covers("on_date"))
 
     group = ["department_rk", "deal_type_cd"]
-    spans = temporal.as_spans(deal_versions(deals), VERSION, open_ended("effective_to_date"), "deal_rk", "deal_sum", *group)
+    end = open_ended("effective_to_date")
+    spans = temporal.as_spans(deal_versions(deals), VERSION, end, "deal_rk", "deal_sum", *group)
     paused = on_each_day(_holiday_spans(holidays)).select("deal_rk", "on_date", F.lit(True).alias("paused")).distinct()
     return (
         on_each_day(temporal.timeline(spans, ["deal_rk"]))
@@ -110,7 +111,9 @@ def borrower_groups(deals: DataFrame) -> DataFrame:
     An agreement links each of its clients to its smallest one, which connects them all without pairing them.
     """
     signers = deals.select("agreement_rk", "client_rk").dropna().distinct()
-    first_signers = signers.groupBy("agreement_rk").agg(F.min("client_rk").alias("target"), F.count("*").alias("signers"))
+    first_signers = signers.groupBy("agreement_rk").agg(
+        F.min("client_rk").alias("target"), F.count("*").alias("signers")
+    )
     links = lookup_join(signers, first_signers.where("signers > 1"), ["agreement_rk"], "inner")
     components = connected_components(links.withColumnRenamed("client_rk", "source")).toDF("client_rk", "component")
 
@@ -125,5 +128,7 @@ def borrower_groups(deals: DataFrame) -> DataFrame:
         .join(components, "client_rk", "left")
         .selectExpr("client_rk", "coalesce(component, client_rk) AS group_rk", "client_sum")
     )
-    groups = clients.groupBy("group_rk").agg(F.count("*").alias("group_clients"), total("client_sum").alias("group_sum"))
+    groups = clients.groupBy("group_rk").agg(
+        F.count("*").alias("group_clients"), total("client_sum").alias("group_sum")
+    )
     return lookup_join(clients.drop("client_sum"), measured(groups), ["group_rk"])

@@ -34,7 +34,9 @@ def with_holidays(deals: DataFrame, holidays: DataFrame, how: str = "left") -> D
 def with_products(matched: DataFrame, products: DataFrame) -> DataFrame:
     """Mart rows from ``with_holidays``. A product must have the deal's id, version date and exact name."""
     keys = ["product_rk", "version_date", "deal_name"]
-    candidates = products.selectExpr("product_rk", f"{VERSION} AS version_date", "product_name AS deal_name", "product_name")
+    candidates = products.selectExpr(
+        "product_rk", f"{VERSION} AS version_date", "product_name AS deal_name", "product_name"
+    )
     joined = multiplying_join(matched, candidates.dropna(subset=keys), keys)
     return joined.withColumnRenamed("deal_num", "deal_number").select(LOAN_MART.columns)
 

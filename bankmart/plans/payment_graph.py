@@ -32,7 +32,7 @@ def payment_clusters(postings: DataFrame) -> DataFrame:
 
     links = (
         _payments(postings, "oper_date")
-        .selectExpr("least(source, target) AS low", "greatest(source, target) AS high", "source < target AS up", "oper_date")
+        .selectExpr("*", "least(source, target) AS low", "greatest(source, target) AS high", "source < target AS up")
         .groupBy("low", "high")
         .agg(F.expr(f"{on_several_days('up')} AND {on_several_days('NOT up')}").alias("is_regular"))
         .where("is_regular")

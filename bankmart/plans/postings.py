@@ -89,7 +89,7 @@ def correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         month_start("oper_date").alias("month_start"),
         F.coalesce("debet_ledger_account", F.lit("unknown")).alias("debet_ledger"),
         F.coalesce("credit_ledger_account", F.lit("unknown")).alias("credit_ledger"),
-    ).agg(F.count("*").alias("postings"), total("debet_rub").alias("debet_rub"), total("credit_rub").alias("credit_rub"))
+    ).agg(F.count("*").alias("postings"), *(total(name).alias(name) for name in ("debet_rub", "credit_rub")))
 
 
 def reversal_pairs(postings: DataFrame) -> DataFrame:
@@ -117,9 +117,10 @@ def reversal_pairs(postings: DataFrame) -> DataFrame:
     same_transfer = Window.partitionBy(*transfer)
     by_date = Window.partitionBy(*transfer, "debits_low").orderBy("oper_date")
     by_number = same_transfer.orderBy("first_no")
-    directions = [F.expr(f"sum(IF({test}, postings, 0))").over(same_transfer) for test in ("debits_low", "NOT debits_low")]
+    there = F.expr("sum(IF(debits_low, postings, 0))").over(same_transfer)
+    back = F.expr("sum(IF(debits_low, 0, postings))").over(same_transfer)
     stretches = (
-        daily.withColumn("pairs", F.least(*directions))
+        daily.withColumn("pairs", F.least(there, back))
         .where("pairs > 0")
         .withColumn("first_no", F.sum("postings").over(by_date) - F.col("postings") + 1)
         .where("first_no <= pairs")

@@ -16,15 +16,29 @@ from bankmart.sources.scratch import materialize
 from bankmart.tables import TURNOVER
 
 
+def _amounts_by_account(postings: DataFrame) -> DataFrame:
+    both_sides = """stack(2, credit_account_rk, credit_amount, NULL, debet_account_rk, NULL, debet_amount)
+        AS (account_rk, credit_amount, debet_amount)"""
+    return postings.selectExpr("oper_date AS on_date", both_sides)
+
+
+def _summed(amounts: DataFrame, result_type: DecimalType) -> DataFrame:
+    sums = [total(name, result_type).alias(name) for name in ("credit_amount", "debet_amount")]
+    return amounts.groupBy("on_date", "account_rk").agg(*sums)
+
+
 def daily_sums(postings: DataFrame, result_type: DecimalType = MONEY) -> DataFrame:
     """Own-currency sums per ``on_date`` and account; 0 for an absent side.
 
     Both legs go through one scan and one aggregation, whose map side absorbs a busy account.
     """
-    both_sides = """stack(2, credit_account_rk, credit_amount, NULL, debet_account_rk, NULL, debet_amount)
-        AS (account_rk, credit_amount, debet_amount)"""
-    sums = [total(name, result_type).alias(name) for name in ("credit_amount", "debet_amount")]
-    return postings.selectExpr("oper_date AS on_date", both_sides).groupBy("on_date", "account_rk").agg(*sums)
+    return _summed(_amounts_by_account(postings), result_type)
+
+
+def added_sums(turnover: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``daily_sums`` behind existing turnover rows, with further postings added."""
+    amounts = _amounts_by_account(postings)
+    return _summed(amounts.unionByName(turnover.select(amounts.columns)), MONEY)
 
 
 def in_roubles(

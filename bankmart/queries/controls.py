@@ -41,7 +41,8 @@ def dimension_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlaps, gaps, open ends and inverted intervals in the four versioned dimensions."""
     source = open_tables(spark, data_dir)
     issues = {
-        table.name: controls.interval_issues(source.read(table), *columns) for table, columns in VERSIONED_DIMENSIONS.items()
+        table.name: controls.interval_issues(source.read(table), *columns)
+        for table, columns in VERSIONED_DIMENSIONS.items()
     }
     return labelled_union("source_table", issues)
 

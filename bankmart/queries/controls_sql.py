@@ -21,7 +21,9 @@ LEFT JOIN {_on_stocktake_day(
 )} USING (currency_rk)
 LEFT JOIN {_on_stocktake_day("md_exchange_rate_d", "currency_rk", "data_actual_date", "data_actual_end_date")}
     USING (currency_rk)
-LEFT JOIN {_on_stocktake_day("md_ledger_account_s", "ledger_account", "start_date", "coalesce(end_date, '9999-12-31')")} c
+LEFT JOIN {_on_stocktake_day(
+    "md_ledger_account_s", "ledger_account", "start_date", "coalesce(end_date, '9999-12-31')"
+)} c
     ON c.ledger_account::VARCHAR = left(account_number, 5)
 """
 
@@ -31,7 +33,8 @@ WITH borders AS (
     UNION SELECT account_rk, data_actual_end_date + 1 FROM md_account_d
 ),
 states AS (
-    SELECT *, {version_value("struct_pack(account_number, char_type, currency_rk, currency_code)", "b.account_rk", "day")}
+    SELECT *,
+        {version_value("struct_pack(account_number, char_type, currency_rk, currency_code)", "b.account_rk", "day")}
         AS state
     FROM borders b
 ),
@@ -96,7 +99,8 @@ FROM ({VALUED_POSTINGS}) GROUP BY oper_date
 
 SNAPSHOT_RECONCILIATION = """
 WITH steps AS (
-    SELECT now.on_date, now.account_rk, earlier.on_date AS previous_date, now.balance_out - earlier.balance_out AS change
+    SELECT now.on_date, now.account_rk, earlier.on_date AS previous_date,
+        now.balance_out - earlier.balance_out AS change
     FROM ft_balance_f now ASOF JOIN ft_balance_f earlier
         ON now.account_rk = earlier.account_rk AND now.on_date > earlier.on_date
 ),

@@ -44,10 +44,12 @@ bad_headers AS MATERIALIZED (
     SELECT target_table, file_no, line_no FROM records r
     WHERE is_header AND by_name AND (
         NOT readable
-        OR len(fields) <> (SELECT count(DISTINCT column_name) FROM bound b JOIN declared USING (target_table, column_name)
+        OR len(fields) <> (SELECT count(DISTINCT column_name) FROM bound b
+            JOIN declared USING (target_table, column_name)
                            WHERE b.target_table = r.target_table AND b.file_no = r.file_no)
         OR EXISTS (SELECT 1 FROM declared d WHERE d.target_table = r.target_table AND required AND column_name NOT IN (
-                       SELECT column_name FROM bound b WHERE b.target_table = r.target_table AND b.file_no = r.file_no)))
+                       SELECT column_name FROM bound b WHERE b.target_table = r.target_table
+                           AND b.file_no = r.file_no)))
 ),
 data_lines AS MATERIALIZED (
     SELECT target_table, file_no, line_no, readable AND len(fields) = width AS well_shaped
@@ -65,7 +67,8 @@ texts AS MATERIALIZED (
 cells AS MATERIALIZED (
     SELECT *, CASE
         WHEN type = 'string' THEN text
-        WHEN type = 'date' THEN CASE WHEN bare NOT LIKE '%0000%' AND bare SIMILAR TO '\d\d\d\d-\d\d-\d\d|\d\d\.\d\d\.\d\d\d\d'
+        WHEN type = 'date' THEN CASE WHEN bare NOT LIKE '%0000%'
+            AND bare SIMILAR TO '\d\d\d\d-\d\d-\d\d|\d\d\.\d\d\.\d\d\d\d'
             THEN try_strptime(bare, ['%Y-%m-%d', '%d.%m.%Y'])::DATE::VARCHAR END
         WHEN NOT bare SIMILAR TO '[+-]?\d+(\.\d+)?' THEN NULL
         WHEN type = 'decimal(23,8)' THEN try_cast(bare AS DECIMAL(23,8))::VARCHAR
@@ -103,7 +106,8 @@ verdicts AS (
     SELECT target_table, file_no, rows_read, CASE WHEN faults IS NULL THEN coalesce(kept, 0) ELSE 0 END AS rows_kept,
         coalesce(faults, 0) AS faults, f.faults IS NULL AS accepted
     FROM (SELECT target_table, file_no, count(*) - 1 AS rows_read FROM records GROUP BY ALL)
-    LEFT JOIN (SELECT target_table, file_no, count(*) AS faults FROM faults GROUP BY ALL) f USING (target_table, file_no)
+    LEFT JOIN (SELECT target_table, file_no, count(*) AS faults FROM faults GROUP BY ALL) f
+        USING (target_table, file_no)
     LEFT JOIN (SELECT target_table, file_no, count(DISTINCT all_texts) AS kept FROM sound_lines GROUP BY ALL)
         USING (target_table, file_no)
 ),
@@ -128,7 +132,7 @@ def upserted(table: Table, stored: str | None = None) -> str:
     others = [name for name in table.columns if name not in table.key]
     sent = ", ".join(f"list({name} ORDER BY file_no DESC) FILTER ('{name}' IN carried) AS {name}" for name in others)
     merged = ", ".join(
-        name if name in table.key else f"CASE WHEN sent.{name} IS NULL THEN old.{name} ELSE sent.{name}[1] END AS {name}"
+        name if name in table.key else f"if(sent.{name} IS NULL, old.{name}, sent.{name}[1]) AS {name}"
         for name in table.columns
     )
     return f"""SELECT {merged} FROM {stored or table.name} old
@@ -142,7 +146,7 @@ LOADED_POSTINGS = f"""
     WHERE NOT EXISTS (SELECT 1 FROM verdicts WHERE target_table = 'ft_posting_f' AND accepted)
 """
 
-APPENDED_DEALS = f"SELECT * FROM deal_info UNION ALL SELECT * EXCLUDE (file_no, carried, texts) FROM {_lines(tables.DEALS)}"
+APPENDED_DEALS = f"FROM deal_info UNION ALL SELECT * EXCLUDE (file_no, carried, texts) FROM {_lines(tables.DEALS)}"
 
 DELIVERED_PRODUCTS = f"SELECT * EXCLUDE (file_no, carried, texts) FROM {_lines(tables.PRODUCTS)}"
 

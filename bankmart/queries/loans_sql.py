@@ -113,7 +113,8 @@ PRODUCT_DELIVERY_PREVIEW = f"WITH {CHECKED_FILES}, product_v2 AS ({DELIVERED_PRO
 LOAN_VERSION_COVERAGE = """
 WITH graded AS (
     SELECT effective_from_date,
-        EXISTS (FROM loan_holiday h WHERE h.deal_rk = d.deal_rk AND h.effective_from_date = d.effective_from_date) AS paused,
+        EXISTS (FROM loan_holiday h WHERE h.deal_rk = d.deal_rk AND h.effective_from_date = d.effective_from_date)
+            AS paused,
         (SELECT max(CASE WHEN p.effective_from_date = d.effective_from_date
                          THEN CASE WHEN product_name = deal_name THEN 3 ELSE 2 END ELSE 1 END)
          FROM product p WHERE p.product_rk = d.product_rk) AS closeness
@@ -126,7 +127,8 @@ FROM graded GROUP BY 1
 """
 
 HOLIDAY_INTERVAL_MATCH = f"""
-WITH versions AS ({DEDUP_DEAL_VERSIONS}), numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM loan_holiday)
+WITH versions AS ({DEDUP_DEAL_VERSIONS}),
+numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM loan_holiday)
 SELECT h.deal_rk, loan_holiday_type_cd, h.effective_from_date, d.effective_from_date AS deal_from_date, deal_sum,
     d.product_rk, p.effective_from_date AS product_from_date, product_name
 FROM numbered h
@@ -177,7 +179,8 @@ spells AS (
     GROUP BY deal_rk, day - n::INT
 )
 SELECT deal_rk, first_date, last_date, days,
-    (SELECT count(*) FROM intervals i WHERE i.deal_rk = s.deal_rk AND starts BETWEEN first_date AND last_date) AS holidays,
+    (SELECT count(*) FROM intervals i WHERE i.deal_rk = s.deal_rk AND starts BETWEEN first_date AND last_date)
+        AS holidays,
     days_so_far
 FROM spells s
 """
@@ -211,6 +214,7 @@ newest AS (
 )
 SELECT node AS client_rk, component AS group_rk, count(*) OVER whole AS group_clients,
     coalesce(sum(owed) OVER whole, 0) AS group_sum
-FROM {components("links")} LEFT JOIN (SELECT client_rk AS node, sum(deal_sum) AS owed FROM newest GROUP BY 1) USING (node)
+FROM {components("links")}
+LEFT JOIN (SELECT client_rk AS node, sum(deal_sum) AS owed FROM newest GROUP BY 1) USING (node)
 WINDOW whole AS (PARTITION BY component)
 """

@@ -39,7 +39,8 @@ def turnover(condition: str = "true", postings: str = "ft_posting_f", rate_end:
 
 
 OPENING_BALANCE_SEED = f"""
-SELECT on_date, account_rk, balance_out, {in_roubles("balance_out", rate_on("s.currency_rk", "s.on_date"))} AS balance_out_rub
+SELECT on_date, account_rk, balance_out,
+    {in_roubles("balance_out", rate_on("s.currency_rk", "s.on_date"))} AS balance_out_rub
 FROM ft_balance_f s WHERE on_date = DATE '2017-12-31'
 """
 
@@ -89,7 +90,8 @@ TURNOVER_STRICT_KEY_GATE = f"""
 WITH joined AS (
     SELECT on_date, t.account_rk, count(*) AS mart_rows
     FROM ({turnover()}) t
-    LEFT JOIN md_account_d a ON a.account_rk = t.account_rk AND on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+    LEFT JOIN md_account_d a
+        ON a.account_rk = t.account_rk AND on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
     LEFT JOIN md_exchange_rate_d r
         ON r.currency_rk = a.currency_rk AND on_date BETWEEN r.data_actual_date AND r.data_actual_end_date
     GROUP BY ALL

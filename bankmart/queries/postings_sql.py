@@ -11,7 +11,9 @@ def _for_both_sides(column) -> str:
 
 
 def _of_account(expression: str, name: str) -> str:
-    return _for_both_sides(lambda side: f"{version_value(expression, f'{side}_account_rk', 'oper_date')} AS {side}_{name}")
+    return _for_both_sides(
+        lambda side: f"{version_value(expression, f'{side}_account_rk', 'oper_date')} AS {side}_{name}"
+    )
 
 
 VALUED_POSTINGS = f"""
@@ -20,7 +22,9 @@ WITH held AS (
         {_of_account("left(account_number, 5)", "ledger")}
     FROM ft_posting_f
 ),
-rated AS (SELECT *, {_for_both_sides(lambda side: f"{rate_on(f'{side}_currency', 'oper_date')} AS {side}_rate")} FROM held)
+rated AS (
+    SELECT *, {_for_both_sides(lambda side: f"{rate_on(f'{side}_currency', 'oper_date')} AS {side}_rate")} FROM held
+)
 SELECT *, {_for_both_sides(lambda side: f"{in_roubles(f'{side}_amount', f'{side}_rate')} AS {side}_value")} FROM rated
 """
 
@@ -59,7 +63,8 @@ FROM ({VALUED_POSTINGS}) GROUP BY 1, 2, 3
 
 TOP_ACCOUNTS_PER_LEDGER = f"""
 WITH placed AS (
-    SELECT *, {version_value("left(account_number, 5)", "t.account_rk", "on_date")} AS ledger_account FROM ({turnover()}) t
+    SELECT *, {version_value("left(account_number, 5)", "t.account_rk", "on_date")} AS ledger_account
+    FROM ({turnover()}) t
 ),
 monthly AS (
     SELECT date_trunc('month', on_date)::DATE AS month_start, ledger_account, account_rk,
@@ -101,7 +106,9 @@ FROM line WHERE hits > 0
 """
 
 CIRCULAR_TRANSFERS = """
-WITH pays AS (SELECT oper_date, debet_account_rk AS a, credit_account_rk AS b, count(*) AS n FROM ft_posting_f GROUP BY ALL)
+WITH pays AS (
+    SELECT oper_date, debet_account_rk AS a, credit_account_rk AS b, count(*) AS n FROM ft_posting_f GROUP BY ALL
+)
 SELECT x.oper_date, x.a AS first_rk, y.a AS second_rk, z.a AS third_rk, x.n + y.n + z.n AS postings
 FROM pays x JOIN pays y ON y.oper_date = x.oper_date AND y.a = x.b
 JOIN pays z ON z.oper_date = x.oper_date AND z.a = y.b AND z.b = x.a
@@ -145,7 +152,8 @@ visits(account_rk, day) AS (
     SELECT credit_account_rk, oper_date FROM valued WHERE credit_value >= 100000000
     UNION
     SELECT credit_account_rk, oper_date FROM valued
-    JOIN (SELECT account_rk, min(day) AS day FROM visits GROUP BY 1) ON debet_account_rk = account_rk AND oper_date >= day
+    JOIN (SELECT account_rk, min(day) AS day FROM visits GROUP BY 1)
+        ON debet_account_rk = account_rk AND oper_date >= day
     WHERE credit_value >= 20000
 )
 SELECT account_rk, min(day) AS reached_on,

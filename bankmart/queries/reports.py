@@ -94,15 +94,17 @@ def f101_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def f101_balance_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row of January's report, how far opening plus turnover is from closing, and why."""
-    return f101.balance_identity(_january_totals(spark, data_dir), *read(spark, data_dir, CHART)).drop(*F101.partition_by)
+    checked = f101.balance_identity(_january_totals(spark, data_dir), *read(spark, data_dir, CHART))
+    return checked.drop("from_date", "to_date")
 
 
 def f101_omitted_ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger accounts missing from January's report for want of an opening balance."""
-    return f101.omitted_ledger_accounts(_january_totals(spark, data_dir)).drop(*F101.partition_by)
+    return f101.omitted_ledger_accounts(_january_totals(spark, data_dir)).drop("from_date", "to_date")
 
 
 def f101_chart_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's report summed by first-order account, section, chapter and side."""
     (chart,) = read(spark, data_dir, CHART)
-    return f101.chart_rollup(f101.trial_balance(_january_totals(spark, data_dir), chart), chart).drop(*F101.partition_by)
+    report = f101.trial_balance(_january_totals(spark, data_dir), chart)
+    return f101.chart_rollup(report, chart).drop("from_date", "to_date")

@@ -60,13 +60,14 @@ F101_SAME_DAY = f"{_report('2018-01-31', '2018-02-01', same_day=True)} SELECT *
 
 _AMOUNTS = tables.F101.columns[5:]
 
-F101_HAND_CORRECTIONS = f"""{_JANUARY}, {CHECKED_FILES}
+F101_HAND_CORRECTIONS = f"""{_JANUARY}, {CHECKED_FILES},
+merged AS MATERIALIZED ({upserted(tables.F101, "report")})
 SELECT * FROM (
     SELECT from_date, to_date, ledger_account, unnest({_AMOUNTS}) AS column_name,
         unnest([{", ".join(f"report.{name}" for name in _AMOUNTS)}]) AS reported,
         unnest([{", ".join(f"merged.{name}" for name in _AMOUNTS)}]) AS corrected,
         report.from_date IS NULL AS is_new_row
-    FROM ({upserted(tables.F101, "report")}) merged LEFT JOIN report USING (from_date, to_date, ledger_account)
+    FROM merged LEFT JOIN report USING (from_date, to_date, ledger_account)
 ) WHERE reported IS DISTINCT FROM corrected
 """
 

@@ -16,7 +16,8 @@ WITH moves AS (
               unnest([debet_amount, -credit_amount]) AS net FROM ft_posting_f)
     WHERE oper_date > '2017-12-31' GROUP BY 1
 )
-SELECT moves.*, coalesce(balance_out, 0) + CASE char_type WHEN 'А' THEN net_debit WHEN 'П' THEN -net_debit END AS position
+SELECT moves.*,
+    coalesce(balance_out, 0) + CASE char_type WHEN 'А' THEN net_debit WHEN 'П' THEN -net_debit END AS position
 FROM moves
 LEFT JOIN (SELECT * FROM ft_balance_f WHERE on_date = '2017-12-31') USING (account_rk)
 LEFT JOIN (SELECT DISTINCT ON (account_rk) * FROM md_account_d ORDER BY data_actual_date DESC) USING (account_rk)
@@ -24,9 +25,11 @@ LEFT JOIN (SELECT DISTINCT ON (account_rk) * FROM md_account_d ORDER BY data_act
 
 STREAM_ARRIVAL_MONITOR = """
 WITH slotted AS (
-    SELECT *, received_at::DATE - oper_date AS delay, time_bucket(INTERVAL 30 MINUTE, received_at) AS slot FROM ft_posting_f
+    SELECT *, received_at::DATE - oper_date AS delay, time_bucket(INTERVAL 30 MINUTE, received_at) AS slot
+    FROM ft_posting_f
 )
-SELECT window_start, count(*) AS postings, count(*) FILTER (delay > 0) AS late_postings, max(delay)::INT AS max_delay_days,
+SELECT window_start, count(*) AS postings, count(*) FILTER (delay > 0) AS late_postings,
+    max(delay)::INT AS max_delay_days,
     count(*) - count(debet_amount + credit_amount) AS incomplete
 FROM (SELECT *, unnest([slot, slot - INTERVAL 30 MINUTE]) AS window_start FROM slotted) GROUP BY 1
 """

@@ -8,9 +8,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import functions as F
-
 from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import AUDIT_LOG, BALANCES, F101, TURNOVER, Table
 
@@ -25,8 +22,7 @@ INSERT = "INSERT INTO TABLE"
 TARGET_DATE = "target date: "
 TARGET_PERIOD = "target period: "
 
-# Appends to one Parquet folder share a working folder, so jobs that run side by side take turns.
-_append_lock = threading.Lock()
+_numbering = threading.Lock()
 
 
 class Entry(NamedTuple):
@@ -54,20 +50,17 @@ def entry(event: str, subject: Table | Procedure, status: str, value: str | None
     return Entry(event, subject.name, subject.layer, status, value)
 
 
-def next_id() -> int:
-    """Ids come from the clock, so they rise without a shared sequence or a scan of the log."""
-    return time.time_ns()
-
-
 def record(warehouse: Warehouse, *entries: Entry) -> None:
-    """Append entries in one write, stamped with the current time in the session's zone."""
+    """Append entries in one write, stamped with the current time in the session's zone.
+
+    Ids come from the nanosecond clock, so they rise without a shared sequence or a scan of the log.
+    """
     if not entries:
         return
-    columns = {name: pa.array(values, pa.string()) for name, values in zip(Entry._fields, zip(*entries))}
-    with _append_lock:
-        first_id = next_id()
-        rows = warehouse.spark.createDataFrame(pa.table({"id": range(first_id, first_id + len(entries)), **columns}))
-        warehouse.append(AUDIT_LOG, rows.withColumn("datetime", F.localtimestamp()).coalesce(1))
+    with _numbering:
+        (now,) = warehouse.spark.sql("VALUES (localtimestamp())").first()
+        numbered = enumerate(entries, start=time.time_ns())
+    warehouse.append_few(AUDIT_LOG, ({"id": number, "datetime": now, **item._asdict()} for number, item in numbered))
 
 
 @contextmanager

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that API wants it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -50,25 +52,34 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    filesystem, location = locate(spark, path)
-    stream = filesystem.create(location, True)
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file. Readers see either the old content or all of the new."""
+    hidden = f"{path.rsplit('/', 1)[0]}/_{uuid.uuid4().hex}"
+    filesystem, location = locate(spark, hidden)
+    stream = _without_checksums(filesystem).create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    publish(spark, hidden, path)
 
 
 def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Give a finished file or folder its public name in one step, so that readers never see half of it."""
     filesystem, source = locate(spark, finished)
     _, destination = locate(spark, target)
-    filesystem.mkdirs(destination.getParent())
-    if filesystem.getScheme() == "file":
-        # Bypass Hadoop's checksum side files, which would make a file unreadable once it is edited by hand.
-        if not filesystem.getRawFileSystem().rename(source, destination):
-            raise OSError(f"could not publish {finished} as {target}")
+    if _without_checksums(filesystem).rename(source, destination):
         return
+    # Unlike a local disk, cluster file systems replace an existing file only when asked to.
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(source, destination, options)
+
+
+def _without_checksums(filesystem):
+    """On a local disk Hadoop keeps checksum side files, which make a file unreadable once it is edited by hand."""
+    return filesystem.getRawFileSystem() if filesystem.getScheme() == "file" else filesystem

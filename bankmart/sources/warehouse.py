@@ -6,14 +6,18 @@ Each table has one writer at a time. Every write can be repeated after a stop, e
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bankmart.errors import ConstraintError
@@ -21,13 +25,15 @@ from bankmart.functions.dates import on_days
 from bankmart.session import run_together
 from bankmart.sources import files
 from bankmart.sources.scratch import ScratchFolder
-from bankmart.tables import Table
+from bankmart.tables import ALL_TABLES, Table
 
 log = logging.getLogger(__name__)
 
 # Spark's names for overwriting a whole table, and only the partitions that the new rows fall into.
 WHOLE_TABLE, TOUCHED_PARTITIONS = "static", "dynamic"
 
+_creating = threading.Lock()
+
 
 class Dump:
     """A read-only folder with one ``<table>.parquet`` per table, as exported from another system."""
@@ -64,12 +70,20 @@ class Warehouse:
 
     With a ``base``, a table that has not been written here yet is read from there. A job can thus be
     tried on exported or production data without changing it or copying the tables that it only reads.
+    ``base_tables`` limits that to some tables; the others start empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Dump | Warehouse | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Dump | Warehouse | None = None,
+        base_tables: Iterable[Table] = ALL_TABLES,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._base_names = {table.name for table in base_tables} if base else set()
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -109,6 +123,18 @@ class Warehouse:
         self._take_over_base(table)
         return self._write(table, rows).rows
 
+    def append_few(self, table: Table, rows: Iterable[Mapping[str, object]]) -> None:
+        """Add a handful of rows to an unpartitioned table as one new file, without a Spark job.
+
+        Spark's appends to a folder share a working folder. These do not, so many jobs may make them at once.
+        """
+        with _creating:
+            self.create(table)
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), content)
+        name = f"part-{uuid.uuid4().hex}.parquet"
+        files.write_bytes(self.spark, f"{self.path(table)}/{name}", content.getvalue().to_pybytes())
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole table and return its new size. ``rows`` may be computed from the table itself.
 
@@ -128,8 +154,9 @@ class Warehouse:
         the partitions in when the write has succeeded; a failed run leaves the old ones.
         """
         self._take_over_base(table)
-        written = self._write(table, rows, TOUCHED_PARTITIONS)
-        emptied = set(slices) - written.partitions
+        slices = set(slices)
+        written = self._write(table, rows, TOUCHED_PARTITIONS, regroup=len(slices) != 1)
+        emptied = slices - written.partitions
         run_together(self.spark, *(partial(self._empty_partition, table, values) for values in emptied))
         return written.rows
 
@@ -158,18 +185,20 @@ class Warehouse:
             folders += f"/{table.partition_by[0]}={{{','.join(map(str, days))}}}"
             if not files.any_matching(self.spark, folders):
                 return self._no_rows(table)
-        return self.spark.read.schema(table.schema).option("basePath", self.path(table)).parquet(folders).to(table.schema)
+        rows = self.spark.read.schema(table.schema).option("basePath", self.path(table)).parquet(folders)
+        return rows.to(table.schema)
 
-    def _write(self, table: Table, rows: DataFrame, overwrite: str | None = None) -> _Written:
+    def _write(self, table: Table, rows: DataFrame, overwrite: str | None = None, regroup: bool = True) -> _Written:
         rows, measures = rows.to(table.schema), [F.expr("count(*) AS rows")]
         if table.partition_by:
             # Few files per day, while the adaptive planner still splits a heavy day over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
+            rows = rows.hint("rebalance", *table.partition_by) if regroup else rows
             measures.append(F.collect_set(F.struct(*table.partition_by)).alias("partitions"))
         observation = Observation()
         writer = rows.observe(observation, *measures).write.partitionBy(*table.partition_by)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite) if overwrite else writer.mode("append")
-        writer.parquet(self.path(table))
+        if overwrite:
+            writer = writer.option("partitionOverwriteMode", overwrite)
+        writer.parquet(self.path(table), mode="overwrite" if overwrite else "append")
         if not self.exists(table):
             files.write_text(self.spark, self._schema_note(table), table.schema.toDDL())
         seen = observation.get
@@ -212,7 +241,7 @@ class Warehouse:
     def _finish_interrupted_write(self, table: Table) -> None:
         if pending := self._pending(table):
             self._publish(table, *pending)
-            log.warning("finished an interrupted write of %s; its staged copy %s is no longer needed", table, pending[1])
+            log.warning("finished an interrupted write of %s; its staged copy %s can go", table, pending[1])
 
     def _take_over_base(self, table: Table) -> None:
         self._finish_interrupted_write(table)
@@ -228,7 +257,7 @@ class Warehouse:
         return self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)).to(table.schema)
 
     def _is_in_base(self, table: Table) -> bool:
-        return self.base is not None and self.base.exists(table)
+        return table.name in self._base_names and self.base.exists(table)
 
     def _schema_note(self, table: Table) -> str:
         return f"{self.path(table)}.schema"

@@ -34,7 +34,8 @@ def match_deals_and_holidays(
         )
         old_deals = read_batches(warehouse, SEEN_DEALS, before=batch_id)
         all_holidays = read_batches(warehouse, SEEN_HOLIDAYS, before=batch_id).unionByName(new_holidays)
-        pairs = with_holidays(new_deals, all_holidays, "inner").unionByName(with_holidays(old_deals, new_holidays, "inner"))
+        for_new_deals = with_holidays(new_deals, all_holidays, "inner")
+        pairs = for_new_deals.unionByName(with_holidays(old_deals, new_holidays, "inner"))
         run_together(
             warehouse.spark,
             lambda: write_batch(warehouse, MATCHES, with_products(pairs, warehouse.read(PRODUCTS)), batch_id),

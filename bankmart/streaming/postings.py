@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.functions.money import SUBTOTAL, TOTAL, or_zero, signed, total
-from bankmart.jobs.loads import upsert_rows
+from bankmart.operators.joins import lookup_join
+from bankmart.periods import Period
 from bankmart.plans.dimensions import account_signs
 from bankmart.plans.postings import booking_days, legs
-from bankmart.plans.turnover import daily_sums, in_roubles
+from bankmart.plans.turnover import added_sums, in_roubles
 from bankmart.sources.warehouse import Warehouse
-from bankmart.streaming.sinks import batch_table, read_batches, start_stream, write_batch
+from bankmart.streaming.sinks import batch_table, once_per_batch, read_batches, start_stream, write_batch
 from bankmart.tables import ACCOUNTS, DATE, ID, POSTING_EXTRACT, RATES, SNAPSHOTS, TURNOVER, Field
 
 POSITIONS = batch_table(
@@ -36,16 +37,19 @@ DISTINCT_POSTINGS = batch_table("distinct_posting", POSTING_EXTRACT.fields, by_d
 
 
 def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the turnover mart current for the days that the feed covers.
+    """Add the feed's postings to the turnover mart, on top of whatever it already holds.
 
-    The state holds each day's sums per account. A changed sum is converted as a whole, so rounding does
-    not depend on how the postings were spread over batches.
+    The mart itself is the state: a batch is added to the own-currency sums of the days that it touches.
+    Those are then converted whole, so rounding does not depend on how postings fell into batches.
     """
 
-    def store(sums: DataFrame, _: int) -> None:
-        upsert_rows(warehouse, TURNOVER, in_roubles(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES)))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        days = booking_days(batch)
+        sums = added_sums(warehouse.read(TURNOVER, days), batch)
+        rows = in_roubles(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), Period.spanning(days))
+        warehouse.replace_slices(TURNOVER, once_per_batch(warehouse, TURNOVER.name, batch_id, rows))
 
-    return start_stream(warehouse, TURNOVER.name, daily_sums(postings), store, "update", every)
+    return start_stream(warehouse, TURNOVER.name, postings.select(POSTING_EXTRACT.columns), add, every=every)
 
 
 def track_positions(
@@ -63,8 +67,11 @@ def track_positions(
     )
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        opening = warehouse.read(SNAPSHOTS).where(F.col("on_date") == opening_day).select("account_rk", "balance_out")
-        known = changed.join(opening, "account_rk", "left").join(account_signs(warehouse.read(ACCOUNTS)), "account_rk", "left")
+        snapshot, versions = (
+            lookup_join(rows, changed.select("account_rk"), ["account_rk"], "semi")
+            for rows in (warehouse.read(SNAPSHOTS, [opening_day]), warehouse.read(ACCOUNTS))
+        )
+        known = changed.join(snapshot, "account_rk", "left").join(account_signs(versions), "account_rk", "left")
         position = or_zero("balance_out") + signed(F.col("sign"), F.col("net_debit"))
         write_batch(warehouse, POSITIONS, known.withColumn("position", position), batch_id)
 

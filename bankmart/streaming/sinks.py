@@ -15,18 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.operators.temporal import latest_per_key
 from bankmart.session import settings_for
+from bankmart.sources import files
 from bankmart.sources.scratch import scratch_scope
 from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import ID, Field, Table
 
 BATCH = "batch_id"
 
-STREAM_SETTINGS = {
-    # State lives on the executors' disks, not in their heaps, and each batch uploads only its changes.
+STREAM_DEFAULTS = {
+    # State lives on the executors' disks, not in their heaps, and is not counted on every write.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a busy account does not send all its rows to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -39,7 +40,8 @@ def batch_table(name: str, fields: Iterable[Field], key: tuple[str, ...] = (), b
 
 
 def write_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
-    warehouse.replace_slices(table, rows.withColumn(BATCH, F.lit(batch_id)))
+    own_partition = [(batch_id,)] if table.partition_by == (BATCH,) else []
+    warehouse.replace_slices(table, rows.withColumn(BATCH, F.lit(batch_id)), own_partition)
 
 
 def read_batches(
@@ -60,6 +62,18 @@ def checkpoint_of(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/streams/{name}"
 
 
+def once_per_batch(warehouse: Warehouse, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
+    """``rows`` as they came out the first time that the stream ``name`` ran this batch.
+
+    For rows that are computed from the table they are about to change: a replay must not add the batch again.
+    """
+    spark, path = warehouse.spark, f"{checkpoint_of(warehouse, name)}/last_result"
+    if files.read_text(spark, f"{path}.batch") != str(batch_id):
+        rows.write.parquet(path, mode="overwrite")
+        files.write_text(spark, f"{path}.batch", str(batch_id))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,
@@ -82,5 +96,6 @@ def start_stream(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with settings_for(warehouse.spark, STREAM_SETTINGS):
+    unset = {key: value for key, value in STREAM_DEFAULTS.items() if warehouse.spark.conf.get(key, None) is None}
+    with settings_for(warehouse.spark, unset):
         return writer.option("checkpointLocation", checkpoint_of(warehouse, name)).start()

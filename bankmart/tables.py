@@ -351,6 +351,7 @@ ALL_EXTRACTS = (*LEDGER_EXTRACTS, DEALS, PRODUCTS, F101)
 
 # Tables that hold data from outside, as opposed to those that jobs fill.
 SOURCE_TABLES = (*KEYED_LEDGER_TABLES, POSTINGS, DEALS, HOLIDAYS, PRODUCTS, AUDIT_LOG)
+EXPORTED_TABLES = (*SOURCE_TABLES, STAGED_PRODUCTS, DELIVERY)
 ALL_TABLES = (*SOURCE_TABLES, STAGED_PRODUCTS, TURNOVER, BALANCES, F101, F101_COPY, LOAN_MART)
 
 # Each versioned dimension's entity, and the columns that bound a version.

@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bankmart import tables
-from bankmart.tables import Table
-
-EXPORTED_TABLES = (*tables.SOURCE_TABLES, tables.STAGED_PRODUCTS, tables.DELIVERY)
+from bankmart.tables import EXPORTED_TABLES, Table
 
 
 def jan(day: int) -> date:
@@ -85,8 +82,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     actual = result.collect()
     assert bag(map(exact_part, actual)) == bag(map(exact_part, expected))
     for place in inexact:
-        wanted = {exact_part(row): row[place] for row in expected}
-        assert {exact_part(row): row[place] for row in actual} == pytest.approx(wanted, rel=1e-12)
+        found, wanted = (
+            {exact_part(row): row[place] for row in rows if row[place] is not None} for rows in (actual, expected)
+        )
+        assert found == pytest.approx(wanted, rel=1e-12)
 
 
 def failing(rows: DataFrame) -> DataFrame:

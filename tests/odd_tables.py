@@ -20,6 +20,7 @@ VERSION_DATES = [None, date(2023, 1, 1), date(2023, 1, 1), date(2023, 3, 15), da
 END_DATES = [None, date(2022, 1, 1), date(2023, 3, 14), date(2023, 6, 30), date(2023, 8, 10), date.max]
 NAMES = [None, "", "Auto", "Auto", "auto", "Auto ", "Café", "Café", "two\nlines", "\U0001f3e0", "Ａ"]
 AMOUNTS = [None, *map(Decimal, ["0", "0.01", "100", "100", "100", "25000.5", "700000", "1234567890.12345678"])]
+CODES = ["643", "810", "840"]
 NUMBERS = ["30102810", "30102840", "40702810", "40817978", "01234810", "1234", "", 'a;"b', "x\ny"]
 
 GOOD_FIELDS = {
@@ -78,7 +79,8 @@ def odd_tables(seed: int) -> dict[Table, list[tuple]]:
     def holiday() -> tuple:
         start, plan, fact, limit = (pick([None, *(day(1826, 1900) for _ in range(3))]) for _ in range(4))
         flag = pick([None, True, False])
-        return small_id(30), pick([None, "MEDICAL"]), start, plan, fact, flag, limit, pick(VERSION_DATES), pick(END_DATES)
+        version = pick(VERSION_DATES), pick(END_DATES)
+        return small_id(30), pick([None, "MEDICAL"]), start, plan, fact, flag, limit, *version
 
     def product() -> tuple:
         return small_id(3), pick(NAMES), pick(VERSION_DATES), pick(END_DATES)
@@ -87,7 +89,8 @@ def odd_tables(seed: int) -> dict[Table, list[tuple]]:
         moment = datetime(2018, 3, 11) + timedelta(seconds=pick([0, 0.7, 3600, 7200.2, 9000, 11000, 10**6, -(10**7)]))
         job = pick(["fill_account_turnover_f", "fill_account_balance_f"])
         value = pick([None, "target date: 2018-1-9", "target date: 2018-03-11", *[f"target date: {day(0, 4)}"] * 5])
-        return 3 * number, moment, "CALL PROCEDURE", job, pick(["ds", "dm"]), pick(["STARTED", "COMPLETED", "LOST"]), value
+        status = pick(["STARTED", "COMPLETED", "LOST"])
+        return 3 * number, moment, "CALL PROCEDURE", job, pick(["ds", "dm"]), status, value
 
     def with_repeats(make, count: int) -> list[tuple]:
         rows = [make() for _ in range(count)]
@@ -99,17 +102,19 @@ def odd_tables(seed: int) -> dict[Table, list[tuple]]:
     rows = {
         tables.POSTINGS: with_repeats(posting, 500),
         tables.ACCOUNTS: [
-            (*validity(), pick(ACCOUNT_IDS[1:]), pick(NUMBERS), pick("ААППA "), pick([1, 3, 4, 5]), pick(["643", "810", "840"]))
+            (*validity(), pick(ACCOUNT_IDS[1:]), pick(NUMBERS), pick("ААППA "), pick([1, 3, 4, 5]), pick(CODES))
             for _ in range(110)
         ],
         tables.RATES: [
             (*nullable_end(validity()), pick([3, 4]), pick([None, Decimal("1.23456789"), Decimal("57.5")]), None)
             for _ in range(24)
         ],
-        tables.CURRENCIES: [(pick([1, 3]), *nullable_end(validity()), None, pick([None, "USD", "RUB"])) for _ in range(8)],
+        tables.CURRENCIES: [
+            (pick([1, 3]), *nullable_end(validity()), None, pick([None, "USD", "RUB"])) for _ in range(8)
+        ],
         tables.CHART: [chart_row() for _ in range(7)],
         tables.SNAPSHOTS: [
-            (pick([date(2017, 12, 31), date(2018, 1, 9), day()]), pick(ACCOUNT_IDS), pick([None, 3, 4, 9]), pick(AMOUNTS))
+            (pick([day(-1, -1), day(8, 8), day()]), pick(ACCOUNT_IDS), pick([None, 3, 4, 9]), pick(AMOUNTS))
             for _ in range(110)
         ],
         tables.DEALS: with_repeats(deal, 120),

@@ -46,7 +46,7 @@ def test_a_missing_input_ends_with_status_1(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["balances", "2018-01-31:2018-01-01"], ["export-report", "--report-date", "soon"], ["append-deals"], ["query", "x"]],
+    [["balances", "2018-01-31:2018-01-01"], ["report", "soon"], ["append-deals"], ["query", "unknown"]],
 )
 def test_a_malformed_command_ends_with_status_2(tmp_path, arguments):
     with pytest.raises(SystemExit, match="2"):

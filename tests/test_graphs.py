@@ -41,7 +41,9 @@ def test_page_rank_equals_the_matrix_form_when_a_hub_is_cut_into_lanes(spark, mo
     assert found == pytest.approx(dict(enumerate(scores)), rel=1e-12)
 
 
-def test_trails_never_go_back_in_time(spark):
+@pytest.mark.parametrize("plain_steps", [0, graphs.STEPS_BEFORE_SHORTCUTS])
+def test_trails_never_go_back_in_time(spark, monkeypatch, plain_steps):
+    monkeypatch.setattr(graphs, "STEPS_BEFORE_SHORTCUTS", plain_steps)
     edges, reached = random_edges(60, 150), {7: 2, 8: 1}
     origins = frame(spark, "node long, time int", reached.items())
     for _ in range(60):
@@ -52,6 +54,12 @@ def test_trails_never_go_back_in_time(spark):
     assert dict(graphs.earliest_arrival(frame(spark, EDGES, edges), origins).collect()) == reached
 
 
+def test_a_trail_of_thousands_of_links_is_followed_to_where_it_breaks(spark):
+    edges = [(node, node + 1, 0 if node == 3000 else node // 100) for node in range(4000)]
+    found = graphs.earliest_arrival(frame(spark, EDGES, edges), frame(spark, "node long, time int", [(50, 0)]))
+    assert dict(found.collect()) == {node: (node - 1) // 100 for node in range(50, 3001)}
+
+
 def test_triangles_equal_trying_every_triple(spark):
     edges = random_edges(12, 300)
     weight = Counter(edges)

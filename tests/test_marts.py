@@ -102,7 +102,8 @@ def test_a_rerun_clears_days_that_lost_their_postings_and_no_others(spark, bank)
 def test_overlapping_versions_are_reported_and_the_latest_counts(spark, bank):
     bank.append(ACCOUNTS, frame(spark, ACCOUNTS, [RIVAL_VERSION]))
     marts.fill_turnover(bank, JANUARY)
-    assert bag(bank.read(TURNOVER).where("account_rk = 2")) == bag([(jan(9), 2, 0, 0, 2, 2), (jan(10), 2, 4, 225, 0, 0)])
+    contested = bank.read(TURNOVER).where("account_rk = 2")
+    assert bag(contested) == bag([(jan(9), 2, 0, 0, 2, 2), (jan(10), 2, 4, 225, 0, 0)])
     reported = bank.findings(f"overlapping_versions/{TURNOVER.name}").drop("run")
     assert bag(reported) == bag([(ACCOUNTS.name, 2, jan(9), jan(9))])
 

@@ -34,7 +34,8 @@ def auc(scores: pd.Series, labels: pd.Series) -> float:
 def test_uptake_scores_rank_new_deals_better_than_their_type_alone(spark, larger_data_dir):
     deals = table_of(
         larger_data_dir,
-        f"""SELECT DISTINCT ON (deal_rk) deal_rk, deal_type_cd, coalesce(deal_start_date >= '2022-07-01', false) AS is_test,
+        f"""SELECT DISTINCT ON (deal_rk) deal_rk, deal_type_cd,
+            coalesce(deal_start_date >= '2022-07-01', false) AS is_test,
             EXISTS (FROM loan_holiday h WHERE h.deal_rk = d.deal_rk) AS label
         FROM ({DEDUP_DEAL_VERSIONS}) d WHERE deal_rk IS NOT NULL ORDER BY effective_from_date""",
     )
@@ -77,9 +78,9 @@ def test_the_forecast_beats_the_mean_and_ignores_later_postings(spark, larger_da
     forecast, errors = volume.forecast_volume(postings, accounts, models.VOLUME_TRAINING)
     expected = table_of(
         larger_data_dir,
-        f"""SELECT ledger_account, DATE '2018-03-18' + ahead::INT AS on_date, count(*) FILTER (oper_date = on_date) AS actual,
+        f"""SELECT ledger_account, on_date, count(*) FILTER (oper_date = on_date) AS actual,
             count(*) FILTER (oper_date BETWEEN '2018-01-01' AND '2018-03-17') / 76 AS mean
-        FROM (SELECT *, unnest(range(14)) AS ahead, DATE '2018-03-18' + ahead::INT AS on_date FROM ({POSTING_LEGS_CONVERTED}))
+        FROM (SELECT *, DATE '2018-03-18' + unnest(range(14))::INT AS on_date FROM ({POSTING_LEGS_CONVERTED}))
         GROUP BY 1, 2 HAVING mean > 0""",
     )
     rows = expected.merge(forecast.toPandas(), validate="one_to_one")
@@ -112,7 +113,8 @@ def test_segments_are_tight_and_each_account_is_in_its_nearest(spark, request, f
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     assert found.distance.to_numpy() == pytest.approx(distances[found.index, found.segment], abs=1e-9)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.95
-    assert (found.distance**2).sum() < sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 5))
+    fifths_by_legs = np.array_split(points, 5)
+    assert (found.distance**2).sum() < sum(((part - part.mean(axis=0)) ** 2).sum() for part in fifths_by_legs)
     assert {number: segment.accounts for number, segment in summary.items()} == found.segment.value_counts().to_dict()
 
 
@@ -155,4 +157,5 @@ def test_models_answer_for_odd_rows_and_for_none(spark, odd_dir, empty_dir, quer
 
 
 def test_every_posting_is_scored(spark, odd_dir):
-    assert bag(models.posting_anomaly_scores(spark, odd_dir).select(POSTINGS.columns)) == bag(*read(spark, odd_dir, POSTINGS))
+    scored = models.posting_anomaly_scores(spark, odd_dir)
+    assert bag(scored.select(POSTINGS.columns)) == bag(*read(spark, odd_dir, POSTINGS))

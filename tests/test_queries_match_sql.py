@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from bankmart.queries import controls_sql, loads_sql, loans_sql, marts_sql, postings_sql, reports_sql, streams_sql
 from bankmart.queries.index import all_queries
@@ -41,25 +44,34 @@ BRANCHING_QUERIES = [
     "stream_debit_bursts",
 ]
 
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_bank(spark, data_dir, name):
-    result = all_queries()[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, SQL[name])
-    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert costly not in plan_of(result)
+CASES = [
+    *((name, "samples") for name in SQL),
+    *((name, "odd rows") for name in SQL),
+    *((name, "no broadcasts") for name in JOINING_QUERIES),
+    *((name, "empty tables") for name in BRANCHING_QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, SQL[name])
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir, empty_dir):
+    """The selected cases' results. Small queries mostly wait, so several run at once in sessions of their own."""
+    folders = {"samples": data_dir, "odd rows": odd_dir, "no broadcasts": odd_dir, "empty tables": empty_dir}
 
+    def run(name: str, scenario: str) -> tuple[DataFrame, str]:
+        session = spark.newSession()
+        if scenario == "no broadcasts":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return all_queries()[name](session, folders[scenario]), folders[scenario]
 
-@pytest.mark.parametrize("name", JOINING_QUERIES)
-def test_when_nothing_can_be_broadcast(spark, odd_dir, without_broadcasts, name):
-    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, SQL[name])
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", BRANCHING_QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(all_queries()[name](spark, empty_dir), empty_dir, SQL[name])
+@pytest.mark.parametrize("case", CASES, ids=" on ".join)
+def test_query_matches_its_sql(results, case):
+    result, folder = results[case].result()
+    assert_matches_sql(result, folder, SQL[case[0]])
+    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert costly not in plan_of(result)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators import ordering
 from bankmart.operators.joins import lookup_join, multiplying_join
+from bankmart.operators.merge import upsert
 from bankmart.plans import balances, loan_mart, turnover
 from bankmart.queries.defaults import JANUARY, read
 from bankmart.session import settings_for
@@ -88,6 +89,13 @@ def test_running_totals_and_sorting_spread_a_hot_key(spark, many_tasks, place):
     assert max(bag(sorted_sizes).values()) < 0.1 * ROWS
 
 
+def test_a_small_upsert_into_a_large_table_shuffles_only_the_matched_rows(spark):
+    stored = spark.range(2_000_000).selectExpr("id", "1 AS value")
+    merged = upsert(stored, frame(spark, "id long, value int", [(5, 10), (-1, 100)]), ["id"])
+    assert tuple(merged.agg(F.count("*"), F.sum("value")).first()) == (2_000_001, 2_000_109)
+    assert plan_of(merged).index("LeftAnti, BuildRight") < plan_of(merged).index("Exchange hashpartitioning")
+
+
 def test_turnover_scans_the_postings_once_with_the_period_pushed_down(spark, data_dir):
     with settings_for(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(turnover.account_turnover(*read(spark, data_dir, POSTINGS, ACCOUNTS, RATES), JANUARY))
@@ -99,7 +107,8 @@ def test_turnover_scans_the_postings_once_with_the_period_pushed_down(spark, dat
 
 def test_balances_shuffle_only_by_account_and_never_the_idle_days(spark, data_dir):
     opening, moves = materialize(frame(spark, BALANCES)), materialize(frame(spark, TURNOVER))
-    plan = plan_of(balances.daily_balances(balances.balance_spans(*read(spark, data_dir, ACCOUNTS), opening, moves, JANUARY)))
+    spans = balances.balance_spans(*read(spark, data_dir, ACCOUNTS), opening, moves, JANUARY)
+    plan = plan_of(balances.daily_balances(spans))
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(account_rk") == 2
     assert plan.index("explode(sequence(") < plan.index("Exchange")
 

@@ -30,8 +30,8 @@ def run_with_a_crash(start, monkeypatch):
     """Let a batch fail after each of its writes has happened, so that the restarted stream replays it."""
     write = Warehouse._write
 
-    def write_then_fail(*arguments):
-        write(*arguments)
+    def write_then_fail(*arguments, **options):
+        write(*arguments, **options)
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch:

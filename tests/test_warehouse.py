@@ -20,7 +20,7 @@ ROWS = [(jan(1), 1, 5, 10), (jan(2), 1, 5, 20), (jan(3), 1, 5, 30)]
 class StoppedWhilePublishing(Warehouse):
     """Dies at the worst moment: the old rows of 1 January are gone and the new ones are not there yet."""
 
-    def _write(self, table, rows, overwrite=None):
+    def _write(self, table, rows, overwrite):
         self._empty_partition(table, (jan(1),))
         raise KeyboardInterrupt
 
