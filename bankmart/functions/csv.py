@@ -48,11 +48,12 @@ def literal(text: str) -> str:
 
 
 def split_fields(line: str, separator: str) -> str:
-    """The fields of a record with their quotes still on, or null if its quoting is broken."""
+    """The fields of a record with their quotes still on, or null if its quoting or encoding is broken."""
     mark = re.escape(separator)
     field = f'{_QUOTED_FIELD}|[^"{mark}]*+'
     well_formed = rf"\A(?:{field})(?:{mark}(?:{field}))*+\z"
     return f"""CASE
+        WHEN NOT is_valid_utf8({line}) THEN NULL
         WHEN NOT contains({line}, '"') THEN split({line}, {literal(mark)}, -1)
         WHEN {line} RLIKE {literal(well_formed)}
             THEN regexp_extract_all({line} || {literal(separator)}, {literal(f"({field}){mark}")}, 1)

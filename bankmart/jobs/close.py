@@ -17,7 +17,7 @@ from bankmart.sources.warehouse import Warehouse
 
 
 def rebuild(warehouse: Warehouse, period: Period, report_dates: Sequence[date] = (), rules: Rules = AS_BOOKED) -> None:
-    """Recompute both marts for ``period`` from the snapshot of the day before, then the reports on them."""
+    """Recompute both marts for ``period``, opening them from a snapshot if they are new, then the reports on them."""
     backfill(warehouse, period, rules)
     if report_dates:
         fill_f101(warehouse, report_dates)

@@ -78,6 +78,9 @@ def upsert_files(warehouse: Warehouse, records: DataFrame, table: Table) -> int:
     """
     with accepted_lines(warehouse, records, table) as lines:
         changes = lines.where("is_data").select("file_no", "carried", "value.*")
+        if changes.isEmpty():
+            warehouse.create(table)
+            return 0
         applied, _ = run_together(
             warehouse.spark,
             changes.select("file_no", *table.key).distinct().count,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bankmart.jobs.gate import store_unless_clashing
 from bankmart.operators.merge import labelled_union
-from bankmart.periods import Period
+from bankmart.periods import ONE_DAY, Period
 from bankmart.plans import balances, turnover
 from bankmart.plans.controls import overlaps
 from bankmart.plans.dimensions import account_spans, rate_spans
@@ -63,7 +63,7 @@ def fill_turnover(
 
 
 def fill_turnover_strictly(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
-    """``fill_turnover``, refusing each day on which a moving account or its rate has several versions in force."""
+    """Replace the turnover of each day, unless a moving account or its rate has several versions in force on it."""
     postings = warehouse.read(POSTINGS, period and period.days())
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
     rows = turnover.with_clash(turnover.account_turnover(postings, accounts, rates, period), accounts, rates, period)
@@ -93,12 +93,15 @@ def roll_forward(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED)
 
 
 def backfill(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED, cut_off: datetime | None = None) -> None:
-    """Like ``roll_forward``, but opening from the source system's snapshot of the day before ``period``."""
-    run_together(
-        warehouse.spark,
-        partial(seed_balances, warehouse, period.eve, rules),
-        partial(fill_turnover, warehouse, period, rules, cut_off),
-    )
+    """Recompute turnover and balances, opening from the source system's snapshot of the day before ``period``.
+
+    If the balance mart reaches further back, it continues from its own rows instead: a later snapshot
+    must not overwrite the closing balances of a month that has been reported.
+    """
+    steps = [partial(fill_turnover, warehouse, period, rules, cut_off)]
+    if warehouse.read(BALANCES, [period.eve - ONE_DAY]).isEmpty():
+        steps.append(partial(seed_balances, warehouse, period.eve, rules))
+    run_together(warehouse.spark, *steps)
     fill_balances(warehouse, period, rules)
 
 

@@ -39,7 +39,7 @@ def fill_f101(warehouse: Warehouse, report_dates: Sequence[date]) -> int:
 
 
 def fill_f101_strictly(warehouse: Warehouse, report_dates: Sequence[date]) -> DataFrame:
-    """``fill_f101``, refusing each period in which a reported ledger account has several chart rows."""
+    """Replace the report of each period, unless a ledger account in it has several chart rows."""
     periods = [Period.reported_on(day) for day in report_dates]
     rows = f101.with_clash(_trial_balance(warehouse, periods), warehouse.read(CHART))
     return store_unless_clashing(warehouse, audit.FILL_F101, rows, _targets(periods))

@@ -71,7 +71,9 @@ def lookup_join(
     return join_on(spread, repeated, [*keys, "_lane"], how, where).drop("_lane")
 
 
-def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def multiplying_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", key_source: DataFrame | None = None
+) -> DataFrame:
     """A left or inner join in which either side may hold very many rows of one key.
 
     The right side's hot keys are cut into shards, and a left row visits every shard of its key. Such a
@@ -81,8 +83,12 @@ def multiplying_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how
         return lookup_join(left, right, keys, how)
     hot = _hot_keys(right, keys)
     shards = _spread(right, hot, keys, "_shard").withColumn("_matched", F.lit(True))
-    visits = _repeat(left, hot, keys, "_shard").withColumnRenamed("_lanes", "_shards")
-    joined = lookup_join(visits, shards, [*keys, "_shard"], how)
+
+    def visits(rows: DataFrame) -> DataFrame:
+        return _repeat(rows, hot, keys, "_shard").withColumnRenamed("_lanes", "_shards")
+
+    sampled = visits(left if key_source is None else key_source)
+    joined = lookup_join(visits(left), shards, [*keys, "_shard"], how, key_source=sampled)
     return joined.where("_matched OR _shards IS NULL").drop("_shard", "_shards", "_matched")
 
 

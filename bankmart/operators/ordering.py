@@ -13,7 +13,6 @@ from bankmart.session import shuffle_partitions
 from bankmart.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 1_000
-BLOCKS_PER_PARTITION = 4
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -53,11 +52,10 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
     The blocks are written out because their borders come from a sample and must be the same for both
     steps. A null amount adds 0.
     """
-    block_count = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     keys = list(keys) or ["_overall"]
     blocks = materialize(
         rows.withColumns({"_overall": F.lit(True), "_salt": salt(rows)})
-        .repartitionByRange(block_count, *ascending([*keys, *order, "_salt"]))
+        .repartitionByRange(*ascending([*keys, *order, "_salt"]))
         .drop("_salt")
         .withColumn("_block", F.spark_partition_id())
     )
@@ -73,7 +71,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
     in_block = Window.partitionBy(*keys, "_block").orderBy(*ascending(order))
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        blocks.withColumns({"_row_here": F.row_number().over(so_far), "_total_here": F.sum(amount).over(so_far)})
+        blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+        .withColumns({"_row_here": F.row_number().over(so_far), "_total_here": F.sum(amount).over(so_far)})
         .join(F.broadcast(carried), F.struct(*keys, "_block") == F.col("_part"), "left")
         .select(
             *rows.columns,

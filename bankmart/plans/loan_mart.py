@@ -31,19 +31,23 @@ def with_holidays(deals: DataFrame, holidays: DataFrame, how: str = "left") -> D
     return multiplying_join(versions, candidates, ["deal_rk", "version_date"], how)
 
 
-def with_products(matched: DataFrame, products: DataFrame) -> DataFrame:
-    """Mart rows from ``with_holidays``. A product must have the deal's id, version date and exact name."""
+def with_products(matched: DataFrame, products: DataFrame, deals: DataFrame | None = None) -> DataFrame:
+    """Mart rows from ``with_holidays``. A product must have the deal's id, version date and exact name.
+
+    Given the ``deals`` behind ``matched``, popular products are spotted there without repeating the first join.
+    """
     keys = ["product_rk", "version_date", "deal_name"]
     candidates = products.selectExpr(
         "product_rk", f"{VERSION} AS version_date", "product_name AS deal_name", "product_name"
     )
-    joined = multiplying_join(matched, candidates.dropna(subset=keys), keys)
+    key_source = None if deals is None else deals.withColumnRenamed(VERSION, "version_date")
+    joined = multiplying_join(matched, candidates.dropna(subset=keys), keys, key_source=key_source)
     return joined.withColumnRenamed("deal_num", "deal_number").select(LOAN_MART.columns)
 
 
 def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
     """Every deal row with its holidays and product. Repeats on any side multiply rows."""
-    return with_products(with_holidays(deals, holidays), products)
+    return with_products(with_holidays(deals, holidays), products, deals)
 
 
 def duplicated_deals(mart: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "file_no", "file_name", "place + offset AS line_no", "line_text", "has_odd_quotes"
     )
     records = _join_continued_lines(lines) if seen["has_open_quotes"] else lines.drop("has_odd_quotes")
-    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+    ends_in_return, without_last = F.col("line_text").endswith("\r"), F.expr("left(line_text, length(line_text) - 1)")
+    return records.withColumn("line_text", F.when(ends_in_return, without_last).otherwise(F.col("line_text")))
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class Replay:
         second = F.unix_seconds(as_instant(time))
         shares = [index / deliveries for index in range(1, deliveries)]
         borders = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
-        return cls(rows, sum(((second > border).cast("int") for border in borders), F.lit(0)), deliveries)
+        return cls(rows, sum((F.when(second > border, 1).otherwise(0) for border in borders), F.lit(0)), deliveries)
 
     @classmethod
     def shuffled(cls, rows: DataFrame, deliveries: int, together: tuple[str, ...] = ()) -> Replay:

@@ -18,6 +18,7 @@ from bankmart.periods import Period
 from bankmart.plans.dimensions import account_signs
 from bankmart.plans.postings import booking_days, legs
 from bankmart.plans.turnover import added_sums, in_roubles
+from bankmart.sources.scratch import ScratchFolder
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming.sinks import batch_table, once_per_batch, read_batches, start_stream, write_batch
 from bankmart.tables import ACCOUNTS, DATE, ID, POSTING_EXTRACT, RATES, SNAPSHOTS, TURNOVER, Field
@@ -45,6 +46,8 @@ def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | No
 
     def add(batch: DataFrame, batch_id: int) -> None:
         days = booking_days(batch)
+        if not days:
+            return
         sums = added_sums(warehouse.read(TURNOVER, days), batch)
         rows = in_roubles(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), Period.spanning(days))
         warehouse.replace_slices(TURNOVER, once_per_batch(warehouse, TURNOVER.name, batch_id, rows))
@@ -66,7 +69,8 @@ def track_positions(
         )
     )
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = ScratchFolder(warehouse.spark).store(batch)
         snapshot, versions = (
             lookup_join(rows, changed.select("account_rk"), ["account_rk"], "semi")
             for rows in (warehouse.read(SNAPSHOTS, [opening_day]), warehouse.read(ACCOUNTS))

@@ -1,6 +1,6 @@
 """How streams write to the warehouse.
 
-Spark hands a batch over again after a failure. Every sink therefore either upserts whole values or
+Spark hands a batch over again after a failure. Every sink therefore either stores whole values or
 overwrites the batch's own partition, so that a replayed batch changes nothing.
 """
 
@@ -82,17 +82,14 @@ def start_stream(
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pass each batch that has rows to ``handle``, ``every`` so often or else until the feed is drained.
+    """Pass each batch to ``handle``, ``every`` so often or else until the feed is drained.
 
-    A batch is written out first, so that ``handle`` can read it repeatedly without touching the stream's
-    state again, and under the adaptive planner, which is off inside stateful streams.
+    If the stream keeps state, ``handle`` must read its batch exactly once, since reading updates that state.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark) as scratch:
-            rows, seen = scratch.store_observed(batch, rows=F.count("*"))
-            if seen["rows"]:
-                handle(rows, batch_id)
+        with scratch_scope(warehouse.spark):
+            handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

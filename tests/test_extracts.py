@@ -108,6 +108,12 @@ def test_a_quote_left_open_refuses_the_file_without_swallowing_it(spark, tmp_pat
     assert bag(violations(parse_lines(records, PRODUCTS), PRODUCTS).select("line_no")) == bag([(2,), (6,), (7,)])
 
 
+def test_a_file_in_another_encoding_is_refused(spark, tmp_path):
+    (tmp_path / "product.csv").write_bytes("product_name\r\nAuto\r\nИпотека\r\n".encode("cp1251"))
+    lines = parse_lines(read_delivery(spark, str(tmp_path), [PRODUCTS]), PRODUCTS)
+    assert bag(violations(lines, PRODUCTS).select("line_no", "rule")) == bag([(3, "shape")])
+
+
 def test_files_find_their_table_and_count_in_natural_order(spark, tmp_path):
     (tmp_path / "md_account_d").mkdir()
     for name in ("md_account_d/10.csv", "md_account_d/9.csv", "md_currency_d_2.csv", "md_currency_d.csv", "notes.csv"):

@@ -11,7 +11,7 @@ from bankmart.jobs.marts import Rules
 from bankmart.periods import ONE_DAY, Period
 from bankmart.plans.balances import balance_spans, daily_balances
 from bankmart.plans.turnover import account_turnover
-from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, TURNOVER
+from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from tests import small_bank
 from tests.helpers import bag, frame, jan
 from tests.small_bank import JANUARY
@@ -92,6 +92,14 @@ def test_nightly_runs_equal_one_run_over_the_range(bank):
     assert bag(bank.read(BALANCES)) == nightly
 
 
+def test_a_later_backfill_continues_from_the_mart_and_not_from_a_snapshot(spark, bank):
+    bank.append(SNAPSHOTS, frame(spark, SNAPSHOTS, [(jan(9), 1, 34, 77777)]))
+    marts.backfill(bank, Period(jan(1), jan(9)))
+    marts.backfill(bank, Period(jan(10), jan(31)))
+    first_account = bank.read(BALANCES, [jan(9), jan(31)]).where("account_rk = 1")
+    assert bag(first_account) == bag([(jan(9), 1, 1000, 1000), (jan(31), 1, 1170, 1170)])
+
+
 def test_a_rerun_clears_days_that_lost_their_postings_and_no_others(spark, bank):
     marts.fill_turnover(bank, JANUARY)
     bank.replace(POSTINGS, frame(spark, POSTINGS, [(jan(10), 1, 1, 5, 5), (jan(31), 1, 1, 5, 5)]))

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bankmart.jobs.marts import fill_turnover
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming import accounts, loans, monitors, postings
 from bankmart.streaming.feeds import watch
@@ -65,6 +66,15 @@ def test_a_replayed_batch_neither_loses_nor_repeats_postings(spark, bank, tmp_pa
     assert bag(result(bank)) == bag(expected)
 
 
+def test_streamed_postings_add_to_a_mart_that_was_filled_in_batch(spark, bank, tmp_path):
+    fill_turnover(bank, small_bank.JANUARY)
+    feed = Feed(spark, tmp_path, POSTINGS)
+    for batch in ([], [(jan(9), 3, 2, 115, 2)]):
+        postings.maintain_turnover(bank, feed.send(batch)).awaitTermination()
+    changed = [(jan(9), 2, 0, 0, 4, 230), (jan(9), 3, 330, 330, 0, 0)]
+    assert bag(bank.read(TURNOVER)) == bag([small_bank.TURNOVER[0], *changed, *small_bank.TURNOVER[3:]])
+
+
 def test_a_running_stream_drops_a_copy_that_comes_years_later(spark, warehouse, tmp_path):
     feed, posting = Feed(spark, tmp_path, POSTINGS), (jan(9), 1, 2, None, 5)
     stream = postings.store_without_copies(warehouse, feed.send([(*posting, datetime(2018, 1, 9))]), every="0 seconds")
