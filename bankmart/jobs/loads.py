@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.money import times, total
 from bankmart.operators.extracts import parse_lines, typed_columns, violations
-from bankmart.operators.joins import fits_broadcast, lookup_join
+from bankmart.operators.joins import lookup_join
 from bankmart.operators.merge import union_all, upsert
 from bankmart.operators.ordering import count_copies
+from bankmart.operators.sizes import fits_broadcast
 from bankmart.session import run_together
 from bankmart.sources import audit
 from bankmart.sources.deliveries import read_delivery

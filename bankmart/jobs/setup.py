@@ -18,7 +18,7 @@ from bankmart.tables import ALL_TABLES, SOURCE_TABLES, Table
 def set_up(warehouse: Warehouse, existing: Dump | None = None) -> list[Table]:
     """Create every table that does not exist yet, and return those. Safe to run again.
 
-    Source tables take over their rows from ``existing``, which must keep the tables' keys and rules.
+    Source tables take over their rows from ``existing``, which must keep the keys and required columns.
     """
     if existing is not None and not any(map(existing.exists, SOURCE_TABLES)):
         raise MissingInputError(f"{existing.folder} holds no table to take over")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from bankmart.errors import ConstraintError
 from bankmart.tables import Field, Table
 
+log = logging.getLogger(__name__)
+
 
 def broken_rule(field: Field, prefix: str = "") -> str:
     """SQL for the rule that a column breaks: 'required', 'length', 'range' or null. Null passes the last two."""
@@ -38,10 +41,15 @@ def constraint_violations(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def require_valid(rows: DataFrame, table: Table) -> None:
-    """Raise ConstraintError unless the rows keep the table's key and rules."""
+    """Raise ConstraintError if rows that already exist repeat a key or lack a required value.
+
+    The jobs rely on those two. An over-long or out-of-range value does them no harm and is only logged.
+    """
     if not table.key and not any(field.required or field.max_length or field.check for field in table.fields):
         return
     broken = sorted(constraint_violations(rows, table).collect())
-    if broken:
-        details = "; ".join(f"{rule} {column}".strip() + f": {count} rows" for column, rule, count in broken)
+    details = "; ".join(f"{rule} {column}".strip() + f": {count} rows" for column, rule, count in broken)
+    if any(fault.rule in ("key", "required") for fault in broken):
         raise ConstraintError(f"rows for {table} break its constraints ({details})")
+    if broken:
+        log.warning("rows for %s break its rules (%s)", table, details)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.constraints import repeated_keys
-from bankmart.operators.joins import lookup_join, measured
+from bankmart.operators.joins import lookup_join
 from bankmart.operators.ordering import ascending, top_per_key
+from bankmart.operators.sizes import measured
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

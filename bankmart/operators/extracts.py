@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from bankmart.functions import csv
 from bankmart.operators.constraints import broken_rule
-from bankmart.operators.joins import lookup_join, measured
+from bankmart.operators.joins import lookup_join
+from bankmart.operators.sizes import measured
 from bankmart.tables import Binding, Table
 
 

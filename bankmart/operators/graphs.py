@@ -12,8 +12,8 @@ from itertools import chain, cycle, repeat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.operators.joins import lookup_join, measured
-from bankmart.session import shuffle_partitions
+from bankmart.operators.joins import lookup_join
+from bankmart.operators.sizes import measured, partitions_for
 from bankmart.sources.scratch import ScratchFolder, materialize
 
 EDGES_PER_LANE = 10_000
@@ -85,7 +85,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         links = (
             lookup_join(weights.where("weight > 0"), nodes.withColumnRenamed("node", "source"), ["source"], "inner")
             .selectExpr("source", "pmod(xxhash64(target), lanes) AS lane", "target", "weight / out_weight AS share")
-            .repartition(shuffle_partitions(spark), "source", "lane")
+            .repartition(partitions_for(weights), "source", "lane")
             .sortWithinPartitions("source", "lane")
             .persist()
         )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.operators.sizes import fits_broadcast
 from bankmart.session import shuffle_partitions
 from bankmart.sources.scratch import materialize
 
@@ -16,21 +17,6 @@ HOT_KEY_SAMPLE = 0.01
 LANES_PER_PARTITION = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size that can be trusted.
-
-    The planner takes an aggregate to be about as large as its input. Where that would rule out a
-    broadcast, the rows are written out and their files speak for them.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def salt(rows: DataFrame) -> Column:
     """A number that scatters the rows of one key, and even identical rows as widely as they lie now.
 

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.operators.joins import fits_broadcast, lookup_join
+from bankmart.operators.joins import lookup_join
+from bankmart.operators.sizes import fits_broadcast
 
 _BEFORE_ANY_CHANGE = -(2**63)
 

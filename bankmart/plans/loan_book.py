@@ -12,8 +12,9 @@ from bankmart.functions.dates import day_count, open_ended
 from bankmart.functions.money import TOTAL, total
 from bankmart.operators import temporal
 from bankmart.operators.graphs import connected_components
-from bankmart.operators.joins import lookup_join, measured
+from bankmart.operators.joins import lookup_join
 from bankmart.operators.ordering import ascending, top_per_key
+from bankmart.operators.sizes import measured
 from bankmart.plans.loan_mart import DEAL_VERSION, VERSION, deal_versions
 from bankmart.sources.scratch import materialize
 from bankmart.tables import DEALS

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators import graphs
-from bankmart.operators.joins import lookup_join, measured
+from bankmart.operators.joins import lookup_join
+from bankmart.operators.sizes import measured
 from bankmart.plans.postings import valued_postings
 from bankmart.sources.scratch import materialize
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import seconds_between
-from bankmart.operators.joins import lookup_join, measured
+from bankmart.operators.joins import lookup_join
+from bankmart.operators.sizes import measured
 from bankmart.plans.postings import legs
 from bankmart.sources import audit
 

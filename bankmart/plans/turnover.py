@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -22,9 +24,9 @@ def _amounts_by_account(postings: DataFrame) -> DataFrame:
     return postings.selectExpr("oper_date AS on_date", both_sides)
 
 
-def _summed(amounts: DataFrame, result_type: DecimalType) -> DataFrame:
+def _summed(amounts: DataFrame, result_type: DecimalType, keys: Sequence[str] = TURNOVER.key) -> DataFrame:
     sums = [total(name, result_type).alias(name) for name in ("credit_amount", "debet_amount")]
-    return amounts.groupBy("on_date", "account_rk").agg(*sums)
+    return amounts.groupBy(*keys).agg(*sums)
 
 
 def daily_sums(postings: DataFrame, result_type: DecimalType = MONEY) -> DataFrame:
@@ -47,7 +49,7 @@ def in_roubles(
     rates: DataFrame,
     period: Period | None = None,
     open_ended_rates: bool = False,
-    account_columns: tuple[str, ...] = (),
+    account_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Turnover rows from ``daily_sums``: each whole sum times the day's rate, rounded once.
 
@@ -71,7 +73,12 @@ def account_turnover(
 ) -> DataFrame:
     """The turnover mart's rows for ``period``, or for every booking day. Idle accounts have none."""
     booked = postings if period is None else postings.where(period.holds("oper_date"))
-    return in_roubles(daily_sums(booked), accounts, rates, period, open_ended_rates)
+    if period and period.first == period.last:
+        # One day's sums are shuffled by account alone, a partitioning that the join to the accounts reuses.
+        sums = _summed(_amounts_by_account(booked), MONEY, ["account_rk"]).withColumn("on_date", F.lit(period.first))
+    else:
+        sums = daily_sums(booked)
+    return in_roubles(sums, accounts, rates, period, open_ended_rates)
 
 
 def with_clash(sums: DataFrame, accounts: DataFrame, rates: DataFrame, period: Period | None = None) -> DataFrame:

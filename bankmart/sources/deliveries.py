@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.errors import MissingInputError
-from bankmart.operators.joins import lookup_join, measured
+from bankmart.operators.joins import lookup_join
 from bankmart.operators.merge import labelled_union
 from bankmart.operators.ordering import running_totals
+from bankmart.operators.sizes import measured
 from bankmart.session import run_together
 from bankmart.sources import files
 from bankmart.sources.scratch import ScratchFolder, materialize

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bankmart.functions.dates import as_instant
+from bankmart.operators.sizes import partitions_for
+from bankmart.session import settings_for
 from bankmart.sources import files
 from bankmart.sources.scratch import ScratchFolder
 
@@ -26,11 +28,13 @@ class Replay:
     """Stored rows cut into numbered deliveries, to run a streaming job over history."""
 
     def __init__(self, rows: DataFrame, delivery: Column, deliveries: int):
+        self.spark = rows.sparkSession
         self.deliveries = deliveries
-        self._folder = ScratchFolder(rows.sparkSession)
+        self.partitions = partitions_for(rows)
+        self._folder = ScratchFolder(self.spark)
         self._schema = rows.schema
         rows.withColumn("delivery", delivery).write.parquet(f"{self._folder.path}/waiting", partitionBy="delivery")
-        files.make_folder(rows.sparkSession, f"{self._folder.path}/arrived")
+        files.make_folder(self.spark, f"{self._folder.path}/arrived")
 
     @classmethod
     def by_arrival(cls, rows: DataFrame, time: str, deliveries: int) -> Replay:
@@ -47,7 +51,7 @@ class Replay:
 
     def deliver(self, number: int) -> DataFrame:
         """Let one more delivery arrive, and return the feed."""
-        spark, folder = self._folder.spark, self._folder.path
+        spark, folder = self.spark, self._folder.path
         if files.exists(spark, f"{folder}/waiting/delivery={number}"):
             files.publish(spark, f"{folder}/waiting/delivery={number}", f"{folder}/arrived/{number}")
         return watch(spark, f"{folder}/arrived", self._schema)
@@ -58,9 +62,13 @@ class Replay:
 
 def run_over(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
     """Run a streaming job over replays, stopping it after each delivery and resuming from its checkpoint."""
+    # A stream keeps one state store per shuffle partition, however few rows it has.
+    sized = {"spark.sql.shuffle.partitions": str(max(replay.partitions for replay in replays))}
     try:
         for number in range(max(replay.deliveries for replay in replays)):
-            start(*(replay.deliver(number) for replay in replays)).awaitTermination()
+            with settings_for(replays[0].spark, sized):
+                stream = start(*(replay.deliver(number) for replay in replays))
+            stream.awaitTermination()
     finally:
         for replay in replays:
             replay.close()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bankmart.operators import ordering
 from bankmart.operators.joins import lookup_join, multiplying_join
 from bankmart.operators.merge import upsert
+from bankmart.periods import Period
 from bankmart.plans import balances, loan_mart, turnover
 from bankmart.queries.defaults import JANUARY, read
 from bankmart.session import settings_for
@@ -105,6 +106,22 @@ def test_turnover_scans_the_postings_once_with_the_period_pushed_down(spark, dat
     assert "partial_sum" in plan
 
 
+def test_the_nightly_turnover_shuffles_its_sums_once(spark, larger_data_dir):
+    # Large enough for the rates, too small for the postings and these made-up accounts.
+    with settings_for(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        postings, rates = read(spark, larger_data_dir, POSTINGS, RATES)
+        accounts = spark.range(10**6).selectExpr(
+            "id AS account_rk",
+            "string(id) AS account_number",
+            "id % 9 AS currency_rk",
+            "DATE '2018-01-01' - int(id % 9) AS data_actual_date",
+            "DATE '2018-02-01' AS data_actual_end_date",
+        )
+        plan = plan_of(turnover.account_turnover(postings, accounts, rates, Period.of_day(JANUARY.last)))
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") - plan.count("Exchange hashpartitioning(currency_rk") == 2
+
+
 def test_balances_shuffle_only_by_account_and_never_the_idle_days(spark, data_dir):
     opening, moves = materialize(frame(spark, BALANCES)), materialize(frame(spark, TURNOVER))
     spans = balances.balance_spans(*read(spark, data_dir, ACCOUNTS), opening, moves, JANUARY)
