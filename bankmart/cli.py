@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from bankmart import tables
 from bankmart.errors import BankmartError
-from bankmart.jobs import close, loads, loans, marts, reports, setup
+from bankmart.jobs import close, loads, loans, marts, reports, setup, upkeep
 from bankmart.jobs.marts import Rules
 from bankmart.periods import Period, parse_date
 from bankmart.queries.index import all_queries
@@ -23,15 +23,33 @@ from bankmart.session import get_session
 from bankmart.sources.deliveries import read_delivery
 from bankmart.sources.warehouse import Dump, Warehouse
 from bankmart.streaming import monitors
-from bankmart.streaming.accounts import upsert_arriving_accounts
+from bankmart.streaming.accounts import DELIVERED_ACCOUNTS, upsert_arriving_accounts
 from bankmart.streaming.feeds import watch
-from bankmart.streaming.loans import match_deals_and_holidays
-from bankmart.streaming.postings import maintain_turnover, store_without_copies, track_positions
+from bankmart.streaming.loans import MATCHES, SEEN_DEALS, SEEN_HOLIDAYS, match_deals_and_holidays
+from bankmart.streaming.postings import (
+    DISTINCT_POSTINGS,
+    POSITIONS,
+    maintain_turnover,
+    store_without_copies,
+    track_positions,
+)
+from bankmart.streaming.sinks import follow, read_batches, read_latest
 
 log = logging.getLogger("bankmart")
 
 SHOWN_ROWS = 50
 
+LIVE_TABLES = (
+    POSITIONS,
+    DISTINCT_POSTINGS,
+    monitors.ARRIVALS,
+    monitors.BURSTS,
+    DELIVERED_ACCOUNTS,
+    SEEN_DEALS,
+    SEEN_HOLIDAYS,
+    MATCHES,
+)
+
 
 def period(text: str) -> Period:
     first, _, last = text.partition(":")
@@ -50,6 +68,7 @@ def _one_of(choices: Sequence[tables.Table]) -> Callable[[str], tables.Table]:
 
 
 # How each parameter of a job is written on the command line. One with a default becomes an --option.
+# An entry that starts with a command's name is for that command alone.
 ARGUMENTS = {
     "location": {"help": "a folder of CSV files, one CSV file, or a Parquet table of CSV records"},
     "period": {"type": period, "help": "a day, or FIRST:LAST"},
@@ -62,15 +81,20 @@ ARGUMENTS = {
     "closed_at": {"type": datetime.fromisoformat, "help": "the cut-off of the earlier close"},
     "folder": {"help": "where to put the report file"},
     "tables": {"type": _one_of(tables.LEDGER_EXTRACTS), "nargs": "+", "help": "load only these tables"},
-    "table": {"type": _one_of([tables.DEALS, tables.HOLIDAYS, tables.PRODUCTS, tables.STAGED_PRODUCTS])},
+    "deduplicate table": {"type": _one_of([tables.DEALS, tables.HOLIDAYS, tables.PRODUCTS, tables.STAGED_PRODUCTS])},
+    "compact table": {"type": _one_of([*tables.ALL_TABLES, *LIVE_TABLES])},
+    "live table": {"type": _one_of(LIVE_TABLES)},
     "keys": {"nargs": "+", "help": "the columns that identify a row"},
     "keep_repeats": {"action": "store_true", "help": "load equal posting lines as separate postings"},
     "dump": {"help": "a folder of <table>.parquet files to take over"},
     "feed": {"help": "a folder into which Parquet files keep arriving"},
     "holiday_feed": {"help": "the same, for holidays"},
     "every": {"help": "keep running with this pause between batches, such as '1 minute'"},
-    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
-    "statement": {"help": "Spark SQL, naming tables without their layer"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of the queries below"},
+    "statement": {"help": "Spark SQL, naming tables with or without their layer"},
+    "prefix": {"help": "put before each layer's name, to tell several warehouses apart in one catalog"},
+    "subject": {"help": "a folder under findings/, such as refused_files/ft_posting_f"},
+    "disorder": {"help": "how far the feed may be out of order, such as '2 hours'"},
 }
 
 
@@ -90,52 +114,62 @@ def run_query(warehouse: Warehouse, name: str) -> DataFrame:
     return all_queries()[name](warehouse.spark, warehouse.root)
 
 
-def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+def run_sql(warehouse: Warehouse, statement: str, prefix: str = "") -> DataFrame:
     """Run a SELECT statement on the stored tables."""
+    setup.register_tables(warehouse, prefix)
     setup.register_views(warehouse)
     return warehouse.spark.sql(statement)
 
 
+def read_live(warehouse: Warehouse, table: tables.Table) -> DataFrame:
+    """Show the current rows of a table that a stream writes."""
+    return read_latest(warehouse, table) if table.key else read_batches(warehouse, table)
+
+
 def _postings(warehouse: Warehouse, feed: str) -> DataFrame:
     return watch(warehouse.spark, feed, tables.POSTINGS.schema)
 
 
 def stream_turnover(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
     """Keep the turnover mart current from a posting feed."""
-    maintain_turnover(warehouse, _postings(warehouse, feed), every).awaitTermination()
+    follow(maintain_turnover(warehouse, _postings(warehouse, feed), every))
 
 
 def stream_positions(warehouse: Warehouse, feed: str, opening_day: date, every: str | None = None) -> None:
     """Publish live account positions from a posting feed."""
-    track_positions(warehouse, _postings(warehouse, feed), opening_day, every).awaitTermination()
+    follow(track_positions(warehouse, _postings(warehouse, feed), opening_day, every))
 
 
 def stream_distinct_postings(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
     """Store a posting feed without the copies that are sent again."""
-    store_without_copies(warehouse, _postings(warehouse, feed), every).awaitTermination()
+    follow(store_without_copies(warehouse, _postings(warehouse, feed), every))
 
 
-def stream_arrivals(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
+def stream_arrivals(
+    warehouse: Warehouse, feed: str, disorder: str = monitors.ARRIVAL_DISORDER, every: str | None = None
+) -> None:
     """Monitor a posting feed's volume and lateness."""
-    monitors.monitor_arrivals(warehouse, _postings(warehouse, feed), every=every).awaitTermination()
+    follow(monitors.monitor_arrivals(warehouse, _postings(warehouse, feed), disorder, every))
 
 
-def stream_bursts(warehouse: Warehouse, feed: str, every: str | None = None) -> DataFrame:
+def stream_bursts(
+    warehouse: Warehouse, feed: str, disorder: str = monitors.BURST_DISORDER, every: str | None = None
+) -> DataFrame:
     """Record the bursts of debits in a posting feed."""
-    monitors.watch_debit_bursts(warehouse, _postings(warehouse, feed), every=every).awaitTermination()
+    follow(monitors.watch_debit_bursts(warehouse, _postings(warehouse, feed), disorder=disorder, every=every))
     return monitors.debit_bursts(warehouse)
 
 
 def stream_accounts(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
     """Upsert the account files in a feed of CSV records."""
-    upsert_arriving_accounts(warehouse, watch(warehouse.spark, feed, tables.DELIVERY.schema), every).awaitTermination()
+    follow(upsert_arriving_accounts(warehouse, watch(warehouse.spark, feed, tables.DELIVERY.schema), every))
 
 
 def stream_loan_matches(warehouse: Warehouse, feed: str, holiday_feed: str, every: str | None = None) -> None:
     """Match a deal feed with a holiday feed."""
     deals = watch(warehouse.spark, feed, tables.DEALS.schema)
     holidays = watch(warehouse.spark, holiday_feed, tables.HOLIDAYS.schema)
-    match_deals_and_holidays(warehouse, deals, holidays, every).awaitTermination()
+    follow(match_deals_and_holidays(warehouse, deals, holidays, every))
 
 
 COMMANDS = {
@@ -170,6 +204,10 @@ COMMANDS = {
     "stream-loan-matches": stream_loan_matches,
     "query": run_query,
     "sql": run_sql,
+    "register": setup.register_tables,
+    "findings": Warehouse.findings,
+    "live": read_live,
+    "compact": upkeep.compact,
 }
 
 
@@ -181,20 +219,35 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            epilog=_query_list() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.name == "rules":
-                command.add_argument("--same-day", action="store_true", help="balances include the same day's turnover")
-                command.add_argument("--open-ended-rates", action="store_true", help="rates without an end stay valid")
-            elif parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **ARGUMENTS[parameter.name])
-            else:
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, default=parameter.default, **ARGUMENTS[parameter.name])
+            _add_parameter(command, name, parameter)
     return parser
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items())
+
+
+def _add_parameter(command: argparse.ArgumentParser, command_name: str, parameter: inspect.Parameter) -> None:
+    if parameter.name == "rules":
+        command.add_argument("--same-day", action="store_true", help="balances include the same day's turnover")
+        command.add_argument("--open-ended-rates", action="store_true", help="rates without an end stay valid")
+        return
+    written_as = ARGUMENTS.get(f"{command_name} {parameter.name}") or ARGUMENTS[parameter.name]
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **written_as)
+    else:
+        command.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, **written_as)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
     job, root, master, output = (arguments.pop(name) for name in ("job", "warehouse", "master", "output"))

@@ -8,6 +8,7 @@ and typed here. Each function takes and returns SQL text, which keeps plans for
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
 
@@ -64,6 +65,11 @@ def unquote(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
+def lower_ascii(name: str) -> str:
+    """Enough for column names. SQL's ``lower`` first spends seconds loading Unicode tables on each executor."""
+    return f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def field_text(field: str, null_tokens: bool) -> str:
     """A field's text. An unquoted empty field is null; with ``null_tokens``, so is any token, quoted or not."""
     nulls = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)] if null_tokens else [""]

@@ -31,14 +31,13 @@ def times(amount: Column | str, count: str) -> Column:
     return (or_zero(amount) * F.col(count).cast(DecimalType(14, 0))).cast(SUBTOTAL)
 
 
-def rate_or_one(rate: Column | str) -> Column:
-    """The multiplier for a missing rate is 1, typed so that it does not widen the product."""
-    return F.coalesce(rate, F.lit(1).cast(RATE))
+def to_roubles(amount: str, result_type: DecimalType = MONEY) -> Column:
+    """A MONEY column times the column ``rate``, rounded once to 8 places with halves away from zero.
 
-
-def to_roubles(amount: str, rate: str = "rate", result_type: DecimalType = MONEY) -> Column:
-    """A MONEY column times a RATE column, rounded once to 8 places with halves away from zero."""
-    return (F.col(amount) * F.col(rate)).cast(result_type)
+    A null rate counts as 1. That is the rule for roubles, so most rows skip the wide multiplication.
+    """
+    result = result_type.simpleString()
+    return F.expr(f"IF(rate IS NULL, CAST({amount} AS {result}), CAST({amount} * rate AS {result}))")
 
 
 def signed(sign: Column, amount: Column) -> Column:

@@ -1,31 +1,43 @@
 """Loading delivered CSV files into stored tables.
 
-Every load validates first. A file with any fault is refused whole and its faults are saved under
-``findings/refused_files/<table>``; the other files still load. ``records`` comes from
-``sources.deliveries.read_delivery``.
+Every load validates first, and saves each file's verdict and counts under ``findings/file_verdicts/<table>``.
+A file with any fault is refused whole and its faults are saved under ``findings/refused_files/<table>``;
+the other files still load. ``records`` comes from ``sources.deliveries.read_delivery``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.functions.money import times, total
-from bankmart.operators.extracts import parse_lines, typed_columns, violations
+from bankmart.functions.money import or_zero, times, total
+from bankmart.operators.extracts import only_chosen, parse_lines, typed_columns, verdicts, violations
 from bankmart.operators.joins import lookup_join
 from bankmart.operators.merge import union_all, upsert
 from bankmart.operators.ordering import count_copies
-from bankmart.operators.sizes import fits_broadcast
-from bankmart.session import run_together
+from bankmart.session import alongside, run_together
 from bankmart.sources import audit
 from bankmart.sources.deliveries import read_delivery
 from bankmart.sources.scratch import ScratchFolder, materialize
 from bankmart.sources.warehouse import Warehouse
-from bankmart.tables import LEDGER_EXTRACTS, POSTING_EXTRACT, POSTINGS, Table
+from bankmart.tables import LEDGER_EXTRACTS, LEDGER_FILE, POSTING_EXTRACT, POSTINGS, Table
+
+# Repeated postings are dropped across all files at once, so a load need not also look for them file by file.
+_POSTING_LINES = replace(POSTING_EXTRACT, file_format=replace(LEDGER_FILE, drop_repeats=False))
+
+
+class Accepted(NamedTuple):
+    """The parsed data ``lines`` of the sound ``files``, and how many ``rows`` they hold without each file's repeats."""
+
+    lines: DataFrame
+    files: int
+    rows: int
 
 
 def find_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -39,26 +51,33 @@ def find_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 @contextmanager
-def accepted_lines(
+def accepted_files(
     warehouse: Warehouse, records: DataFrame, table: Table, chosen: Column | None = None
-) -> Iterator[DataFrame]:
-    """The parsed lines, headers included, of the files without a fault; readable until the block ends.
+) -> Iterator[Accepted]:
+    """The files without a fault; their lines are readable until the block ends.
 
-    With ``chosen``, other lines are skipped and only their shape is checked.
+    One aggregation decides on all files. The faults of just the refused ones are then listed while the
+    block runs. With ``chosen``, other lines are skipped and only their shape is checked.
     """
+
+    def report_faults() -> None:
+        faults = violations(lookup_join(lines, refused, ["file_no"], "semi"), table)
+        warehouse.report(f"refused_files/{table.name}", faults)
+
     with ScratchFolder(warehouse.spark) as scratch:
         lines = parse_lines(records, table)
         if chosen is not None:
-            lines = lines.where(chosen | F.expr("NOT is_data OR line_fault IS NOT NULL"))
+            lines = only_chosen(lines, chosen)
         if table.key:
             lines = scratch.store(lines)
-        faults = warehouse.report(f"refused_files/{table.name}", violations(lines, table))
-        if faults.size:
-            refused = faults.rows.select("file_no")
-            if not fits_broadcast(refused):
-                refused = scratch.store(refused.distinct())
-            lines = lookup_join(lines, refused, ["file_no"], "anti")
-        yield lines
+        totals = {"files": F.count_if("accepted"), "rows": or_zero(F.sum("rows_kept"))}
+        judged = warehouse.note(f"file_verdicts/{table.name}", verdicts(lines, table), **totals)
+        if judged.measures["files"] == judged.size:
+            yield Accepted(lines.where("is_data"), **judged.measures)
+        else:
+            refused = judged.rows.where("NOT accepted").select("file_no")
+            with alongside(warehouse.spark, report_faults):
+                yield Accepted(lookup_join(lines.where("is_data"), refused, ["file_no"], "anti"), **judged.measures)
 
 
 def upsert_rows(
@@ -77,23 +96,18 @@ def upsert_files(warehouse: Warehouse, records: DataFrame, table: Table) -> int:
 
     Repeated lines count once. A column that a file lacks keeps its stored value. Nothing is deleted.
     """
-    with accepted_lines(warehouse, records, table) as lines:
-        changes = lines.where("is_data").select("file_no", "carried", "value.*")
-        if changes.isEmpty():
+    with accepted_files(warehouse, records, table) as accepted:
+        if accepted.rows:
+            upsert_rows(warehouse, table, accepted.lines.select("file_no", "carried", "value.*"), "file_no", "carried")
+        else:
             warehouse.create(table)
-            return 0
-        applied, _ = run_together(
-            warehouse.spark,
-            changes.select("file_no", *table.key).distinct().count,
-            partial(upsert_rows, warehouse, table, changes, "file_no", "carried"),
-        )
-    return applied
+        return accepted.rows
 
 
 def append_files(warehouse: Warehouse, records: DataFrame, table: Table, chosen: Column | None = None) -> int:
     """Add a row for every (chosen) line of the accepted files and return their number. A rerun adds them again."""
-    with accepted_lines(warehouse, records, table, chosen) as lines:
-        return warehouse.append(table, lines.where("is_data").select("value.*"))
+    with accepted_files(warehouse, records, table, chosen) as accepted:
+        return warehouse.append(table, accepted.lines.select("value.*"))
 
 
 def replace_postings(warehouse: Warehouse, records: DataFrame, keep_repeats: bool = False) -> int:
@@ -102,13 +116,13 @@ def replace_postings(warehouse: Warehouse, records: DataFrame, keep_repeats: boo
     Lines of equal text count once, also across files, unless ``keep_repeats``. Text is compared before
     typing, so 1.0 and 1.00 stay two postings.
     """
-    with accepted_lines(warehouse, records, POSTING_EXTRACT) as lines:
-        if lines.isEmpty():
+    with accepted_files(warehouse, records, _POSTING_LINES) as accepted:
+        if not accepted.files:
             warehouse.create(POSTINGS)
             return 0
-        texts = lines.where("is_data").select("texts")
+        texts = accepted.lines.select("texts")
         kept = texts if keep_repeats else texts.distinct()
-        return warehouse.replace(POSTINGS, kept.selectExpr(*typed_columns(POSTING_EXTRACT), "NULL AS received_at"))
+        return warehouse.refill(POSTINGS, kept.selectExpr(*typed_columns(POSTING_EXTRACT), "NULL AS received_at"))
 
 
 def collapsed_postings(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -116,8 +130,8 @@ def collapsed_postings(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
     Two real postings can have the same text, so their sender should confirm these.
     """
-    with accepted_lines(warehouse, records, POSTING_EXTRACT) as lines:
-        repeated = count_copies(lines.where("is_data").select("texts")).where("copies > 1")
+    with accepted_files(warehouse, records, _POSTING_LINES) as accepted:
+        repeated = count_copies(accepted.lines.select("texts")).where("copies > 1")
         dropped = repeated.selectExpr(*typed_columns(POSTING_EXTRACT), "copies - 1 AS lines")
         amounts = [total(times(name, "lines")).alias(name) for name in ("credit_amount", "debet_amount")]
         pairs = dropped.groupBy("oper_date", "credit_account_rk", "debet_account_rk")

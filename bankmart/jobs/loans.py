@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from bankmart.jobs.loads import accepted_lines, append_files
+from bankmart.jobs.loads import accepted_files, append_files
 from bankmart.operators.duplicates import first_per_key
 from bankmart.operators.extracts import text_of
 from bankmart.plans import loan_mart
@@ -31,8 +31,8 @@ def append_product_versions(warehouse: Warehouse, location: str, start_dates: Se
 
 def stage_products(warehouse: Warehouse, location: str) -> int:
     """Put the sound product files at ``location`` into the staging table, to compare them before any load."""
-    with accepted_lines(warehouse, read_delivery(warehouse.spark, location, [PRODUCTS]), PRODUCTS) as lines:
-        return warehouse.replace(STAGED_PRODUCTS, lines.where("is_data").select("value.*"))
+    with accepted_files(warehouse, read_delivery(warehouse.spark, location, [PRODUCTS]), PRODUCTS) as accepted:
+        return warehouse.replace(STAGED_PRODUCTS, accepted.lines.select("value.*"))
 
 
 def deduplicate(warehouse: Warehouse, table: Table, keys: Sequence[str] | None = None) -> int:

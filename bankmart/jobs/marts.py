@@ -7,7 +7,9 @@ Where versions of an account or rate overlap, the latest start counts and the ov
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -17,18 +19,24 @@ from pyspark.sql import functions as F
 
 from bankmart.jobs.gate import store_unless_clashing
 from bankmart.operators.merge import labelled_union
+from bankmart.operators.temporal import grouped_by_days
 from bankmart.periods import ONE_DAY, Period
 from bankmart.plans import balances, turnover
 from bankmart.plans.controls import overlaps
 from bankmart.plans.dimensions import account_spans, rate_spans
 from bankmart.plans.postings import booking_days
 from bankmart.plans.runs import completed_days
-from bankmart.session import run_together
+from bankmart.session import alongside, run_together
 from bankmart.sources import audit
 from bankmart.sources.scratch import ScratchFolder
 from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, SNAPSHOTS, TURNOVER, Table
 
+log = logging.getLogger(__name__)
+
+# A task writes the balances of this many days, so an idle account is shuffled once per so many days.
+BALANCE_DAYS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -56,10 +64,15 @@ def fill_turnover(
     if cut_off:
         postings = postings.where(~_received_since(cut_off))
     days = period.days() if period else booking_days(postings)
+    if not days:
+        return 0
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
     rows = turnover.account_turnover(postings, accounts, rates, period, rules.open_ended_rates)
-    with audit.audited_run(warehouse, audit.FILL_TURNOVER, [_target(day) for day in days]):
-        return _replace_days(warehouse, TURNOVER, rows, days, [ACCOUNTS, RATES])
+    with (
+        audit.audited_run(warehouse, audit.FILL_TURNOVER, _targets(days).values()),
+        _reporting_overlaps(warehouse, TURNOVER, Period.spanning(days), [ACCOUNTS, RATES]),
+    ):
+        return warehouse.replace_slices(TURNOVER, rows, _targets(days))
 
 
 def fill_turnover_strictly(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
@@ -68,22 +81,31 @@ def fill_turnover_strictly(warehouse: Warehouse, period: Period | None = None) -
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
     rows = turnover.with_clash(turnover.account_turnover(postings, accounts, rates, period), accounts, rates, period)
     days = period.days() if period else booking_days(postings)
-    return store_unless_clashing(warehouse, audit.FILL_TURNOVER, rows, {(day,): _target(day) for day in days})
+    return store_unless_clashing(warehouse, audit.FILL_TURNOVER, rows, _targets(days))
 
 
 def seed_balances(warehouse: Warehouse, day: date, rules: Rules = AS_BOOKED) -> int:
     """Start the balance mart from the source system's snapshot of ``day``, and return the rows written."""
     snapshot = warehouse.read(SNAPSHOTS, [day])
     rows = balances.opening_balances(snapshot, warehouse.read(RATES), day, rules.open_ended_rates)
-    return _replace_days(warehouse, BALANCES, rows, [day], [RATES])
+    with _reporting_overlaps(warehouse, BALANCES, Period.of_day(day), [RATES]):
+        return warehouse.replace_slices(BALANCES, rows, [(day,)])
 
 
 def fill_balances(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED) -> int:
     """Roll the stored balances of the day before ``period`` through it, and return the rows written."""
-    opening, moves = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, [period.eve, *period.days()])
+    days = period.days()
+    opening, moves = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, [period.eve, *days])
+    if not opening.inputFiles():
+        log.warning("no balances are stored for %s, so every account starts from 0", period.eve)
     spans = balances.balance_spans(warehouse.read(ACCOUNTS), opening, moves, period, rules.same_day)
-    with audit.audited_run(warehouse, audit.FILL_BALANCES, [_target(day) for day in period.days()]):
-        return _replace_days(warehouse, BALANCES, balances.daily_balances(spans), period.days(), [ACCOUNTS])
+    if len(days) > BALANCE_DAYS_PER_TASK:
+        spans = grouped_by_days(spans, period, BALANCE_DAYS_PER_TASK)
+    with (
+        audit.audited_run(warehouse, audit.FILL_BALANCES, _targets(days).values()),
+        _reporting_overlaps(warehouse, BALANCES, period, [ACCOUNTS]),
+    ):
+        return warehouse.replace_slices(BALANCES, balances.daily_balances(spans), _targets(days), grouped=True)
 
 
 def roll_forward(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED) -> None:
@@ -107,8 +129,8 @@ def backfill(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED, cut
 
 def first_unfinished_day(warehouse: Warehouse, period: Period) -> date | None:
     """The first day of ``period`` for which the audit log does not show both marts as completed."""
-    log = warehouse.read(AUDIT_LOG)
-    both = completed_days(log, audit.FILL_TURNOVER).join(completed_days(log, audit.FILL_BALANCES), "day", "semi")
+    runs = warehouse.read(AUDIT_LOG)
+    both = completed_days(runs, audit.FILL_TURNOVER).join(completed_days(runs, audit.FILL_BALANCES), "day", "semi")
     done = {row.day for row in both.where(period.holds("day")).collect()}
     return next((day for day in period.days() if day not in done), None)
 
@@ -146,17 +168,15 @@ def _received_since(moment: datetime) -> Column:
     return F.expr(f"coalesce(received_at >= TIMESTAMP_NTZ '{moment.isoformat()}', false)")
 
 
-def _target(day: date) -> str:
-    return f"{audit.TARGET_DATE}{day}"
+def _targets(days: Sequence[date]) -> dict[tuple[date], str]:
+    """Each day's slice of a mart, and its name in the audit log."""
+    return {(day,): f"{audit.TARGET_DATE}{day}" for day in days}
 
 
-def _replace_days(
-    warehouse: Warehouse, mart: Table, rows: DataFrame, days: Sequence[date], dimensions: Sequence[Table]
-) -> int:
-    """Store the mart's ``days`` while reporting the overlaps on them in the ``dimensions`` that it uses."""
-    if not days:
-        return 0
-    period = Period.spanning(days)
+def _reporting_overlaps(
+    warehouse: Warehouse, mart: Table, period: Period, dimensions: Sequence[Table]
+) -> AbstractContextManager:
+    """While the block fills ``mart``, report the overlaps within ``period`` in the ``dimensions`` that it uses."""
     spans_of = {ACCOUNTS: (account_spans, "account_rk"), RATES: (rate_spans, "currency_rk")}
 
     def report() -> None:
@@ -166,5 +186,4 @@ def _replace_days(
             found[table.name] = overlaps(spans(warehouse.read(table), period=period), entity, period)
         warehouse.report(f"overlapping_versions/{mart.name}", labelled_union("source_table", found))
 
-    store = partial(warehouse.replace_slices, mart, rows, [(day,) for day in days])
-    return run_together(warehouse.spark, store, report)[0]
+    return alongside(warehouse.spark, report)

@@ -30,7 +30,7 @@ def fill_f101(warehouse: Warehouse, report_dates: Sequence[date]) -> int:
     """
     periods = [Period.reported_on(day) for day in report_dates]
     targets = _targets(periods)
-    with audit.audited_run(warehouse, audit.FILL_F101, list(targets.values())):
+    with audit.audited_run(warehouse, audit.FILL_F101, targets.values()):
         written = warehouse.replace_slices(F101, _trial_balance(warehouse, periods), targets)
     stored = warehouse.read(F101).where(F.col("to_date").isin([period.last for period in periods]))
     clashing = f101.with_clash(stored, warehouse.read(CHART)).where("clash").select(*F101.key)

@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.errors import MissingInputError
+from bankmart.errors import BankmartError, MissingInputError
+from bankmart.functions.csv import literal
 from bankmart.operators.constraints import require_valid
 from bankmart.operators.merge import union_all
 from bankmart.session import run_together
+from bankmart.sources import files
 from bankmart.sources.warehouse import Dump, Warehouse
 from bankmart.tables import ALL_TABLES, SOURCE_TABLES, Table
 
@@ -52,3 +54,27 @@ def register_views(warehouse: Warehouse) -> None:
     """Make every table available to ``spark.sql`` under its name, as it is stored now."""
     for table in ALL_TABLES:
         warehouse.read(table).createOrReplaceTempView(table.name)
+
+
+def register_tables(warehouse: Warehouse, prefix: str = "") -> list[str]:
+    """Enter the stored tables in Spark's catalog as ``<prefix><layer>.<table>``, and return those names.
+
+    They are external tables, so dropping one leaves its files. With a shared metastore other SQL users
+    see them too; run this again to show them new days. ``SELECT *`` lists partition columns last.
+    """
+    spark, names = warehouse.spark, []
+    for table in filter(warehouse.exists, ALL_TABLES):
+        name, path = f"{prefix}{table}", files.absolute(spark, warehouse.path(table))
+        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        # Not the layer's own folder, which dropping the database would remove.
+        own_tables = files.absolute(spark, f"{warehouse.root}/sql/{prefix}{table.layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{table.layer} LOCATION {literal(own_tables)}")
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet {layout}
+            LOCATION {literal(path)} COMMENT {literal(path)}"""
+        )
+        if spark.catalog.getTable(name).description != path:
+            raise BankmartError(f"the catalog already has another table {name}; choose a prefix for this warehouse")
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partition_by else f"REFRESH TABLE {name}")
+        names.append(name)
+    return names

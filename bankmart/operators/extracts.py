@@ -72,6 +72,16 @@ def text_of(table: Table, column: str) -> Column:
     return F.col("texts")[table.columns.index(column)]
 
 
+def only_chosen(lines: DataFrame, chosen: Column) -> DataFrame:
+    """The ``chosen`` lines, with the headers and the lines whose fields could not be told apart."""
+    return _filtered_after_parsing(lines, chosen | F.expr("NOT is_data OR line_fault IS NOT NULL"))
+
+
+def _filtered_after_parsing(lines: DataFrame, condition: Column) -> DataFrame:
+    """Unlike a filter, a generator is not pushed below the parsing, which would repeat that for every column."""
+    return lines.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
 def _layouts(records: DataFrame, table: Table) -> DataFrame:
     """Per file: its header's line, whether that is sound, and each column's field position (-1 if absent)."""
 
@@ -83,7 +93,7 @@ def _layouts(records: DataFrame, table: Table) -> DataFrame:
     required = names([field.name for field in table.fields if field.required])
     header_fields = csv.split_fields("header", file_format.separator)
     carried = {
-        Binding.NAME: f"transform({header_fields}, name -> lower({csv.unquote('name')}))",
+        Binding.NAME: f"transform({header_fields}, name -> {csv.lower_ascii(csv.unquote('name'))})",
         Binding.EXACT_NAME: f"transform({header_fields}, name -> {csv.unquote('name')})",
         Binding.POSITION: declared,
     }[file_format.binding]
@@ -130,9 +140,8 @@ def violations(lines: DataFrame, table: Table) -> DataFrame:
     checked = lines.selectExpr("file_no", "line_no", f"explode({faults}) AS (column_name, rule)")
     found = checked.where("rule IS NOT NULL")
     if table.key:
-        # Unlike a filter, a generator is not pushed below the parsing, which would repeat that for every column.
-        identities = F.explode(F.when(_is_sound(), F.array(_identity(table)))).alias("identity")
-        sound = lines.select("file_no", "line_no", "texts", identities)
+        identity = _identity(table).alias("identity")
+        sound = _filtered_after_parsing(lines, _is_sound()).select("file_no", "line_no", "texts", identity)
         clashes = sound.groupBy("file_no", "identity").agg(_clash(table).alias("clash")).where("clash").drop("clash")
         clashing = lookup_join(sound.drop("texts"), measured(clashes), ["file_no", "identity"], "semi")
         found = found.unionByName(clashing.selectExpr("file_no", "line_no", "'' AS column_name", "'key' AS rule"))
@@ -141,25 +150,29 @@ def violations(lines: DataFrame, table: Table) -> DataFrame:
 
 def verdicts(lines: DataFrame, table: Table) -> DataFrame:
     """Per file, in one pass: the lines read, the lines that a load would keep, and the number of faults."""
-    groups = lines.groupBy("file_no", F.when(_is_sound(), _identity(table)).alias("identity")).agg(
-        F.count_if("is_data").alias("lines"),
-        F.expr("count(line_fault) + sum(coalesce(array_size(array_compact(field_faults)), 0))").alias("faults"),
-        _clash(table).alias("clash"),
-    )
-    kept = "distinct_lines" if table.file_format.drop_repeats else "rows_read"
-    return (
-        groups.groupBy("file_no")
-        .agg(
-            F.sum("lines").alias("rows_read"),
-            F.count("identity").alias("distinct_lines"),
-            F.expr("sum(faults + IF(identity IS NOT NULL AND clash, lines, 0))").alias("faults"),
-        )
-        .selectExpr(
-            f"{csv.literal(table.name)} AS target_table",
-            "file_no",
-            "rows_read",
-            f"IF(faults = 0, {kept}, 0) AS rows_kept",
-            "faults",
-            "faults = 0 AS accepted",
+    counts = [
+        F.expr("count_if(is_data) AS rows_read"),
+        F.expr("count(line_fault) + sum(coalesce(array_size(array_compact(field_faults)), 0)) AS faults"),
+    ]
+    if table.key or table.file_format.drop_repeats:
+        files = (
+            lines.groupBy("file_no", F.when(_is_sound(), _identity(table)).alias("identity"))
+            .agg(*counts, _clash(table).alias("clash"))
+            .groupBy("file_no")
+            .agg(
+                F.expr("sum(rows_read) AS rows_read"),
+                F.expr("count(identity) AS distinct_lines"),
+                F.expr("sum(faults + IF(identity IS NOT NULL AND clash, rows_read, 0)) AS faults"),
+            )
         )
+    else:
+        files = lines.groupBy("file_no").agg(*counts)
+    kept = "distinct_lines" if table.file_format.drop_repeats else "rows_read"
+    return files.selectExpr(
+        f"{csv.literal(table.name)} AS target_table",
+        "file_no",
+        "rows_read",
+        f"IF(faults = 0, {kept}, 0) AS rows_kept",
+        "faults",
+        "faults = 0 AS accepted",
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bankmart.operators.sizes import fits_broadcast
+from bankmart.operators.sizes import dwarfs, fits_broadcast
 from bankmart.session import shuffle_partitions
 from bankmart.sources.scratch import materialize
 
@@ -15,6 +15,8 @@ from bankmart.sources.scratch import materialize
 HOT_KEY_SAMPLE = 0.01
 # Lanes are smaller than a partition, so that the few which land in the same one do not overfill it.
 LANES_PER_PARTITION = 8
+# Fewer sampled rows than this may be chance, and stand for too few rows to be worth a lane.
+MIN_SAMPLED_ROWS_PER_LANE = 10
 
 
 def salt(rows: DataFrame) -> Column:
@@ -53,6 +55,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how, where)
     hot = _hot_keys(facts if key_source is None else key_source, keys)
+    if hot is None:
+        return join_on(facts, lookup, keys, how, where)
     spread, repeated = _spread(facts, hot, keys, "_lane"), _repeat(lookup, hot, keys, "_lane").drop("_lanes")
     return join_on(spread, repeated, [*keys, "_lane"], how, where).drop("_lane")
 
@@ -65,9 +69,9 @@ def multiplying_join(
     The right side's hot keys are cut into shards, and a left row visits every shard of its key. Such a
     key is sure to match somewhere, so a visit to an empty shard is discarded and not padded with nulls.
     """
-    if fits_broadcast(right):
-        return lookup_join(left, right, keys, how)
-    hot = _hot_keys(right, keys)
+    hot = None if fits_broadcast(right) else _hot_keys(right, keys)
+    if hot is None:
+        return lookup_join(left, right, keys, how, key_source=key_source)
     shards = _spread(right, hot, keys, "_shard").withColumn("_matched", F.lit(True))
 
     def visits(rows: DataFrame) -> DataFrame:
@@ -78,6 +82,15 @@ def multiplying_join(
     return joined.where("_matched OR _shards IS NULL").drop("_shard", "_shards", "_matched")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` for a join with ``wanted``: only those of its keys, if that saves shuffling a large table.
+
+    When a small batch meets a long history, the history is then scanned but stays where it is.
+    """
+    wanted = wanted.select(*keys)
+    return lookup_join(rows, wanted, keys, "semi") if dwarfs(rows, wanted) else rows
+
+
 def _spread(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lane: str) -> DataFrame:
     """Give each row one of its key's lanes. Rows with a null key match nothing and may go anywhere."""
     has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
@@ -91,12 +104,23 @@ def _repeat(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lane: str) ->
     return join_on(rows, F.broadcast(hot), keys).withColumn(lane, F.explode(lanes))
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need more than one lane, of which there are fewer than lanes in all.
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need more than one lane, of which there are fewer than lanes in all; None if none does.
 
     They are written out so that both sides of the join see the same list.
     """
-    counts = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    lanes = F.ceil(share * LANES_PER_PARTITION * shuffle_partitions(facts.sparkSession))
-    return materialize(counts.select(*keys, lanes.alias("_lanes")).where(F.col("_lanes") > 1))
+    sample = Observation()
+    frequent = materialize(
+        facts.select(*keys)
+        .sample(HOT_KEY_SAMPLE, seed=0)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .observe(sample, F.sum("_rows").alias("rows"), F.max("_rows").alias("most"))
+        .where(F.col("_rows") > MIN_SAMPLED_ROWS_PER_LANE)
+    )
+    seen = sample.get
+    all_lanes = LANES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    per_lane = max((seen["rows"] or 0) / all_lanes, MIN_SAMPLED_ROWS_PER_LANE)
+    if (seen["most"] or 0) <= per_lane:
+        return None
+    return frequent.select(*keys, F.ceil(F.col("_rows") / per_lane).alias("_lanes")).where("_lanes > 1")

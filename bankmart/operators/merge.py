@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup_join
-from bankmart.operators.sizes import fits_broadcast
+from bankmart.operators.sizes import dwarfs
 
 _BEFORE_ANY_CHANGE = -(2**63)
 
@@ -24,6 +24,17 @@ def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
 
 
+def with_changed_rows(stored: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(stored)``, for a change that adds or alters only the rows with the given ``keys``.
+
+    If a large table gets few changes, its other rows pass through without being shuffled.
+    """
+    if not dwarfs(stored, keys):
+        return change(stored)
+    matched, others = (lookup_join(stored, keys, keys.columns, how) for how in ("semi", "anti"))
+    return others.unionByName(change(matched))
+
+
 def upsert(
     stored: DataFrame,
     changes: DataFrame,
@@ -37,8 +48,7 @@ def upsert(
     ``sequence`` names the column that orders them, and ``carried`` an array of the columns that a row's
     batch has. Within a batch, rows of one key must be equal.
 
-    Rows are merged in one aggregation, so a key that is sent again and again is reduced before the
-    shuffle. If a large table gets few changes, its other rows pass through without being shuffled.
+    Rows are merged in one aggregation, so a key that is sent again and again is reduced before the shuffle.
     """
 
     def latest(name: str) -> Column:
@@ -51,8 +61,4 @@ def upsert(
         values = [latest(name) for name in stored.columns if name not in keys]
         return union_all([old, new]).groupBy(*keys).agg(F.max("_sequence"), *values).select(stored.columns)
 
-    changed_keys = changes.select(*keys)
-    if fits_broadcast(stored) or not fits_broadcast(changed_keys):
-        return merged(stored)
-    matched, others = (lookup_join(stored, changed_keys, keys, how) for how in ("semi", "anti"))
-    return others.unionByName(merged(matched))
+    return with_changed_rows(stored, changes.select(*keys), merged)

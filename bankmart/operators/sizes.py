@@ -21,6 +21,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def dwarfs(large: DataFrame, small: DataFrame) -> bool:
+    """Whether only ``small`` can be broadcast, so that it pays to pick its keys out of ``large`` first."""
+    return not fits_broadcast(large) and fits_broadcast(small)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """``rows`` with a size that can be trusted.
 

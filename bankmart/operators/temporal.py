@@ -48,8 +48,23 @@ def touching(spans: DataFrame, period: Period | None) -> DataFrame:
 
 def clip(spans: DataFrame, period: Period) -> DataFrame:
     """The parts of spans that lie within ``period``."""
-    first, last = F.greatest("first_date", F.lit(period.first)), F.least("last_date", F.lit(period.last))
-    return touching(spans, period).withColumns({"first_date": first, "last_date": last})
+    first, last = f"greatest(first_date, DATE '{period.first}')", f"least(last_date, DATE '{period.last}')"
+    return touching(spans, period).withColumns({"first_date": F.expr(first), "last_date": F.expr(last)})
+
+
+def grouped_by_days(spans: DataFrame, period: Period, days: int) -> DataFrame:
+    """Spans within ``period``, cut every so many ``days`` and shuffled so that a task holds few such stretches.
+
+    Spelled out day by day afterwards, they make few files per day without each day's row being shuffled.
+    """
+    first_cut = f"first_date - datediff(first_date, DATE '{period.first}') % {days}"
+    first, last = "greatest(first_date, _cut)", f"least(last_date, _cut + {days - 1})"
+    return (
+        spans.selectExpr("*", f"explode(sequence({first_cut}, last_date, INTERVAL {days} DAYS)) AS _cut")
+        .hint("rebalance", "_cut")
+        .withColumns({"first_date": F.expr(first), "last_date": F.expr(last)})
+        .drop("_cut")
+    )
 
 
 def with_earlier_end(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -172,7 +172,7 @@ def revaluation(spans: DataFrame, rates: DataFrame) -> DataFrame:
     )
     known = temporal.as_spans(quotes, "rate_date", open_ended(F.date_sub(next_quote, 1)), *quotes.columns)
     foreign = daily_balances(spans.where(~is_rouble("currency_code")))
-    revalued = to_roubles("balance_out", result_type=SUBTOTAL)
+    revalued = F.when(F.isnotnull("rate"), to_roubles("balance_out", SUBTOTAL))
     return temporal.lookup_series(foreign, known, ["currency_rk"], "on_date").select(
         "on_date",
         "account_rk",

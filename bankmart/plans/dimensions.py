@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.accounts import debit_sign, ledger_account_of
 from bankmart.functions.dates import open_ended
-from bankmart.functions.money import rate_or_one
 from bankmart.operators import temporal
 from bankmart.operators.joins import lookup_join
 from bankmart.periods import Period
@@ -31,6 +30,15 @@ def account_timeline(accounts: DataFrame, columns: Sequence[str], period: Period
     return temporal.timeline(account_spans(accounts, columns, period), ["account_rk"])
 
 
+def account_history(accounts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``account_timeline`` with neighbours merged where they agree in ``columns``.
+
+    For looking up single postings: each is compared with all spans of its account, and a source may
+    send a busy account unchanged every day.
+    """
+    return temporal.merge_spans(account_timeline(accounts, columns), ["account_rk", *columns])
+
+
 def account_signs(accounts: DataFrame) -> DataFrame:
     """Each account's ``sign`` by its newest version, whatever that version's dates."""
     typed = accounts.select("account_rk", "data_actual_date", debit_sign("char_type").alias("sign"))
@@ -46,10 +54,9 @@ def rate_spans(rates: DataFrame, period: Period | None = None, open_ended_rates:
 def with_rate(
     facts: DataFrame, rates: DataFrame, day: str, period: Period | None = None, open_ended_rates: bool = False
 ) -> DataFrame:
-    """Add the ``rate`` of each row's ``currency_rk`` on its ``day``: 1 if there is none, never an earlier one."""
+    """Add the ``rate`` of each row's ``currency_rk`` on its ``day``: null if there is none, never an earlier one."""
     pieces = temporal.timeline(rate_spans(rates, period, open_ended_rates), ["currency_rk"])
-    found = temporal.lookup_series(facts, pieces, ["currency_rk"], day)
-    return found.withColumn("rate", rate_or_one("reduced_cource")).drop("reduced_cource")
+    return temporal.lookup_series(facts, pieces.withColumnRenamed("reduced_cource", "rate"), ["currency_rk"], day)
 
 
 def chart_number() -> Column:
@@ -89,6 +96,6 @@ def open_accounts(
 
 def minimal_account_history(accounts: DataFrame) -> DataFrame:
     """The fewest versions without overlaps that give every account the same values on every day."""
-    runs = temporal.merge_spans(account_timeline(accounts, ACCOUNT_VALUES), ["account_rk", *ACCOUNT_VALUES])
+    runs = account_history(accounts, ACCOUNT_VALUES)
     versions = runs.withColumnsRenamed({"first_date": "data_actual_date", "last_date": "data_actual_end_date"})
     return versions.select(ACCOUNTS.columns)

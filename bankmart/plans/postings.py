@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import month_start
-from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, to_roubles, total
+from bankmart.functions.money import MONEY, RATE, SUBTOTAL, TOTAL, to_roubles, total
 from bankmart.operators.ordering import expand_copies, running_totals
 from bankmart.operators.temporal import lookup_as_of
-from bankmart.plans.dimensions import account_timeline, with_rate
+from bankmart.plans.dimensions import account_history, with_rate
 
 
 def booking_days(postings: DataFrame) -> list[date]:
@@ -35,7 +35,7 @@ def legs(postings: DataFrame, *carried: str) -> DataFrame:
 
 def converted_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Each leg with its ledger account and rouble value as of its booking day, if its account was open then."""
-    pieces = account_timeline(accounts, ["ledger_account", "currency_code", "currency_rk"])
+    pieces = account_history(accounts, ["ledger_account", "currency_code", "currency_rk"])
     booked = lookup_as_of(legs(postings), pieces, ["account_rk"], "oper_date", "inner")
     return with_rate(booked, rates, "oper_date").select(
         "oper_date",
@@ -45,7 +45,7 @@ def converted_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         "ledger_account",
         "currency_code",
         "amount",
-        "rate",
+        F.coalesce("rate", F.lit(1)).cast(RATE).alias("rate"),
         to_roubles("amount").alias("amount_rub"),
     )
 
@@ -57,7 +57,7 @@ def valued_postings(
 
     A leg whose account has no version that day is converted at rate 1.
     """
-    pieces = account_timeline(accounts, ["currency_rk", *columns])
+    pieces = account_history(accounts, ["currency_rk", *columns])
     valued = postings
     for side in sides:
         renamed = pieces.withColumnsRenamed({name: f"{side}_{name}" for name in ("account_rk", *columns)})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 # On one machine, small tables are common and listing a folder is cheaper than starting a job for it.
@@ -32,8 +34,17 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Batch work wants throughput rather than short pauses, and room for Spark's generated code.
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
 }
 
+MAX_STEPS_AT_ONCE = 16
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -65,11 +76,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once and return their results in order.
+@contextmanager
+def alongside(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run independent steps while the block runs, and wait for them at its end.
 
-    Every step runs to its end even if another fails; the first failure is raised afterwards.
+    Every step runs to its end even if another or the block fails; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(max_workers=min(max(len(steps), 1), 16)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps ``alongside`` one another and return their results in order."""
+    with alongside(spark, *steps) as futures:
+        return [future.result() for future in futures]

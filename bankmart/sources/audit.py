@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -64,7 +64,7 @@ def record(warehouse: Warehouse, *entries: Entry) -> None:
 
 
 @contextmanager
-def audited_run(warehouse: Warehouse, procedure: Procedure, targets: Sequence[str]) -> Iterator[None]:
+def audited_run(warehouse: Warehouse, procedure: Procedure, targets: Collection[str]) -> Iterator[None]:
     """Log the start of a mart job for each of its days or periods, and their completion if the block succeeds."""
     table = procedure.target
     before = [(CALL, procedure, STARTED), (INSERT, table, STARTED)]

@@ -15,6 +15,7 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,8 +94,8 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             "file_name",
             "split",
             (F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)) - F.col("first_place") + 1).alias("offset"),
-            F.array_position(F.split(F.lit("/".join(names)), "/"), F.col("file_name")).alias("file_no"),
         )
+        .join(spark.createDataFrame(pa.table({"file_name": names, "file_no": range(1, len(names) + 1)})), "file_name")
     )
     lines = lookup_join(text, measured(splits), ["file_name", "split"], "inner").selectExpr(
         "file_no", "file_name", "place + offset AS line_no", "line_text", "has_odd_quotes"

@@ -31,6 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_observed(rows: DataFrame, path: str, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Write ``rows`` to a new folder, and return a scan of it with aggregates taken during the write."""
+    observation = Observation()
+    stored = _written(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), path)
+    return stored, observation.get
+
+
 class ScratchFolder:
     """A new, uniquely named folder. These are the only folders that the library ever removes.
 
@@ -58,15 +70,14 @@ class ScratchFolder:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here and return them as a scan of the written files."""
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return _written(rows, self._new_path())
 
     def store_observed(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``store``, also returning aggregates that are taken during the write at no extra pass."""
-        observation = Observation()
-        stored = self.store(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-        return stored, observation.get
+        return write_observed(rows, self._new_path(), **measures)
+
+    def _new_path(self) -> str:
+        return f"{self.path}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

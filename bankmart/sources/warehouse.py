@@ -15,16 +15,16 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bankmart.errors import ConstraintError
+from bankmart.errors import ConstraintError, MissingInputError
 from bankmart.functions.dates import on_days
 from bankmart.session import run_together
 from bankmart.sources import files
-from bankmart.sources.scratch import ScratchFolder
+from bankmart.sources.scratch import ScratchFolder, write_observed
 from bankmart.tables import ALL_TABLES, Table
 
 log = logging.getLogger(__name__)
@@ -58,11 +58,16 @@ class Findings(NamedTuple):
     rows: DataFrame
     size: int
     path: str
+    measures: Mapping[str, object]
 
 
 class _Written(NamedTuple):
     rows: int
-    partitions: set[tuple]
+    partitions: set[str]
+
+
+def _partition_folder(table: Table, values: Iterable[object]) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip(table.partition_by, values))
 
 
 class Warehouse:
@@ -147,26 +152,29 @@ class Warehouse:
         self._take_over_base(table)
         return self._stage_and_publish(table, rows, TOUCHED_PARTITIONS)
 
-    def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable[tuple] = ()) -> int:
+    def replace_slices(self, table: Table, rows: DataFrame, slices: Iterable[tuple] = (), grouped: bool = False) -> int:
         """Replace the partitions that ``rows`` fall into, and empty those of ``slices`` that get no rows.
 
         For rows that can be computed again from other tables, so they are written only once. Spark swaps
-        the partitions in when the write has succeeded; a failed run leaves the old ones.
+        the partitions in when the write has succeeded; a failed run leaves the old ones. ``grouped`` says
+        that each task already holds only a few partitions' rows, which saves a shuffle.
         """
         self._take_over_base(table)
-        slices = set(slices)
-        written = self._write(table, rows, TOUCHED_PARTITIONS, regroup=len(slices) != 1)
-        emptied = slices - written.partitions
-        run_together(self.spark, *(partial(self._empty_partition, table, values) for values in emptied))
-        return written.rows
+        folders = {_partition_folder(table, values) for values in slices}
+        regroup = not grouped and len(folders) != 1
+        return self._swap_partitions(table, rows, folders and folders & self._stored_partitions(table), regroup)
+
+    def refill(self, table: Table, rows: DataFrame) -> int:
+        """``replace_slices`` for all partitions: a full refresh that writes a large table only once."""
+        self._finish_interrupted_write(table)
+        return self._swap_partitions(table, rows, self._stored_partitions(table), regroup=True)
 
-    def note(self, subject: str, rows: DataFrame) -> Findings:
-        """Save rows for the record under ``<root>/findings/<subject>``."""
+    def note(self, subject: str, rows: DataFrame, /, **measures: Column) -> Findings:
+        """Save rows for the record under ``<root>/findings/<subject>``, taking ``measures`` of them on the way."""
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/findings/{subject}/run={run}"
-        observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
-        return Findings(self.spark.read.schema(rows.schema).parquet(path), observation.get["rows"], path)
+        saved, seen = write_observed(rows, path, size=F.count("*"), **measures)
+        return Findings(saved, seen.pop("size"), path, seen)
 
     def report(self, subject: str, rows: DataFrame) -> Findings:
         """``note`` for rows that need attention: if there are any, a warning says where they are."""
@@ -177,7 +185,10 @@ class Warehouse:
 
     def findings(self, subject: str) -> DataFrame:
         """Everything saved on a subject so far, with a ``run`` column that sorts by time."""
-        return self.spark.read.parquet(f"{self.root}/findings/{subject}")
+        folder = f"{self.root}/findings/{subject}"
+        if not files.any_matching(self.spark, f"{folder}/run=*"):
+            raise MissingInputError(f"no job has saved findings in {folder}")
+        return self.spark.read.parquet(folder)
 
     def _scan(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         folders = self.path(table)
@@ -193,7 +204,7 @@ class Warehouse:
         if table.partition_by:
             # Few files per day, while the adaptive planner still splits a heavy day over many tasks.
             rows = rows.hint("rebalance", *table.partition_by) if regroup else rows
-            measures.append(F.collect_set(F.struct(*table.partition_by)).alias("partitions"))
+            measures.append(F.expr(f"collect_set(struct({', '.join(table.partition_by)})) AS partitions"))
         observation = Observation()
         writer = rows.observe(observation, *measures).write.partitionBy(*table.partition_by)
         if overwrite:
@@ -202,7 +213,18 @@ class Warehouse:
         if not self.exists(table):
             files.write_text(self.spark, self._schema_note(table), table.schema.toDDL())
         seen = observation.get
-        return _Written(seen["rows"], set(map(tuple, seen.get("partitions", ()))))
+        return _Written(seen["rows"], {_partition_folder(table, values) for values in seen.get("partitions", ())})
+
+    def _swap_partitions(self, table: Table, rows: DataFrame, outdated: set[str], regroup: bool) -> int:
+        written = self._write(table, rows, TOUCHED_PARTITIONS, regroup)
+        emptied = outdated - written.partitions
+        run_together(self.spark, *(partial(self._empty_partition, table, folder) for folder in emptied))
+        return written.rows
+
+    def _stored_partitions(self, table: Table) -> set[str]:
+        depth = len(table.partition_by)
+        paths = files.matching(self.spark, f"{self.path(table)}/{_partition_folder(table, '*' * depth)}")
+        return {"/".join(path.split("/")[-depth:]) for path in paths}
 
     def _stage_and_publish(self, table: Table, rows: DataFrame, overwrite: str) -> int:
         """Overwrite from a complete staged copy. Until that is done, a note beside the table points to the copy."""
@@ -248,10 +270,8 @@ class Warehouse:
         if not self.exists(table) and self._is_in_base(table):
             self.create(table)
 
-    def _empty_partition(self, table: Table, values: tuple) -> None:
-        folder = "/".join([self.path(table), *map("{}={}".format, table.partition_by, values)])
-        if files.exists(self.spark, folder):
-            self._no_rows(table).drop(*table.partition_by).write.parquet(folder, mode="overwrite")
+    def _empty_partition(self, table: Table, folder: str) -> None:
+        self._no_rows(table).drop(*table.partition_by).write.parquet(f"{self.path(table)}/{folder}", mode="overwrite")
 
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.range(0).selectExpr(*(f"NULL AS {name}" for name in table.columns)).to(table.schema)

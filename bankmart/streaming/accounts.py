@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.jobs.loads import accepted_lines, upsert_rows
+from bankmart.jobs.loads import accepted_files, upsert_rows
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming.sinks import batch_table, read_batches, start_stream, write_batch
 from bankmart.tables import ACCOUNTS, ID, Field
@@ -21,8 +21,10 @@ def upsert_arriving_accounts(warehouse: Warehouse, records: DataFrame, every: st
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with accepted_lines(warehouse, batch, ACCOUNTS) as lines:
-            arrived = lines.where("is_data").select("value.*", "file_no").distinct()
+        with accepted_files(warehouse, batch, ACCOUNTS) as accepted:
+            if not accepted.rows:
+                return
+            arrived = accepted.lines.select("value.*", "file_no").distinct()
             write_batch(warehouse, DELIVERED_ACCOUNTS, arrived, batch_id)
             rivals = read_batches(warehouse, DELIVERED_ACCOUNTS).join(arrived, list(ACCOUNTS.key), "semi")
             upsert_rows(warehouse, ACCOUNTS, rivals, sequence="file_no")

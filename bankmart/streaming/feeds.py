@@ -14,6 +14,7 @@ from bankmart.operators.sizes import partitions_for
 from bankmart.session import settings_for
 from bankmart.sources import files
 from bankmart.sources.scratch import ScratchFolder
+from bankmart.streaming.sinks import follow
 
 
 def watch(spark: SparkSession, folder: str, schema: StructType, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def run_over(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
         for number in range(max(replay.deliveries for replay in replays)):
             with settings_for(replays[0].spark, sized):
                 stream = start(*(replay.deliver(number) for replay in replays))
-            stream.awaitTermination()
+            follow(stream)
     finally:
         for replay in replays:
             replay.close()

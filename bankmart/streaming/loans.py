@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bankmart.operators.joins import narrowed
 from bankmart.operators.merge import labelled_union
 from bankmart.plans.loan_mart import DEAL_VERSION, with_holidays, with_products
 from bankmart.session import run_together
@@ -32,9 +33,9 @@ def match_deals_and_holidays(
         new_deals, new_holidays = (
             batch.where(F.col("feed") == table.name).select(table.columns) for table in (DEALS, HOLIDAYS)
         )
-        old_deals = read_batches(warehouse, SEEN_DEALS, before=batch_id)
-        all_holidays = read_batches(warehouse, SEEN_HOLIDAYS, before=batch_id).unionByName(new_holidays)
-        for_new_deals = with_holidays(new_deals, all_holidays, "inner")
+        old_deals = narrowed(read_batches(warehouse, SEEN_DEALS, before=batch_id), new_holidays, DEAL_VERSION)
+        old_holidays = narrowed(read_batches(warehouse, SEEN_HOLIDAYS, before=batch_id), new_deals, DEAL_VERSION)
+        for_new_deals = with_holidays(new_deals, old_holidays.unionByName(new_holidays), "inner")
         pairs = for_new_deals.unionByName(with_holidays(old_deals, new_holidays, "inner"))
         run_together(
             warehouse.spark,

@@ -1,7 +1,7 @@
 """Watching the posting feed by arrival time.
 
 The feed is expected in order of ``received_at``. ``disorder`` says how far it may stray from that; state
-older than this is released.
+older than this is released, and ``sinks.follow`` warns if a row comes later still.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ BURSTS = batch_table(
     ],
 )
 
+ARRIVAL_DISORDER = "1 day"
+BURST_DISORDER = "1 hour"
 MIN_BURST_POSTINGS = 10
 
 
@@ -50,7 +52,7 @@ def _by_arrival(postings: DataFrame, disorder: str) -> DataFrame:
 
 
 def monitor_arrivals(
-    warehouse: Warehouse, postings: DataFrame, disorder: str = "1 day", every: str | None = None
+    warehouse: Warehouse, postings: DataFrame, disorder: str = ARRIVAL_DISORDER, every: str | None = None
 ) -> StreamingQuery:
     """Publish to ``ARRIVALS`` the volume, lateness and missing amounts of each hour, starting every half hour."""
     delay = F.datediff(F.col("received_at").cast("date"), "oper_date")
@@ -74,7 +76,7 @@ def watch_debit_bursts(
     postings: DataFrame,
     max_pause: str = "300 seconds",
     min_postings: int = MIN_BURST_POSTINGS,
-    disorder: str = "1 hour",
+    disorder: str = BURST_DISORDER,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add to ``BURSTS`` each finished run of many debits from one account without a longer pause."""

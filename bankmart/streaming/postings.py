@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.functions.money import SUBTOTAL, TOTAL, or_zero, signed, total
-from bankmart.operators.joins import lookup_join
+from bankmart.operators.joins import narrowed
+from bankmart.operators.merge import with_changed_rows
 from bankmart.periods import Period
 from bankmart.plans.dimensions import account_signs
 from bankmart.plans.postings import booking_days, legs
@@ -48,8 +49,13 @@ def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | No
         days = booking_days(batch)
         if not days:
             return
-        sums = added_sums(warehouse.read(TURNOVER, days), batch)
-        rows = in_roubles(sums, warehouse.read(ACCOUNTS), warehouse.read(RATES), Period.spanning(days))
+        moved = legs(batch).selectExpr("oper_date AS on_date", "account_rk")
+        accounts, rates = narrowed(warehouse.read(ACCOUNTS), moved, ["account_rk"]), warehouse.read(RATES)
+        rows = with_changed_rows(
+            warehouse.read(TURNOVER, days),
+            moved,
+            lambda stored: in_roubles(added_sums(stored, batch), accounts, rates, Period.spanning(days)),
+        )
         warehouse.replace_slices(TURNOVER, once_per_batch(warehouse, TURNOVER.name, batch_id, rows))
 
     return start_stream(warehouse, TURNOVER.name, postings.select(POSTING_EXTRACT.columns), add, every=every)
@@ -72,7 +78,7 @@ def track_positions(
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = ScratchFolder(warehouse.spark).store(batch)
         snapshot, versions = (
-            lookup_join(rows, changed.select("account_rk"), ["account_rk"], "semi")
+            narrowed(rows, changed, ["account_rk"])
             for rows in (warehouse.read(SNAPSHOTS, [opening_day]), warehouse.read(ACCOUNTS))
         )
         known = changed.join(snapshot, "account_rk", "left").join(account_signs(versions), "account_rk", "left")

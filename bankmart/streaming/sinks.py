@@ -6,6 +6,7 @@ overwrites the batch's own partition, so that a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
@@ -20,7 +21,10 @@ from bankmart.sources.scratch import scratch_scope
 from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import ID, Field, Table
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch_id"
+SECONDS_BETWEEN_PROGRESS_CHECKS = 10
 
 STREAM_DEFAULTS = {
     # State lives on the executors' disks, not in their heaps, and is not counted on every write.
@@ -96,3 +100,16 @@ def start_stream(
     unset = {key: value for key, value in STREAM_DEFAULTS.items() if warehouse.spark.conf.get(key, None) is None}
     with settings_for(warehouse.spark, unset):
         return writer.option("checkpointLocation", checkpoint_of(warehouse, name)).start()
+
+
+def follow(stream: StreamingQuery) -> None:
+    """Wait until a stream ends, logging its batches and warning of rows that came too late for its watermark."""
+    logged, ended = -1, False
+    while not ended:
+        ended = stream.awaitTermination(SECONDS_BETWEEN_PROGRESS_CHECKS)
+        for progress in stream.recentProgress:
+            if progress.batchId > logged and progress.numInputRows:
+                logged = progress.batchId
+                log.info("batch %d took %d ms", logged, progress.batchDuration)
+                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                    log.warning("batch %d left out rows that were further out of order than allowed", logged)

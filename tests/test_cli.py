@@ -7,6 +7,7 @@ import pytest
 
 from bankmart import cli
 from bankmart.jobs.reports import read_exported_f101
+from bankmart.queries.index import all_queries
 from bankmart.tables import POSTINGS
 from tests import small_bank
 from tests.helpers import bag
@@ -34,11 +35,20 @@ def test_a_month_is_closed_from_csv_files_and_can_then_be_queried(spark, tmp_pat
         assert bag(read_exported_f101(spark, path)) == bag(small_bank.REPORT)
 
     assert "2275.00000000" in run("sql", "SELECT sum(balance_in_total) FROM dm_f101_round_f")
+    assert "1635.00000000" in run("sql", "SELECT max(balance_out_total) FROM dm.dm_f101_round_f")
+    assert "true" in run("findings", "file_verdicts/md_account_d")
     assert run("turnover", "--period", "2018-01-15", "--open-ended-rates") == "2"
     run("--output", str(tmp_path / "omitted"), "query", "f101_omitted_ledger_accounts")
     assert bag(spark.read.parquet(str(tmp_path / "omitted"))) == bag([("40817", 0, 1, 1, 1)])
 
 
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__.splitlines()[0] in shown for name, query in all_queries().items())
+
+
 def test_a_missing_input_ends_with_status_1(spark, tmp_path, caplog):
     assert cli.main(["--warehouse", str(tmp_path), "append-deals", str(tmp_path / "nowhere.csv")]) == 1
     assert "does not exist" in caplog.text

@@ -47,6 +47,8 @@ def test_files_apply_in_order_and_a_refused_one_changes_nothing(spark, warehouse
     assert warehouse.read(SNAPSHOTS, [jan(2)]).inputFiles() == other_day
     refused = warehouse.findings("refused_files/ft_balance_f").drop("run").distinct()
     assert bag(refused) == bag([("ft_balance_f", 3, 3, "balance_out", "range")])
+    judged = warehouse.findings("file_verdicts/ft_balance_f").drop("run", "target_table")
+    assert bag(judged) == bag([(1, 1, 1, 0, True), (2, 3, 2, 0, True), (3, 2, 0, 1, False)] * 2)
 
 
 @pytest.mark.parametrize(("keep_repeats", "copies"), [(False, 2), (True, 3)])

@@ -92,6 +92,13 @@ def test_nightly_runs_equal_one_run_over_the_range(bank):
     assert bag(bank.read(BALANCES)) == nightly
 
 
+def test_a_skipped_night_is_warned_of(bank, caplog):
+    marts.backfill(bank, Period.of_day(jan(1)))
+    assert "no balances are stored" not in caplog.text
+    marts.fill_balances(bank, Period.of_day(jan(3)))
+    assert "no balances are stored for 2018-01-02" in caplog.text
+
+
 def test_a_later_backfill_continues_from_the_mart_and_not_from_a_snapshot(spark, bank):
     bank.append(SNAPSHOTS, frame(spark, SNAPSHOTS, [(jan(9), 1, 34, 77777)]))
     marts.backfill(bank, Period(jan(1), jan(9)))

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame
 
+from bankmart.operators import joins
 from bankmart.queries import controls_sql, loads_sql, loans_sql, marts_sql, postings_sql, reports_sql, streams_sql
 from bankmart.queries.index import all_queries
 from tests.helpers import assert_matches_sql, plan_of
@@ -64,7 +65,10 @@ def results(request, spark, data_dir, odd_dir, empty_dir):
         return all_queries()[name](session, folders[scenario]), folders[scenario]
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        # So that even these small tables have hot keys to spread.
+        patch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+        patch.setattr(joins, "MIN_SAMPLED_ROWS_PER_LANE", 1)
         yield {case: pool.submit(run, *case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators import ordering
-from bankmart.operators.joins import lookup_join, multiplying_join
+from bankmart.operators.joins import lookup_join, multiplying_join, narrowed
 from bankmart.operators.merge import upsert
 from bankmart.periods import Period
 from bankmart.plans import balances, loan_mart, turnover
+from bankmart.plans.dimensions import account_history
 from bankmart.queries.defaults import JANUARY, read
 from bankmart.session import settings_for
 from bankmart.sources.scratch import materialize
@@ -60,6 +61,25 @@ def test_a_left_join_spreads_a_hot_key_on_its_right_side(spark, many_tasks):
     assert largest_task_share(joined) < 0.1
 
 
+def test_evenly_spread_keys_are_joined_without_lanes(spark, many_tasks):
+    facts, lookup = spark.range(ROWS).selectExpr("id % 5000 AS key"), spark.range(4000).toDF("key")
+    assert "_lane" not in plan_of(multiplying_join(facts, lookup, ["key"]))
+    assert "_lane" in plan_of(multiplying_join(skewed(spark, "7"), lookup, ["key"]))
+
+
+def test_a_long_history_is_narrowed_to_a_small_batch_without_a_shuffle(spark):
+    history, batch = spark.range(2_000_000), frame(spark, "id long, value int", [(5, 1), (5, 2), (-1, 3)])
+    assert bag(narrowed(history, batch, ["id"])) == bag([(5,)])
+    assert "hashpartitioning" not in plan_of(narrowed(history, batch, ["id"]))
+    assert narrowed(history, history, ["id"]) is history
+
+
+def test_an_account_sent_unchanged_every_day_is_one_span_for_its_postings(spark):
+    versions = [(day, day, 1, f"30102{day.day}", "А", 34, "810") for day in JANUARY.days()]
+    history = account_history(frame(spark, ACCOUNTS, versions), ["ledger_account"])
+    assert bag(history) == bag([(1, "30102", JANUARY.first, JANUARY.last)])
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     facts = skewed(spark, "7")
     assert "SortMergeJoin" not in plan_of(lookup_join(facts, spark.range(10).toDF("key"), ["key"]))

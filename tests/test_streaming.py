@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bankmart.jobs.marts import fill_turnover
+from bankmart.jobs.upkeep import compact
+from bankmart.session import settings_for
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming import accounts, loans, monitors, postings
 from bankmart.streaming.feeds import watch
-from bankmart.streaming.sinks import read_batches, read_latest
+from bankmart.streaming.sinks import follow, read_batches, read_latest
 from bankmart.tables import ACCOUNTS, DEALS, DELIVERY, HOLIDAYS, POSTINGS, TURNOVER
 from tests import small_bank
 from tests.helpers import bag, delivery, frame, jan
@@ -75,6 +77,33 @@ def test_streamed_postings_add_to_a_mart_that_was_filled_in_batch(spark, bank, t
     assert bag(bank.read(TURNOVER)) == bag([small_bank.TURNOVER[0], *changed, *small_bank.TURNOVER[3:]])
 
 
+def test_a_small_batch_changes_only_its_own_rows_of_a_large_day(spark, bank, tmp_path):
+    others = [(jan(9), account, 1, 2, 3, 4) for account in range(100, 30_000)]
+    bank.create(TURNOVER, frame(spark, TURNOVER, [*others, small_bank.TURNOVER[1]]))
+    feed = Feed(spark, tmp_path, POSTINGS).send([(jan(9), 3, 2, 115, 2)])
+    with settings_for(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        postings.maintain_turnover(bank, feed).awaitTermination()
+    assert bag(bank.read(TURNOVER)) == bag([*others, (jan(9), 2, 0, 0, 4, 230), (jan(9), 3, 115, 115, 0, 0)])
+
+
+def test_a_stream_resumes_on_a_compacted_table(spark, bank, tmp_path):
+    feed, rows = Feed(spark, tmp_path, POSTINGS), small_bank.ROWS[POSTINGS]
+    track = partial(postings.track_positions, bank, opening_day=small_bank.JANUARY.eve)
+    for row in rows[:3]:
+        follow(track(feed.send([row])))
+    assert compact(bank, postings.POSITIONS) == 5
+    follow(track(feed.send(rows[3:])))
+    positions = read_latest(bank, postings.POSITIONS).select("account_rk", "position")
+    assert bag(positions) == bag([(1, 1120), (2, 8), (3, 665), (4, 1), (99, None)])
+
+
+def test_a_posting_too_late_for_the_monitor_is_warned_of(spark, warehouse, tmp_path, caplog):
+    feed = Feed(spark, tmp_path, POSTINGS)
+    for day, is_too_late in [(20, False), (21, False), (2, True)]:
+        follow(monitors.monitor_arrivals(warehouse, feed.send([(jan(1), 1, 2, 3, 3, datetime(2018, 1, day))])))
+        assert ("out of order" in caplog.text) == is_too_late
+
+
 def test_a_running_stream_drops_a_copy_that_comes_years_later(spark, warehouse, tmp_path):
     feed, posting = Feed(spark, tmp_path, POSTINGS), (jan(9), 1, 2, None, 5)
     stream = postings.store_without_copies(warehouse, feed.send([(*posting, datetime(2018, 1, 9))]), every="0 seconds")

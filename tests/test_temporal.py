@@ -3,8 +3,11 @@ from __future__ import annotations
 import random
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from bankmart.operators import temporal
 from bankmart.periods import ONE_DAY, Period
+from bankmart.session import settings_for
 from tests.helpers import bag, frame, jan
 
 SPANS = "id int, first_date date, last_date date, value int"
@@ -49,3 +52,17 @@ def test_a_series_lookup_is_exact_at_the_ends_of_the_calendar(spark):
     ]
     facts = frame(spark, "id int, day date", expected)
     assert bag(temporal.lookup_series(facts, pieces, ["id"], "day")) == bag(expected)
+
+
+def test_spans_grouped_by_days_keep_their_days_and_each_day_lies_in_one_task(spark):
+    period = Period(jan(3), jan(29))
+    spans = temporal.clip(frame(spark, SPANS, random_spans()), period)
+    with settings_for(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        grouped = temporal.grouped_by_days(spans, period, 4).withColumn("task", F.spark_partition_id()).collect()
+
+    def days(rows: list) -> list[tuple]:
+        return [(key, day, *rest) for key, first, last, *rest in rows for day in Period(first, last).days()]
+
+    assert bag(row[:3] for row in days(grouped)) == bag(days(spans.collect()))
+    assert len({(day, task) for _, day, _, task in days(grouped)}) == len(period.days())
+    assert len({row.task for row in grouped}) > 2

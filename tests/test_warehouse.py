@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from bankmart.errors import BankmartError, ConstraintError
-from bankmart.session import run_together
+from bankmart.session import alongside, run_together
 from bankmart.sources import files
 from bankmart.sources.scratch import materialize, scratch_scope, shared_folder
 from bankmart.sources.warehouse import Warehouse, open_tables
@@ -21,7 +21,7 @@ class StoppedWhilePublishing(Warehouse):
     """Dies at the worst moment: the old rows of 1 January are gone and the new ones are not there yet."""
 
     def _write(self, table, rows, overwrite):
-        self._empty_partition(table, (jan(1),))
+        self._empty_partition(table, "on_date=2018-01-01")
         raise KeyboardInterrupt
 
 
@@ -58,6 +58,15 @@ def test_a_stop_in_the_middle_of_an_overwrite_loses_nothing(spark, filled, write
     assert bag(spark.read.parquet(filled.path(SNAPSHOTS)).select(SNAPSHOTS.columns)) == bag([changed, *kept, added])
 
 
+def test_a_refill_leaves_only_the_new_days_and_a_failed_one_only_the_old(spark, filled):
+    new_rows = [(jan(2), 2, 5, 21), (jan(9), 1, 5, 90)]
+    with pytest.raises(Exception, match="made-up failure"):
+        filled.refill(SNAPSHOTS, failing(frame(spark, SNAPSHOTS, new_rows).repartition(2)))
+    assert bag(filled.read(SNAPSHOTS)) == bag(ROWS)
+    assert filled.refill(SNAPSHOTS, frame(spark, SNAPSHOTS, new_rows)) == 2
+    assert bag(filled.read(SNAPSHOTS)) == bag(new_rows)
+
+
 def test_reading_some_days_lists_only_their_files(filled):
     rows = filled.read(SNAPSHOTS, [jan(2), jan(9)])
     assert bag(rows) == bag(ROWS[1:2])
@@ -78,6 +87,13 @@ def test_a_changed_declaration_is_noticed(warehouse):
         warehouse.create(replace(PRODUCTS, fields=PRODUCTS.fields[1:]))
 
 
+def test_a_step_that_fails_alongside_a_block_fails_it_at_its_end(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError), alongside(spark, lambda: 1 / 0):
+        finished.append("block")
+    assert finished == ["block"]
+
+
 def test_a_scope_frees_the_scratch_space_of_all_its_steps(spark):
     with scratch_scope(spark):
         (rows,) = run_together(spark, lambda: materialize(spark.range(3)))
