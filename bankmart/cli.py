@@ -175,6 +175,7 @@ def stream_loan_matches(warehouse: Warehouse, feed: str, holiday_feed: str, ever
 COMMANDS = {
     "setup": set_up,
     "check-files": check_files,
+    "check-tables": setup.check_tables,
     "load": loads.load_detail_layer,
     "turnover": marts.fill_turnover,
     "strict-turnover": marts.fill_turnover_strictly,

@@ -25,6 +25,6 @@ def is_rouble(currency_code: str) -> Column:
     return F.col(currency_code).isin(*ROUBLE_CODES)
 
 
-def ledger_account_of(account_number: str) -> Column:
-    """The line of the chart that an account is reported under."""
-    return F.substring(account_number, 1, LEDGER_ACCOUNT_LENGTH)
+def ledger_account_of(account_number: str) -> str:
+    """SQL for the line of the chart that an account is reported under."""
+    return f"left({account_number}, {LEDGER_ACCOUNT_LENGTH})"

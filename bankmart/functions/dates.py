@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def open_ended(end: Column | str) -> Column:
-    """An interval's end, with null read as "for ever"."""
-    return F.coalesce(end, F.lit(date.max))
+def open_ended(end: str) -> str:
+    """SQL for an interval's end, with null read as "for ever"."""
+    return f"coalesce({end}, DATE '{date.max}')"
 
 
 def on_days(column: str, days: Iterable[date]) -> Column:

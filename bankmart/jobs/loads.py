@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.money import or_zero, times, total
-from bankmart.operators.extracts import only_chosen, parse_lines, typed_columns, verdicts, violations
+from bankmart.operators.extracts import (
+    bind_to_headers,
+    only_chosen,
+    parse_bound,
+    parse_lines,
+    typed_columns,
+    verdicts,
+    violations,
+)
 from bankmart.operators.joins import lookup_join
 from bankmart.operators.merge import union_all, upsert
 from bankmart.operators.ordering import count_copies
@@ -60,24 +68,30 @@ def accepted_files(
     block runs. With ``chosen``, other lines are skipped and only their shape is checked.
     """
 
+    def parse(bound: DataFrame) -> DataFrame:
+        lines = parse_bound(bound, table)
+        return lines if chosen is None else only_chosen(lines, chosen)
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        return rows if table.key else parse(rows)
+
     def report_faults() -> None:
-        faults = violations(lookup_join(lines, refused, ["file_no"], "semi"), table)
+        faults = violations(lines_of(lookup_join(delivered, refused, ["file_no"], "semi")), table)
         warehouse.report(f"refused_files/{table.name}", faults)
 
     with ScratchFolder(warehouse.spark) as scratch:
-        lines = parse_lines(records, table)
-        if chosen is not None:
-            lines = only_chosen(lines, chosen)
-        if table.key:
-            lines = scratch.store(lines)
+        # Key checks read lines several times. Tables without a key are the large ones, cheaper to parse again.
+        bound = bind_to_headers(records, table)
+        delivered = scratch.store(parse(bound)) if table.key else bound
         totals = {"files": F.count_if("accepted"), "rows": or_zero(F.sum("rows_kept"))}
-        judged = warehouse.note(f"file_verdicts/{table.name}", verdicts(lines, table), **totals)
+        judged = warehouse.note(f"file_verdicts/{table.name}", verdicts(lines_of(delivered), table), **totals)
         if judged.measures["files"] == judged.size:
-            yield Accepted(lines.where("is_data"), **judged.measures)
+            yield Accepted(lines_of(delivered.where("is_data")), **judged.measures)
         else:
             refused = judged.rows.where("NOT accepted").select("file_no")
             with alongside(warehouse.spark, report_faults):
-                yield Accepted(lookup_join(lines.where("is_data"), refused, ["file_no"], "anti"), **judged.measures)
+                sound = lookup_join(delivered.where("is_data"), refused, ["file_no"], "anti")
+                yield Accepted(lines_of(sound), **judged.measures)
 
 
 def upsert_rows(

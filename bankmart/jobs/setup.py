@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from bankmart.errors import BankmartError, MissingInputError
 from bankmart.functions.csv import literal
-from bankmart.operators.constraints import require_valid
-from bankmart.operators.merge import union_all
+from bankmart.operators.constraints import constraint_violations, require_valid
+from bankmart.operators.merge import labelled_union, union_all
 from bankmart.session import run_together
 from bankmart.sources import files
 from bankmart.sources.warehouse import Dump, Warehouse
@@ -50,6 +50,12 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def check_tables(warehouse: Warehouse) -> DataFrame:
+    """Count the stored rows that break a declared key or rule, which only a write from outside can cause."""
+    found = {table.name: constraint_violations(warehouse.read(table), table) for table in ALL_TABLES if table.has_rules}
+    return labelled_union("table_name", found)
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Make every table available to ``spark.sql`` under its name, as it is stored now."""
     for table in ALL_TABLES:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.money import TOTAL, or_zero
 from bankmart.operators.joins import lookup_join
+from bankmart.operators.sizes import measured
 from bankmart.plans.postings import valued_postings
 from bankmart.sources.scratch import materialize
 
@@ -49,8 +50,8 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     ).first()
 
     pair = ["debet_account_rk", "credit_account_rk"]
-    repeated_pairs = rows.groupBy(*pair).agg((F.count("*") - 1).alias("paid_before")).where("paid_before > 0")
-    compared = lookup_join(lookup_join(rows, habits, ["debet_account_rk"]), repeated_pairs, pair, key_source=rows)
+    repeated_pairs = measured(rows.groupBy(*pair).agg((F.count("*") - 1).alias("paid_before")).where("paid_before > 0"))
+    compared = lookup_join(lookup_join(rows, repeated_pairs, pair), habits, ["debet_account_rk"], key_source=rows)
     return compared.select(
         *postings.columns,
         F.col("debet_rub").cast(TOTAL).alias("value_rub"),

@@ -45,7 +45,7 @@ def require_valid(rows: DataFrame, table: Table) -> None:
 
     The jobs rely on those two. An over-long or out-of-range value does them no harm and is only logged.
     """
-    if not table.key and not any(field.required or field.max_length or field.check for field in table.fields):
+    if not table.has_rules:
         return
     broken = sorted(constraint_violations(rows, table).collect())
     details = "; ".join(f"{rule} {column}".strip() + f": {count} rows" for column, rule, count in broken)

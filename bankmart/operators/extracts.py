@@ -28,8 +28,22 @@ def parse_lines(records: DataFrame, table: Table) -> DataFrame:
     - ``line_fault``: 'header' or 'shape' if its fields could not be told apart;
     - ``field_faults``: for each column the rule that it breaks, or null.
     """
-    file_format = table.file_format
+    return parse_bound(bind_to_headers(records, table), table)
+
+
+def bind_to_headers(records: DataFrame, table: Table) -> DataFrame:
+    """The cheap half of ``parse_lines``: each header and non-empty line, with its file's layout."""
     records = records.where(F.col("target_table") == table.name).drop("target_table")
+    return (
+        lookup_join(records, measured(_layouts(records, table)), ["file_no"], "inner")
+        .where("line_no = header_no OR line_text <> ''")
+        .selectExpr("*", "line_no > header_no AS is_data")
+    )
+
+
+def parse_bound(bound: DataFrame, table: Table) -> DataFrame:
+    """The costly half of ``parse_lines``, before which it pays to drop the files that are not wanted."""
+    file_format = table.file_format
     fields = csv.split_fields("line_text", file_format.separator)
     line_fault = """CASE
         WHEN NOT is_data AND NOT header_is_sound THEN 'header'
@@ -43,10 +57,7 @@ def parse_lines(records: DataFrame, table: Table) -> DataFrame:
         for i, field in numbered
     )
     return (
-        lookup_join(records, measured(_layouts(records, table)), ["file_no"], "inner")
-        .where("line_no = header_no OR line_text <> ''")
-        .selectExpr("*", "line_no > header_no AS is_data")
-        .selectExpr("*", f"IF(is_data AND header_is_sound, {fields}, NULL) AS fields")
+        bound.selectExpr("*", f"IF(is_data AND header_is_sound, {fields}, NULL) AS fields")
         .selectExpr("*", line_fault, f"transform(array({in_table_order}), field -> {text}) AS texts")
         .selectExpr("*", f"struct({', '.join(typed_columns(table))}) AS value")
         .selectExpr(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import join_on, lookup_join
@@ -20,23 +20,25 @@ from bankmart.periods import Period
 BUCKET_DAYS = 8
 BUCKETED_RANGE = Period(date(1990, 1, 1), date(2069, 12, 31))
 
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
-def _in_date_order(keys: Sequence[str], *tie_break: Column) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("first_date", *tie_break)
 
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _in_date_order(keys: Sequence[str], *tie_break: str) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(['first_date', *tie_break])}"
 
 
 def covers(day: str) -> Column:
     return F.expr(f"first_date <= {day} AND {day} <= last_date")
 
 
-def as_spans(versions: DataFrame, start: Column | str, end: Column | str, *columns: Column | str) -> DataFrame:
-    """Versions as spans. Those with a null bound or an end before the start hold on no day and are left out."""
-    spans = versions.withColumns({"first_date": F.coalesce(start), "last_date": F.coalesce(end)})
-    return spans.where("first_date <= last_date").select(*columns, "first_date", "last_date")
+def as_spans(versions: DataFrame, start: str, end: str, *columns: str) -> DataFrame:
+    """Versions as spans, from SQL for their bounds and columns.
+
+    Those with a null bound or an end before the start hold on no day and are left out.
+    """
+    spans = versions.selectExpr(*columns, f"{start} AS first_date", f"{end} AS last_date")
+    return spans.where("first_date <= last_date")
 
 
 def touching(spans: DataFrame, period: Period | None) -> DataFrame:
@@ -69,7 +71,7 @@ def grouped_by_days(spans: DataFrame, period: Period, days: int) -> DataFrame:
 
 def with_earlier_end(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``earlier_end``, the latest end among the key's earlier spans. Up to that day a span has a rival."""
-    return spans.withColumn("earlier_end", F.max("last_date").over(_before(_in_date_order(keys))))
+    return spans.selectExpr("*", f"max(last_date) OVER ({_in_date_order(keys)} {_BEFORE}) AS earlier_end")
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], start: str = "first_date") -> DataFrame:
@@ -83,16 +85,17 @@ def in_force_on(spans: DataFrame, keys: Sequence[str], day: date) -> DataFrame:
     return latest_per_key(touching(spans, Period.of_day(day)), keys).drop("first_date", "last_date")
 
 
-def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: Column) -> DataFrame:
+def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: str) -> DataFrame:
     """Cut overlapping spans into pieces that do not overlap, so that a join on them cannot multiply rows.
 
     On each day the latest start counts, and a long span resumes when a shorter one inside it ends.
     Each span shares out the days from its own start up to the next start: first to itself, then to
     earlier spans that are still running, latest first. Only a span that outlasts its successor can
-    ever resume, so the list of such spans is nearly always empty. Among spans with equal starts, the
-    last by ``tie_break`` counts.
+    ever resume, and none can after a ``sweeper``, a span that lasts as long as all before it. So the
+    list of waiting spans stays short even in a long history. Among spans with equal starts, the last by
+    ``tie_break`` counts.
     """
-    ordered = _in_date_order(keys, *tie_break)
+    ordered, since_sweeper = _in_date_order(keys, *tie_break), _in_date_order([*keys, "sweeper"], *tie_break)
     values = ", ".join(name for name in spans.columns if name not in (*keys, "first_date", "last_date"))
     covered, reach = "element_at(pieces, -1).last_date", "least(earlier.last_date, share_end)"
     pieces = f"""aggregate(
@@ -103,15 +106,16 @@ def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: Column) -> DataF
             array_append(pieces, struct({covered} + 1 AS first_date, {reach} AS last_date, earlier.held AS held)),
             pieces))"""
     return (
-        spans.select(
+        spans.selectExpr(
             "*",
-            F.expr(f"struct({values}) AS held"),
-            F.expr("lead(first_date - 1)").over(ordered).alias("share_end"),
-            F.lead("last_date").over(ordered).alias("next_end"),
+            f"struct({values}) AS held",
+            f"lead(first_date - 1) OVER ({ordered}) AS share_end",
+            f"last_date > lead(last_date) OVER ({ordered}) AS may_resume",
+            f"max(struct(last_date, first_date)) OVER ({ordered} {_SO_FAR}) AS sweeper",
         )
-        .withColumn(
-            "waiting",
-            F.expr("collect_list(IF(last_date > next_end, struct(last_date, held), NULL))").over(_before(ordered)),
+        .selectExpr(
+            "*",
+            f"collect_list(IF(may_resume, struct(last_date, held), NULL)) OVER ({since_sweeper} {_BEFORE}) AS waiting",
         )
         .selectExpr(*keys, f"inline({pieces})")
         .where("first_date <= last_date")
@@ -124,11 +128,10 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
 
     A key's spans must have different starts.
     """
-    starts_run = F.coalesce(F.datediff("first_date", "earlier_end") > 1, F.lit(True))
-    run = F.max(F.when(starts_run, F.col("first_date"))).over(_in_date_order(keys))
+    new_start = "IF(datediff(first_date, earlier_end) <= 1, NULL, first_date)"
     return (
         with_earlier_end(spans, keys)
-        .withColumn("run", run)
+        .selectExpr("*", f"max({new_start}) OVER ({_in_date_order(keys)} {_SO_FAR}) AS run")
         .groupBy(*keys, "run")
         .agg(F.max("last_date").alias("last_date"), *measures)
         .withColumnRenamed("run", "first_date")

@@ -161,16 +161,36 @@ def negative_spells(spans: DataFrame) -> DataFrame:
     )
 
 
+def dropped_balances(spans: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
+    """The non-zero balances that the next day of ``period`` does not carry on, so that the money leaves the books.
+
+    The ``reason`` is that on that day the account is 'not_open' or has an 'unknown_type'.
+    """
+    eve = opening.where(F.col("on_date") == period.eve).selectExpr("*", "on_date AS first_date", "on_date AS last_date")
+    by_date = Window.partitionBy("account_rk").orderBy("first_date")
+    reason = """CASE
+        WHEN next.first_date IS DISTINCT FROM last_date + 1 THEN 'not_open'
+        WHEN next.balance_out IS NULL THEN 'unknown_type'
+    END AS reason"""
+    return (
+        union_all([eve, spans])
+        .withColumn("next", F.lead(F.struct("first_date", "balance_out")).over(by_date))
+        .selectExpr("last_date AS on_date", "account_rk", "balance_out", "balance_out_rub", reason)
+        .where(F.col("on_date") < period.last)
+        .where("reason IS NOT NULL AND (balance_out <> 0 OR balance_out_rub <> 0)")
+    )
+
+
 def revaluation(spans: DataFrame, rates: DataFrame) -> DataFrame:
     """Foreign balances at the last known rate, carried over gaps, against their booked rouble value.
 
     ``spans`` must have been built with the account columns ``currency_rk`` and ``currency_code``.
     """
-    next_quote = F.lead("rate_date").over(Window.partitionBy("currency_rk").orderBy("rate_date"))
+    next_quote = "lead(rate_date) OVER (PARTITION BY currency_rk ORDER BY rate_date)"
     quotes = rates.where("reduced_cource IS NOT NULL").selectExpr(
         "currency_rk", "data_actual_date AS rate_date", "reduced_cource AS rate"
     )
-    known = temporal.as_spans(quotes, "rate_date", open_ended(F.date_sub(next_quote, 1)), *quotes.columns)
+    known = temporal.as_spans(quotes, "rate_date", open_ended(f"{next_quote} - 1"), *quotes.columns)
     foreign = daily_balances(spans.where(~is_rouble("currency_code")))
     revalued = F.when(F.isnotnull("rate"), to_roubles("balance_out", SUBTOTAL))
     return temporal.lookup_series(foreign, known, ["currency_rk"], "on_date").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.accounts import debit_sign, ledger_account_of
@@ -17,26 +17,30 @@ from bankmart.tables import ACCOUNTS
 
 ACCOUNT_VALUES = ("account_number", "char_type", "currency_rk", "currency_code")
 
+# The chart's key as text. It is not padded, so an account number with a leading zero matches nothing.
+CHART_NUMBER = "CAST(ledger_account AS STRING) AS ledger_account"
+
 
 def account_spans(accounts: DataFrame, columns: Sequence[str] = (), period: Period | None = None) -> DataFrame:
     """The account versions that touch ``period``, with ``columns``; one of them may be ``ledger_account``."""
-    versions = accounts.withColumn("ledger_account", ledger_account_of("account_number"))
-    spans = temporal.as_spans(versions, "data_actual_date", "data_actual_end_date", "account_rk", *columns)
+    derived = {"ledger_account": f"{ledger_account_of('account_number')} AS ledger_account"}
+    values = [derived.get(name, name) for name in columns]
+    spans = temporal.as_spans(accounts, "data_actual_date", "data_actual_end_date", "account_rk", *values)
     return temporal.touching(spans, period)
 
 
 def account_timeline(accounts: DataFrame, columns: Sequence[str], period: Period | None = None) -> DataFrame:
     """``account_spans`` without overlaps. With a ``period``, it is good only for that period's days."""
-    return temporal.timeline(account_spans(accounts, columns, period), ["account_rk"])
+    return temporal.touching(temporal.timeline(account_spans(accounts, columns, period), ["account_rk"]), period)
 
 
-def account_history(accounts: DataFrame, columns: Sequence[str]) -> DataFrame:
+def account_history(accounts: DataFrame, columns: Sequence[str], period: Period | None = None) -> DataFrame:
     """``account_timeline`` with neighbours merged where they agree in ``columns``.
 
     For looking up single postings: each is compared with all spans of its account, and a source may
     send a busy account unchanged every day.
     """
-    return temporal.merge_spans(account_timeline(accounts, columns), ["account_rk", *columns])
+    return temporal.merge_spans(account_timeline(accounts, columns, period), ["account_rk", *columns])
 
 
 def account_signs(accounts: DataFrame) -> DataFrame:
@@ -59,14 +63,9 @@ def with_rate(
     return temporal.lookup_series(facts, pieces.withColumnRenamed("reduced_cource", "rate"), ["currency_rk"], day)
 
 
-def chart_number() -> Column:
-    """The chart's key as text. It is not padded, so an account number with a leading zero matches nothing."""
-    return F.col("ledger_account").cast("string").alias("ledger_account")
-
-
 def newest_chart(chart: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each ledger account's newest row. Reports use it even if it has expired."""
-    versions = chart.select(chart_number(), "start_date", *columns)
+    versions = chart.selectExpr(CHART_NUMBER, "start_date", *columns)
     return temporal.latest_per_key(versions, ["ledger_account"], "start_date").drop("start_date")
 
 
@@ -77,7 +76,7 @@ def open_accounts(
     currency_spans = temporal.as_spans(
         currencies, "data_actual_date", open_ended("data_actual_end_date"), "currency_rk", "code_iso_char"
     )
-    chart_spans = temporal.as_spans(chart, "start_date", open_ended("end_date"), chart_number(), "ledger_account_name")
+    chart_spans = temporal.as_spans(chart, "start_date", open_ended("end_date"), CHART_NUMBER, "ledger_account_name")
     found = temporal.in_force_on(account_spans(accounts, [*ACCOUNT_VALUES, "ledger_account"]), ["account_rk"], day)
     lookups = [("currency_rk", currency_spans), ("currency_rk", rate_spans(rates)), ("ledger_account", chart_spans)]
     for key, spans in lookups:

@@ -11,7 +11,7 @@ from bankmart.functions.dates import month_start
 from bankmart.operators import temporal
 from bankmart.operators.joins import lookup_join
 from bankmart.plans.dimensions import account_history, account_timeline
-from bankmart.plans.postings import legs
+from bankmart.plans.postings import booked_period, legs
 from bankmart.sources.scratch import materialize
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
@@ -52,9 +52,9 @@ def active_accounts(postings: DataFrame, accounts: DataFrame, trailing_days: int
 def debit_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The median and upper quantiles of debit amounts per month and currency, each an amount that occurred."""
     group = ["month_start", "currency_code"]
-    versions = account_history(accounts, ["currency_code"]).withColumnRenamed("account_rk", "debet_account_rk")
-    with_amount = postings.where("debet_amount IS NOT NULL")
-    debits = temporal.lookup_as_of(with_amount, versions, ["debet_account_rk"], "oper_date")
+    versions = account_history(accounts, ["currency_code"], booked_period(postings))
+    with_amount = postings.where("debet_amount IS NOT NULL").withColumnRenamed("debet_account_rk", "account_rk")
+    debits = temporal.lookup_as_of(with_amount, versions, ["account_rk"], "oper_date")
     amounts = materialize(
         debits.select(
             month_start("oper_date").alias("month_start"),

@@ -18,7 +18,7 @@ from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, or_zero, signed, to
 from bankmart.operators.merge import union_all
 from bankmart.operators.temporal import join_as_of
 from bankmart.periods import Period
-from bankmart.plans.dimensions import account_timeline, chart_number, newest_chart
+from bankmart.plans.dimensions import CHART_NUMBER, account_timeline, newest_chart
 from bankmart.tables import F101, F101_MEASURES
 
 
@@ -124,6 +124,24 @@ def balance_identity(totals: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
 
+def period_breaks(report: DataFrame) -> DataFrame:
+    """The ledger accounts that open a period with another amount than they closed the one before with.
+
+    This happens when accounts close or move to another ledger account overnight. A missing amount counts 0.
+    """
+    borders = report.select("from_date").intersect(report.selectExpr("date_add(to_date, 1)"))
+    both_ends = """stack(2, date_add(to_date, 1), balance_out_total, NULL, from_date, NULL, balance_in_total)
+        AS (from_date, closed_with, opened_with)"""
+    return (
+        report.selectExpr("ledger_account", both_ends)
+        .join(borders, "from_date", "semi")
+        .groupBy("from_date", "ledger_account")
+        .agg(*(F.max(name).alias(name) for name in ("closed_with", "opened_with")))
+        .withColumn("difference", (or_zero("opened_with") - or_zero("closed_with")).cast(TOTAL))
+        .where("difference <> 0")
+    )
+
+
 def chart_rollup(report: DataFrame, chart: DataFrame) -> DataFrame:
     """Subtotals per period and side, from the grand total (depth 0) down to first-order accounts (depth 3)."""
     always = ["from_date", "to_date", "characteristic"]
@@ -160,7 +178,7 @@ def corrections(report: DataFrame, corrected: DataFrame) -> DataFrame:
 
 def with_clash(report: DataFrame, chart: DataFrame) -> DataFrame:
     """Add ``clash``: whether the chart has several rows for the ledger account, whatever their dates."""
-    versions = chart.groupBy(chart_number()).agg(F.count("*").alias("versions"))
+    versions = chart.groupBy(F.expr(CHART_NUMBER)).agg(F.count("*").alias("versions"))
     return report.join(versions, "ledger_account", "left").selectExpr(
         *report.columns, "coalesce(versions > 1, false) AS clash"
     )

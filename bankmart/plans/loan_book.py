@@ -33,7 +33,7 @@ HOLIDAY_DATE_RULES = {
 
 def _holiday_spans(holidays: DataFrame) -> DataFrame:
     """The days on which payments paused: up to the actual finish, or the planned one while that is unknown."""
-    finish = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    finish = "coalesce(loan_holiday_fact_finish_date, loan_holiday_finish_date)"
     return temporal.as_spans(holidays.where("deal_rk IS NOT NULL"), "loan_holiday_start_date", finish, "deal_rk")
 
 

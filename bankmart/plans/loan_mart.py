@@ -105,14 +105,14 @@ def match_by_interval(deals: DataFrame, holidays: DataFrame, products: DataFrame
     """
     end = open_ended("effective_to_date")
     deal_spans = temporal.as_spans(
-        deal_versions(deals), VERSION, end, "deal_rk", F.col(VERSION).alias("deal_from_date"), "deal_sum", "product_rk"
+        deal_versions(deals), VERSION, end, "deal_rk", f"{VERSION} AS deal_from_date", "deal_sum", "product_rk"
     )
     product_spans = (
         temporal.as_spans(products.where("product_rk IS NOT NULL"), VERSION, end, "product_rk", "product_name")
         .groupBy("product_rk", "first_date", "last_date")
         .agg(F.col("first_date").alias("product_from_date"), F.min("product_name").alias("product_name"))
     )
-    product_pieces = temporal.timeline(product_spans, ["product_rk"], F.desc_nulls_first("product_name"))
+    product_pieces = temporal.timeline(product_spans, ["product_rk"], "product_name DESC NULLS FIRST")
     rows = holidays.select("deal_rk", "loan_holiday_type_cd", VERSION)
     rows = temporal.lookup_as_of(rows, temporal.timeline(deal_spans, ["deal_rk"]), ["deal_rk"], VERSION)
     return temporal.lookup_as_of(rows, product_pieces, ["product_rk"], VERSION)

@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.dates import month_start
 from bankmart.functions.money import MONEY, RATE, SUBTOTAL, TOTAL, to_roubles, total
+from bankmart.operators.joins import lookup_join
 from bankmart.operators.ordering import expand_copies, running_totals
+from bankmart.operators.sizes import measured
 from bankmart.operators.temporal import lookup_as_of
+from bankmart.periods import Period
 from bankmart.plans.dimensions import account_history, with_rate
 
+# What a posting and its reversal have in common: both accounts, smaller id first, and the amount on each.
+TRANSFER = ("low_account_rk", "high_account_rk", "low_amount", "high_amount")
+
 
 def booking_days(postings: DataFrame) -> list[date]:
     """The days that have postings, in order."""
     return sorted(row.oper_date for row in postings.select("oper_date").distinct().collect())
 
 
+def booked_period(postings: DataFrame) -> Period | None:
+    """From the first to the last booking day, if there is one. Versions outside it need not be looked at."""
+    first, last = postings.selectExpr("min(oper_date)", "max(oper_date)").first()
+    return first and Period(first, last)
+
+
 def legs(postings: DataFrame, *carried: str) -> DataFrame:
     """Two rows per posting: ``oper_date``, ``side``, ``account_rk``, ``other_account_rk`` and ``amount``."""
     both_sides = """stack(2,
@@ -35,9 +47,10 @@ def legs(postings: DataFrame, *carried: str) -> DataFrame:
 
 def converted_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Each leg with its ledger account and rouble value as of its booking day, if its account was open then."""
-    pieces = account_history(accounts, ["ledger_account", "currency_code", "currency_rk"])
+    period = booked_period(postings)
+    pieces = account_history(accounts, ["ledger_account", "currency_code", "currency_rk"], period)
     booked = lookup_as_of(legs(postings), pieces, ["account_rk"], "oper_date", "inner")
-    return with_rate(booked, rates, "oper_date").select(
+    return with_rate(booked, rates, "oper_date", period).select(
         "oper_date",
         "side",
         "account_rk",
@@ -57,13 +70,14 @@ def valued_postings(
 
     A leg whose account has no version that day is converted at rate 1.
     """
-    pieces = account_history(accounts, ["currency_rk", *columns])
+    period = booked_period(postings)
+    pieces = measured(account_history(accounts, ["currency_rk", *columns], period))
     valued = postings
     for side in sides:
         renamed = pieces.withColumnsRenamed({name: f"{side}_{name}" for name in ("account_rk", *columns)})
         valued = lookup_as_of(valued, renamed, [f"{side}_account_rk"], "oper_date", key_source=postings)
-        value = to_roubles(f"{side}_amount", result_type=SUBTOTAL)
-        valued = with_rate(valued, rates, "oper_date").withColumn(f"{side}_rub", value).drop("currency_rk", "rate")
+        rated = with_rate(valued, rates, "oper_date", period)
+        valued = rated.withColumn(f"{side}_rub", to_roubles(f"{side}_amount", SUBTOTAL)).drop("currency_rk", "rate")
     return valued
 
 
@@ -92,15 +106,12 @@ def correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     ).agg(F.count("*").alias("postings"), *(total(name).alias(name) for name in ("debet_rub", "credit_rub")))
 
 
-def reversal_pairs(postings: DataFrame) -> DataFrame:
-    """Pair the n-th transfer between two accounts with the n-th transfer of the same amounts back.
+def _mirrored_transfers(postings: DataFrame) -> DataFrame:
+    """The postings whose ``TRANSFER`` may also occur the other way round, with their direction as ``debits_low``.
 
-    Transfers are counted per day and direction, so each day holds a run of numbers. Wherever a run of
-    either direction starts, a stretch of pairs with the same two dates starts. The windows thus see at
-    most two rows per day, however often a transfer repeats.
+    Few do, and they are found by shuffling only a hash. A collision merely lets some more through.
     """
-    transfer = ["low_account_rk", "high_account_rk", "low_amount", "high_amount"]
-    daily = (
+    transfers = (
         postings.where("debet_account_rk <> credit_account_rk AND debet_amount > 0 AND credit_amount > 0")
         .selectExpr("*", "debet_account_rk < credit_account_rk AS debits_low")
         .selectExpr(
@@ -111,11 +122,24 @@ def reversal_pairs(postings: DataFrame) -> DataFrame:
             "debits_low",
             "oper_date",
         )
-        .groupBy(*transfer, "debits_low", "oper_date")
-        .agg(F.count("*").alias("postings"))
+        .withColumn("digest", F.xxhash64(*TRANSFER))
     )
-    same_transfer = Window.partitionBy(*transfer)
-    by_date = Window.partitionBy(*transfer, "debits_low").orderBy("oper_date")
+    directions = transfers.groupBy("digest").agg(F.expr("min(debits_low) < max(debits_low) AS both_ways"))
+    mirrored = measured(directions.where("both_ways").select("digest"))
+    return lookup_join(transfers, mirrored, ["digest"], "semi").drop("digest")
+
+
+def reversal_pairs(postings: DataFrame) -> DataFrame:
+    """Pair the n-th transfer between two accounts with the n-th transfer of the same amounts back.
+
+    Transfers are counted per day and direction, so each day holds a run of numbers. Wherever a run of
+    either direction starts, a stretch of pairs with the same two dates starts. The windows thus see at
+    most two rows per day, however often a transfer repeats.
+    """
+    transfers = _mirrored_transfers(postings)
+    daily = transfers.groupBy(*TRANSFER, "debits_low", "oper_date").agg(F.count("*").alias("postings"))
+    same_transfer = Window.partitionBy(*TRANSFER)
+    by_date = Window.partitionBy(*TRANSFER, "debits_low").orderBy("oper_date")
     by_number = same_transfer.orderBy("first_no")
     there = F.expr("sum(IF(debits_low, postings, 0))").over(same_transfer)
     back = F.expr("sum(IF(debits_low, 0, postings))").over(same_transfer)
@@ -125,7 +149,7 @@ def reversal_pairs(postings: DataFrame) -> DataFrame:
         .withColumn("first_no", F.sum("postings").over(by_date) - F.col("postings") + 1)
         .where("first_no <= pairs")
         .select(
-            *transfer,
+            *TRANSFER,
             "first_no",
             (F.coalesce(F.lead("first_no").over(by_number), F.col("pairs") + 1) - F.col("first_no")).alias("copies"),
             F.expr("max(IF(debits_low, oper_date, NULL))").over(by_number).alias("low_debited_on"),
@@ -134,7 +158,7 @@ def reversal_pairs(postings: DataFrame) -> DataFrame:
         .where("copies > 0")
     )
     return expand_copies(stretches).selectExpr(
-        *transfer, "first_no + copy_no - 1 AS pair_no", "low_debited_on", "low_credited_on"
+        *TRANSFER, "first_no + copy_no - 1 AS pair_no", "low_debited_on", "low_credited_on"
     )
 
 

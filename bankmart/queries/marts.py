@@ -96,6 +96,14 @@ def late_postings_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.restate(warehouse, JANUARY, JANUARY_CLOSED_AT)
 
 
+def dropped_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balances that vanish from the first quarter's books because an account closes or loses its type."""
+    postings, accounts, rates, snapshots = read(spark, data_dir, POSTINGS, ACCOUNTS, RATES, SNAPSHOTS)
+    opening = balances.opening_balances(snapshots, rates, QUARTER.eve)
+    spans = balances.balance_spans(accounts, opening, account_turnover(postings, accounts, rates, QUARTER), QUARTER)
+    return balances.dropped_balances(spans, opening, QUARTER)
+
+
 def _same_day_spans(spark: SparkSession, data_dir: str, account_columns: Sequence[str] = ()) -> DataFrame:
     postings, accounts, rates, snapshots = read(spark, data_dir, POSTINGS, ACCOUNTS, RATES, SNAPSHOTS)
     opening = balances.opening_balances(snapshots, rates, QUARTER.eve)

@@ -124,6 +124,13 @@ JOIN ({ACCOUNT_BALANCE_BACKFILL}) new USING (on_date, account_rk)
 WHERE old_balance IS DISTINCT FROM new_balance OR old_balance_rub IS DISTINCT FROM new_balance_rub
 """
 
+DROPPED_BALANCES = f"""
+WITH RECURSIVE {marts("2018-03-31")}
+SELECT b.*, CASE WHEN next.account_rk IS NULL THEN 'not_open' ELSE 'unknown_type' END AS reason
+FROM balances b LEFT JOIN balances next ON next.account_rk = b.account_rk AND next.on_date = b.on_date + 1
+WHERE b.on_date < '2018-03-31' AND next.balance_out IS NULL AND (b.balance_out <> 0 OR b.balance_out_rub <> 0)
+"""
+
 AVERAGE_DAILY_BALANCE = f"""
 SELECT date_trunc('month', on_date)::DATE AS month_start, account_rk, count(*)::INT AS open_days,
     count(balance_out_rub)::INT AS valued_days, sum(balance_out_rub)::DOUBLE / count(balance_out_rub) AS average_rub,

@@ -34,6 +34,11 @@ def f101_multi_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(F101)
 
 
+def f101_period_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger accounts whose opening balance in the quarter's reports is not their previous closing balance."""
+    return f101.period_breaks(f101_multi_period(spark, data_dir))
+
+
 def f101_strict_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period of the quarter, what a strict report run stores and how many ledger accounts make it refuse."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -58,6 +58,15 @@ F101_MULTI_PERIOD = f"{_QUARTER} SELECT * FROM report"
 F101_IMPORT_MERGE = f"{_JANUARY}, {CHECKED_FILES} {upserted(tables.F101, 'report')}"
 F101_SAME_DAY = f"{_report('2018-01-31', '2018-02-01', same_day=True)} SELECT * FROM report"
 
+F101_PERIOD_BREAKS = f"""{_QUARTER}
+SELECT from_date, ledger_account, closed_with, opened_with,
+    (coalesce(opened_with, 0) - coalesce(closed_with, 0))::DECIMAL(38,8) AS difference
+FROM (SELECT to_date + 1 AS from_date, ledger_account, balance_out_total AS closed_with FROM report)
+FULL JOIN (SELECT from_date, ledger_account, balance_in_total AS opened_with FROM report)
+    USING (from_date, ledger_account)
+WHERE from_date IN ('2018-02-01', '2018-03-01') AND difference <> 0
+"""
+
 _AMOUNTS = tables.F101.columns[5:]
 
 F101_HAND_CORRECTIONS = f"""{_JANUARY}, {CHECKED_FILES},

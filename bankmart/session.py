@@ -35,11 +35,12 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.files.openCostInBytes": "1m",
-    # Batch work wants throughput rather than short pauses, and room for Spark's generated code.
+    "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "4g",
+    # Batch work wants throughput rather than short pauses, and Spark's generated code compiled soon.
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
-        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:CICompilerCount=8"
     ),
 }
 

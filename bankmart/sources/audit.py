@@ -65,10 +65,16 @@ def record(warehouse: Warehouse, *entries: Entry) -> None:
 
 @contextmanager
 def audited_run(warehouse: Warehouse, procedure: Procedure, targets: Collection[str]) -> Iterator[None]:
-    """Log the start of a mart job for each of its days or periods, and their completion if the block succeeds."""
+    """Log the start of a mart job and, if the block succeeds, the completion of each of its days or periods.
+
+    A run over many days starts once, naming the first and the last. A start for each day would be followed
+    by the next day's start, and so look like a run that never finished.
+    """
     table = procedure.target
     before = [(CALL, procedure, STARTED), (INSERT, table, STARTED)]
     after = [(DELETE, table, COMPLETED), (INSERT, table, COMPLETED), (CALL, procedure, COMPLETED)]
-    record(warehouse, *(entry(*step, target) for target in targets for step in before))
+    if targets:
+        whole_run = " ... ".join(sorted({min(targets), max(targets)}))
+        record(warehouse, *(entry(*step, whole_run) for step in before))
     yield
     record(warehouse, *(entry(*step, target) for target in targets for step in after))

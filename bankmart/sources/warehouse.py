@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bankmart.errors import ConstraintError, MissingInputError
+from bankmart.errors import BankmartError, ConstraintError, MissingInputError
 from bankmart.functions.dates import on_days
 from bankmart.session import run_together
 from bankmart.sources import files
@@ -200,6 +200,9 @@ class Warehouse:
         return rows.to(table.schema)
 
     def _write(self, table: Table, rows: DataFrame, overwrite: str | None = None, regroup: bool = True) -> _Written:
+        if is_new := not self.exists(table):
+            self._claim_folder(table)
+            overwrite = WHOLE_TABLE
         rows, measures = rows.to(table.schema), [F.expr("count(*) AS rows")]
         if table.partition_by:
             # Few files per day, while the adaptive planner still splits a heavy day over many tasks.
@@ -210,11 +213,19 @@ class Warehouse:
         if overwrite:
             writer = writer.option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path(table), mode="overwrite" if overwrite else "append")
-        if not self.exists(table):
+        if is_new:
             files.write_text(self.spark, self._schema_note(table), table.schema.toDDL())
         seen = observation.get
         return _Written(seen["rows"], {_partition_folder(table, values) for values in seen.get("partitions", ())})
 
+    def _claim_folder(self, table: Table) -> None:
+        """A first write may overwrite what a failed first write has left, but never somebody else's files."""
+        if files.exists(self.spark, self._pending_note(table)):
+            return
+        if files.any_matching(self.spark, f"{self.path(table)}/*"):
+            raise BankmartError(f"{self.path(table)} holds files that this warehouse has not written")
+        files.write_text(self.spark, self._pending_note(table), "")
+
     def _swap_partitions(self, table: Table, rows: DataFrame, outdated: set[str], regroup: bool) -> int:
         written = self._write(table, rows, TOUCHED_PARTITIONS, regroup)
         emptied = outdated - written.partitions

@@ -75,6 +75,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def has_rules(self) -> bool:
+        return bool(self.key) or any(field.required or field.max_length or field.check for field in self.fields)
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])

@@ -13,8 +13,13 @@ from tests.odd_tables import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time, so that any dependence on the session's zone shows.
-    session = get_session("local[*]", {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"})
+    settings = {
+        # A zone with daylight saving time, so that any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "America/New_York",
+        # test_lost_executors takes shuffle output away far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -20,7 +20,7 @@ from bankmart.tables import (
     RATES,
     SNAPSHOTS,
 )
-from tests.helpers import bag, delivery, frame, jan, run_sql, write_dump
+from tests.helpers import bag, delivery, frame, jan, plan_of, run_sql, write_dump
 
 POSTING_HEADER = "oper_date;credit_account_rk;debet_account_rk;credit_amount"
 
@@ -70,6 +70,13 @@ def test_postings_stay_unless_some_file_is_accepted(spark, bank):
     assert bank.read(POSTING_EXTRACT).count() == 0
 
 
+def test_refused_posting_files_are_dropped_before_their_lines_are_parsed_again(spark, warehouse):
+    files = delivery(POSTING_EXTRACT, [POSTING_HEADER, "2018-01-02;1;2;-1"], [POSTING_HEADER, "2018-01-02;1;2;1"])
+    with loads.accepted_files(warehouse, frame(spark, DELIVERY, files), POSTING_EXTRACT) as accepted:
+        assert (accepted.files, accepted.rows) == (1, 1)
+        assert plan_of(accepted.lines).index("AS fields") < plan_of(accepted.lines).index("LeftAnti")
+
+
 def test_the_audit_records_of_the_six_loads(spark, odd_dir):
     loaded = dict.fromkeys((table.name for table in KEYED_LEDGER_TABLES), 0)
     for name, _, _, kept, *_ in run_sql(odd_dir, EXTRACT_FILE_VERDICTS)[1]:
@@ -117,3 +124,9 @@ def test_setup_refuses_rows_that_break_a_constraint(spark, warehouse, tmp_path):
     for fault in ("key: 2", "length code_iso_num: 1", "required data_actual_date: 1", "range reduced_cource: 1"):
         assert fault in str(refusal.value)
     assert not warehouse.exists(RATES)
+
+
+def test_rows_written_past_the_loads_are_found_by_the_table_check(spark, warehouse):
+    warehouse.append(RATES, frame(spark, RATES, [(jan(1), None, 1, 2), (jan(1), None, 1, 0), (jan(2), None, 1, None)]))
+    expected = [(RATES.name, "", "key", 2), (RATES.name, "reduced_cource", "range", 1)]
+    assert bag(setup.check_tables(warehouse)) == bag(expected)

@@ -10,6 +10,7 @@ from bankmart.jobs import marts
 from bankmart.jobs.marts import Rules
 from bankmart.periods import ONE_DAY, Period
 from bankmart.plans.balances import balance_spans, daily_balances
+from bankmart.plans.runs import run_durations
 from bankmart.plans.turnover import account_turnover
 from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from tests import small_bank
@@ -144,6 +145,16 @@ def test_a_failed_run_keeps_the_old_day_and_is_not_logged_as_completed(spark, ba
     assert {(row.object_name, row.value) for row in calls} == {("fill_account_turnover_f", "target date: 2018-01-09")}
 
 
+def test_a_run_over_many_days_is_logged_as_one_finished_run_that_completes_each_day(bank):
+    marts.fill_turnover(bank, Period(jan(9), jan(11)))
+    log = bank.read(AUDIT_LOG).where("event = 'CALL PROCEDURE'")
+    assert [(row.status, row.value) for row in log.orderBy("id").collect()] == [
+        ("STARTED", "target date: 2018-01-09 ... target date: 2018-01-11"),
+        *(("COMPLETED", f"target date: {jan(day)}") for day in (9, 10, 11)),
+    ]
+    assert [row.finished_at is not None for row in run_durations(log).collect()] == [True]
+
+
 def test_resume_finishes_a_stopped_run_and_then_finds_nothing_to_do(bank):
     marts.backfill(bank, Period(jan(1), jan(9)))
     marts.fill_turnover(bank, Period(jan(10), jan(12)))

@@ -30,6 +30,15 @@ def test_a_timeline_gives_each_day_once_to_the_latest_start(spark):
     assert bag(days) == bag(winners.items())
 
 
+def test_a_history_of_many_thousand_nested_versions_is_resolved(spark):
+    starts = [date(1700, 1, 1) + 4 * number * ONE_DAY for number in range(25_000)]
+    lasting = [(1, start, date(9000, 1, 1), 0) for start in starts]
+    brief = [(1, start + ONE_DAY, start + ONE_DAY, 1) for start in starts]
+    pieces = temporal.timeline(frame(spark, SPANS, lasting + brief), ["id"]).where("year(last_date) < 9000")
+    lengths = pieces.selectExpr("value", "datediff(last_date, first_date) + 1")
+    assert bag(lengths) == {(0, 1): 25_000, (1, 1): 25_000, (0, 2): 24_999}
+
+
 def test_merged_spans_are_the_maximal_runs_of_covered_days(spark):
     spans = random_spans()
     covered = {(key, day) for key, first, last, _ in spans for day in Period(first, last).days()}

@@ -81,6 +81,15 @@ def test_a_trial_never_changes_its_base(spark, filled, tmp_path):
     assert bag(filled.read(SNAPSHOTS)) == bag(ROWS)
 
 
+def test_a_new_table_does_not_overwrite_foreign_files(warehouse):
+    foreign = Path(warehouse.path(PRODUCTS), "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("kept")
+    with pytest.raises(BankmartError, match="has not written"):
+        warehouse.create(PRODUCTS)
+    assert foreign.read_text() == "kept"
+
+
 def test_a_changed_declaration_is_noticed(warehouse):
     warehouse.create(PRODUCTS)
     with pytest.raises(ConstraintError):
