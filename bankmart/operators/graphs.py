@@ -94,23 +94,25 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         scores, unspent = loop.advance(nodes.select("node", "lanes", F.lit(1 / size).alias("score")), held_by_sinks)
         try:
             for _ in range(iterations):
-                senders = scores.where("lanes > 0").selectExpr(
-                    "node AS source", "explode(sequence(0L, lanes - 1)) AS lane", "score"
-                )
-                sent = links.join(senders, ["source", "lane"]).selectExpr("target", "0L", "score * share")
                 base = (1 - damping + damping * unspent) / size
-                received = (
-                    scores.selectExpr("node", "lanes", "0D AS score")
-                    .union(sent)
-                    .groupBy("node")
-                    .agg(F.max("lanes").alias("lanes"), (F.sum("score") * damping + base).alias("score"))
-                )
-                scores, unspent = loop.advance(received, held_by_sinks)
+                scores, unspent = loop.advance(_passed_on(scores, links, damping, base), held_by_sinks)
         finally:
             links.unpersist()
     return scores.select("node", "score")
 
 
+def _passed_on(scores: DataFrame, links: DataFrame, damping: float, base: float) -> DataFrame:
+    """One PageRank step: each node's new score is ``base`` plus the damped shares that it receives."""
+    senders = scores.where("lanes > 0").selectExpr("node AS source", "explode(sequence(0L, lanes - 1)) lane", "score")
+    sent = links.join(senders, ["source", "lane"]).selectExpr("target AS node", "0L AS lanes", "score * share AS score")
+    return (
+        scores.selectExpr("node", "lanes", "0D AS score")
+        .unionByName(sent)
+        .groupBy("node")
+        .agg(F.max("lanes").alias("lanes"), (F.sum("score") * damping + base).alias("score"))
+    )
+
+
 def earliest_arrival(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The earliest ``time`` at which each ``node`` can be reached from ``origins`` (``node``, ``time``).
 

@@ -20,11 +20,13 @@ from bankmart.periods import Period
 BUCKET_DAYS = 8
 BUCKETED_RANGE = Period(date(1990, 1, 1), date(2069, 12, 31))
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+# Window frames.
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def _in_date_order(keys: Sequence[str], *tie_break: str) -> str:
+def in_date_order(keys: Sequence[str], *tie_break: str) -> str:
+    """SQL for the window over a key's spans."""
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(['first_date', *tie_break])}"
 
 
@@ -71,7 +73,7 @@ def grouped_by_days(spans: DataFrame, period: Period, days: int) -> DataFrame:
 
 def with_earlier_end(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``earlier_end``, the latest end among the key's earlier spans. Up to that day a span has a rival."""
-    return spans.selectExpr("*", f"max(last_date) OVER ({_in_date_order(keys)} {_BEFORE}) AS earlier_end")
+    return spans.selectExpr("*", f"max(last_date) OVER ({in_date_order(keys)} {EARLIER_ROWS}) AS earlier_end")
 
 
 def latest_per_key(versions: DataFrame, keys: Sequence[str], start: str = "first_date") -> DataFrame:
@@ -95,8 +97,9 @@ def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: str) -> DataFram
     list of waiting spans stays short even in a long history. Among spans with equal starts, the last by
     ``tie_break`` counts.
     """
-    ordered, since_sweeper = _in_date_order(keys, *tie_break), _in_date_order([*keys, "sweeper"], *tie_break)
+    ordered, since_sweeper = in_date_order(keys, *tie_break), in_date_order([*keys, "sweeper"], *tie_break)
     values = ", ".join(name for name in spans.columns if name not in (*keys, "first_date", "last_date"))
+    resumable = "IF(may_resume, struct(last_date, held), NULL)"
     covered, reach = "element_at(pieces, -1).last_date", "least(earlier.last_date, share_end)"
     pieces = f"""aggregate(
         reverse(waiting),
@@ -111,12 +114,9 @@ def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: str) -> DataFram
             f"struct({values}) AS held",
             f"lead(first_date - 1) OVER ({ordered}) AS share_end",
             f"last_date > lead(last_date) OVER ({ordered}) AS may_resume",
-            f"max(struct(last_date, first_date)) OVER ({ordered} {_SO_FAR}) AS sweeper",
-        )
-        .selectExpr(
-            "*",
-            f"collect_list(IF(may_resume, struct(last_date, held), NULL)) OVER ({since_sweeper} {_BEFORE}) AS waiting",
+            f"max(struct(last_date, first_date)) OVER ({ordered} {ROWS_SO_FAR}) AS sweeper",
         )
+        .selectExpr("*", f"collect_list({resumable}) OVER ({since_sweeper} {EARLIER_ROWS}) AS waiting")
         .selectExpr(*keys, f"inline({pieces})")
         .where("first_date <= last_date")
         .selectExpr(*keys, "first_date", "last_date", "held.*")
@@ -131,7 +131,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     new_start = "IF(datediff(first_date, earlier_end) <= 1, NULL, first_date)"
     return (
         with_earlier_end(spans, keys)
-        .selectExpr("*", f"max({new_start}) OVER ({_in_date_order(keys)} {_SO_FAR}) AS run")
+        .selectExpr("*", f"max({new_start}) OVER ({in_date_order(keys)} {ROWS_SO_FAR}) AS run")
         .groupBy(*keys, "run")
         .agg(F.max("last_date").alias("last_date"), *measures)
         .withColumnRenamed("run", "first_date")

@@ -15,12 +15,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.accounts import debit_sign, is_rouble
 from bankmart.functions.dates import day_count, each_day, open_ended
-from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, or_zero, signed, to_roubles
+from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, or_zero, to_roubles
 from bankmart.operators import temporal
 from bankmart.operators.merge import union_all
 from bankmart.periods import Period
@@ -48,14 +48,41 @@ def balance_spans(
     over just the days on which something happens to an account, in one shuffle. The far more numerous
     idle days take no part in that; ``daily_balances`` fills them in.
     """
-    lag = 0 if same_day else 1
-    # Sign 0 stands for an unknown account type, since null means "no new version on this day".
-    versions = temporal.clip(account_timeline(accounts, ["char_type", *account_columns], period), period).select(
+    events = _events(accounts, opening, turnover, period, 0 if same_day else 1, account_columns)
+    # Yesterday's flow counts only if there was a balance row yesterday, so not on the day of a reopening.
+    counts = "true" if same_day else f"first_date = DATE '{period.eve}' OR first_date > reopened_on"
+
+    def balance(flow: str) -> str:
+        step = f"IF({counts}, CASE sign WHEN 1 THEN {flow} WHEN -1 THEN -{flow} END, NULL)"
+        so_far = f"sum({step}) OVER ({temporal.in_date_order(['account_rk', 'run'])})"
+        return f"CAST(IF(sign = 0, NULL, coalesce({so_far}, 0)) AS {MONEY.simpleString()})"
+
+    spans = _in_runs(events, account_columns).selectExpr(
+        "account_rk",
+        "first_date",
+        "least(open_until, next_event - 1) AS last_date",
+        f"{balance('flow')} AS balance_out",
+        f"{balance('flow_rub')} AS balance_out_rub",
+        *account_columns,
+    )
+    return spans.where(f"first_date BETWEEN DATE '{period.first}' AND last_date")
+
+
+def _events(
+    accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period, lag: int, columns: Sequence[str]
+) -> DataFrame:
+    """All that can change a balance, by the ``first_date`` on which it does.
+
+    A version sets ``open_until`` and ``sign``; turnover brings a ``flow``. An opening balance is both: a
+    version for the eve of the period with the whole balance as its flow. Sign 0 stands for an unknown
+    account type, since null means "no new version".
+    """
+    versions = temporal.clip(account_timeline(accounts, ["char_type", *columns], period), period).select(
         "account_rk",
         "first_date",
         F.col("last_date").alias("open_until"),
         or_zero(debit_sign("char_type")).alias("sign"),
-        *account_columns,
+        *columns,
     )
     carried_in = opening.where(F.col("on_date") == period.eve).selectExpr(
         "account_rk",
@@ -71,41 +98,36 @@ def balance_spans(
         "debet_amount - credit_amount AS flow",
         "debet_amount_rub - credit_amount_rub AS flow_rub",
     )
+    return union_all([versions, carried_in, flows])
 
-    # Within a day a new version comes before the flow.
-    in_order = Window.partitionBy("account_rk").orderBy("first_date", F.desc_nulls_last("open_until"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    open_before = F.max("open_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.isnotnull("open_until") & F.coalesce(F.datediff("first_date", open_before) > 1, F.lit(True))
-    events = union_all([versions, carried_in, flows]).withColumns(
-        {
-            "after_gap": after_gap,
-            "next_event": F.lead("first_date").over(in_order),
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in ("open_until", "sign", *account_columns)},
-        }
-    )
-    # The sum restarts from 0 after a day without a row and after a day with a null balance.
-    runs = events.where("first_date <= open_until").withColumns(
-        {
-            "reopened_on": F.expr("max(IF(after_gap, first_date, NULL))").over(so_far),
-            "run": F.expr("max(IF(after_gap OR sign = 0, first_date, NULL))").over(so_far),
-        }
-    )
-    counts = F.lit(True) if same_day else (F.col("first_date") == period.eve) | F.expr("first_date > reopened_on")
-    run_so_far = Window.partitionBy("account_rk", "run").orderBy("first_date")
 
-    def balance(flow: str) -> Column:
-        step = F.when(counts, signed(F.col("sign"), F.col(flow)))
-        return F.when(F.col("sign") != 0, or_zero(F.sum(step).over(run_so_far))).cast(MONEY)
+def _in_runs(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The events of open days, each with its version's values and the ``run`` of days whose flows add up.
 
-    return runs.select(
-        "account_rk",
-        "first_date",
-        F.least("open_until", F.date_sub("next_event", 1)).alias("last_date"),
-        balance("flow").alias("balance_out"),
-        balance("flow_rub").alias("balance_out_rub"),
-        *account_columns,
-    ).where(F.col("first_date").between(period.first, F.col("last_date")))
+    A new run starts after a day without a balance row and after a day with a null balance.
+    """
+    # Within a day a new version comes before the flow.
+    in_order = temporal.in_date_order(["account_rk"], "open_until DESC NULLS LAST")
+    so_far, earlier = f"({in_order} {temporal.ROWS_SO_FAR})", f"({in_order} {temporal.EARLIER_ROWS})"
+    return (
+        events.selectExpr(
+            "account_rk",
+            "first_date",
+            "flow",
+            "flow_rub",
+            f"datediff(first_date, max(open_until) OVER {earlier}) <= 1 AS continues",
+            "open_until IS NOT NULL AS is_version",
+            f"lead(first_date) OVER ({in_order}) AS next_event",
+            *(f"last({name}, true) OVER {so_far} AS {name}" for name in ("open_until", "sign", *columns)),
+        )
+        .where("first_date <= open_until")
+        .selectExpr("*", "is_version AND continues IS NOT TRUE AS reopens")
+        .selectExpr(
+            "*",
+            f"max(IF(reopens, first_date, NULL)) OVER {so_far} AS reopened_on",
+            f"max(IF(reopens OR sign = 0, first_date, NULL)) OVER {so_far} AS run",
+        )
+    )
 
 
 def daily_balances(spans: DataFrame) -> DataFrame:

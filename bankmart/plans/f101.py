@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.accounts import debit_sign, is_rouble
+from bankmart.functions.dates import on_days
 from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, or_zero, signed, total
 from bankmart.operators.merge import union_all
 from bankmart.operators.temporal import join_as_of
@@ -35,25 +36,10 @@ def ledger_totals(
     after they are summed per day and ledger account.
     """
     periods = sorted(set(periods))
-    opens = F.col("on_date").isin([period.eve for period in periods])
-    closes = F.col("on_date").isin([period.last for period in periods])
-    positions = (
-        balances.where(opens | closes)
-        .selectExpr("*", "stack(2, 'opening', date_add(on_date, 1), 'closing', on_date) AS (block, day)")
-        .where(F.when(F.col("block") == "opening", opens).otherwise(closes))
-        .selectExpr("account_rk", "block", "day", "balance_out_rub AS balance")
-    )
-    movements = turnover.where(reduce(operator.or_, (period.holds("on_date") for period in periods))).selectExpr(
-        "account_rk",
-        "'turnover' AS block",
-        "on_date AS day",
-        "debet_amount_rub AS debit",
-        "credit_amount_rub AS credit",
-    )
     whole_range = Period.spanning(day for period in periods for day in (period.first, period.last))
     versions = account_timeline(accounts, ["ledger_account", "currency_code"], whole_range)
     daily = (
-        join_as_of(union_all([positions, movements]), versions, ["account_rk"], "day", "inner")
+        join_as_of(_entries(balances, turnover, periods), versions, ["account_rk"], "day", "inner")
         .groupBy("block", "day", "ledger_account", is_rouble("currency_code").alias("is_rouble"))
         .agg(F.count("*").alias("accounts"), *(F.sum(name).alias(name) for name in ("balance", "debit", "credit")))
     )
@@ -77,14 +63,32 @@ def ledger_totals(
     )
 
 
+def _entries(balances: DataFrame, turnover: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The mart rows that the periods use, each with its ``block`` and the ``day`` whose account version counts."""
+    opens = on_days("on_date", (period.eve for period in periods))
+    closes = on_days("on_date", (period.last for period in periods))
+    positions = (
+        balances.where(opens | closes)
+        .selectExpr("*", "stack(2, 'opening', date_add(on_date, 1), 'closing', on_date) AS (block, day)")
+        .where(F.when(F.col("block") == "opening", opens).otherwise(closes))
+        .selectExpr("account_rk", "block", "day", "balance_out_rub AS balance")
+    )
+    movements = turnover.where(reduce(operator.or_, (period.holds("on_date") for period in periods))).selectExpr(
+        "account_rk",
+        "'turnover' AS block",
+        "on_date AS day",
+        "debet_amount_rub AS debit",
+        "credit_amount_rub AS credit",
+    )
+    return union_all([positions, movements])
+
+
 def _split_sums(measure: str, block: str, amount: str) -> list[Column]:
     """One measure from rouble, foreign and all accounts. Without rows, turnover is 0 and a balance is null."""
     parts = {"rub": f"IF(is_rouble, {amount}, 0)", "val": f"IF(is_rouble, 0, {amount})", "total": amount}
-    sums = {split: F.expr(f"sum({part}) FILTER (WHERE block = '{block}')") for split, part in parts.items()}
-    return [
-        (or_zero(value) if block == "turnover" else value).cast(MONEY).alias(f"{measure}_{split}")
-        for split, value in sums.items()
-    ]
+    absent = "0" if block == "turnover" else "NULL"
+    sums = {split: f"coalesce(sum({part}) FILTER (WHERE block = '{block}'), {absent})" for split, part in parts.items()}
+    return [F.expr(f"CAST({value} AS {MONEY.simpleString()}) AS {measure}_{split}") for split, value in sums.items()]
 
 
 def _reported(totals: DataFrame, chart: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ SETTINGS = {
     # The jobs build many short plans; these keep building and compiling them cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.icu.caseMappings.enabled": "false",
