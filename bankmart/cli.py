@@ -22,8 +22,7 @@ from bankmart.queries.index import all_queries
 from bankmart.session import get_session
 from bankmart.sources.deliveries import read_delivery
 from bankmart.sources.warehouse import Dump, Warehouse
-from bankmart.streaming import monitors
-from bankmart.streaming.accounts import DELIVERED_ACCOUNTS, upsert_arriving_accounts
+from bankmart.streaming import accounts, monitors
 from bankmart.streaming.feeds import watch
 from bankmart.streaming.loans import MATCHES, SEEN_DEALS, SEEN_HOLIDAYS, match_deals_and_holidays
 from bankmart.streaming.postings import (
@@ -44,7 +43,7 @@ LIVE_TABLES = (
     DISTINCT_POSTINGS,
     monitors.ARRIVALS,
     monitors.BURSTS,
-    DELIVERED_ACCOUNTS,
+    accounts.DELIVERED_ACCOUNTS,
     SEEN_DEALS,
     SEEN_HOLIDAYS,
     MATCHES,
@@ -86,6 +85,8 @@ ARGUMENTS = {
     "live table": {"type": _one_of(LIVE_TABLES)},
     "keys": {"nargs": "+", "help": "the columns that identify a row"},
     "keep_repeats": {"action": "store_true", "help": "load equal posting lines as separate postings"},
+    "strict": {"action": "store_true", "help": "fail if any file is refused, instead of going on without it"},
+    "inbox": {"help": "a folder into which md_account_d_<number>.csv files keep arriving"},
     "dump": {"help": "a folder of <table>.parquet files to take over"},
     "feed": {"help": "a folder into which Parquet files keep arriving"},
     "holiday_feed": {"help": "the same, for holidays"},
@@ -162,7 +163,12 @@ def stream_bursts(
 
 def stream_accounts(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
     """Upsert the account files in a feed of CSV records."""
-    follow(upsert_arriving_accounts(warehouse, watch(warehouse.spark, feed, tables.DELIVERY.schema), every))
+    follow(accounts.upsert_arriving_accounts(warehouse, watch(warehouse.spark, feed, tables.DELIVERY.schema), every))
+
+
+def stream_account_files(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
+    """Upsert account CSV files as they arrive in a folder."""
+    follow(accounts.upsert_arriving_files(warehouse, inbox, every))
 
 
 def stream_loan_matches(warehouse: Warehouse, feed: str, holiday_feed: str, every: str | None = None) -> None:
@@ -202,6 +208,7 @@ COMMANDS = {
     "stream-arrivals": stream_arrivals,
     "stream-bursts": stream_bursts,
     "stream-accounts": stream_accounts,
+    "stream-account-files": stream_account_files,
     "stream-loan-matches": stream_loan_matches,
     "query": run_query,
     "sql": run_sql,

@@ -23,8 +23,10 @@ def rebuild(warehouse: Warehouse, period: Period, report_dates: Sequence[date] =
         fill_f101(warehouse, report_dates)
 
 
-def close_month(warehouse: Warehouse, location: str, report_date: date, folder: str, rules: Rules = AS_BOOKED) -> str:
+def close_month(
+    warehouse: Warehouse, location: str, report_date: date, folder: str, rules: Rules = AS_BOOKED, strict: bool = False
+) -> str:
     """Load the delivery at ``location``, close the month before ``report_date``, and return the report file's path."""
-    load_detail_layer(warehouse, location)
+    load_detail_layer(warehouse, location, strict=strict)
     rebuild(warehouse, Period.reported_on(report_date), [report_date], rules)
     return export_f101(warehouse, folder, report_date)

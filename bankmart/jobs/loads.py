@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.errors import ConstraintError
 from bankmart.functions.money import or_zero, times, total
 from bankmart.operators.extracts import (
     bind_to_headers,
@@ -60,12 +61,13 @@ def find_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 @contextmanager
 def accepted_files(
-    warehouse: Warehouse, records: DataFrame, table: Table, chosen: Column | None = None
+    warehouse: Warehouse, records: DataFrame, table: Table, chosen: Column | None = None, strict: bool = False
 ) -> Iterator[Accepted]:
     """The files without a fault; their lines are readable until the block ends.
 
     One aggregation decides on all files. The faults of just the refused ones are then listed while the
-    block runs. With ``chosen``, other lines are skipped and only their shape is checked.
+    block runs. With ``chosen``, other lines are skipped and only their shape is checked. With ``strict``,
+    any refused file raises ConstraintError instead.
     """
 
     def parse(bound: DataFrame) -> DataFrame:
@@ -90,6 +92,8 @@ def accepted_files(
         else:
             refused = judged.rows.where("NOT accepted").select("file_no")
             with alongside(warehouse.spark, report_faults):
+                if strict:
+                    raise ConstraintError(f"{table} is left as it was, because some of its files have faults")
                 sound = lookup_join(delivered.where("is_data"), refused, ["file_no"], "anti")
                 yield Accepted(lines_of(sound), **judged.measures)
 
@@ -105,12 +109,12 @@ def upsert_rows(
         warehouse.replace(table, upsert(warehouse.read(table), changes, table.key, sequence, carried))
 
 
-def upsert_files(warehouse: Warehouse, records: DataFrame, table: Table) -> int:
+def upsert_files(warehouse: Warehouse, records: DataFrame, table: Table, strict: bool = False) -> int:
     """Apply the accepted files to a keyed table in their order, in one pass, and return the lines applied.
 
     Repeated lines count once. A column that a file lacks keeps its stored value. Nothing is deleted.
     """
-    with accepted_files(warehouse, records, table) as accepted:
+    with accepted_files(warehouse, records, table, strict=strict) as accepted:
         if accepted.rows:
             upsert_rows(warehouse, table, accepted.lines.select("file_no", "carried", "value.*"), "file_no", "carried")
         else:
@@ -124,13 +128,13 @@ def append_files(warehouse: Warehouse, records: DataFrame, table: Table, chosen:
         return warehouse.append(table, accepted.lines.select("value.*"))
 
 
-def replace_postings(warehouse: Warehouse, records: DataFrame, keep_repeats: bool = False) -> int:
+def replace_postings(warehouse: Warehouse, records: DataFrame, keep_repeats: bool = False, strict: bool = False) -> int:
     """Replace all postings with those of the accepted files, if there is such a file, and return their number.
 
     Lines of equal text count once, also across files, unless ``keep_repeats``. Text is compared before
     typing, so 1.0 and 1.00 stay two postings.
     """
-    with accepted_files(warehouse, records, _POSTING_LINES) as accepted:
+    with accepted_files(warehouse, records, _POSTING_LINES, strict=strict) as accepted:
         if not accepted.files:
             warehouse.create(POSTINGS)
             return 0
@@ -153,20 +157,25 @@ def collapsed_postings(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def load_detail_layer(
-    warehouse: Warehouse, location: str, tables: Sequence[Table] = LEDGER_EXTRACTS, keep_repeats: bool = False
+    warehouse: Warehouse,
+    location: str,
+    tables: Sequence[Table] = LEDGER_EXTRACTS,
+    keep_repeats: bool = False,
+    strict: bool = False,
 ) -> dict[str, int]:
     """Load the ledger files at ``location``, log each table's load, and return the rows loaded per table.
 
     The tables load side by side, and trouble with one does not stop the others. ``keep_repeats`` is for
-    senders whose equal posting lines are separate postings.
+    senders whose equal posting lines are separate postings. With ``strict``, a table with a faulty file
+    takes none of its files and the job fails.
     """
 
     def load(table: Table) -> int:
         done = []
         if table.key:
-            loaded = upsert_files(warehouse, records, table)
+            loaded = upsert_files(warehouse, records, table, strict)
         else:
-            loaded = replace_postings(warehouse, records, keep_repeats)
+            loaded = replace_postings(warehouse, records, keep_repeats, strict)
             done.append(audit.entry(audit.TRUNCATE, table, audit.COMPLETED))
         audit.record(warehouse, *done, audit.entry(audit.UPLOAD, table, audit.COMPLETED, f"{loaded} records"))
         return loaded

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.money import TOTAL, or_zero
 from bankmart.operators.joins import lookup_join
-from bankmart.operators.sizes import measured
 from bankmart.plans.postings import valued_postings
 from bankmart.sources.scratch import materialize
 
@@ -33,25 +32,17 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
             "*", "log1p(abs(debet_rub)) AS size", f"int({slot}) AS slot"
         )
     )
-    habits = materialize(
-        rows.groupBy("debet_account_rk").agg(
-            F.count("*").alias("paid"),
-            F.count("size").alias("sizes"),
-            F.sum("size").alias("size_sum"),
-            F.expr("sum(size * size)").alias("size_squares"),
-            F.expr(f"array({', '.join(f'count_if(slot = {index})' for index in range(TIME_SLOTS))})").alias("slots"),
-            F.count_distinct("credit_account_rk").alias("payees"),
-        )
-    )
+    pair = ["debet_account_rk", "credit_account_rk"]
+    pairs = materialize(rows.groupBy(*pair).agg((F.count("*") - 1).alias("paid_before")))
+    habits = materialize(_habits(rows, pairs))
     mean, mean_square, *slots = habits.selectExpr(
         "coalesce(try_divide(sum(size_sum), sum(sizes)), 0)",
         "coalesce(try_divide(sum(size_squares), sum(sizes)), 0)",
         *(f"coalesce(sum(slots[{index}]), 0) + 1" for index in range(TIME_SLOTS)),
     ).first()
 
-    pair = ["debet_account_rk", "credit_account_rk"]
-    repeated_pairs = measured(rows.groupBy(*pair).agg((F.count("*") - 1).alias("paid_before")).where("paid_before > 0"))
-    compared = lookup_join(lookup_join(rows, repeated_pairs, pair), habits, ["debet_account_rk"], key_source=rows)
+    with_payee = lookup_join(rows, pairs.where("paid_before > 0"), pair)
+    compared = lookup_join(with_payee, habits, ["debet_account_rk"], key_source=rows)
     return compared.select(
         *postings.columns,
         F.col("debet_rub").cast(TOTAL).alias("value_rub"),
@@ -61,6 +52,19 @@ def anomaly_scores(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     ).withColumn("anomaly_score", F.expr("amount_score + timing_score + counterparty_score"))
 
 
+def _habits(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per paying account, the counts and sums from which any one posting can be taken out again."""
+    payees = pairs.groupBy("debet_account_rk").agg(F.count("*").alias("payees"))
+    sums = rows.groupBy("debet_account_rk").agg(
+        F.count("*").alias("paid"),
+        F.count("size").alias("sizes"),
+        F.sum("size").alias("size_sum"),
+        F.expr("sum(size * size)").alias("size_squares"),
+        F.expr(f"array({', '.join(f'count_if(slot = {index})' for index in range(TIME_SLOTS))})").alias("slots"),
+    )
+    return sums.join(payees, "debet_account_rk")
+
+
 def _amount_surprise(bank_mean: float, bank_variance: float) -> Column:
     """Under a Student-t with four degrees of freedom on the log amount, so that one score cannot drown the others."""
     size = F.col("size")

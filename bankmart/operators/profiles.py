@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def key_profile(rows: DataFrame, key: str, version: str, min_rows: int = 1) -> DataFrame:
-    """Rows and distinct non-null keys per version. Too few show a missing load, a gap between them duplicates."""
-    counts = rows.groupBy(version).agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count"))
+    """Rows and distinct non-null keys per version. Too few show a missing load, a gap between them duplicates.
+
+    A row with a ``copies`` column stands for that many.
+    """
+    size = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    counts = rows.groupBy(version).agg(size.alias("row_count"), F.count_distinct(key).alias("key_count"))
     return counts.where(F.col("row_count") >= min_rows)
 
 

@@ -10,8 +10,9 @@ from bankmart.operators import temporal
 from bankmart.operators.duplicates import duplicated_entities, first_per_key
 from bankmart.operators.joins import lookup_join, multiplying_join
 from bankmart.operators.merge import labelled_union
+from bankmart.operators.ordering import count_copies
 from bankmart.operators.profiles import key_profile
-from bankmart.sources.scratch import materialize
+from bankmart.operators.sizes import measured
 from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS, STAGED_PRODUCTS
 
 VERSION = "effective_from_date"
@@ -50,14 +51,42 @@ def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame
     return with_products(with_holidays(deals, holidays), products, deals)
 
 
+def counted_mart_rows(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
+    """The deal and version date of the rows of ``loan_holiday_info``, with their number of ``copies``.
+
+    Counts are multiplied instead of rows, so this stays cheap for the very tables that would swell the mart.
+    """
+    product_keys = (*PRODUCT_VERSION, "deal_name")
+    partners = {
+        "holidays": (holidays, DEAL_VERSION),
+        "products": (products.withColumnRenamed("product_name", "deal_name"), product_keys),
+    }
+    rows = deals.select("deal_rk", *product_keys)
+    for name, (table, keys) in partners.items():
+        counts = count_copies(table.select(*keys)).withColumnRenamed("copies", name)
+        rows = lookup_join(rows, counts, keys, key_source=deals)
+    return rows.selectExpr(
+        "deal_rk",
+        f"IF(holidays IS NULL, NULL, {VERSION}) AS {VERSION}",
+        "coalesce(holidays, 1) * coalesce(products, 1) AS copies",
+    )
+
+
 def duplicated_deals(mart: DataFrame) -> DataFrame:
     """All mart rows of the deals that have two rows for one holiday version, or two without a holiday."""
     return duplicated_entities(mart, "deal_rk", VERSION)
 
 
 def fanout(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
-    """``duplicated_deals`` of the mart that these tables would give, without its account column."""
-    return duplicated_deals(materialize(loan_holiday_info(deals, holidays, products).drop("account_rk")))
+    """``duplicated_deals`` of the mart that these tables would give, without its account column.
+
+    The deals are picked by counting, and only their mart rows are built.
+    """
+    counted = counted_mart_rows(deals.where("deal_rk IS NOT NULL"), holidays, products)
+    sizes = counted.groupBy(*DEAL_VERSION).agg(F.sum("copies").alias("copies"))
+    duplicated = measured(sizes.where("copies > 1").select("deal_rk").distinct())
+    affected = measured(lookup_join(deals, duplicated, ["deal_rk"], "semi"))
+    return loan_holiday_info(affected, holidays, products).drop("account_rk")
 
 
 def version_profile(

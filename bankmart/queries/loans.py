@@ -74,7 +74,7 @@ def loan_mart_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct keys per version date in each loan table and the mart."""
     *sources, staged = read(spark, data_dir, DEALS, HOLIDAYS, PRODUCTS, STAGED_PRODUCTS)
-    return loan_mart.version_profile(*sources, staged, loan_mart.loan_holiday_info(*sources))
+    return loan_mart.version_profile(*sources, staged, loan_mart.counted_mart_rows(*sources))
 
 
 def loan_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,9 +76,10 @@ def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Give a finished file or folder its public name in one step, so that readers never see half of it."""
     filesystem, source = locate(spark, finished)
     _, destination = locate(spark, target)
-    if _without_checksums(filesystem).rename(source, destination):
-        return
     # Unlike a local disk, cluster file systems replace an existing file only when asked to.
+    is_plain_rename = filesystem.getScheme() == "file" or not filesystem.exists(destination)
+    if is_plain_rename and _without_checksums(filesystem).rename(source, destination):
+        return
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE

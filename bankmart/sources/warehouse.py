@@ -6,6 +6,7 @@ Each table has one writer at a time. Every write can be repeated after a stop, e
 from __future__ import annotations
 
 import logging
+import secrets
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping
@@ -212,6 +213,9 @@ class Warehouse:
         writer = rows.observe(observation, *measures).write.partitionBy(*table.partition_by)
         if overwrite:
             writer = writer.option("partitionOverwriteMode", overwrite)
+        else:
+            # Under the usual attempt number, Hadoop would also commit the files that a killed append has left.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path(table), mode="overwrite" if overwrite else "append")
         if is_new:
             files.write_text(self.spark, self._schema_note(table), table.schema.toDDL())

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.jobs.loads import accepted_files, upsert_rows
+from bankmart.sources.deliveries import read_csv_records
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming.sinks import batch_table, read_batches, start_stream, write_batch
 from bankmart.tables import ACCOUNTS, ID, Field
 
 DELIVERED_ACCOUNTS = batch_table("delivered_account", (*ACCOUNTS.fields, Field("file_no", ID)))
+FILES_PER_BATCH = 1_000
 
 
 def upsert_arriving_accounts(warehouse: Warehouse, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -19,14 +24,39 @@ def upsert_arriving_accounts(warehouse: Warehouse, records: DataFrame, every: st
     Accepted lines are kept with their file's number, and each key takes its highest one. A file that
     arrives after a newer one therefore cannot overwrite it.
     """
+    return start_stream(warehouse, ACCOUNTS.name, records, partial(_load_batch, warehouse), every=every)
+
+
+def upsert_arriving_files(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
+    """``upsert_arriving_accounts`` for CSV files that are moved into ``inbox`` once they are complete.
+
+    They are named ``md_account_d_<number>.csv``; a date or any other rising digits will do as the number.
+    A warehouse takes its accounts from one of the two streams, not from both.
+    """
+    spark = warehouse.spark
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with accepted_files(warehouse, batch, ACCOUNTS) as accepted:
-            if not accepted.rows:
-                return
-            arrived = accepted.lines.select("value.*", "file_no").distinct()
-            write_batch(warehouse, DELIVERED_ACCOUNTS, arrived, batch_id)
-            rivals = read_batches(warehouse, DELIVERED_ACCOUNTS).join(arrived, list(ACCOUNTS.key), "semi")
-            upsert_rows(warehouse, ACCOUNTS, rivals, sequence="file_no")
-
-    return start_stream(warehouse, ACCOUNTS.name, records, load, every=every)
+        if paths := [row.path for row in batch.collect()]:
+            number = F.regexp_replace("file_name", "[^0-9]", "").cast(ID)
+            labels = {"file_no": number, "target_table": F.lit(ACCOUNTS.name)}
+            _load_batch(warehouse, read_csv_records(spark, paths).withColumns(labels), batch_id)
+
+    # The stream carries only the files' names, so that their content is read in splits like any delivery.
+    names = spark.readStream.load(
+        inbox,
+        "binaryFile",
+        "path string, modificationTime timestamp, length long, content binary",
+        pathGlobFilter=f"{ACCOUNTS.name}_[0-9]*.csv",
+        maxFilesPerTrigger=FILES_PER_BATCH,
+    ).select("path")
+    return start_stream(warehouse, ACCOUNTS.name, names, load, every=every)
+
+
+def _load_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
+    with accepted_files(warehouse, records, ACCOUNTS) as accepted:
+        if not accepted.rows:
+            return
+        arrived = accepted.lines.select("value.*", "file_no").distinct()
+        write_batch(warehouse, DELIVERED_ACCOUNTS, arrived, batch_id)
+        rivals = read_batches(warehouse, DELIVERED_ACCOUNTS).join(arrived, list(ACCOUNTS.key), "semi")
+        upsert_rows(warehouse, ACCOUNTS, rivals, sequence="file_no")

@@ -97,10 +97,10 @@ def test_one_failing_table_does_not_stop_the_others(warehouse, tmp_path, monkeyp
     (tmp_path / "md_currency_d.csv").write_text("currency_rk;data_actual_date\n1;2018-01-01\n")
     real_upsert = loads.upsert_files
 
-    def upsert_unless_rates(warehouse, records, table):
+    def upsert_unless_rates(warehouse, records, table, strict):
         if table is RATES:
             raise OSError("made-up failure")
-        return real_upsert(warehouse, records, table)
+        return real_upsert(warehouse, records, table, strict)
 
     monkeypatch.setattr(loads, "upsert_files", upsert_unless_rates)
     with pytest.raises(OSError, match="made-up"):
@@ -109,6 +109,16 @@ def test_one_failing_table_does_not_stop_the_others(warehouse, tmp_path, monkeyp
     assert bag(completed) == bag([("md_currency_d", "1 records")])
 
 
+def test_a_strict_load_keeps_the_postings_if_one_piece_of_the_extract_is_faulty(bank, tmp_path):
+    for number, amount in enumerate((1, -1)):
+        (tmp_path / f"ft_posting_f_{number}.csv").write_text(f"{POSTING_HEADER}\n2018-01-02;1;2;{amount}\n")
+    with pytest.raises(ConstraintError, match="ft_posting_f is left as it was"):
+        loads.load_detail_layer(bank, str(tmp_path), [POSTING_EXTRACT], strict=True)
+    assert bank.read(POSTING_EXTRACT).count() == 5
+    assert bag(bank.findings("refused_files/ft_posting_f").select("file_no", "rule")) == bag([(2, "range")])
+    assert bank.read(AUDIT_LOG).where("status = 'COMPLETED'").isEmpty()
+
+
 def test_setup_creates_each_table_once(spark, warehouse):
     warehouse.create(RATES, frame(spark, RATES, [(jan(1), None, 1, 2)]))
     assert setup.set_up(warehouse) == [table for table in ALL_TABLES if table is not RATES]

@@ -9,6 +9,7 @@ from bankmart.errors import ConstraintError
 from bankmart.jobs import close, reports
 from bankmart.periods import Period
 from bankmart.session import settings_for
+from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import BALANCES, CHART, F101, F101_COPY, POSTINGS
 from tests import small_bank
 from tests.helpers import bag, frame, jan
@@ -53,6 +54,15 @@ def test_a_second_chart_row_is_reported_and_refused_by_a_strict_run(spark, bank)
     assert bag(bank.findings(f"clashing_keys/{F101.name}").select("ledger_account")) == bag([("30102",)] * 2)
 
 
+def test_nothing_depends_on_the_warehouse_being_on_a_local_disk(spark, bank, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bank.link./shared", tmp_path.as_uri())
+    remote = Warehouse(spark, "viewfs://bank/shared/warehouse", bank.base)
+    close.rebuild(remote, JANUARY, [REPORT_DATE])
+    for _ in range(2):
+        reports.import_f101(remote, reports.export_f101(remote, "viewfs://bank/shared/out"))
+    assert bag(remote.read(F101_COPY)) == bag(small_bank.REPORT)
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, bank):
     bank.append(POSTINGS, frame(spark, POSTINGS, [(jan(9), 2, 1, "9" * 15, 1)]))
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from bankmart.operators import ordering
 from bankmart.operators.joins import lookup_join, multiplying_join, narrowed
 from bankmart.operators.merge import upsert
+from bankmart.operators.profiles import key_profile
 from bankmart.periods import Period
 from bankmart.plans import balances, loan_mart, turnover
 from bankmart.plans.dimensions import account_history
 from bankmart.queries.defaults import JANUARY, read
 from bankmart.session import settings_for
 from bankmart.sources.scratch import materialize
-from bankmart.tables import ACCOUNTS, BALANCES, DEALS, POSTINGS, RATES, TURNOVER
+from bankmart.tables import ACCOUNTS, BALANCES, DEALS, HOLIDAYS, POSTINGS, PRODUCTS, RATES, TURNOVER
 from tests.helpers import bag, frame, plan_of
 
 ROWS = 90_000
@@ -153,3 +154,16 @@ def test_balances_shuffle_only_by_account_and_never_the_idle_days(spark, data_di
 def test_rival_deal_rows_are_cut_down_before_the_shuffle(spark, data_dir):
     plan = plan_of(loan_mart.deal_versions(*read(spark, data_dir, DEALS)))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
+
+
+def test_the_mart_of_a_heavily_repeated_deal_is_profiled_without_building_it(spark):
+    def copies(table, **values) -> DataFrame:
+        row = frame(spark, table, [{"effective_from_date": JANUARY.first, **values}])
+        return row.withColumn("copy", F.expr("explode(sequence(1, 20000))")).drop("copy")
+
+    counted = loan_mart.counted_mart_rows(
+        copies(DEALS, deal_rk=1, product_rk=2, deal_name="Auto"),
+        copies(HOLIDAYS, deal_rk=1),
+        copies(PRODUCTS, product_rk=2, product_name="Auto"),
+    )
+    assert bag(key_profile(counted, "deal_rk", loan_mart.VERSION)) == bag([(JANUARY.first, 20_000**3, 1)])

@@ -1,3 +1,5 @@
+"""The streaming jobs. All feeds and files, the faulty ones too, are made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
@@ -146,6 +148,18 @@ def test_an_older_account_file_never_overwrites_a_newer_one(spark, warehouse, tm
     assert bag(warehouse.findings("refused_files/md_account_d").select("file_no", "rule")) == bag([(3, "length")])
 
 
+def test_csv_files_in_a_watched_folder_count_by_their_number_and_not_their_arrival(warehouse, tmp_path):
+    inbox = tmp_path / "in box 100%"
+    inbox.mkdir()
+    for name, number in [("10", "newer"), ("9", "older"), ("notes", "ignored"), ("11", "too long" * 3)]:
+        lines = [";".join(ACCOUNTS.columns), f"2018-01-01;2018-01-31;1;{number};А;1;810"]
+        (inbox / f"md_account_d_{name}.csv").write_text("\r\n".join(lines), encoding="utf-8")
+        follow(accounts.upsert_arriving_files(warehouse, str(inbox)))
+    assert bag(warehouse.read(ACCOUNTS).select("account_number")) == bag([("newer",)])
+    judged = warehouse.findings("file_verdicts/md_account_d").select("file_no", "accepted")
+    assert bag(judged) == bag([(10, True), (9, True), (11, False)])
+
+
 def test_deals_and_holidays_match_once_whichever_comes_first(spark, warehouse, tmp_path, monkeypatch):
     def versions(*keys: int | None) -> list[dict]:
         return [{"deal_rk": key, "effective_from_date": date(2023, 1, 1)} for key in keys]

@@ -67,6 +67,14 @@ def test_a_refill_leaves_only_the_new_days_and_a_failed_one_only_the_old(spark,
     assert bag(filled.read(SNAPSHOTS)) == bag(new_rows)
 
 
+def test_an_append_does_not_pick_up_the_files_of_a_killed_one(spark, warehouse):
+    warehouse.create(PRODUCTS, frame(spark, PRODUCTS, [(1,)]))
+    left_behind = f"{warehouse.path(PRODUCTS)}/_temporary/0/task_202301010000_0001_m_000000"
+    frame(spark, PRODUCTS, [(2,)]).write.parquet(left_behind)
+    warehouse.append(PRODUCTS, frame(spark, PRODUCTS, [(3,)]))
+    assert bag(warehouse.read(PRODUCTS).select("product_rk")) == bag([(1,), (3,)])
+
+
 def test_reading_some_days_lists_only_their_files(filled):
     rows = filled.read(SNAPSHOTS, [jan(2), jan(9)])
     assert bag(rows) == bag(ROWS[1:2])
