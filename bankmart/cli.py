@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from bankmart import tables
 from bankmart.errors import BankmartError
-from bankmart.jobs import close, loads, loans, marts, reports, setup, upkeep
+from bankmart.jobs import close, loads, loans, marts, reports, screening, setup, upkeep
 from bankmart.jobs.marts import Rules
 from bankmart.periods import Period, parse_date
 from bankmart.queries.index import all_queries
@@ -107,7 +107,7 @@ def set_up(warehouse: Warehouse, dump: str | None = None) -> DataFrame:
 
 def check_files(warehouse: Warehouse, location: str) -> DataFrame:
     """List every fault in a folder of delivered files without loading anything."""
-    return loads.find_faults(read_delivery(warehouse.spark, location, tables.ALL_EXTRACTS), tables.ALL_EXTRACTS)
+    return screening.find_faults(read_delivery(warehouse.spark, location, tables.ALL_EXTRACTS), tables.ALL_EXTRACTS)
 
 
 def run_query(warehouse: Warehouse, name: str) -> DataFrame:
@@ -117,7 +117,8 @@ def run_query(warehouse: Warehouse, name: str) -> DataFrame:
 
 def run_sql(warehouse: Warehouse, statement: str, prefix: str = "") -> DataFrame:
     """Run a SELECT statement on the stored tables."""
-    setup.register_tables(warehouse, prefix)
+    if any(f"{table.layer}." in statement.lower() for table in tables.ALL_TABLES):
+        setup.register_tables(warehouse, prefix)
     setup.register_views(warehouse)
     return warehouse.spark.sql(statement)
 

@@ -1,39 +1,25 @@
 """Loading delivered CSV files into stored tables.
 
-Every load validates first, and saves each file's verdict and counts under ``findings/file_verdicts/<table>``.
-A file with any fault is refused whole and its faults are saved under ``findings/refused_files/<table>``;
-the other files still load. ``records`` comes from ``sources.deliveries.read_delivery``.
+Every load first passes its files through ``screening``; a refused file does not stop the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.errors import ConstraintError
-from bankmart.functions.money import or_zero, times, total
-from bankmart.operators.extracts import (
-    bind_to_headers,
-    only_chosen,
-    parse_bound,
-    parse_lines,
-    typed_columns,
-    verdicts,
-    violations,
-)
-from bankmart.operators.joins import lookup_join
-from bankmart.operators.merge import union_all, upsert
+from bankmart.functions.money import times, total
+from bankmart.jobs.screening import accepted_files
+from bankmart.operators.extracts import typed_columns
+from bankmart.operators.merge import upsert
 from bankmart.operators.ordering import count_copies
-from bankmart.session import alongside, run_together
+from bankmart.session import run_together
 from bankmart.sources import audit
 from bankmart.sources.deliveries import read_delivery
-from bankmart.sources.scratch import ScratchFolder, materialize
 from bankmart.sources.warehouse import Warehouse
 from bankmart.tables import LEDGER_EXTRACTS, LEDGER_FILE, POSTING_EXTRACT, POSTINGS, Table
 
@@ -41,63 +27,6 @@ from bankmart.tables import LEDGER_EXTRACTS, LEDGER_FILE, POSTING_EXTRACT, POSTI
 _POSTING_LINES = replace(POSTING_EXTRACT, file_format=replace(LEDGER_FILE, drop_repeats=False))
 
 
-class Accepted(NamedTuple):
-    """The parsed data ``lines`` of the sound ``files``, and how many ``rows`` they hold without each file's repeats."""
-
-    lines: DataFrame
-    files: int
-    rows: int
-
-
-def find_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Every fault in the files for ``tables``, without loading anything."""
-
-    def check(table: Table) -> DataFrame:
-        lines = parse_lines(records, table)
-        return violations(materialize(lines) if table.key else lines, table)
-
-    return union_all(run_together(records.sparkSession, *(partial(check, table) for table in tables)))
-
-
-@contextmanager
-def accepted_files(
-    warehouse: Warehouse, records: DataFrame, table: Table, chosen: Column | None = None, strict: bool = False
-) -> Iterator[Accepted]:
-    """The files without a fault; their lines are readable until the block ends.
-
-    One aggregation decides on all files. The faults of just the refused ones are then listed while the
-    block runs. With ``chosen``, other lines are skipped and only their shape is checked. With ``strict``,
-    any refused file raises ConstraintError instead.
-    """
-
-    def parse(bound: DataFrame) -> DataFrame:
-        lines = parse_bound(bound, table)
-        return lines if chosen is None else only_chosen(lines, chosen)
-
-    def lines_of(rows: DataFrame) -> DataFrame:
-        return rows if table.key else parse(rows)
-
-    def report_faults() -> None:
-        faults = violations(lines_of(lookup_join(delivered, refused, ["file_no"], "semi")), table)
-        warehouse.report(f"refused_files/{table.name}", faults)
-
-    with ScratchFolder(warehouse.spark) as scratch:
-        # Key checks read lines several times. Tables without a key are the large ones, cheaper to parse again.
-        bound = bind_to_headers(records, table)
-        delivered = scratch.store(parse(bound)) if table.key else bound
-        totals = {"files": F.count_if("accepted"), "rows": or_zero(F.sum("rows_kept"))}
-        judged = warehouse.note(f"file_verdicts/{table.name}", verdicts(lines_of(delivered), table), **totals)
-        if judged.measures["files"] == judged.size:
-            yield Accepted(lines_of(delivered.where("is_data")), **judged.measures)
-        else:
-            refused = judged.rows.where("NOT accepted").select("file_no")
-            with alongside(warehouse.spark, report_faults):
-                if strict:
-                    raise ConstraintError(f"{table} is left as it was, because some of its files have faults")
-                sound = lookup_join(delivered.where("is_data"), refused, ["file_no"], "anti")
-                yield Accepted(lines_of(sound), **judged.measures)
-
-
 def upsert_rows(
     warehouse: Warehouse, table: Table, changes: DataFrame, sequence: str | None = None, carried: str | None = None
 ) -> None:

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from bankmart.jobs.loads import accepted_files, append_files
+from bankmart.jobs.loads import append_files
+from bankmart.jobs.screening import accepted_files
 from bankmart.operators.duplicates import first_per_key
 from bankmart.operators.extracts import text_of
 from bankmart.plans import loan_mart

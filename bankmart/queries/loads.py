@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import tables
-from bankmart.jobs import loads, setup
+from bankmart.jobs import loads, screening, setup
 from bankmart.operators.extracts import parse_lines, verdicts
 from bankmart.operators.merge import union_all
 from bankmart.queries.defaults import trial_warehouse
@@ -24,7 +24,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault in the delivered files by file, line, column and rule, for their senders to fix."""
-    return loads.find_faults(read_delivery(spark, data_dir, tables.ALL_EXTRACTS), tables.ALL_EXTRACTS)
+    return screening.find_faults(read_delivery(spark, data_dir, tables.ALL_EXTRACTS), tables.ALL_EXTRACTS)
 
 
 def extract_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

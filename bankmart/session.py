@@ -29,6 +29,19 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Batch work wants throughput rather than short pauses, and Spark's generated code compiled soon.
+LOCAL_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=12",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:CICompilerCount=8",
+    # Keeps Java's warnings, such as that of missing huge pages, out of a command's results.
+    "-Xlog:disable",
+    "-Xlog:all=warning:stderr",
+)
+
 # On one machine, small tables are common and listing a folder is cheaper than starting a job for it.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -38,11 +51,7 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "4g",
-    # Batch work wants throughput rather than short pauses, and Spark's generated code compiled soon.
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
-        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:CICompilerCount=8"
-    ),
+    "spark.driver.extraJavaOptions": " ".join(LOCAL_JAVA_OPTIONS),
 }
 
 MAX_STEPS_AT_ONCE = 16

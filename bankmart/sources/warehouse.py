@@ -162,8 +162,8 @@ class Warehouse:
         """
         self._take_over_base(table)
         folders = {_partition_folder(table, values) for values in slices}
-        regroup = not grouped and len(folders) != 1
-        return self._swap_partitions(table, rows, folders and folders & self._stored_partitions(table), regroup)
+        outdated = folders & self._stored_partitions(table) if folders else set()
+        return self._swap_partitions(table, rows, outdated, regroup=not grouped and len(folders) != 1)
 
     def refill(self, table: Table, rows: DataFrame) -> int:
         """``replace_slices`` for all partitions: a full refresh that writes a large table only once."""
@@ -208,7 +208,8 @@ class Warehouse:
         if table.partition_by:
             # Few files per day, while the adaptive planner still splits a heavy day over many tasks.
             rows = rows.hint("rebalance", *table.partition_by) if regroup else rows
-            measures.append(F.expr(f"collect_set(struct({', '.join(table.partition_by)})) AS partitions"))
+            names, as_text = ", ".join(table.partition_by), ", ".join(f"{name} STRING" for name in table.partition_by)
+            measures.append(F.expr(f"CAST(collect_set(struct({names})) AS ARRAY<STRUCT<{as_text}>>) AS partitions"))
         observation = Observation()
         writer = rows.observe(observation, *measures).write.partitionBy(*table.partition_by)
         if overwrite:

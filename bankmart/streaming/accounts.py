@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.jobs.loads import accepted_files, upsert_rows
+from bankmart.jobs.loads import upsert_rows
+from bankmart.jobs.screening import accepted_files
 from bankmart.sources.deliveries import read_csv_records
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming.sinks import batch_table, read_batches, start_stream, write_batch

@@ -96,7 +96,8 @@ def store_without_copies(warehouse: Warehouse, postings: DataFrame, every: str |
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        known = read_batches(warehouse, DISTINCT_POSTINGS, before=batch_id, days=booking_days(batch))
+        stored = read_batches(warehouse, DISTINCT_POSTINGS, before=batch_id, days=booking_days(batch))
+        known = narrowed(stored, batch, ["oper_date", "credit_account_rk", "debet_account_rk"])
         both = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         first_seen = both.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
         write_batch(warehouse, DISTINCT_POSTINGS, first_seen, batch_id)

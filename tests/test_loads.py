@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bankmart.errors import ConstraintError
-from bankmart.jobs import loads, setup
+from bankmart.jobs import loads, screening, setup
 from bankmart.operators.merge import upsert
 from bankmart.queries import loads as queries
 from bankmart.queries.loads_sql import EXTRACT_FILE_VERDICTS, LOAD_POSTINGS
@@ -72,7 +72,7 @@ def test_postings_stay_unless_some_file_is_accepted(spark, bank):
 
 def test_refused_posting_files_are_dropped_before_their_lines_are_parsed_again(spark, warehouse):
     files = delivery(POSTING_EXTRACT, [POSTING_HEADER, "2018-01-02;1;2;-1"], [POSTING_HEADER, "2018-01-02;1;2;1"])
-    with loads.accepted_files(warehouse, frame(spark, DELIVERY, files), POSTING_EXTRACT) as accepted:
+    with screening.accepted_files(warehouse, frame(spark, DELIVERY, files), POSTING_EXTRACT) as accepted:
         assert (accepted.files, accepted.rows) == (1, 1)
         assert plan_of(accepted.lines).index("AS fields") < plan_of(accepted.lines).index("LeftAnti")
 
