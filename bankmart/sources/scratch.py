@@ -55,7 +55,7 @@ class ScratchFolder:
         self.path = f"{parent or _scope.get() or shared_folder(spark)}/bankmart-{uuid.uuid4().hex}"
         self._filesystem, self._location = files.locate(spark, self.path)
         self._filesystem.mkdirs(self._location)
-        if not durable and not _scope.get():
+        if not durable and (parent or not _scope.get()):
             self._filesystem.deleteOnExit(self._location)
 
     def __enter__(self) -> ScratchFolder:
