@@ -51,7 +51,7 @@ def map_batches(
 def map_values(
     spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Column:
-    """A column computed by ``function`` from slices of ``values``, which are strings, bytes or lists."""
+    """A column computed by ``function`` from slices of ``values``, which must have ``sizes_of``."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
@@ -63,7 +63,9 @@ def map_values(
 
 
 def sizes_of(values: pa.Array) -> np.ndarray:
-    """The bytes of each string, or the items of each list; 0 for null."""
+    """The bytes of each string or the items of each list, and 0 for null. A struct counts by its first field."""
+    if pa.types.is_struct(values.type):
+        return sizes_of(values.field(0))
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     return lengths.fill_null(0).to_numpy().astype(np.int64)
@@ -78,10 +80,10 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         first = end
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut into ``slices`` by the size of ``column``."""
     for batch in batches:
-        yield from (batch[rows] for rows in slices(sizes_of(batch[column])))
+        yield from (batch[rows] for rows in slices(sizes_of(batch[column]), limit))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

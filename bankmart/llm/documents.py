@@ -17,7 +17,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     """
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-        F.hash(F.coalesce("text", F.lit(""))).alias("variant"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("variant"),
         "doc_id",
         "text",
         F.struct("*").alias("row"),
