@@ -10,14 +10,20 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.errors import BankmartError
-from bankmart.llm import bpe, html_text, warc
+from bankmart.llm import bpe, decontamination, html_text, repeats, simhash, warc
+from bankmart.llm.expressions import bytes_of
+from bankmart.llm.language_model import LanguageModel
+from bankmart.llm.toxicity import ToxicityModel
 from bankmart.sources.scratch import ScratchFolder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+# The number of folds, and the one that each model never learns from.
+LANGUAGE_MODEL_SPLIT = 7, 2
+TOXICITY_SPLIT = 5, 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,12 +37,27 @@ def standard_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(Path(folder, VOCABULARY_FILE))
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: a fixed split by the CRC-32 of its id as text."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out(*TOXICITY_SPLIT))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, with its layout."""
     pages = html_text.extract_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash over three-word shingles, and its group of fingerprints linked within two bits."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list what the verifying reader finds in the files."""
     folder = ScratchFolder(spark).path
@@ -51,6 +72,49 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the language model on six sevenths of the documents and score all, beside a unigram model."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(*LANGUAGE_MODEL_SPLIT)
+    model = LanguageModel.fit(docs.where(~is_held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity classifier on four fifths of the labels and score all documents."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(*TOXICITY_SPLIT)
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir))
+    return model.score(docs, output="score").select(
+        "doc_id", is_held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier in the corpus."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 100).select(
+        "doc_id",
+        F.length(bytes_of("text")).cast("long").alias("n_bytes"),
+        F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode its ids again."""
     tokenizer = standard_tokenizer()
