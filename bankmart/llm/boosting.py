@@ -11,7 +11,9 @@ TREES = 40
 DEPTH = 3
 BINS = 32
 LEARNING_RATE = 0.25
-LEAF_PENALTY = 2.0
+LEAF_PENALTY = 1.0
+# The best of some hundred cuts gains nearly this much by chance alone, so a level that gains less is not split.
+MIN_GAIN = 9.0
 
 
 class Tree(NamedTuple):
@@ -64,6 +66,7 @@ def boost(features: np.ndarray, labels: np.ndarray) -> list[Tree]:
         leaf, questions = np.zeros(len(labels), np.int64), []
         for level in range(DEPTH):
             gains = np.stack([_gains(leaf * BINS + bins, slopes, 1 << level) for bins in binned])
+            gains[:, -1] += MIN_GAIN
             feature, cut = np.unravel_index(gains.argmax(), gains.shape)
             questions.append((int(feature), float(thresholds[feature][cut])))
             leaf = 2 * leaf + (binned[feature] > cut)
@@ -101,7 +104,7 @@ def _thresholds(column: np.ndarray) -> np.ndarray:
 
 
 def _gains(cells: np.ndarray, slopes: tuple[np.ndarray, np.ndarray], leaves: int) -> np.ndarray:
-    """How well each cut of one feature does when it splits all leaves."""
+    """How well each cut of one feature does when it splits all leaves. The last cut splits nothing."""
     gradient, curvature = (np.bincount(cells, slope, leaves * BINS).reshape(leaves, BINS).cumsum(1) for slope in slopes)
     left = gradient**2 / (curvature + LEAF_PENALTY)
     right = (gradient[:, -1:] - gradient) ** 2 / (curvature[:, -1:] - curvature + LEAF_PENALTY)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bankmart.llm.batches import map_batches, map_values, sliced, split_words
 from bankmart.llm.boosting import CalibratedTrees
 from bankmart.llm.expressions import let, text_of
-from bankmart.llm.toxicity_features import EVIDENCE_LEVELS, LISTED_TERMS, Lexicon, Spellings, features
+from bankmart.llm.toxicity_features import EVIDENCE_LEVELS, LISTED_TERMS, Lexicon, Spellings, features, has_any, terms_of
 from bankmart.operators.ordering import top_per_key
 from bankmart.session import freeing_shuffles
 from bankmart.sources.scratch import ScratchFolder
@@ -27,9 +27,11 @@ from bankmart.sources.scratch import ScratchFolder
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 50_000
 FOLDS = 5
-# A learned term must close this much of the gap between the usual share of toxic texts and all of them.
+# A learned term must close this much of the gap between the usual share of uses in toxic texts and all of them.
 MIN_PURITY = 0.6
 
+_COUNTERS = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -55,7 +57,7 @@ class ToxicityModel:
         spark = docs.sparkSession
         with freeing_shuffles(spark), ScratchFolder(spark) as scratch:
             examples = scratch.store(_examples(docs, labels, max_examples))
-            lexicon = Lexicon(list(listed_terms), *_learn_terms(examples, max_terms))
+            lexicon = Lexicon(list(listed_terms), *_learn_terms(_unexplained(examples, listed_terms), max_terms))
             task = partial(_describe, lexicon=lexicon)
             table = map_batches(examples, task, "family long, toxic int, fold int, features array<float>").toArrow()
         table = table.sort_by([("family", "ascending"), ("toxic", "ascending")])
@@ -106,13 +108,19 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
+def _unexplained(examples: DataFrame, listed_terms: Sequence[str]) -> DataFrame:
+    """Without the toxic texts that have a listed word, since those say little about their other words."""
+    has_listed = map_values(examples.sparkSession, F.col("text"), partial(has_any, terms=listed_terms), "boolean")
+    return examples.where("toxic = 0").union(examples.where("toxic = 1").where(~has_listed))
+
+
 def _learn_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
     """The terms that mark toxic texts, and their evidence without each fold in turn and then with all."""
     sizes = np.zeros((FOLDS + 1, 2))
-    for fold, toxic, size in examples.groupBy("fold", "toxic").count().collect():
+    distinct_words = F.size(F.array_distinct(F.split("text", r"\s+")))
+    for fold, toxic, size in examples.groupBy("fold", "toxic").agg(F.sum(distinct_words)).collect():
         sizes[fold, toxic] = size
-    counters = [f"{label}_{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
-    counts = map_batches(examples, _count_terms, ", ".join(["term string", *(f"{name} long" for name in counters)]))
+    counts = map_batches(examples, _count_terms, ", ".join(["term string", *(f"{name} long" for name in _COUNTERS)]))
     views = []
     for view, (clean, toxic) in enumerate(sizes.sum(axis=0) - sizes):
         seen = [sum(F.sum(f"{label}_{fold}") for fold in range(FOLDS) if fold != view) for label in ("clean", "toxic")]
@@ -130,23 +138,24 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndar
 
 
 def _evidence(clean: Column, toxic: Column, usual_share: float) -> Column:
-    """The log-likelihood ratio of a term's own share of toxic texts against the usual one; 0 if it is too low."""
+    """The log-likelihood ratio of a term's share of uses in toxic texts against the usual one; 0 if it is too low."""
     share = F.try_divide(toxic, clean + toxic)
     ratio = toxic * F.log(share / usual_share) + F.coalesce(clean * F.log((1 - share) / (1 - usual_share)), F.lit(0.0))
     return F.when(share >= usual_share + MIN_PURITY * (1 - usual_share), ratio).otherwise(0.0)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a batch, the number of texts that have it, by fold and label."""
+    """Each term's uses in a batch, by fold and label. A word that a text repeats is one use."""
     for batch in sliced(batches, "text"):
         words, counters = split_words(batch["text"]), 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        for terms in Spellings.of(words.distinct).terms():
+        plain = Spellings.of(words.distinct).plain.dictionary_encode()
+        pairs = np.sort(words.rows << 32 | plain.indices.to_numpy()[words.codes])
+        rows, used = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+        for terms in terms_of(plain.dictionary):
             encoded = terms.dictionary_encode()
-            codes, size = encoded.indices.fill_null(-1).to_numpy()[words.codes], len(encoded.dictionary)
-            pairs = np.sort((words.rows * size + codes)[codes >= 0])
-            rows, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
-            counts = np.bincount(counters[rows] * size + codes, minlength=2 * FOLDS * size).reshape(2 * FOLDS, size)
-            yield pa.record_batch([encoded.dictionary, *counts], ["term", *map(str, range(2 * FOLDS))])
+            codes, size = encoded.indices.fill_null(-1).to_numpy()[used], len(encoded.dictionary)
+            counts = np.bincount((counters[rows] * size + codes)[codes >= 0], minlength=2 * FOLDS * size)
+            yield pa.record_batch([encoded.dictionary, *counts.reshape(2 * FOLDS, size)], ["term", *_COUNTERS])
 
 
 def _describe(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:

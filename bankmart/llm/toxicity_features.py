@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from string import ascii_lowercase
 from typing import NamedTuple
 
@@ -63,13 +63,24 @@ class Spellings(NamedTuple):
         undone = [_STRETCHED.sub(r"\1", word.translate(DISGUISES)) for word in trimmed.filter(suspect).to_pylist()]
         return cls(trimmed, pc.replace_with_mask(trimmed, suspect, pa.array(undone, trimmed.type)), _flags(suspect))
 
-    def terms(self) -> Iterator[pa.Array]:
-        """The words, then their stems of each length, which end in a space; null where a word is too short."""
-        yield self.plain
-        lengths = pc.utf8_length(self.plain)
-        for length in STEM_LENGTHS:
-            stems = pc.utf8_rpad(pc.utf8_slice_codeunits(self.plain, 0, length), length + 1)
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+    def among(self, terms: Sequence[str]) -> np.ndarray:
+        return _flags(pc.is_in(self.plain, pa.array(terms, pa.string())))
+
+
+def terms_of(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, then their stems of each length, which end in a space; null where a word is too short."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, length), length + 1)
+        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+
+
+def has_any(texts: pa.Array, terms: Sequence[str]) -> pa.BooleanArray:
+    """Whether each text has one of these words, in any spelling."""
+    words = split_words(texts)
+    found = Spellings.of(words.distinct).among(terms)[words.codes]
+    return pa.array(np.bincount(words.rows[found], minlength=len(texts)) > 0)
 
 
 def features(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> np.ndarray:
@@ -89,8 +100,7 @@ def features(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> np.ndarray
         np.maximum.at(result, words.rows[places], values)
         return result
 
-    is_listed = _flags(pc.is_in(spellings.plain, pa.array(lexicon.listed, pa.string())))
-    is_second_person = _flags(pc.is_in(spellings.plain, pa.array(SECOND_PERSON)))
+    is_listed, is_second_person = spellings.among(lexicon.listed), spellings.among(SECOND_PERSON)
     hits, evidence = _lexicon_hits(words, spellings, lexicon, views, is_listed)
     listed = is_listed[words.codes[hits]]
     sure = hits[listed | (evidence >= EVIDENCE_LEVELS[-1])]
@@ -124,7 +134,7 @@ def _lexicon_hits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places of listed and learned words, and for each the best evidence among the word and its stems."""
     best = np.zeros((len(lexicon.evidence), len(words.distinct)), np.float32)
-    for terms in spellings.terms():
+    for terms in terms_of(spellings.plain):
         entries = pc.index_in(terms, lexicon.terms).fill_null(-1).to_numpy()
         found = np.flatnonzero(entries >= 0)
         best[:, found] = np.maximum(best[:, found], lexicon.evidence[:, entries[found]])
