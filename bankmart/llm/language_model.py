@@ -52,7 +52,7 @@ class Settings:
     context_tokens: int = 2048
     common_tokens: int = 1 << 17
     rounds: int = 3
-    learning_rate: float = 0.4
+    learning_rate: float = 0.2
 
 
 class _Tokens(NamedTuple):
