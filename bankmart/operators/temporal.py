@@ -90,39 +90,60 @@ def in_force_on(spans: DataFrame, keys: Sequence[str], day: date) -> DataFrame:
 def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: str) -> DataFrame:
     """Cut overlapping spans into pieces that do not overlap, so that a join on them cannot multiply rows.
 
-    On each day the latest start counts, and a long span resumes when a shorter one inside it ends.
-    Each span shares out the days from its own start up to the next start: first to itself, then to
-    earlier spans that are still running, latest first. Only a span that outlasts its successor can
-    ever resume, and none can after a ``sweeper``, a span that lasts as long as all before it. So the
-    list of waiting spans stays short even in a long history. Among spans with equal starts, the last by
-    ``tie_break`` counts.
+    On each day the latest start counts, and a long span resumes when a shorter one inside it ends. Among
+    spans with equal starts, the last by ``tie_break`` and then by its end counts.
+
+    A span that lasts as long as all before it hides those for good. It forms a ``nest`` with the later
+    spans inside it, up to the next such span. Nests are resolved one by one, and most are a single span.
     """
-    ordered, since_sweeper = in_date_order(keys, *tie_break), in_date_order([*keys, "sweeper"], *tie_break)
+    ordered = in_date_order(keys, *tie_break, "last_date")
     values = ", ".join(name for name in spans.columns if name not in (*keys, "first_date", "last_date"))
-    resumable = "IF(may_resume, struct(last_date, held), NULL)"
-    covered, reach = "element_at(pieces, -1).last_date", "least(earlier.last_date, share_end)"
-    pieces = f"""aggregate(
-        reverse(waiting),
-        array(struct(first_date, least(last_date, share_end) AS last_date, held)),
-        (pieces, earlier) -> IF(
-            {reach} > {covered},
-            array_append(pieces, struct({covered} + 1 AS first_date, {reach} AS last_date, earlier.held AS held)),
-            pieces))"""
+    alone = "array(struct(nest[0].first_date AS first_date, nest_end AS last_date, nest[0].held AS held))"
     return (
         spans.selectExpr(
-            "*",
-            f"struct({values}) AS held",
-            f"lead(first_date - 1) OVER ({ordered}) AS share_end",
-            f"last_date > lead(last_date) OVER ({ordered}) AS may_resume",
-            f"max(struct(last_date, first_date)) OVER ({ordered} {ROWS_SO_FAR}) AS sweeper",
+            *keys,
+            f"struct(row_number() OVER ({ordered}) AS place, first_date, last_date, struct({values}) AS held) AS span",
+            f"coalesce(lead(first_date - 1) OVER ({ordered}), max(last_date) OVER ({ordered} {ROWS_SO_FAR})) AS until",
+            f"max(struct(last_date, first_date)) OVER ({ordered} {ROWS_SO_FAR}) AS outermost",
+        )
+        .groupBy(*keys, "outermost")
+        .agg(
+            F.expr("sort_array(collect_list(span)) AS nest"),
+            F.expr("least(max(until), outermost.last_date) AS nest_end"),
         )
-        .selectExpr("*", f"collect_list({resumable}) OVER ({since_sweeper} {EARLIER_ROWS}) AS waiting")
-        .selectExpr(*keys, f"inline({pieces})")
+        .selectExpr(*keys, f"inline(IF(size(nest) = 1, {alone}, {_pieces_of_nest()}))")
         .where("first_date <= last_date")
         .selectExpr(*keys, "first_date", "last_date", "held.*")
     )
 
 
+def _pieces_of_nest() -> str:
+    """SQL for the pieces of a sorted ``nest`` up to ``nest_end``, in time n log n.
+
+    The winner can change only where a span starts or has just ended. For each such day, one binary search
+    finds the last span that has started, and a second walks back from there to the first that still runs.
+    The second uses ``reach``: for each power of two, the latest end among so many spans up to each place.
+    """
+    last_started = "aggregate(steps, 0, (at, step) -> IF(get(nest, at + step).first_date <= day, at + step, at))"
+    doubled = "transform(levels[0].ends, (latest, at) -> greatest(latest, get(levels[0].ends, at - step)))"
+    bindings = {
+        "steps": "transform(sequence(length(bin(size(nest))) - 1, 0), power -> shiftleft(1, power))",
+        "reach": f"""aggregate(reverse(steps), array(named_struct('step', 1, 'ends', nest.last_date)),
+            (levels, step) -> array_prepend(levels, named_struct('step', 2 * step, 'ends', {doubled})))""",
+        "days": """array_union(filter(nest.first_date, day -> day <= nest_end),
+            transform(filter(nest.last_date, day -> day < nest_end), day -> day + 1))""",
+        "turns": f"""transform(sort_array(days), day -> named_struct('day', day, 'winner',
+            aggregate(reach, {last_started}, (at, level) -> IF(level.ends[at] < day, at - level.step, at))))""",
+        "changes": "filter(turns, (turn, at) -> turn.winner IS DISTINCT FROM get(turns, at - 1).winner)",
+    }
+    pieces = """transform(changes, (turn, at) -> named_struct('first_date', turn.day,
+        'last_date', coalesce(get(changes, at + 1).day - 1, nest_end), 'held', nest[turn.winner].held))"""
+    # A lambda over an array of one item is SQL's way to compute a value once and name it.
+    for name, value in reversed(bindings.items()):
+        pieces = f"transform(array({value}), {name} -> {pieces})[0]"
+    return pieces
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Merge a key's overlapping and back-to-back spans into maximal runs, aggregating ``measures`` over each.
 

@@ -24,14 +24,20 @@ def spark():
     return session
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001/ and sf0.01/", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +66,13 @@ def without_broadcasts(spark):
     """Plan as for tables that are all too large to broadcast."""
     with settings_for(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def forced_spills(spark):
+    """Make every sort spill after few rows, which reorders ties as it would on large data."""
+    setting = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    running = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    running.set(setting, "101")
+    yield
+    running.remove(setting)

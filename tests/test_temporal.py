@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -39,6 +40,32 @@ def test_a_history_of_many_thousand_nested_versions_is_resolved(spark):
     assert bag(lengths) == {(0, 1): 25_000, (1, 1): 25_000, (0, 2): 24_999}
 
 
+def test_versions_nested_one_inside_the_other_take_about_linear_time(spark):
+    def seconds(versions: int) -> float:
+        first, last = date(1900, 1, 1), date(2400, 1, 1)
+        spans = frame(spark, SPANS, [(1, first + n * ONE_DAY, last - n * ONE_DAY, n) for n in range(versions)])
+        start = time.perf_counter()
+        assert temporal.timeline(spans, ["id"]).count() == 2 * versions - 1
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(32_000) < 20 * seconds(4_000)
+
+
+def test_rivals_with_one_start_resume_in_their_order_when_sorts_spill(spark, forced_spills):
+    rng = random.Random(6)
+    spans = {
+        (key, jan(start), jan(start + rng.randrange(20)), rng.randrange(3))
+        for key in range(400)
+        for start in rng.choices([1, 5, 9], k=12)
+    }
+    by_precedence = sorted(spans, key=lambda span: (span[1], span[3]))
+    winners = {(key, day): value for key, first, last, value in by_precedence for day in Period(first, last).days()}
+    pieces = temporal.timeline(frame(spark, SPANS, spans), ["id"], "value").collect()
+    days = [((key, day), value) for key, first, last, value in pieces for day in Period(first, last).days()]
+    assert bag(days) == bag(winners.items())
+
+
 def test_merged_spans_are_the_maximal_runs_of_covered_days(spark):
     spans = random_spans()
     covered = {(key, day) for key, first, last, _ in spans for day in Period(first, last).days()}
