@@ -117,11 +117,11 @@ def roll_forward(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED)
 def backfill(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED, cut_off: datetime | None = None) -> None:
     """Recompute turnover and balances, opening from the source system's snapshot of the day before ``period``.
 
-    If the balance mart reaches further back, it continues from its own rows instead: a later snapshot
-    must not overwrite the closing balances of a month that has been reported.
+    If the balance mart has been rolled forward into that day, it continues from its own rows instead: a
+    later snapshot must not overwrite the closing balances of a month that has been reported.
     """
     steps = [partial(fill_turnover, warehouse, period, rules, cut_off)]
-    if warehouse.read(BALANCES, [period.eve - ONE_DAY]).isEmpty():
+    if any(warehouse.read(BALANCES, [day]).isEmpty() for day in (period.eve, period.eve - ONE_DAY)):
         steps.append(partial(seed_balances, warehouse, period.eve, rules))
     run_together(warehouse.spark, *steps)
     fill_balances(warehouse, period, rules)

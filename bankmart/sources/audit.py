@@ -65,16 +65,15 @@ def record(warehouse: Warehouse, *entries: Entry) -> None:
 
 @contextmanager
 def audited_run(warehouse: Warehouse, procedure: Procedure, targets: Collection[str]) -> Iterator[None]:
-    """Log the start of a mart job and, if the block succeeds, the completion of each of its days or periods.
+    """Log the start of a mart job and, if the block succeeds, a start and a completion for each day or period.
 
-    A run over many days starts once, naming the first and the last. A start for each day would be followed
-    by the next day's start, and so look like a run that never finished.
+    All targets are computed at once, so the first one's pair carries the run's time and the others follow
+    at its end. Starts logged in a row beforehand would look like runs that never finished.
     """
-    table = procedure.target
+    table, targets = procedure.target, sorted(targets)
     before = [(CALL, procedure, STARTED), (INSERT, table, STARTED)]
     after = [(DELETE, table, COMPLETED), (INSERT, table, COMPLETED), (CALL, procedure, COMPLETED)]
-    if targets:
-        whole_run = " ... ".join(sorted({min(targets), max(targets)}))
-        record(warehouse, *(entry(*step, whole_run) for step in before))
+    entries = [entry(*step, target) for target in targets for step in before + after]
+    record(warehouse, *entries[: len(before)])
     yield
-    record(warehouse, *(entry(*step, target) for target in targets for step in after))
+    record(warehouse, *entries[len(before) :])

@@ -6,13 +6,13 @@ from decimal import Decimal
 
 import pytest
 
-from bankmart.jobs import marts
+from bankmart.jobs import close, marts
 from bankmart.jobs.marts import Rules
 from bankmart.periods import ONE_DAY, Period
 from bankmart.plans.balances import balance_spans, daily_balances
 from bankmart.plans.runs import run_durations
 from bankmart.plans.turnover import account_turnover
-from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, SNAPSHOTS, TURNOVER
+from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, F101, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from tests import small_bank
 from tests.helpers import bag, frame, jan
 from tests.small_bank import JANUARY
@@ -108,6 +108,12 @@ def test_a_later_backfill_continues_from_the_mart_and_not_from_a_snapshot(spark,
     assert bag(first_account) == bag([(jan(9), 1, 1000, 1000), (jan(31), 1, 1170, 1170)])
 
 
+def test_a_mart_that_stops_short_of_the_opening_day_is_opened_from_the_snapshot(spark, bank):
+    bank.create(BALANCES, frame(spark, BALANCES, [(JANUARY.eve - ONE_DAY, 1, 5, 5)]))
+    close.rebuild(bank, JANUARY, [small_bank.REPORT_DATE])
+    assert bag(bank.read(F101)) == bag(small_bank.REPORT)
+
+
 def test_a_rerun_clears_days_that_lost_their_postings_and_no_others(spark, bank):
     marts.fill_turnover(bank, JANUARY)
     bank.replace(POSTINGS, frame(spark, POSTINGS, [(jan(10), 1, 1, 5, 5), (jan(31), 1, 1, 5, 5)]))
@@ -145,14 +151,12 @@ def test_a_failed_run_keeps_the_old_day_and_is_not_logged_as_completed(spark, ba
     assert {(row.object_name, row.value) for row in calls} == {("fill_account_turnover_f", "target date: 2018-01-09")}
 
 
-def test_a_run_over_many_days_is_logged_as_one_finished_run_that_completes_each_day(bank):
+def test_a_run_over_many_days_is_logged_as_a_finished_run_for_each(bank):
     marts.fill_turnover(bank, Period(jan(9), jan(11)))
-    log = bank.read(AUDIT_LOG).where("event = 'CALL PROCEDURE'")
-    assert [(row.status, row.value) for row in log.orderBy("id").collect()] == [
-        ("STARTED", "target date: 2018-01-09 ... target date: 2018-01-11"),
-        *(("COMPLETED", f"target date: {jan(day)}") for day in (9, 10, 11)),
-    ]
-    assert [row.finished_at is not None for row in run_durations(log).collect()] == [True]
+    log, days = bank.read(AUDIT_LOG).where("event = 'CALL PROCEDURE'"), [f"target date: {jan(n)}" for n in (9, 10, 11)]
+    logged = [(row.value, row.status) for row in log.orderBy("id").collect()]
+    assert logged == [(day, status) for day in days for status in ("STARTED", "COMPLETED")]
+    assert sorted(row.result for row in run_durations(log).collect()) == days
 
 
 def test_resume_finishes_a_stopped_run_and_then_finds_nothing_to_do(bank):
