@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bankmart.operators.sizes import dwarfs, fits_broadcast
+from bankmart.operators.sizes import dwarfs, fits_broadcast, looks_small
 from bankmart.session import shuffle_partitions
 from bankmart.sources.scratch import materialize
 
@@ -17,6 +17,9 @@ HOT_KEY_SAMPLE = 0.01
 LANES_PER_PARTITION = 8
 # Fewer sampled rows than this may be chance, and stand for too few rows to be worth a lane.
 MIN_SAMPLED_ROWS_PER_LANE = 10
+# The 64-bit words of a sieve. It lets few other rows through for up to some millions of keys.
+SIEVE_WORDS = 1 << 18
+SIEVE_BITS_PER_KEY = 4
 
 
 def salt(rows: DataFrame) -> Column:
@@ -54,11 +57,16 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how, where)
+
+    def shuffled(side: DataFrame) -> DataFrame:
+        """Keep the planner, which sees only bytes, from broadcasting too many rows after all."""
+        return side.hint("merge") if looks_small(side) else side
+
     hot = _hot_keys(facts if key_source is None else key_source, keys)
     if hot is None:
-        return join_on(facts, lookup, keys, how, where)
+        return join_on(facts, shuffled(lookup), keys, how, where)
     spread, repeated = _spread(facts, hot, keys, "_lane"), _repeat(lookup, hot, keys, "_lane").drop("_lanes")
-    return join_on(spread, repeated, [*keys, "_lane"], how, where).drop("_lane")
+    return join_on(spread, shuffled(repeated), [*keys, "_lane"], how, where).drop("_lane")
 
 
 def multiplying_join(
@@ -91,6 +99,21 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup_join(rows, wanted, keys, "semi") if dwarfs(rows, wanted) else rows
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``narrowed`` for ``wanted`` of any size, but some rows of other keys stay. Nulls equal nulls.
+
+    The keys are folded into a Bloom filter of fixed size, which is all that is broadcast.
+    """
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word, flags = F.shiftright(hashed, 6 * SIEVE_BITS_PER_KEY).bitwiseAND(SIEVE_WORDS - 1), F.lit(0).cast("long")
+    for shift in range(0, 6 * SIEVE_BITS_PER_KEY, 6):
+        bit = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        flags = flags.bitwiseOR(F.call_function("shiftleft", one, bit))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flags).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (flags.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(sieve), may_be_wanted, "semi")
+
+
 def _spread(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lane: str) -> DataFrame:
     """Give each row one of its key's lanes. Rows with a null key match nothing and may go anywhere."""
     has_null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))

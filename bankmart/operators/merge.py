@@ -25,12 +25,10 @@ def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def with_changed_rows(stored: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``change(stored)``, for a change that adds or alters only the rows with the given ``keys``.
+    """``stored`` with the rows that have the given ``keys`` replaced by ``change`` of just those rows.
 
-    If a large table gets few changes, its other rows pass through without being shuffled.
+    If there are few keys, the other rows pass through without being shuffled.
     """
-    if not dwarfs(stored, keys):
-        return change(stored)
     matched, others = (lookup_join(stored, keys, keys.columns, how) for how in ("semi", "anti"))
     return others.unionByName(change(matched))
 
@@ -61,4 +59,6 @@ def upsert(
         values = [latest(name) for name in stored.columns if name not in keys]
         return union_all([old, new]).groupBy(*keys).agg(F.max("_sequence"), *values).select(stored.columns)
 
-    return with_changed_rows(stored, changes.select(*keys), merged)
+    # Merging leaves a row without changes as it is, so setting such rows aside only saves shuffling them.
+    changed = changes.select(*keys)
+    return with_changed_rows(stored, changed, merged) if dwarfs(stored, changed) else merged(stored)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 
 from bankmart.session import shuffle_partitions
+from bankmart.sources import files
 from bankmart.sources.scratch import materialize
 
 # Compressed bytes on disk, which take several times the room in memory.
 BYTES_PER_PARTITION = 16 << 20
+# Repeated rows compress to next to nothing, so bytes on disk alone do not bound a broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,11 +21,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the planner takes the rows to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows look small and the files behind them hold at most ``MAX_BROADCAST_ROWS``."""
+    if not looks_small(rows):
+        return False
+    counts = files.parquet_row_counts(rows.sparkSession, rows.inputFiles())
+    return all(so_far <= MAX_BROADCAST_ROWS for so_far in accumulate(counts))
+
+
 def dwarfs(large: DataFrame, small: DataFrame) -> bool:
     """Whether only ``small`` can be broadcast, so that it pays to pick its keys out of ``large`` first."""
     return not fits_broadcast(large) and fits_broadcast(small)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,28 @@ def any_matching(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def parquet_row_counts(spark: SparkSession, paths: Iterable[str]) -> Iterator[int]:
+    """The rows of each Parquet file among the URIs ``paths``, from its footer alone."""
+    uri, path, input_file, reader, options = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+            "org.apache.parquet.HadoopReadOptions",
+        )
+    )
+    settings = spark._jsc.hadoopConfiguration()
+    read_options, from_path = options.builder(settings).build(), input_file.fromPath
+    for name in paths:
+        if name.endswith(".parquet"):
+            footer = reader(from_path(path(uri(name)), settings), read_options)
+            count = footer.getRecordCount()
+            footer.close()
+            yield count
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small note such as a stored schema, or "" if there is none."""
     filesystem, location = locate(spark, path)

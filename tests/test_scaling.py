@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.operators import ordering
-from bankmart.operators.joins import lookup_join, multiplying_join, narrowed
+from bankmart.operators.joins import lookup_join, multiplying_join, narrowed, sieved
 from bankmart.operators.merge import upsert
 from bankmart.operators.profiles import key_profile
+from bankmart.operators.sizes import fits_broadcast, looks_small
 from bankmart.periods import Period
 from bankmart.plans import balances, loan_mart, turnover
 from bankmart.plans.dimensions import account_history
@@ -87,6 +88,22 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert "SortMergeJoin" in plan_of(lookup_join(facts, spark.range(10**9).toDF("key"), ["key"]))
 
 
+def test_millions_of_repeats_in_a_tiny_file_are_sharded_and_not_broadcast(spark):
+    repeats = materialize(spark.range(40_000_000).selectExpr("7L AS key"))
+    assert looks_small(repeats) and not fits_broadcast(repeats)
+    joined = multiplying_join(spark.range(10).toDF("key"), repeats, ["key"]).agg(F.count("*"))
+    assert joined.collect()[0][0] == 40_000_009
+    joins_on_shards = [line for line in plan_of(joined).splitlines() if "Join" in line and "_shard" in line]
+    assert joins_on_shards and not any("Broadcast" in line for line in joins_on_shards)
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(1_000_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 100 = 0")
+    kept = sieved(rows, wanted, ["key"])
+    assert wanted.subtract(kept).isEmpty() and kept.count() < 12_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_equal_a_loop_over_the_sorted_rows(spark, keys):
     rng = random.Random(2)
