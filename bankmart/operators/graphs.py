@@ -6,15 +6,16 @@ spread a hub's edges. Every iteration is written to shared storage, so a lost ex
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain, cycle, repeat
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.operators.joins import lookup_join
-from bankmart.operators.sizes import measured, partitions_for
-from bankmart.sources.scratch import ScratchFolder, materialize
+from bankmart.operators.sizes import fits_broadcast, measured, partitions_for
+from bankmart.sources.scratch import ScratchFolder, materialize, scratch_scope
 
 EDGES_PER_LANE = 10_000
 # Trails through a payment network are short, so most searches end before shortcuts are worth building.
@@ -24,13 +25,18 @@ STEPS_BEFORE_SHORTCUTS = 20
 class _Iterations:
     """Stores the state of a loop, dropping each copy once the next is complete."""
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder: ScratchFolder | None = None
 
-    def advance(self, state: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-        """Store ``state`` and return it with an aggregate of it, 0 if that is null."""
-        folder = ScratchFolder(state.sparkSession)
-        stored, seen = folder.store_observed(state, measure=measure)
+    def advance(self, step: Callable[[], DataFrame], measure: Column) -> tuple[DataFrame, float]:
+        """Store the result of ``step`` and return it with an aggregate of it, 0 if that is null.
+
+        Whatever scratch space the step itself takes is freed at once.
+        """
+        folder = ScratchFolder(self._spark)
+        with scratch_scope(self._spark):
+            stored, seen = folder.store_observed(step(), measure=measure)
         if self._folder:
             self._folder.remove()
         self._folder = folder
@@ -56,12 +62,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "low <> lowest AS moved")
         return moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
-    loop = _Iterations()
+    loop = _Iterations(edges.sparkSession)
     links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high > low")
-    links, _ = loop.advance(links.distinct(), F.count("*"))
+    links, _ = loop.advance(links.distinct, F.count("*"))
     steps, idle_steps = cycle([large_star, small_star]), 0
     while idle_steps < 2:
-        links, moved = loop.advance(next(steps)(links.select("high", "low")), F.count_if("moved"))
+        links, moved = loop.advance(partial(next(steps), links.select("high", "low")), F.count_if("moved"))
         idle_steps = 0 if moved else idle_steps + 1
     roots = links.select("low").distinct().selectExpr("low AS node", "low AS component")
     return links.selectExpr("high AS node", "low AS component").unionByName(roots)
@@ -89,13 +95,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             .sortWithinPartitions("source", "lane")
             .persist()
         )
-        loop = _Iterations()
+        loop = _Iterations(edges.sparkSession)
         held_by_sinks = F.expr("sum(IF(lanes = 0, score, 0))")
-        scores, unspent = loop.advance(nodes.select("node", "lanes", F.lit(1 / size).alias("score")), held_by_sinks)
+        evenly = partial(nodes.select, "node", "lanes", F.lit(1 / size).alias("score"))
+        scores, unspent = loop.advance(evenly, held_by_sinks)
         try:
             for _ in range(iterations):
                 base = (1 - damping + damping * unspent) / size
-                scores, unspent = loop.advance(_passed_on(scores, links, damping, base), held_by_sinks)
+                scores, unspent = loop.advance(partial(_passed_on, scores, links, damping, base), held_by_sinks)
         finally:
             links.unpersist()
     return scores.select("node", "score")
@@ -123,23 +130,26 @@ def earliest_arrival(edges: DataFrame, origins: DataFrame) -> DataFrame:
     with ScratchFolder(edges.sparkSession) as scratch:
         edges = scratch.store(edges.where("source <> target").select("source", "target", "time").distinct())
         shortcuts = chain(repeat(None, STEPS_BEFORE_SHORTCUTS), _ever_longer_shortcuts(edges))
-        loop, improved = _Iterations(), F.count_if("improved")
+        loop, improved = _Iterations(edges.sparkSession), F.count_if("improved")
         start = origins.groupBy("node").agg(F.min("time").alias("time"), F.lit(True).alias("improved"))
-        reached, active = loop.advance(start, improved)
+        reached, active = loop.advance(lambda: start, improved)
         while active:
-            offers = _arrivals(edges.withColumn("departure", F.col("time")), reached.where("improved"))
-            if (jumps := next(shortcuts)) is not None:
-                offers = offers.union(_arrivals(jumps, reached))
-            best = (
-                reached.selectExpr("node", "time", "time AS known")
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.min("time").alias("time"), F.expr("min(time) IS DISTINCT FROM min(known) AS improved"))
-            )
-            reached, active = loop.advance(best, improved)
+            reached, active = loop.advance(partial(_one_step_further, reached, edges, next(shortcuts)), improved)
     return reached.select("node", "time")
 
 
+def _one_step_further(reached: DataFrame, edges: DataFrame, shortcuts: DataFrame | None) -> DataFrame:
+    offers = _arrivals(edges.withColumn("departure", F.col("time")), reached.where("improved"))
+    if shortcuts is not None:
+        offers = offers.union(_arrivals(shortcuts, reached))
+    return (
+        reached.selectExpr("node", "time", "time AS known")
+        .unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("time").alias("time"), F.expr("min(time) IS DISTINCT FROM min(known) AS improved"))
+    )
+
+
 def _arrivals(routes: DataFrame, reached: DataFrame) -> DataFrame:
     """Where and when the routes end whose source is reached by their ``departure``."""
     sources = measured(reached.selectExpr("node AS source", "time AS since"))
@@ -150,15 +160,18 @@ def _arrivals(routes: DataFrame, reached: DataFrame) -> DataFrame:
 def _ever_longer_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """One route into each node: its earliest edge, extended backwards to twice the length on each step."""
     first_edges = edges.groupBy("target").agg(F.min("time").alias("time"), F.min_by("source", "time").alias("source"))
-    loop = _Iterations()
-    routes = first_edges.withColumn("departure", F.col("time"))
+    loop = _Iterations(edges.sparkSession)
+    step = partial(first_edges.withColumn, "departure", F.col("time"))
     while True:
-        routes, _ = loop.advance(routes, F.count("*"))
+        routes, _ = loop.advance(step, F.count("*"))
         yield routes
-        feeders = routes.selectExpr("target AS source", "struct(source, departure, time) AS feeder")
-        routes = lookup_join(routes, feeders, ["source"], "inner", F.expr("feeder.time <= departure")).select(
-            "target", "time", "feeder.source", "feeder.departure"
-        )
+        step = partial(_doubled, routes)
+
+
+def _doubled(routes: DataFrame) -> DataFrame:
+    feeders = routes.selectExpr("target AS source", "struct(source, departure, time) AS feeder")
+    fed = lookup_join(routes, feeders, ["source"], "inner", F.expr("feeder.time <= departure"))
+    return fed.select("target", "time", "feeder.source", "feeder.departure")
 
 
 def directed_triangles(edges: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -189,5 +202,8 @@ def directed_triangles(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     returning = ranked.where("NOT upward").selectExpr(*within, "source AS c", "target AS a", "weight AS ca")
     closing = ranked.selectExpr(*within, "source AS b", "target AS c", "weight AS bc")
     paths = leaving.join(returning, [*within, "a"]).where("b <> c")
+    if not fits_broadcast(closing):
+        # The lookup then reads the paths twice, first to find hot pairs, and they are the costliest step.
+        paths = materialize(paths)
     cycles = lookup_join(paths, closing, [*within, "b", "c"], "inner")
     return cycles.selectExpr(*within, "a", "b", "c", "ab + bc + ca AS weight")

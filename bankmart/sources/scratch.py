@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -27,7 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise BankmartError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bankmart-"))
+    made = Path(tempfile.mkdtemp(prefix="bankmart-")).as_uri()
+    filesystem, location = files.locate(spark, made)
+    filesystem.deleteOnExit(location)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from bankmart.operators import graphs
-from tests.helpers import bag, frame
+from bankmart.sources import files
+from bankmart.sources.scratch import scratch_scope
+from tests.helpers import bag, frame, plan_of
 
 EDGES = "source long, target long, time int"
 
@@ -71,3 +73,17 @@ def test_triangles_equal_trying_every_triple(spark):
     ]
     found = graphs.directed_triangles(frame(spark, EDGES, edges), ["time"]).collect()
     assert bag((time, *min((a, b, c), (b, c, a), (c, a, b)), n) for time, a, b, c, n in found) == bag(expected)
+
+
+def test_a_loop_leaves_only_its_result_behind(spark, without_broadcasts):
+    edges = frame(spark, EDGES, [(node, node + 1, node) for node in range(4)])
+    with scratch_scope(spark) as scratch:
+        assert graphs.earliest_arrival(edges, frame(spark, "node long, time int", [(0, 0)])).count() == 5
+        assert graphs.connected_components(edges).count() == 5
+        assert len(files.matching(spark, f"{scratch.path}/*")) == 2
+
+
+def test_the_paths_of_triangles_are_built_once(spark, without_broadcasts):
+    cycles = graphs.directed_triangles(frame(spark, EDGES, [(1, 2, 0), (2, 3, 0), (3, 1, 0)]), ["time"])
+    assert plan_of(cycles).count("Join") == 1
+    assert bag(cycles) == bag([(0, 1, 2, 3, 3)])
