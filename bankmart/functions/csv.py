@@ -48,16 +48,25 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _field(separator: str) -> str:
+    return f'{_QUOTED_FIELD}|[^"{re.escape(separator)}]*+'
+
+
+def is_well_quoted(line: str, separator: str) -> str:
+    """Whether every quote of a record belongs to a quoted field."""
+    field = _field(separator)
+    record = rf"\A(?:{field})(?:{re.escape(separator)}(?:{field}))*+\z"
+    return f"({line}) RLIKE {literal(record)}"
+
+
 def split_fields(line: str, separator: str) -> str:
     """The fields of a record with their quotes still on, or null if its quoting or encoding is broken."""
     mark = re.escape(separator)
-    field = f'{_QUOTED_FIELD}|[^"{mark}]*+'
-    well_formed = rf"\A(?:{field})(?:{mark}(?:{field}))*+\z"
     return f"""CASE
         WHEN NOT is_valid_utf8({line}) THEN NULL
         WHEN NOT contains({line}, '"') THEN split({line}, {literal(mark)}, -1)
-        WHEN {line} RLIKE {literal(well_formed)}
-            THEN regexp_extract_all({line} || {literal(separator)}, {literal(f"({field}){mark}")}, 1)
+        WHEN {is_well_quoted(line, separator)}
+            THEN regexp_extract_all({line} || {literal(separator)}, {literal(f"({_field(separator)}){mark}")}, 1)
     END"""
 
 

@@ -88,6 +88,11 @@ def only_chosen(lines: DataFrame, chosen: Column) -> DataFrame:
     return _filtered_after_parsing(lines, chosen | F.expr("NOT is_data OR line_fault IS NOT NULL"))
 
 
+def sound_rows(lines: DataFrame) -> DataFrame:
+    """The typed values of the data lines that have no fault of their own, whatever else their file holds."""
+    return _filtered_after_parsing(lines, _is_sound()).select("value.*")
+
+
 def _filtered_after_parsing(lines: DataFrame, condition: Column) -> DataFrame:
     """Unlike a filter, a generator is not pushed below the parsing, which would repeat that for every column."""
     return lines.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
@@ -113,7 +118,7 @@ def _layouts(records: DataFrame, table: Table) -> DataFrame:
     return (
         records.groupBy("file_no")
         .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-        .selectExpr("file_no", "header_no", f"{carried} AS carried")
+        .selectExpr("file_no", "header_no", f"IF(header IS NULL, NULL, {carried}) AS carried")
         .selectExpr(
             "*",
             f"coalesce({known_and_unique} AND {complete}, false) AS header_is_sound",

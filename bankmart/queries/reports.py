@@ -52,7 +52,8 @@ def f101_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     close.rebuild(warehouse, QUARTER, QUARTER_REPORT_DATES)
     export = partial(reports.export_f101, warehouse, f"{warehouse.root}/exports")
-    records = read_csv_records(spark, run_together(spark, export, partial(export, JANUARY_REPORT_DATE)))
+    paths = run_together(spark, export, partial(export, JANUARY_REPORT_DATE))
+    records = read_csv_records(spark, paths, F101.file_format.separator)
     record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
     return records.select("file_name", record_no.cast("long").alias("line_no"), "line_text")
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.errors import MissingInputError
+from bankmart.functions.csv import is_well_quoted
 from bankmart.operators.joins import lookup_join
 from bankmart.operators.merge import labelled_union
 from bankmart.operators.ordering import running_totals
-from bankmart.operators.sizes import measured
 from bankmart.session import run_together
 from bankmart.sources import files
 from bankmart.sources.scratch import ScratchFolder, materialize
@@ -32,9 +32,8 @@ from bankmart.tables import DELIVERY, Table
 
 log = logging.getLogger(__name__)
 
-# A quote that stays open for longer is taken as broken quoting, which refuses the file. Otherwise one
-# stray quote would turn the rest of a large file into a single value.
-MAX_LINES_PER_RECORD = 10_000
+# Lines find the record that they continue among those that touch their block of so many lines.
+LINES_PER_BLOCK = 64
 
 
 def read_delivery(spark: SparkSession, location: str, tables: Sequence[Table]) -> DataFrame:
@@ -47,15 +46,16 @@ def read_delivery(spark: SparkSession, location: str, tables: Sequence[Table]) -
     if files.is_file(spark, location):
         if len(tables) != 1:
             raise MissingInputError(f"{location} is one file, but the job needs a folder with files for several tables")
-        paths = {tables[0].name: [location]}
+        paths = {tables[0]: [location]}
     elif Dump(spark, location).exists(DELIVERY):
         return Dump(spark, location).read(DELIVERY)
     else:
-        paths = {table.name: found for table in tables if (found := _files_of(spark, location, table))}
+        paths = {table: found for table in tables if (found := _files_of(spark, location, table))}
     if not paths:
         raise MissingInputError(f"{location} holds no CSV file for {', '.join(table.name for table in tables)}")
-    records = run_together(spark, *(partial(read_csv_records, spark, found) for found in paths.values()))
-    return labelled_union("target_table", dict(zip(paths, records))).select(DELIVERY.columns)
+    readers = (partial(read_csv_records, spark, found, table.file_format.separator) for table, found in paths.items())
+    records = {table.name: rows for table, rows in zip(paths, run_together(spark, *readers))}
+    return labelled_union("target_table", records).select(DELIVERY.columns)
 
 
 def _files_of(spark: SparkSession, folder: str, table: Table) -> list[str]:
@@ -67,58 +67,89 @@ def _natural_order(name: str) -> tuple[list[str | int], str]:
     return [int(part) if index % 2 else part for index, part in enumerate(re.split("([0-9]+)", name))], name
 
 
-def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_csv_records(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
     """The records of CSV files: ``file_no``, ``file_name``, ``line_no`` (where the record starts), ``line_text``.
 
-    Files are read in splits even if quoted fields hold line breaks, and lines are numbered without a
-    shuffle: a line's place within its split is added to the lines of the file's earlier splits.
+    Outside quotes a record ends at LF, CRLF or CR; inside, it may span any number of lines. A byte-order
+    mark at a file's start is dropped. A header that is missing or unreadable has a null text.
+
+    Files are read in splits at their line feeds, and lines are numbered without a shuffle: a line's place
+    within its split is added to the lines of the file's earlier splits.
     """
     names = sorted((path.rsplit("/", 1)[-1] for path in paths), key=_natural_order)
     if len(set(names)) < len(names):
         raise ValueError("the files of one table must have different names")
     log.info("file numbers: %s", dict(enumerate(names, start=1)))
-    text = spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS has_odd_quotes""",
-    )
-    text, seen = ScratchFolder(spark).store_observed(text, has_open_quotes=F.bool_or("has_odd_quotes"))
+    numbers = spark.createDataFrame(pa.table({"file_name": names, "file_no": range(1, len(names) + 1)}))
+    text, seen = ScratchFolder(spark).store_observed(_lines(spark, paths), has_open_quotes=F.bool_or("has_odd_quotes"))
 
     earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
+    offset = F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)) - F.col("first_place") + 1
+    splits = materialize(
         text.groupBy("file_name", "split")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
-        .select(
+        .select("file_name", "split", offset.alias("offset"))
+        .join(numbers, "file_name", "right")
+    )
+    lines = lookup_join(text, splits, ["file_name", "split"], "inner").withColumn("line_no", F.expr("place + offset"))
+    records = _join_continued_lines(lines, separator) if seen["has_open_quotes"] else lines
+    is_readable = f"is_valid_utf8(line_text) AND {is_well_quoted('line_text', separator)}"
+    return records.selectExpr(
+        "file_no", "file_name", "line_no", f"IF(line_no > 1 OR {is_readable}, line_text, NULL) AS line_text"
+    ).union(splits.where("split IS NULL").selectExpr("file_no", "file_name", "1L", "NULL"))
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line_text`` with its ``line_end``, and a ``place`` that counts up within a ``split`` of its file.
+
+    Text that is not UTF-8 is only ever cut as bytes, so that it stays unreadable and refuses its file.
+    """
+    has_inner_return = r"contains(substr(binary(value), 1, octet_length(value) - 1), binary('\r'))"
+    pieces = rf"IF({has_inner_return} AND is_valid_utf8(value), split(value, '(?<=\r)(?!\\z)'), array(value))"
+    return (
+        spark.read.text(list(paths), lineSep="\n")
+        .selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_block_start AS split",
+            f"{pieces} AS pieces",
+        )
+        .withColumn("last_piece_no", F.size("pieces") - 1)
+        .selectExpr("file_name", "split", "last_piece_no", "posexplode(pieces) AS (piece_no, piece)")
+        .selectExpr("*", r"int(endswith(piece, '\r')) AS returns")
+        .selectExpr(
             "file_name",
             "split",
-            (F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)) - F.col("first_place") + 1).alias("offset"),
+            "monotonically_increasing_id() AS place",
+            "string(substr(binary(piece), 1, octet_length(piece) - returns)) AS line_text",
+            r"repeat('\r', returns) || IF(piece_no = last_piece_no, '\n', '') AS line_end",
+            """(octet_length(piece) - octet_length(replace(piece, '"'))) % 2 = 1 AS has_odd_quotes""",
         )
-        .join(spark.createDataFrame(pa.table({"file_name": names, "file_no": range(1, len(names) + 1)})), "file_name")
-    )
-    lines = lookup_join(text, measured(splits), ["file_name", "split"], "inner").selectExpr(
-        "file_no", "file_name", "place + offset AS line_no", "line_text", "has_odd_quotes"
     )
-    records = _join_continued_lines(lines) if seen["has_open_quotes"] else lines.drop("has_odd_quotes")
-    ends_in_return, without_last = F.col("line_text").endswith("\r"), F.expr("left(line_text, length(line_text) - 1)")
-    return records.withColumn("line_text", F.when(ends_in_return, without_last).otherwise(F.col("line_text")))
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines from each one that opens a quote to the next that closes it. Only these are shuffled."""
+def _join_continued_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Join the lines from each one that opens a quote to the next that closes it. Only these are shuffled.
+
+    Each of them is first checked where it lies, by closing its quotes on paper. If one is not sound, all
+    stay apart and refuse their file, so a stray quote cannot gather the rest of a large file in one task.
+    """
     toggles = lines.where("has_odd_quotes").select("file_no", "line_no")
-    members = materialize(
+    blocks = f"explode(sequence(opens DIV {LINES_PER_BLOCK}, closes DIV {LINES_PER_BLOCK})) AS block"
+    spans = materialize(
         running_totals(toggles, ["file_no"], ["line_no"], F.lit(0))
         .groupBy("file_no", F.expr("(row_no + 1) DIV 2"))
         .agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
-        .where(f"closes - opens < {MAX_LINES_PER_RECORD}")
-        .selectExpr("file_no", "opens", "explode(sequence(opens, closes)) AS line_no")
-    )
-    lines = lines.drop("has_odd_quotes")
-    joined = (
-        lookup_join(lines, members, ["file_no", "line_no"], "inner")
-        .groupBy("file_no", "file_name", "opens")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text, "\n"))
+        .selectExpr("file_no", "opens", "closes", blocks)
     )
-    return lookup_join(lines, members, ["file_no", "line_no"], "anti").union(joined)
+    lines = lines.withColumn("block", F.expr(f"line_no DIV {LINES_PER_BLOCK}"))
+
+    def within(records: DataFrame, how: str) -> DataFrame:
+        return lookup_join(lines, records, ["file_no", "block"], how, F.expr("line_no BETWEEN opens AND closes"))
+
+    closed = """IF(line_no > opens, '"', '') || line_text || IF(line_no < closes, '"', '')"""
+    broken = within(spans, "inner").where(f"NOT {is_well_quoted(closed, separator)}").select("file_no", "opens")
+    sound = materialize(spans.join(broken.distinct(), ["file_no", "opens"], "anti"))
+    piece = F.expr("struct(line_no, line_text || IF(line_no < closes, line_end, '') AS text)")
+    joined = within(sound, "inner").groupBy("file_no", "file_name", "opens")
+    single = within(sound, "anti").select("file_no", "file_name", "line_no", "line_text")
+    return single.union(joined.agg(F.array_join(F.sort_array(F.collect_list(piece)).text, "")))

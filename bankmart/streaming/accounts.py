@@ -40,7 +40,8 @@ def upsert_arriving_files(warehouse: Warehouse, inbox: str, every: str | None =
         if paths := [row.path for row in batch.collect()]:
             number = F.regexp_replace("file_name", "[^0-9]", "").cast(ID)
             labels = {"file_no": number, "target_table": F.lit(ACCOUNTS.name)}
-            _load_batch(warehouse, read_csv_records(spark, paths).withColumns(labels), batch_id)
+            records = read_csv_records(spark, paths, ACCOUNTS.file_format.separator)
+            _load_batch(warehouse, records.withColumns(labels), batch_id)
 
     # The stream carries only the files' names, so that their content is read in splits like any delivery.
     names = spark.readStream.load(

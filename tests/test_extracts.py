@@ -11,7 +11,6 @@ import pytest
 from bankmart.errors import MissingInputError
 from bankmart.operators.extracts import parse_lines, verdicts, violations
 from bankmart.session import settings_for
-from bankmart.sources import deliveries
 from bankmart.sources.deliveries import read_delivery
 from bankmart.tables import ACCOUNTS, CURRENCIES, DEALS, DELIVERY, F101, PRODUCTS, RATES
 from tests.helpers import bag, delivery, frame, jan
@@ -86,10 +85,10 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert parsed(spark, PRODUCTS, lines).where("is_data").first().value.product_name == name
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_a_file_with_line_breaks_in_fields_is_read_in_many_splits(spark, tmp_path, line_end):
     rng = random.Random(3)
-    pieces = ["я", '"', ",", "\n", "\r\n", "\n\n", " "]
+    pieces = ["я", '"', ",", "\n", "\r\n", "\n\n", "\r", " "]
     rows = [(number, "p" + "".join(rng.choices(pieces, k=rng.randint(0, 5)))) for number in range(800)]
     path = tmp_path / "new + 100% products.csv"
     with path.open("w", encoding="utf-8-sig", newline="") as file:
@@ -100,14 +99,30 @@ def test_a_file_with_line_breaks_in_fields_is_read_in_many_splits(spark, tmp_pat
     assert [tuple(row) for row in lines.select("value.product_rk", "value.product_name").collect()] == rows
 
 
-def test_a_quote_left_open_refuses_the_file_without_swallowing_it(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_LINES_PER_RECORD", 3)
-    (tmp_path / "product.csv").write_text('product_name\n"open\na\nb\nc\nclosed"\n"never closed\nd\n')
+def test_a_field_of_any_number_of_lines_is_read_from_a_file(spark, tmp_path):
+    name = 'a "line", 1\n' * 20_000
+    with (tmp_path / "product.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("product_rk", "product_name"), (1, name), (2, "short")])
+    lines = parse_lines(read_delivery(spark, str(tmp_path), [PRODUCTS]), PRODUCTS).where("is_data")
+    assert dict(lines.select("value.product_rk", "value.product_name").collect()) == {1: name, 2: "short"}
+
+
+def test_stray_and_unclosed_quotes_refuse_the_file_without_swallowing_it(spark, tmp_path):
+    (tmp_path / "product.csv").write_text('product_name\nst"ray\na\nb\nc\nstray"\n"never closed\nd\n')
     records = read_delivery(spark, str(tmp_path), [PRODUCTS])
     assert records.count() == 8
     assert bag(violations(parse_lines(records, PRODUCTS), PRODUCTS).select("line_no")) == bag([(2,), (6,), (7,)])
 
 
+def test_a_real_file_needs_a_readable_header_even_if_it_is_ignored(spark, tmp_path):
+    row = b"\n1" + b"," * 12
+    contents = [b"", b"\xef\xbb\xbf", b'a"b' + row, b"\xe0\r" + row, b'\xef\xbb\xbf"any\nheader"' + row]
+    for number, content in enumerate(contents, start=1):
+        (tmp_path / f"deal_info_{number}.csv").write_bytes(content)
+    found = violations(parse_lines(read_delivery(spark, str(tmp_path), [DEALS]), DEALS), DEALS)
+    assert bag(found.select("file_no", "rule")) == bag((number, "header") for number in (1, 2, 3, 4))
+
+
 def test_a_file_in_another_encoding_is_refused(spark, tmp_path):
     (tmp_path / "product.csv").write_bytes("product_name\r\nAuto\r\nИпотека\r\n".encode("cp1251"))
     lines = parse_lines(read_delivery(spark, str(tmp_path), [PRODUCTS]), PRODUCTS)
