@@ -37,12 +37,15 @@ from bankmart.streaming.sinks import follow, read_batches, read_latest
 log = logging.getLogger("bankmart")
 
 SHOWN_ROWS = 50
+# A stream works off a backlog in batches of about this size.
+BATCH_MB = 16_384
 
 LIVE_TABLES = (
     POSITIONS,
     DISTINCT_POSTINGS,
     monitors.ARRIVALS,
-    monitors.BURSTS,
+    monitors.SESSIONS,
+    monitors.ALERTS,
     accounts.DELIVERED_ACCOUNTS,
     SEEN_DEALS,
     SEEN_HOLIDAYS,
@@ -95,12 +98,15 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL, naming tables with or without their layer"},
     "prefix": {"help": "put before each layer's name, to tell several warehouses apart in one catalog"},
     "subject": {"help": "a folder under findings/, such as refused_files/ft_posting_f"},
-    "disorder": {"help": "how far the feed may be out of order, such as '2 hours'"},
+    "batch_mb": {"type": int, "help": "the megabytes of feed files to take into one batch"},
+    "buckets": {"type": int, "help": "for a new warehouse: hash buckets of the tables that streams change"},
 }
 
 
-def set_up(warehouse: Warehouse, dump: str | None = None) -> DataFrame:
+def set_up(warehouse: Warehouse, dump: str | None = None, buckets: int | None = None) -> DataFrame:
     """Create the tables that do not exist yet, and list all tables with their sizes."""
+    if buckets is not None:
+        warehouse.use_buckets(buckets)
     setup.set_up(warehouse, Dump(warehouse.spark, dump) if dump else None)
     return setup.inventory(warehouse)
 
@@ -128,43 +134,43 @@ def read_live(warehouse: Warehouse, table: tables.Table) -> DataFrame:
     return read_latest(warehouse, table) if table.key else read_batches(warehouse, table)
 
 
-def _postings(warehouse: Warehouse, feed: str) -> DataFrame:
-    return watch(warehouse.spark, feed, tables.POSTINGS.schema)
+def _feed(warehouse: Warehouse, folder: str, batch_mb: int, table: tables.Table = tables.POSTINGS) -> DataFrame:
+    return watch(warehouse.spark, folder, table.schema, batch_mb << 20)
 
 
-def stream_turnover(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
+def stream_turnover(warehouse: Warehouse, feed: str, every: str | None = None, batch_mb: int = BATCH_MB) -> None:
     """Keep the turnover mart current from a posting feed."""
-    follow(maintain_turnover(warehouse, _postings(warehouse, feed), every))
+    follow(maintain_turnover(warehouse, _feed(warehouse, feed, batch_mb), every))
 
 
-def stream_positions(warehouse: Warehouse, feed: str, opening_day: date, every: str | None = None) -> None:
+def stream_positions(
+    warehouse: Warehouse, feed: str, opening_day: date, every: str | None = None, batch_mb: int = BATCH_MB
+) -> None:
     """Publish live account positions from a posting feed."""
-    follow(track_positions(warehouse, _postings(warehouse, feed), opening_day, every))
+    follow(track_positions(warehouse, _feed(warehouse, feed, batch_mb), opening_day, every))
 
 
-def stream_distinct_postings(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
+def stream_distinct_postings(
+    warehouse: Warehouse, feed: str, every: str | None = None, batch_mb: int = BATCH_MB
+) -> None:
     """Store a posting feed without the copies that are sent again."""
-    follow(store_without_copies(warehouse, _postings(warehouse, feed), every))
+    follow(store_without_copies(warehouse, _feed(warehouse, feed, batch_mb), every))
 
 
-def stream_arrivals(
-    warehouse: Warehouse, feed: str, disorder: str = monitors.ARRIVAL_DISORDER, every: str | None = None
-) -> None:
+def stream_arrivals(warehouse: Warehouse, feed: str, every: str | None = None, batch_mb: int = BATCH_MB) -> None:
     """Monitor a posting feed's volume and lateness."""
-    follow(monitors.monitor_arrivals(warehouse, _postings(warehouse, feed), disorder, every))
+    follow(monitors.monitor_arrivals(warehouse, _feed(warehouse, feed, batch_mb), every))
 
 
-def stream_bursts(
-    warehouse: Warehouse, feed: str, disorder: str = monitors.BURST_DISORDER, every: str | None = None
-) -> DataFrame:
+def stream_bursts(warehouse: Warehouse, feed: str, every: str | None = None, batch_mb: int = BATCH_MB) -> DataFrame:
     """Record the bursts of debits in a posting feed."""
-    follow(monitors.watch_debit_bursts(warehouse, _postings(warehouse, feed), disorder=disorder, every=every))
+    follow(monitors.watch_debit_bursts(warehouse, _feed(warehouse, feed, batch_mb), every=every))
     return monitors.debit_bursts(warehouse)
 
 
-def stream_accounts(warehouse: Warehouse, feed: str, every: str | None = None) -> None:
+def stream_accounts(warehouse: Warehouse, feed: str, every: str | None = None, batch_mb: int = BATCH_MB) -> None:
     """Upsert the account files in a feed of CSV records."""
-    follow(accounts.upsert_arriving_accounts(warehouse, watch(warehouse.spark, feed, tables.DELIVERY.schema), every))
+    follow(accounts.upsert_arriving_accounts(warehouse, _feed(warehouse, feed, batch_mb, tables.DELIVERY), every))
 
 
 def stream_account_files(warehouse: Warehouse, inbox: str, every: str | None = None) -> None:
@@ -172,10 +178,12 @@ def stream_account_files(warehouse: Warehouse, inbox: str, every: str | None = N
     follow(accounts.upsert_arriving_files(warehouse, inbox, every))
 
 
-def stream_loan_matches(warehouse: Warehouse, feed: str, holiday_feed: str, every: str | None = None) -> None:
+def stream_loan_matches(
+    warehouse: Warehouse, feed: str, holiday_feed: str, every: str | None = None, batch_mb: int = BATCH_MB
+) -> None:
     """Match a deal feed with a holiday feed."""
-    deals = watch(warehouse.spark, feed, tables.DEALS.schema)
-    holidays = watch(warehouse.spark, holiday_feed, tables.HOLIDAYS.schema)
+    deals = _feed(warehouse, feed, batch_mb, tables.DEALS)
+    holidays = _feed(warehouse, holiday_feed, batch_mb, tables.HOLIDAYS)
     follow(match_deals_and_holidays(warehouse, deals, holidays, every))
 
 

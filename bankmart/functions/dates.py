@@ -44,7 +44,7 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 
 def as_instant(wall_clock: str) -> Column:
-    """A zoneless timestamp as the instant it names in UTC, which is what watermarks need."""
+    """A zoneless timestamp as the instant it names in UTC, which is what time windows need."""
     return F.timestamp_seconds(seconds_between(_epoch(), F.col(wall_clock)))
 
 

@@ -30,10 +30,10 @@ _POSTING_LINES = replace(POSTING_EXTRACT, file_format=replace(LEDGER_FILE, drop_
 def upsert_rows(
     warehouse: Warehouse, table: Table, changes: DataFrame, sequence: str | None = None, carried: str | None = None
 ) -> None:
-    """Merge ``changes`` into a stored keyed table, rewriting only the days that they touch."""
-    if table.partition_by and warehouse.exists(table):
-        days = [row[0] for row in changes.select(table.partition_by[0]).distinct().collect()]
-        warehouse.rewrite_partitions(table, upsert(warehouse.read(table, days), changes, table.key, sequence, carried))
+    """Merge ``changes`` into a stored keyed table, rewriting only the days and buckets that they touch."""
+    if warehouse.levels(table) and warehouse.exists(table):
+        touched = warehouse.around(table, changes).rows
+        warehouse.rewrite_partitions(table, upsert(touched, changes, table.key, sequence, carried))
     else:
         warehouse.replace(table, upsert(warehouse.read(table), changes, table.key, sequence, carried))
 

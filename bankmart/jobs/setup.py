@@ -13,7 +13,7 @@ from bankmart.operators.constraints import constraint_violations, require_valid
 from bankmart.operators.merge import labelled_union, union_all
 from bankmart.session import run_together
 from bankmart.sources import files
-from bankmart.sources.warehouse import Dump, Warehouse
+from bankmart.sources.warehouse import BUCKET, Dump, Warehouse
 from bankmart.tables import ALL_TABLES, SOURCE_TABLES, Table
 
 
@@ -71,16 +71,18 @@ def register_tables(warehouse: Warehouse, prefix: str = "") -> list[str]:
     spark, names = warehouse.spark, []
     for table in filter(warehouse.exists, ALL_TABLES):
         name, path = f"{prefix}{table}", files.absolute(spark, warehouse.path(table))
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        levels = warehouse.levels(table)
+        columns = table.schema.toDDL() + (f", {BUCKET} INT" if BUCKET in levels else "")
+        layout = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
         # Not the layer's own folder, which dropping the database would remove.
         own_tables = files.absolute(spark, f"{warehouse.root}/sql/{prefix}{table.layer}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{table.layer} LOCATION {literal(own_tables)}")
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet {layout}
+            f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout}
             LOCATION {literal(path)} COMMENT {literal(path)}"""
         )
         if spark.catalog.getTable(name).description != path:
             raise BankmartError(f"the catalog already has another table {name}; choose a prefix for this warehouse")
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partition_by else f"REFRESH TABLE {name}")
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if levels else f"REFRESH TABLE {name}")
         names.append(name)
     return names

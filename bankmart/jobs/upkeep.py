@@ -19,7 +19,7 @@ def compact(warehouse: Warehouse, table: Table) -> int:
     rows = warehouse.read(table)
     if BATCH in table.partition_by:
         rows = _with_merged_batches(rows, table)
-    return warehouse.replace(table, rows if table.partition_by else rows.hint("rebalance"))
+    return warehouse.replace(table, rows if warehouse.levels(table) else rows.hint("rebalance"))
 
 
 def _with_merged_batches(rows: DataFrame, table: Table) -> DataFrame:

@@ -18,10 +18,17 @@ from bankmart.streaming.sinks import read_batches, read_latest
 from bankmart.tables import ACCOUNTS, DEALS, HOLIDAYS, POSTINGS, TURNOVER
 
 DELIVERIES = 3
+BUCKETS = 4
 
 
-def _after_posting_feed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Warehouse:
+def _bucketed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = trial_warehouse(spark, data_dir)
+    warehouse.use_buckets(BUCKETS)
+    return warehouse
+
+
+def _after_posting_feed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Warehouse:
+    warehouse = _bucketed_warehouse(spark, data_dir)
     run_over(partial(job, warehouse), Replay.by_arrival(warehouse.read(POSTINGS), "received_at", DELIVERIES))
     return warehouse
 
@@ -54,7 +61,7 @@ def stream_debit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after its files have arrived whole but out of order."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = _bucketed_warehouse(spark, data_dir)
     records = read_delivery(spark, data_dir, [ACCOUNTS]).where(F.col("target_table") == ACCOUNTS.name)
     run_over(partial(accounts.upsert_arriving_accounts, warehouse), Replay.shuffled(records, DELIVERIES, ("file_no",)))
     return warehouse.read(ACCOUNTS)
@@ -62,7 +69,7 @@ def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deal_holiday_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan mart's rows with a holiday, as matched from a deal feed and a holiday feed."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = _bucketed_warehouse(spark, data_dir)
     feeds = [Replay.shuffled(warehouse.read(table), DELIVERIES) for table in (DEALS, HOLIDAYS)]
     run_over(partial(loans.match_deals_and_holidays, warehouse), *feeds)
     return read_batches(warehouse, loans.MATCHES)

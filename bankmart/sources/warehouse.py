@@ -11,7 +11,8 @@ import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import cached_property, partial
+from itertools import repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ log = logging.getLogger(__name__)
 
 # Spark's names for overwriting a whole table, and only the partitions that the new rows fall into.
 WHOLE_TABLE, TOUCHED_PARTITIONS = "static", "dynamic"
+BUCKET = "bucket"
 
 _creating = threading.Lock()
 
@@ -62,13 +64,21 @@ class Findings(NamedTuple):
     measures: Mapping[str, object]
 
 
+class Region(NamedTuple):
+    """Some of a table's stored folders, and all rows in them."""
+
+    table: Table
+    folders: set[str]
+    rows: DataFrame
+
+
 class _Written(NamedTuple):
     rows: int
     partitions: set[str]
 
 
-def _partition_folder(table: Table, values: Iterable[object]) -> str:
-    return "/".join(f"{name}={value}" for name, value in zip(table.partition_by, values))
+def _folder(levels: Iterable[str], values: Iterable[object]) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip(levels, values))
 
 
 class Warehouse:
@@ -94,6 +104,25 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    @cached_property
+    def buckets(self) -> int:
+        return int(files.read_text(self.spark, f"{self.root}/buckets") or 1)
+
+    def use_buckets(self, buckets: int) -> None:
+        """Spread the tables that streams change over so many hash buckets, which a batch reads and writes singly.
+
+        The number is recorded in the warehouse, and can be chosen only while that is empty.
+        """
+        if buckets != self.buckets:
+            if buckets < 1 or files.any_matching(self.spark, f"{self.root}/*/*.schema"):
+                raise BankmartError(f"{self.root} keeps its {self.buckets} buckets; a new warehouse takes 1 or more")
+            files.write_text(self.spark, f"{self.root}/buckets", str(buckets))
+            self.buckets = buckets
+
+    def levels(self, table: Table) -> tuple[str, ...]:
+        """The levels of the table's folders: its partition columns, then the bucket if it has several."""
+        return (*table.partition_by, BUCKET) if table.bucket_by and self.buckets > 1 else table.partition_by
+
     def exists(self, table: Table) -> bool:
         """A table exists once its first write has finished, which is when its schema is recorded."""
         return files.exists(self.spark, self._schema_note(table))
@@ -114,6 +143,22 @@ class Warehouse:
             rows = self.base.read(table) if self._is_in_base(table) else self._no_rows(table)
         return rows if days is None else rows.where(on_days(table.partition_by[0], days))
 
+    def around(self, table: Table, batch: DataFrame, since: date | None = None) -> Region:
+        """The partitions and buckets that the rows of ``batch`` fall into, without listing the others' files.
+
+        A partition column that ``batch`` lacks may have any value; ``since`` bounds the first. The rows of a
+        table that is still in the base or being replaced come whole.
+        """
+        levels = self.levels(table)
+        if not levels or not self.exists(table) or self._pending(table):
+            return Region(table, set(), self.read(table))
+        batch = self._with_bucket(table, batch)
+        touched = batch.select([level if level in batch.columns else F.lit("*") for level in levels]).distinct()
+        folders = self._stored_folders(table, (_folder(levels, values) for values in touched.collect()))
+        if since:
+            folders = {folder for folder in folders if folder >= _folder(levels, [since])}
+        return Region(table, folders, self._scan_folders(table, sorted(folders)))
+
     def create(self, table: Table, rows: DataFrame | None = None) -> bool:
         """Create the table with ``rows``, or empty, unless it exists. Returns whether it was created."""
         self._finish_interrupted_write(table)
@@ -161,14 +206,23 @@ class Warehouse:
         that each task already holds only a few partitions' rows, which saves a shuffle.
         """
         self._take_over_base(table)
-        folders = {_partition_folder(table, values) for values in slices}
-        outdated = folders & self._stored_partitions(table) if folders else set()
-        return self._swap_partitions(table, rows, outdated, regroup=not grouped and len(folders) != 1)
+        folders = {_folder(table.partition_by, values) for values in slices}
+        is_bucketed = BUCKET in self.levels(table)
+        written = self._write(table, rows, TOUCHED_PARTITIONS, is_bucketed or not grouped and len(folders) != 1)
+        if is_bucketed:
+            folders = {f"{folder}/*" for folder in folders | {leaf.rpartition("/")[0] for leaf in written.partitions}}
+        return self._empty_others(table, self._stored_folders(table, folders - written.partitions), written)
+
+    def replace_region(self, region: Region, rows: DataFrame) -> int:
+        """Like ``replace_slices`` for the rows of ``around``: the other buckets of their partitions stay."""
+        self._take_over_base(region.table)
+        return self._empty_others(region.table, region.folders, self._write(region.table, rows, TOUCHED_PARTITIONS))
 
     def refill(self, table: Table, rows: DataFrame) -> int:
         """``replace_slices`` for all partitions: a full refresh that writes a large table only once."""
         self._finish_interrupted_write(table)
-        return self._swap_partitions(table, rows, self._stored_partitions(table), regroup=True)
+        stored = self._stored_folders(table, [_folder(self.levels(table), repeat("*"))])
+        return self._empty_others(table, stored, self._write(table, rows, TOUCHED_PARTITIONS))
 
     def note(self, subject: str, rows: DataFrame, /, **measures: Column) -> Findings:
         """Save rows for the record under ``<root>/findings/<subject>``, taking ``measures`` of them on the way."""
@@ -192,26 +246,37 @@ class Warehouse:
         return self.spark.read.parquet(folder)
 
     def _scan(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        folders = self.path(table)
-        if days is not None:
-            folders += f"/{table.partition_by[0]}={{{','.join(map(str, days))}}}"
-            if not files.any_matching(self.spark, folders):
-                return self._no_rows(table)
-        rows = self.spark.read.schema(table.schema).option("basePath", self.path(table)).parquet(folders)
-        return rows.to(table.schema)
+        if days is None:
+            return self._scan_folders(table, [""])
+        chosen = f"{table.partition_by[0]}={{{','.join(map(str, days))}}}"
+        is_stored = files.any_matching(self.spark, f"{self.path(table)}/{chosen}")
+        return self._scan_folders(table, [chosen] if is_stored else [])
+
+    def _scan_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self._no_rows(table)
+        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
+        return reader.parquet(*(f"{self.path(table)}/{folder}" for folder in folders)).to(table.schema)
+
+    def _with_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
+        if BUCKET not in self.levels(table):
+            return rows
+        keys = (F.col(name).cast(table.schema[name].dataType) for name in table.bucket_by)
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(self.buckets)))
 
     def _write(self, table: Table, rows: DataFrame, overwrite: str | None = None, regroup: bool = True) -> _Written:
         if is_new := not self.exists(table):
             self._claim_folder(table)
             overwrite = WHOLE_TABLE
-        rows, measures = rows.to(table.schema), [F.expr("count(*) AS rows")]
-        if table.partition_by:
+        rows, levels = self._with_bucket(table, rows.to(table.schema)), self.levels(table)
+        measures = [F.expr("count(*) AS rows")]
+        if levels:
             # Few files per day, while the adaptive planner still splits a heavy day over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by) if regroup else rows
-            names, as_text = ", ".join(table.partition_by), ", ".join(f"{name} STRING" for name in table.partition_by)
+            rows = rows.hint("rebalance", *levels) if regroup else rows
+            names, as_text = ", ".join(levels), ", ".join(f"{name} STRING" for name in levels)
             measures.append(F.expr(f"CAST(collect_set(struct({names})) AS ARRAY<STRUCT<{as_text}>>) AS partitions"))
         observation = Observation()
-        writer = rows.observe(observation, *measures).write.partitionBy(*table.partition_by)
+        writer = rows.observe(observation, *measures).write.partitionBy(*levels)
         if overwrite:
             writer = writer.option("partitionOverwriteMode", overwrite)
         else:
@@ -221,7 +286,7 @@ class Warehouse:
         if is_new:
             files.write_text(self.spark, self._schema_note(table), table.schema.toDDL())
         seen = observation.get
-        return _Written(seen["rows"], {_partition_folder(table, values) for values in seen.get("partitions", ())})
+        return _Written(seen["rows"], {_folder(levels, values) for values in seen.get("partitions", ())})
 
     def _claim_folder(self, table: Table) -> None:
         """A first write may overwrite what a failed first write has left, but never somebody else's files."""
@@ -231,16 +296,15 @@ class Warehouse:
             raise BankmartError(f"{self.path(table)} holds files that this warehouse has not written")
         files.write_text(self.spark, self._pending_note(table), "")
 
-    def _swap_partitions(self, table: Table, rows: DataFrame, outdated: set[str], regroup: bool) -> int:
-        written = self._write(table, rows, TOUCHED_PARTITIONS, regroup)
+    def _empty_others(self, table: Table, outdated: set[str], written: _Written) -> int:
+        """Empty the ``outdated`` folders that got no new rows, and return the rows written."""
         emptied = outdated - written.partitions
         run_together(self.spark, *(partial(self._empty_partition, table, folder) for folder in emptied))
         return written.rows
 
-    def _stored_partitions(self, table: Table) -> set[str]:
-        depth = len(table.partition_by)
-        paths = files.matching(self.spark, f"{self.path(table)}/{_partition_folder(table, '*' * depth)}")
-        return {"/".join(path.split("/")[-depth:]) for path in paths}
+    def _stored_folders(self, table: Table, patterns: Iterable[str]) -> set[str]:
+        paths = (path for pattern in patterns for path in files.matching(self.spark, f"{self.path(table)}/{pattern}"))
+        return {"/".join(path.split("/")[-len(self.levels(table)) :]) for path in paths}
 
     def _stage_and_publish(self, table: Table, rows: DataFrame, overwrite: str) -> int:
         """Overwrite from a complete staged copy. Until that is done, a note beside the table points to the copy."""
@@ -272,9 +336,10 @@ class Warehouse:
         rows = self.spark.read.schema(table.schema).parquet(staged)
         if overwrite == WHOLE_TABLE:
             return rows
-        partition = F.concat_ws("/", *table.partition_by)
-        replaced = [row[0] for row in rows.select(partition).distinct().collect()]
-        return rows.unionByName(self._scan(table).where(~partition.isin(replaced)))
+        partition = F.concat_ws("/", *self.levels(table))
+        replaced = [row[0] for row in self._with_bucket(table, rows).select(partition).distinct().collect()]
+        stored = self._with_bucket(table, self._scan(table))
+        return rows.unionByName(stored.where(~partition.isin(replaced)).drop(BUCKET))
 
     def _finish_interrupted_write(self, table: Table) -> None:
         if pending := self._pending(table):

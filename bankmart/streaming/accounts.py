@@ -15,7 +15,9 @@ from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming.sinks import batch_table, read_batches, start_stream, write_batch
 from bankmart.tables import ACCOUNTS, ID, Field
 
-DELIVERED_ACCOUNTS = batch_table("delivered_account", (*ACCOUNTS.fields, Field("file_no", ID)))
+DELIVERED_ACCOUNTS = batch_table(
+    "delivered_account", (*ACCOUNTS.fields, Field("file_no", ID)), bucket_by=ACCOUNTS.bucket_by
+)
 FILES_PER_BATCH = 1_000
 
 
@@ -23,7 +25,7 @@ def upsert_arriving_accounts(warehouse: Warehouse, records: DataFrame, every: st
     """Validate and upsert the account files in a feed of delivered records. A file must arrive in one batch.
 
     Accepted lines are kept with their file's number, and each key takes its highest one. A file that
-    arrives after a newer one therefore cannot overwrite it.
+    arrives after a newer one therefore cannot overwrite it. Only the buckets of a batch's accounts are rewritten.
     """
     return start_stream(warehouse, ACCOUNTS.name, records, partial(_load_batch, warehouse), every=every)
 
@@ -60,5 +62,5 @@ def _load_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None
             return
         arrived = accepted.lines.select("value.*", "file_no").distinct()
         write_batch(warehouse, DELIVERED_ACCOUNTS, arrived, batch_id)
-        rivals = read_batches(warehouse, DELIVERED_ACCOUNTS).join(arrived, list(ACCOUNTS.key), "semi")
+        rivals = read_batches(warehouse, DELIVERED_ACCOUNTS, around=arrived).join(arrived, list(ACCOUNTS.key), "semi")
         upsert_rows(warehouse, ACCOUNTS, rivals, sequence="file_no")

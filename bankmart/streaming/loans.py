@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.operators.joins import narrowed
+from bankmart.operators.joins import sieved
 from bankmart.operators.merge import labelled_union
 from bankmart.plans.loan_mart import DEAL_VERSION, with_holidays, with_products
 from bankmart.session import run_together
+from bankmart.sources.scratch import materialize
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming.sinks import batch_table, read_batches, start_stream, write_batch
-from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
+from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS, Table
 
-SEEN_DEALS = batch_table("seen_deal", DEALS.fields)
-SEEN_HOLIDAYS = batch_table("seen_holiday", HOLIDAYS.fields)
+SEEN_DEALS = batch_table("seen_deal", DEALS.fields, bucket_by=DEAL_VERSION)
+SEEN_HOLIDAYS = batch_table("seen_holiday", HOLIDAYS.fields, bucket_by=DEAL_VERSION)
 MATCHES = batch_table("loan_holiday_match", LOAN_MART.fields)
 
 
@@ -26,15 +27,19 @@ def match_deals_and_holidays(
 
     Partners may be any time apart, so nothing can ever be forgotten. Past rows are kept in tables rather
     than in stream state, where one heavy deal would sit on one executor. A batch adds the new deals'
-    matches with all holidays, and the new holidays' matches with earlier deals.
+    matches with all holidays, and the new holidays' matches with earlier deals. It reads only its own buckets
+    of the past rows, and shuffles only those that may be its partners.
     """
 
+    def partners(seen: Table, arrived: DataFrame, batch_id: int) -> DataFrame:
+        return materialize(sieved(read_batches(warehouse, seen, batch_id, around=arrived), arrived, DEAL_VERSION))
+
     def match(batch: DataFrame, batch_id: int) -> None:
         new_deals, new_holidays = (
-            batch.where(F.col("feed") == table.name).select(table.columns) for table in (DEALS, HOLIDAYS)
+            materialize(batch.where(F.col("feed") == table.name).select(table.columns)) for table in (DEALS, HOLIDAYS)
         )
-        old_deals = narrowed(read_batches(warehouse, SEEN_DEALS, before=batch_id), new_holidays, DEAL_VERSION)
-        old_holidays = narrowed(read_batches(warehouse, SEEN_HOLIDAYS, before=batch_id), new_deals, DEAL_VERSION)
+        old_deals = partners(SEEN_DEALS, new_holidays, batch_id)
+        old_holidays = partners(SEEN_HOLIDAYS, new_deals, batch_id)
         for_new_deals = with_holidays(new_deals, old_holidays.unionByName(new_holidays), "inner")
         pairs = for_new_deals.unionByName(with_holidays(old_deals, new_holidays, "inner"))
         run_together(

@@ -1,24 +1,25 @@
 """Watching the posting feed by arrival time.
 
-The feed is expected in order of ``received_at``. ``disorder`` says how far it may stray from that; state
-older than this is released, and ``sinks.follow`` warns if a row comes later still.
+A posting counts however far out of order it comes, so there are no watermarks here either. Rows without
+``received_at`` have no place in time and are not seen.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankmart.functions.dates import as_instant, as_wall_clock
-from bankmart.functions.money import TOTAL, or_zero
-from bankmart.sources import files
+from bankmart.functions.dates import as_instant, as_wall_clock, seconds_between
+from bankmart.functions.money import TOTAL, total
+from bankmart.operators.merge import with_changed_rows
 from bankmart.sources.scratch import materialize
 from bankmart.sources.warehouse import Warehouse
-from bankmart.streaming.sinks import batch_table, checkpoint_of, read_batches, start_stream, write_batch
-from bankmart.tables import ID, INT, TIME, Field
+from bankmart.streaming.sinks import batch_table, once_per_batch, start_stream, write_batch
+from bankmart.tables import DATE, ID, INT, TIME, Field, Table
 
 ARRIVALS = batch_table(
     "posting_arrivals",
@@ -31,33 +32,37 @@ ARRIVALS = batch_table(
     ],
     key=("window_start",),
 )
-BURSTS = batch_table(
-    "debit_bursts",
-    [
-        Field("debet_account_rk", ID),
-        Field("first_at", TIME),
-        Field("last_at", TIME),
-        Field("postings", ID),
-        Field("debet_amount", TOTAL),
-    ],
+
+ACCOUNT = "debet_account_rk"
+_SESSION = (
+    Field(ACCOUNT, ID),
+    Field("first_at", TIME),
+    Field("last_at", TIME),
+    Field("postings", ID),
+    Field("debet_amount", TOTAL),
+)
+# Short sessions are kept too, because a late posting may join them to others.
+SESSIONS = Table(
+    "live",
+    "debit_session",
+    (*_SESSION, Field("changed_in", ID), Field("last_day", DATE)),
+    partition_by=("last_day",),
+    bucket_by=(ACCOUNT,),
 )
+ALERTS = batch_table("debit_burst_alert", _SESSION)
 
-ARRIVAL_DISORDER = "1 day"
-BURST_DISORDER = "1 hour"
+MAX_PAUSE_SECONDS = 300
 MIN_BURST_POSTINGS = 10
 
 
-def _by_arrival(postings: DataFrame, disorder: str) -> DataFrame:
-    return postings.withColumn("arrival", as_instant("received_at")).withWatermark("arrival", disorder)
+def monitor_arrivals(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Publish to ``ARRIVALS`` the volume, lateness and missing amounts of each hour, starting every half hour.
 
-
-def monitor_arrivals(
-    warehouse: Warehouse, postings: DataFrame, disorder: str = ARRIVAL_DISORDER, every: str | None = None
-) -> StreamingQuery:
-    """Publish to ``ARRIVALS`` the volume, lateness and missing amounts of each hour, starting every half hour."""
+    The state grows by 48 windows a day, whatever the volume.
+    """
     delay = F.datediff(F.col("received_at").cast("date"), "oper_date")
     windows = (
-        _by_arrival(postings, disorder)
+        postings.withColumn("arrival", as_instant("received_at"))
         .groupBy(F.window("arrival", "60 minutes", "30 minutes"))
         .agg(
             F.count("*").alias("postings"),
@@ -74,33 +79,57 @@ def monitor_arrivals(
 def watch_debit_bursts(
     warehouse: Warehouse,
     postings: DataFrame,
-    max_pause: str = "300 seconds",
+    max_pause_seconds: int = MAX_PAUSE_SECONDS,
     min_postings: int = MIN_BURST_POSTINGS,
-    disorder: str = BURST_DISORDER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add to ``BURSTS`` each finished run of many debits from one account without a longer pause."""
-    sessions = (
-        _by_arrival(postings, disorder)
-        .groupBy("debet_account_rk", F.session_window("arrival", max_pause))
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("postings"),
-            F.sum(or_zero("debet_amount")).alias("debet_amount"),
+    """Keep in ``SESSIONS`` each run of debits from one account without a longer pause, finished or not.
+
+    Each batch adds to ``ALERTS`` the sessions of ``min_postings`` or more that it has made or extended. It
+    revisits only its own buckets, from the day of its earliest posting on.
+    """
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        single = batch.where("received_at IS NOT NULL").selectExpr(
+            "*", "received_at AS first_at", "received_at AS last_at", "1L AS postings", f"{batch_id}L AS changed_in"
         )
-        .where(F.col("postings") >= min_postings)
-        .drop("session_window")
-    )
-    return start_stream(warehouse, BURSTS.name, sessions, partial(write_batch, warehouse, BURSTS), every=every)
+        # No pause within a slot is too long, so a busy account is cut down to a row per slot before any window.
+        slot = F.floor(F.unix_seconds(as_instant("received_at")) / max_pause_seconds)
+        arrived = materialize(_sessions(single, slot))
+        if (earliest := arrived.agg(F.min("first_at")).first()[0]) is None:
+            return
+        accounts = arrived.select(ACCOUNT).distinct()
+        touched = warehouse.around(SESSIONS, accounts, since=(earliest - timedelta(seconds=max_pause_seconds)).date())
+        rows = with_changed_rows(touched.rows, accounts, lambda old: _joined(old.union(arrived), max_pause_seconds))
+        rows = once_per_batch(warehouse, SESSIONS.name, batch_id, rows)
+        warehouse.replace_region(touched, rows)
+        write_batch(warehouse, ALERTS, rows.where(f"changed_in = {batch_id} AND postings >= {min_postings}"), batch_id)
+
+    debits = postings.select(ACCOUNT, "debet_amount", "received_at")
+    return start_stream(warehouse, SESSIONS.name, debits, extend, every=every)
 
 
 def debit_bursts(warehouse: Warehouse, min_postings: int = MIN_BURST_POSTINGS) -> DataFrame:
-    """The finished bursts together with those still going on, which are read from the stream's state."""
-    finished = read_batches(warehouse, BURSTS)
-    checkpoint = checkpoint_of(warehouse, BURSTS.name)
-    if not files.matching(warehouse.spark, f"{checkpoint}/commits/[0-9]*"):
-        return finished
-    state = warehouse.spark.read.format("statestore").load(checkpoint)
-    ongoing = state.select("key.debet_account_rk", "value.min", "value.max", "value.count", "value.sum")
-    return finished.union(materialize(ongoing.where(F.col("count") >= min_postings)))
+    """Every burst as it stands now, those still going on included."""
+    return warehouse.read(SESSIONS).where(F.col("postings") >= min_postings).drop("changed_in", "last_day")
+
+
+def _sessions(parts: DataFrame, session: Column) -> DataFrame:
+    """Sum up the parts of each account and ``session``, in the columns of ``SESSIONS``."""
+    summed = parts.groupBy(ACCOUNT, session).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("postings").alias("postings"),
+        total("debet_amount").alias("debet_amount"),
+        F.max("changed_in").alias("changed_in"),
+    )
+    return summed.withColumn("last_day", F.col("last_at").cast(DATE)).select(SESSIONS.columns)
+
+
+def _joined(parts: DataFrame, max_pause_seconds: int) -> DataFrame:
+    """Join an account's sessions that overlap or lie at most a pause apart."""
+    in_order = Window.partitionBy(ACCOUNT).orderBy("first_at")
+    earlier_end = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = seconds_between(earlier_end, F.col("first_at")) > max_pause_seconds
+    numbered = parts.withColumn("is_new", is_new).withColumn("session", F.count_if("is_new").over(in_order))
+    return _sessions(numbered, F.col("session"))

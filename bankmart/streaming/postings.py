@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bankmart.functions.money import SUBTOTAL, TOTAL, or_zero, signed, total
-from bankmart.operators.joins import narrowed
+from bankmart.operators.joins import narrowed, sieved
 from bankmart.operators.merge import with_changed_rows
 from bankmart.periods import Period
 from bankmart.plans.dimensions import account_signs
 from bankmart.plans.postings import booking_days, legs
 from bankmart.plans.turnover import added_sums, in_roubles
-from bankmart.sources.scratch import ScratchFolder
+from bankmart.sources.scratch import materialize
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming.sinks import batch_table, once_per_batch, read_batches, start_stream, write_batch
 from bankmart.tables import ACCOUNTS, DATE, ID, POSTING_EXTRACT, RATES, SNAPSHOTS, TURNOVER, Field
@@ -35,28 +35,30 @@ POSITIONS = batch_table(
     ],
     key=("account_rk",),
 )
-DISTINCT_POSTINGS = batch_table("distinct_posting", POSTING_EXTRACT.fields, by_day="oper_date")
+DISTINCT_POSTINGS = batch_table(
+    "distinct_posting", POSTING_EXTRACT.fields, by_day="oper_date", bucket_by=("credit_account_rk", "debet_account_rk")
+)
 
 
 def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add the feed's postings to the turnover mart, on top of whatever it already holds.
 
-    The mart itself is the state: a batch is added to the own-currency sums of the days that it touches.
-    Those are then converted whole, so rounding does not depend on how postings fell into batches.
+    The mart itself is the state: a batch is added to the own-currency sums of the days and accounts that it
+    moves. Those are then converted whole, so rounding does not depend on how postings fell into batches.
+    All other rows stay as they are, and other buckets are neither read nor written.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         days = booking_days(batch)
         if not days:
             return
-        moved = legs(batch).selectExpr("oper_date AS on_date", "account_rk")
-        accounts, rates = narrowed(warehouse.read(ACCOUNTS), moved, ["account_rk"]), warehouse.read(RATES)
+        moved = materialize(legs(batch).selectExpr("oper_date AS on_date", "account_rk").distinct())
+        accounts = narrowed(warehouse.around(ACCOUNTS, moved).rows, moved, ["account_rk"])
+        rates, period, touched = warehouse.read(RATES), Period.spanning(days), warehouse.around(TURNOVER, moved)
         rows = with_changed_rows(
-            warehouse.read(TURNOVER, days),
-            moved,
-            lambda stored: in_roubles(added_sums(stored, batch), accounts, rates, Period.spanning(days)),
+            touched.rows, moved, lambda stored: in_roubles(added_sums(stored, batch), accounts, rates, period)
         )
-        warehouse.replace_slices(TURNOVER, once_per_batch(warehouse, TURNOVER.name, batch_id, rows))
+        warehouse.replace_region(touched, once_per_batch(warehouse, TURNOVER.name, batch_id, rows))
 
     return start_stream(warehouse, TURNOVER.name, postings.select(POSTING_EXTRACT.columns), add, every=every)
 
@@ -76,10 +78,10 @@ def track_positions(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = ScratchFolder(warehouse.spark).store(batch)
+        changed = materialize(batch)
         snapshot, versions = (
             narrowed(rows, changed, ["account_rk"])
-            for rows in (warehouse.read(SNAPSHOTS, [opening_day]), warehouse.read(ACCOUNTS))
+            for rows in (warehouse.read(SNAPSHOTS, [opening_day]), warehouse.around(ACCOUNTS, changed).rows)
         )
         known = changed.join(snapshot, "account_rk", "left").join(account_signs(versions), "account_rk", "left")
         position = or_zero("balance_out") + signed(F.col("sign"), F.col("net_debit"))
@@ -92,12 +94,11 @@ def store_without_copies(warehouse: Warehouse, postings: DataFrame, every: str |
     """Add to ``DISTINCT_POSTINGS`` the postings not seen before, whenever their copies arrived.
 
     With no time limit on copies, stream state would be a second copy of the table. The table itself is
-    consulted instead, for just the booking days of the batch.
+    consulted instead, in just the batch's days and buckets, and only rows that may be copies are shuffled.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = read_batches(warehouse, DISTINCT_POSTINGS, before=batch_id, days=booking_days(batch))
-        known = narrowed(stored, batch, ["oper_date", "credit_account_rk", "debet_account_rk"])
+        known = sieved(read_batches(warehouse, DISTINCT_POSTINGS, before=batch_id, around=batch), batch, batch.columns)
         both = batch.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         first_seen = both.groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
         write_batch(warehouse, DISTINCT_POSTINGS, first_seen, batch_id)

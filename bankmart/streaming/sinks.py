@@ -7,8 +7,7 @@ overwrites the batch's own partition, so that a replayed batch changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable
-from datetime import date
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +31,19 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Sessions are merged before the shuffle, so a busy account does not send all its rows to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
-def batch_table(name: str, fields: Iterable[Field], key: tuple[str, ...] = (), by_day: str | None = None) -> Table:
+def batch_table(
+    name: str,
+    fields: Iterable[Field],
+    key: tuple[str, ...] = (),
+    by_day: str | None = None,
+    bucket_by: tuple[str, ...] = (),
+) -> Table:
     """A table in the ``live`` layer to which each batch adds a partition. ``key`` identifies a row across batches."""
     partition_by = (by_day, BATCH) if by_day else (BATCH,)
-    return Table("live", name, (*fields, Field(BATCH, ID, required=True)), key, partition_by)
+    return Table("live", name, (*fields, Field(BATCH, ID, required=True)), key, partition_by, bucket_by=bucket_by)
 
 
 def write_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -49,10 +52,10 @@ def write_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: i
 
 
 def read_batches(
-    warehouse: Warehouse, table: Table, before: int | None = None, days: Collection[date] | None = None
+    warehouse: Warehouse, table: Table, before: int | None = None, around: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of all batches, or of those before one."""
-    rows = warehouse.read(table, days)
+    """The rows of all batches or of those before one, from all days and buckets or those ``around`` some rows."""
+    rows = warehouse.read(table) if around is None else warehouse.around(table, around).rows
     return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
 
@@ -103,7 +106,7 @@ def start_stream(
 
 
 def follow(stream: StreamingQuery) -> None:
-    """Wait until a stream ends, logging its batches and warning of rows that came too late for its watermark."""
+    """Wait until a stream ends, logging its batches."""
     logged, ended = -1, False
     while not ended:
         ended = stream.awaitTermination(SECONDS_BETWEEN_PROGRESS_CHECKS)
@@ -111,5 +114,3 @@ def follow(stream: StreamingQuery) -> None:
             if progress.batchId > logged and progress.numInputRows:
                 logged = progress.batchId
                 log.info("batch %d took %d ms", logged, progress.batchDuration)
-                if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                    log.warning("batch %d left out rows that were further out of order than allowed", logged)

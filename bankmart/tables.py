@@ -61,12 +61,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
+    """``bucket_by`` spreads each partition over hash buckets, in a warehouse that is set up to have several."""
+
     layer: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     file_format: FileFormat | None = None
+    bucket_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -100,6 +103,7 @@ ACCOUNTS = Table(
     ),
     key=("data_actual_date", "account_rk"),
     file_format=LEDGER_FILE,
+    bucket_by=("account_rk",),
 )
 
 CURRENCIES = Table(
@@ -260,6 +264,7 @@ TURNOVER = Table(
     ),
     key=("on_date", "account_rk"),
     partition_by=("on_date",),
+    bucket_by=("account_rk",),
 )
 
 BALANCES = Table(
@@ -336,6 +341,17 @@ AUDIT_LOG = Table(
     key=("id",),
 )
 
+# The booking days that full refreshes have changed. Loaded postings have no arrival time to tell that by.
+RELOADS = Table(
+    "logs",
+    "posting_reloads",
+    (
+        Field("oper_date", DATE),
+        *(Field(name, ID) for name in ("old_rows", "new_rows", "added_rows", "removed_rows", "changed_accounts")),
+        Field("reloaded_at", TIME),
+    ),
+)
+
 # Delivered CSV files as a table, one row per record. A file's lowest line_no is its header.
 DELIVERY = Table(
     "landing",

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bankmart.errors import BankmartError
 from bankmart.jobs.marts import fill_turnover
+from bankmart.jobs.setup import register_tables
 from bankmart.jobs.upkeep import compact
+from bankmart.operators.sizes import fits_broadcast
+from bankmart.plans.turnover import account_turnover
 from bankmart.session import settings_for
 from bankmart.sources.warehouse import Warehouse
 from bankmart.streaming import accounts, loans, monitors, postings
 from bankmart.streaming.feeds import watch
 from bankmart.streaming.sinks import follow, read_batches, read_latest
-from bankmart.tables import ACCOUNTS, DEALS, DELIVERY, HOLIDAYS, POSTINGS, TURNOVER
+from bankmart.tables import ACCOUNTS, DEALS, DELIVERY, HOLIDAYS, POSTINGS, RATES, TURNOVER
 from tests import small_bank
 from tests.helpers import bag, delivery, frame, jan
 
@@ -88,6 +94,89 @@ def test_a_small_batch_changes_only_its_own_rows_of_a_large_day(spark, bank, tmp
     assert bag(bank.read(TURNOVER)) == bag([*others, (jan(9), 2, 0, 0, 4, 230), (jan(9), 3, 115, 115, 0, 0)])
 
 
+@pytest.mark.parametrize("idle_accounts", [0, 30_000], ids=["few accounts", "many accounts"])
+@pytest.mark.parametrize("other_postings", [0, 30_000], ids=["small day", "large day"])
+def test_streamed_turnover_equals_the_batch_mart_at_any_sizes(spark, bank, tmp_path, idle_accounts, other_postings):
+    idle = [(jan(1), jan(31), 10**6 + n, str(n), "А", 34, "810") for n in range(idle_accounts)]
+    bank.create(ACCOUNTS, frame(spark, ACCOUNTS, small_bank.ROWS[ACCOUNTS] + idle).coalesce(1))
+    # Account 2 is in dollars and moves in the first batch only.
+    batches = [[(jan(9), 3, 2, 115, 2), *((jan(9), 1, 100 + n, n, n) for n in range(other_postings))], [(jan(9), 3, 1, 5, 5)]]
+    feed = Feed(spark, tmp_path, POSTINGS)
+    with settings_for(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        for batch in batches:
+            postings.maintain_turnover(bank, feed.send(batch)).awaitTermination()
+        assert [fits_broadcast(bank.read(table)) for table in (ACCOUNTS, TURNOVER)] == [not idle, not other_postings]
+    expected = account_turnover(frame(spark, POSTINGS, sum(batches, [])), bank.read(ACCOUNTS), bank.read(RATES))
+    assert bag(bank.read(TURNOVER)) == bag(expected)
+
+
+def _account_records(keys: range) -> list[tuple]:
+    lines = [f"2018-01-01;2018-01-31;{key};{len(keys)};А;1;810" for key in keys]
+    return [(100 - len(keys), *record[1:]) for record in delivery(ACCOUNTS, [";".join(ACCOUNTS.columns), *lines])]
+
+
+def _own_transfers(keys: range) -> list[tuple]:
+    return [(jan(9), key, key, len(keys), 1, datetime(2018, 1, 9)) for key in keys]
+
+
+def _match_with_own_holidays(warehouse: Warehouse, deals):
+    holidays = deals.selectExpr(*(name if name in deals.columns else f"NULL AS {name}" for name in HOLIDAYS.columns))
+    return loans.match_deals_and_holidays(warehouse, deals, holidays.to(HOLIDAYS.schema))
+
+
+@pytest.mark.parametrize(
+    ("job", "fed", "rows_of", "result", "size"),
+    [
+        (postings.maintain_turnover, POSTINGS, _own_transfers, TURNOVER, 40),
+        (postings.store_without_copies, POSTINGS, _own_transfers, postings.DISTINCT_POSTINGS, 41),
+        (monitors.watch_debit_bursts, POSTINGS, _own_transfers, monitors.SESSIONS, 40),
+        (accounts.upsert_arriving_accounts, DELIVERY, _account_records, ACCOUNTS, 40),
+        (
+            _match_with_own_holidays,
+            DEALS,
+            lambda keys: [{"deal_rk": key, "effective_from_date": jan(1)} for key in keys],
+            loans.MATCHES,
+            43,
+        ),
+    ],
+    ids=["turnover", "distinct postings", "bursts", "accounts", "loan matches"],
+)
+def test_a_batch_of_one_row_touches_no_other_bucket(spark, warehouse, tmp_path, job, fed, rows_of, result, size):
+    warehouse.use_buckets(4)
+    feed = Feed(spark, tmp_path, fed)
+    job(warehouse, feed.send(rows_of(range(40)))).awaitTermination()
+
+    def holds_key_0(bucket: Path) -> bool:
+        rows = spark.read.parquet(str(bucket))
+        return not rows.where(f"{next(name for name in rows.columns if name.endswith('_rk'))} = 0").isEmpty()
+
+    buckets = [bucket for bucket in Path(warehouse.root).rglob("bucket=*") if not holds_key_0(bucket)]
+    others = {path: path.read_bytes() for bucket in buckets for path in bucket.glob("*.parquet")}
+    assert len(buckets) >= 3
+    for path in others:
+        path.write_bytes(b"made unreadable for the test")
+    job(warehouse, feed.send(rows_of(range(1)))).awaitTermination()
+    for path, content in others.items():
+        assert path.exists()
+        path.write_bytes(content)
+    assert warehouse.read(result).count() == size
+
+
+def test_batch_jobs_and_the_catalog_work_on_a_bucketed_warehouse(spark, bank):
+    bank.use_buckets(4)
+    bank.create(ACCOUNTS)
+    fill_turnover(bank, small_bank.JANUARY)
+    bank.replace(POSTINGS, frame(spark, POSTINGS, [(jan(9), 2, 2, 2, 2)]))
+    reopened = Warehouse(spark, bank.root, bank.base)
+    fill_turnover(reopened, small_bank.JANUARY)
+    assert bag(reopened.read(TURNOVER)) == bag([(jan(9), 2, 2, 115, 2, 115)])
+    register_tables(reopened, "bucketed_")
+    assert spark.table("bucketed_ds.md_account_d").count() == 5
+    assert spark.table("bucketed_dm.dm_account_turnover_f").count() == 1
+    with pytest.raises(BankmartError):
+        reopened.use_buckets(8)
+
+
 def test_a_stream_resumes_on_a_compacted_table(spark, bank, tmp_path):
     feed, rows = Feed(spark, tmp_path, POSTINGS), small_bank.ROWS[POSTINGS]
     track = partial(postings.track_positions, bank, opening_day=small_bank.JANUARY.eve)
@@ -99,11 +188,14 @@ def test_a_stream_resumes_on_a_compacted_table(spark, bank, tmp_path):
     assert bag(positions) == bag([(1, 1120), (2, 8), (3, 665), (4, 1), (99, None)])
 
 
-def test_a_posting_too_late_for_the_monitor_is_warned_of(spark, warehouse, tmp_path, caplog):
+def test_a_posting_far_out_of_order_counts_in_both_monitors(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, POSTINGS)
-    for day, is_too_late in [(20, False), (21, False), (2, True)]:
-        follow(monitors.monitor_arrivals(warehouse, feed.send([(jan(1), 1, 2, 3, 3, datetime(2018, 1, day))])))
-        assert ("out of order" in caplog.text) == is_too_late
+    for days in ([2] * 9 + [20], [21], [2]):
+        stream = feed.send([(jan(1), 1, 2, 3, 3, datetime(2018, 1, day)) for day in days])
+        follow(monitors.monitor_arrivals(warehouse, stream))
+        follow(monitors.watch_debit_bursts(warehouse, stream))
+    assert sorted(row.postings for row in read_latest(warehouse, monitors.ARRIVALS).collect()) == [1, 1, 1, 1, 10, 10]
+    assert bag(monitors.debit_bursts(warehouse)) == bag([(2, datetime(2018, 1, 2), datetime(2018, 1, 2), 10, 30)])
 
 
 def test_a_running_stream_drops_a_copy_that_comes_years_later(spark, warehouse, tmp_path):
@@ -127,11 +219,24 @@ def test_a_burst_spans_batches_and_a_pause_of_exactly_five_minutes(spark, wareho
     burst = [(1, start, start + timedelta(seconds=300), 10, 10)]
     for batch in (debits(1, 0) + debits(2, 0), debits(3, 300), debits(1, 300) + debits(2, 300.000001)):
         monitors.watch_debit_bursts(warehouse, feed.send(batch)).awaitTermination()
-    assert read_batches(warehouse, monitors.BURSTS).isEmpty()
-    assert bag(monitors.debit_bursts(warehouse)) == bag(burst)
-
-    monitors.watch_debit_bursts(warehouse, feed.send(debits(3, 86_400))).awaitTermination()
-    assert bag(read_batches(warehouse, monitors.BURSTS)) == bag(monitors.debit_bursts(warehouse)) == bag(burst)
+    assert bag(read_batches(warehouse, monitors.ALERTS)) == bag(monitors.debit_bursts(warehouse)) == bag(burst)
+
+    monitors.watch_debit_bursts(warehouse, feed.send(debits(1, 3_600))).awaitTermination()
+    assert bag(read_batches(warehouse, monitors.ALERTS)) == bag(monitors.debit_bursts(warehouse)) == bag(burst)
+
+
+def test_sessions_across_midnight_come_out_the_same_in_any_order(spark, warehouse, tmp_path, monkeypatch):
+    rng, feed, start = random.Random(8), Feed(spark, tmp_path, POSTINGS), datetime(2018, 1, 1, 22)
+    rows = [(jan(1), 0, rng.randrange(4), 1, 2, start + timedelta(seconds=rng.randrange(14_400))) for _ in range(400)]
+    expected = []
+    for account, moment in sorted((row[2], row[5]) for row in rows):
+        goes_on = expected and expected[-1][0] == account and (moment - expected[-1][2]).total_seconds() <= 300
+        _, first, _, count, amount = expected.pop() if goes_on else (account, moment, moment, 0, 0)
+        expected.append((account, first, moment, count + 1, amount + 2))
+    warehouse.use_buckets(3)
+    monitors.watch_debit_bursts(warehouse, feed.send(rows[:150])).awaitTermination()
+    run_with_a_crash(partial(monitors.watch_debit_bursts, warehouse, feed.send(rows[150:])), monkeypatch)
+    assert bag(monitors.debit_bursts(warehouse, min_postings=1)) == bag(expected)
 
 
 def test_an_older_account_file_never_overwrites_a_newer_one(spark, warehouse, tmp_path, monkeypatch):
