@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.sources.scratch import ScratchFolder, materialize
@@ -22,6 +22,8 @@ FEATURES = {
     "credit_rub": "sum(IF(side = 'credit', amount_rub, NULL))",
     "partners": "count(DISTINCT other_account_rk)",
 }
+# The fit goes on until this share of the accounts is no nearer to another segment's mean than to its own.
+SETTLED_SHARE = 0.95
 
 
 class Segment(NamedTuple):
@@ -31,7 +33,9 @@ class Segment(NamedTuple):
     centre: dict[str, float]
 
 
-def segment_accounts(legs: DataFrame, segments: int = 5, seed: int = 1) -> tuple[DataFrame, dict[int, Segment]]:
+def segment_accounts(
+    legs: DataFrame, segments: int = 5, seed: int = 1, settled_share: float = SETTLED_SHARE
+) -> tuple[DataFrame, dict[int, Segment]]:
     """Each account's k-means ``segment`` and ``distance`` to that segment's mean, from ``converted_legs``."""
     features = [F.expr(f"log1p(greatest({measure}, 0))").alias(name) for name, measure in FEATURES.items()]
     with ScratchFolder(legs.sparkSession) as scratch:
@@ -48,13 +52,29 @@ def segment_accounts(legs: DataFrame, segments: int = 5, seed: int = 1) -> tuple
         else:
             assigned = materialize(points.withColumn("segment", F.lit(0)))
 
-    axes = range(len(FEATURES))
-    means = assigned.groupBy("segment").agg(F.count("*"), *(F.avg(F.col("point")[axis]) for axis in axes))
-    found = {number: Segment(size, dict(zip(FEATURES, centre))) for number, size, *centre in sorted(means.collect())}
+    while True:
+        found = _summary(assigned)
+        distances = _distances(found, segments)
+        own, least = distances[F.col("segment")], F.array_min(distances)
+        accounts, settled = assigned.agg(F.count("*"), F.count_if(own <= least)).first()
+        if settled >= min(settled_share, 1) * accounts:
+            break
+        nearest = F.when(own > least, F.array_position(distances, least).cast("int") - 1).otherwise(F.col("segment"))
+        assigned = materialize(assigned.withColumn("segment", nearest))
     for number, segment in found.items():
         log.info("segment %d: %d accounts around %s", number, *segment)
+    return assigned.select("account_rk", "legs", "segment", own.alias("distance")), found
 
-    centres = [list(found[number].centre.values()) if number in found else [0.0] for number in range(segments)]
-    centre = F.lit(centres)[F.col("segment")]
-    distance = F.sqrt(sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in axes))
-    return assigned.select("account_rk", "legs", "segment", distance.alias("distance")), found
+
+def _summary(assigned: DataFrame) -> dict[int, Segment]:
+    means = assigned.groupBy("segment").agg(F.count("*"), *(F.avg(F.get("point", axis)) for axis in range(len(FEATURES))))
+    return {number: Segment(size, dict(zip(FEATURES, centre))) for number, size, *centre in sorted(means.collect())}
+
+
+def _distances(found: dict[int, Segment], segments: int) -> Column:
+    """A ``point``'s distance to each segment's mean; null for a segment without accounts."""
+
+    def distance(segment: Segment) -> Column:
+        return F.sqrt(sum((F.get("point", axis) - mean) ** 2 for axis, mean in enumerate(segment.centre.values())))
+
+    return F.array(*(distance(found[n]) if n in found else F.lit(None).cast("double") for n in range(segments)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.functions.dates import each_day
@@ -15,7 +15,7 @@ from bankmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-RECENT_WEEKS = 8
+HALF_LIFE_DAYS = 28
 # A ledger account's own weekly rhythm counts as much as the whole bank's once it has this many legs.
 RHYTHM_PRIOR_LEGS = 500
 
@@ -28,41 +28,49 @@ class ForecastErrors(NamedTuple):
 
 
 def forecast_volume(
-    postings: DataFrame, accounts: DataFrame, training: Period, horizon_days: int = 14
+    postings: DataFrame,
+    accounts: DataFrame,
+    training: Period,
+    horizon_days: int = 14,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> tuple[DataFrame, ForecastErrors]:
     """The ``forecast`` and ``actual`` volume of the days after ``training``.
 
-    A forecast is the ledger account's volume in an average recent week times the weekday's share of a
-    week. Quiet ledger accounts borrow those shares from the whole bank.
+    A forecast is the ledger account's volume in an average week times the weekday's share of a week. Every
+    training day counts, half as much for each ``half_life_days`` of its age. Quiet ledger accounts borrow
+    the weekdays' shares from the whole bank.
     """
-    training_days = len(training.days())
-    weeks = min(RECENT_WEEKS, training_days // 7)
-    if not weeks:
+    days = training.days()
+    if len(days) < 7:
         raise ValueError("the forecast needs at least one week of training days")
-    recent = Period(training.last - (7 * weeks - 1) * ONE_DAY, training.last)
     ahead = Period(training.last + ONE_DAY, training.last + horizon_days * ONE_DAY)
     activity = daily_activity(postings.where(Period(training.first, ahead.last).holds("oper_date")), accounts)
     volume = materialize(activity.groupBy("ledger_account", "on_date").agg(F.sum("legs").alias("legs")))
 
-    by_weekday = [
-        F.sum(F.when(recent.holds("on_date") & (F.weekday("on_date") == weekday), F.col("legs")).otherwise(0))
-        for weekday in range(7)
-    ]
+    def weighted_mean(weekday: int) -> Column:
+        weight = F.pow(0.5, F.datediff(F.lit(training.last), "on_date") / half_life_days)
+        weights = sum(0.5 ** ((training.last - day).days / half_life_days) for day in days if day.weekday() == weekday)
+        # Decimals add up to the same in any order, so a rerun gives the very same forecast.
+        share = (F.col("legs") * weight / weights).cast("decimal(28,14)")
+        return F.sum(F.when(F.weekday("on_date") == weekday, share).otherwise(0)).cast("double")
+
+    by_weekday = [weighted_mean(weekday) for weekday in range(7)]
     history = volume.where(training.holds("on_date"))
     bank_week = [(legs or 0) + 1 for legs in history.agg(*by_weekday).first()]
     bank_share = F.lit([legs / sum(bank_week) for legs in bank_week])[F.weekday("on_date")]
-    own_legs = F.col("week")[F.weekday("on_date")]
-    share = (own_legs + RHYTHM_PRIOR_LEGS * bank_share) / (F.col("recent") + RHYTHM_PRIOR_LEGS)
+    trust = F.col("evidence") / (F.col("evidence") + RHYTHM_PRIOR_LEGS)
+    forecast = trust * F.col("week")[F.weekday("on_date")] + (1 - trust) * bank_share * F.col("per_week")
     rows = (
         history.groupBy("ledger_account")
         .agg(
             F.array(*by_weekday).alias("week"),
-            sum(by_weekday).alias("recent"),
-            (F.sum("legs") / training_days).alias("baseline"),
+            sum(by_weekday).alias("per_week"),
+            F.sum("legs").alias("evidence"),
+            (F.sum("legs") / len(days)).alias("baseline"),
         )
         .withColumn("on_date", each_day(F.lit(ahead.first), F.lit(ahead.last)))
         .join(volume, ["ledger_account", "on_date"], "left")
-        .withColumns({"actual": F.coalesce("legs", F.lit(0)), "forecast": F.col("recent") / weeks * share})
+        .withColumns({"actual": F.coalesce("legs", F.lit(0)), "forecast": forecast})
     )
     errors = ForecastErrors(*rows.selectExpr("sum(abs(actual - forecast))", "sum(abs(actual - baseline))").first())
     log.info("posting volume: absolute error %s, baseline %s", *errors)

@@ -1,4 +1,4 @@
-"""The models, fitted and scored on the exported tables. Each logs how well it did."""
+"""The models, fitted and scored on the exported tables. Each saves how well it did."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.models import anomalies, holidays, segments, volume
+from bankmart.jobs import learning
+from bankmart.models import anomalies
 from bankmart.periods import Period
-from bankmart.plans.postings import converted_legs
-from bankmart.queries.defaults import read
-from bankmart.tables import ACCOUNTS, DEALS, HOLIDAYS, POSTINGS, RATES
+from bankmart.queries.defaults import read, trial_warehouse
+from bankmart.tables import ACCOUNTS, POSTINGS, RATES
 
 TEST_DEALS_FROM = date(2022, 7, 1)
 TEST_HOLIDAYS_FROM = date(2023, 8, 11)
@@ -19,26 +19,22 @@ VOLUME_TRAINING = Period(date(2018, 1, 1), date(2018, 3, 17))
 
 def holiday_uptake_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deal's probability of a payment holiday, learned from deals started before July 2022."""
-    scores, _ = holidays.uptake_scores(*read(spark, data_dir, DEALS, HOLIDAYS), TEST_DEALS_FROM)
-    return scores
+    return learning.score_holiday_uptake(trial_warehouse(spark, data_dir), TEST_DEALS_FROM)
 
 
 def holiday_early_finish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holiday's probability of being ended early, learned from those before 11 August 2023."""
-    scores, _ = holidays.early_finish_scores(*read(spark, data_dir, HOLIDAYS, DEALS), TEST_HOLIDAYS_FROM)
-    return scores
+    return learning.score_early_finish(trial_warehouse(spark, data_dir), TEST_HOLIDAYS_FROM)
 
 
 def posting_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual posting volume per ledger account for the last two weeks of March 2018."""
-    forecast, _ = volume.forecast_volume(*read(spark, data_dir, POSTINGS, ACCOUNTS), VOLUME_TRAINING)
-    return forecast
+    return learning.forecast_volume(trial_warehouse(spark, data_dir), VOLUME_TRAINING)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of accounts by their paying behaviour."""
-    members, _ = segments.segment_accounts(converted_legs(*read(spark, data_dir, POSTINGS, ACCOUNTS, RATES)))
-    return members
+    return learning.segment_accounts(trial_warehouse(spark, data_dir))
 
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
