@@ -15,7 +15,20 @@ from pyspark.sql import DataFrame
 
 from bankmart import tables
 from bankmart.errors import BankmartError
-from bankmart.jobs import close, loads, loans, marts, reports, screening, setup, upkeep
+from bankmart.jobs import (
+    close,
+    diagnosis,
+    intake,
+    learning,
+    loads,
+    loans,
+    marts,
+    reports,
+    restatement,
+    screening,
+    setup,
+    upkeep,
+)
 from bankmart.jobs.marts import Rules
 from bankmart.periods import Period, parse_date
 from bankmart.queries.index import all_queries
@@ -79,11 +92,16 @@ ARGUMENTS = {
     "report_date": {"type": parse_date, "help": "the day after the reported month"},
     "report_dates": {"type": parse_date, "nargs": "+", "help": "each the day after a reported month"},
     "start_dates": {"type": parse_date, "nargs": "+", "help": "the product version dates to load"},
+    "version_date": {"type": parse_date},
+    "version_dates": {"type": parse_date, "nargs": "+", "help": "compare only these version dates"},
+    "test_from": {"type": parse_date, "help": "rows from this day on are only scored, and measure the model"},
     "cut_off": {"type": datetime.fromisoformat, "help": "leave out postings received from this time on"},
     "closed_at": {"type": datetime.fromisoformat, "help": "the cut-off of the earlier close"},
     "folder": {"help": "where to put the report file"},
     "tables": {"type": _one_of(tables.LEDGER_EXTRACTS), "nargs": "+", "help": "load only these tables"},
     "deduplicate table": {"type": _one_of([tables.DEALS, tables.HOLIDAYS, tables.PRODUCTS, tables.STAGED_PRODUCTS])},
+    "duplicates table": {"type": _one_of(list(diagnosis.ENTITY))},
+    "check-report table": {"type": _one_of([tables.F101, tables.F101_COPY])},
     "compact table": {"type": _one_of([*tables.ALL_TABLES, *LIVE_TABLES])},
     "live table": {"type": _one_of(LIVE_TABLES)},
     "keys": {"nargs": "+", "help": "the columns that identify a row"},
@@ -192,6 +210,8 @@ COMMANDS = {
     "check-files": check_files,
     "check-tables": setup.check_tables,
     "load": loads.load_detail_layer,
+    "load-folder": intake.load_folder,
+    "reload-postings": loads.reload_postings,
     "turnover": marts.fill_turnover,
     "strict-turnover": marts.fill_turnover_strictly,
     "seed-balances": marts.seed_balances,
@@ -199,11 +219,14 @@ COMMANDS = {
     "roll-forward": marts.roll_forward,
     "backfill": close.rebuild,
     "resume": marts.resume,
+    "stale-days": marts.stale_days,
     "restate": marts.restate,
+    "restate-corrections": restatement.restate_corrections,
     "report": reports.fill_f101,
     "strict-report": reports.fill_f101_strictly,
     "export-report": reports.export_f101,
     "import-report": reports.import_f101,
+    "check-report": reports.check_f101,
     "close-month": close.close_month,
     "append-deals": loans.append_deals,
     "append-products": loans.append_product_versions,
@@ -211,6 +234,15 @@ COMMANDS = {
     "deduplicate": loans.deduplicate,
     "loan-mart": loans.rebuild_mart,
     "repair-loans": loans.repair,
+    "profile-loans": diagnosis.profile_loans,
+    "duplicates": diagnosis.stored_duplicates,
+    "compare-products": diagnosis.compare_products,
+    "audit-loan-mart": diagnosis.audit_loan_mart,
+    "reconcile-loans": diagnosis.reconcile_delivery,
+    "score-holiday-uptake": learning.score_holiday_uptake,
+    "score-early-finish": learning.score_early_finish,
+    "forecast-volume": learning.forecast_volume,
+    "segment-accounts": learning.segment_accounts,
     "stream-turnover": stream_turnover,
     "stream-positions": stream_positions,
     "stream-distinct-postings": stream_distinct_postings,

@@ -17,11 +17,13 @@ from bankmart.jobs.screening import accepted_files
 from bankmart.operators.extracts import typed_columns
 from bankmart.operators.merge import upsert
 from bankmart.operators.ordering import count_copies
+from bankmart.plans.runs import reloaded_days
 from bankmart.session import run_together
 from bankmart.sources import audit
 from bankmart.sources.deliveries import read_delivery
+from bankmart.sources.scratch import scratch_scope
 from bankmart.sources.warehouse import Warehouse
-from bankmart.tables import LEDGER_EXTRACTS, LEDGER_FILE, POSTING_EXTRACT, POSTINGS, Table
+from bankmart.tables import LEDGER_EXTRACTS, LEDGER_FILE, POSTING_EXTRACT, POSTINGS, RELOADS, TURNOVER, Table
 
 # Repeated postings are dropped across all files at once, so a load need not also look for them file by file.
 _POSTING_LINES = replace(POSTING_EXTRACT, file_format=replace(LEDGER_FILE, drop_repeats=False))
@@ -61,7 +63,8 @@ def replace_postings(warehouse: Warehouse, records: DataFrame, keep_repeats: boo
     """Replace all postings with those of the accepted files, if there is such a file, and return their number.
 
     Lines of equal text count once, also across files, unless ``keep_repeats``. Text is compared before
-    typing, so 1.0 and 1.00 stay two postings.
+    typing, so 1.0 and 1.00 stay two postings. Once there is a turnover mart to go stale, or ``reload_postings``
+    has been used, the days that change are logged in ``RELOADS`` before the old rows go.
     """
     with accepted_files(warehouse, records, _POSTING_LINES, strict=strict) as accepted:
         if not accepted.files:
@@ -69,7 +72,25 @@ def replace_postings(warehouse: Warehouse, records: DataFrame, keep_repeats: boo
             return 0
         texts = accepted.lines.select("texts")
         kept = texts if keep_repeats else texts.distinct()
-        return warehouse.refill(POSTINGS, kept.selectExpr(*typed_columns(POSTING_EXTRACT), "NULL AS received_at"))
+        rows = kept.selectExpr(*typed_columns(POSTING_EXTRACT), "CAST(NULL AS TIMESTAMP_NTZ) AS received_at")
+        if not warehouse.exists(TURNOVER) and not warehouse.exists(RELOADS):
+            return warehouse.refill(POSTINGS, rows)
+        with scratch_scope(warehouse.spark) as scratch:
+            rows = scratch.store(rows)
+            changes = reloaded_days(warehouse.read(POSTINGS), rows)
+            warehouse.append(RELOADS, changes.withColumn("reloaded_at", F.localtimestamp()))
+            return warehouse.refill(POSTINGS, rows)
+
+
+def reload_postings(warehouse: Warehouse, location: str, keep_repeats: bool = False, strict: bool = False) -> DataFrame:
+    """Replace the postings by the files at ``location``, and list the booking days that this changes.
+
+    The days are logged too, where ``marts.stale_days`` and ``marts.restate`` find them.
+    """
+    warehouse.create(RELOADS)
+    earlier = warehouse.read(RELOADS)
+    load_detail_layer(warehouse, location, [POSTING_EXTRACT], keep_repeats, strict)
+    return warehouse.read(RELOADS).subtract(earlier).drop("reloaded_at")
 
 
 def collapsed_postings(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -98,6 +119,21 @@ def load_detail_layer(
     senders whose equal posting lines are separate postings. With ``strict``, a table with a faulty file
     takes none of its files and the job fails.
     """
+    if not set(tables) <= set(LEDGER_EXTRACTS):
+        raise ValueError("only the six ledger tables belong to the detail layer")
+    with scratch_scope(warehouse.spark):
+        records = read_delivery(warehouse.spark, location, tables)
+        return load_ledger_records(warehouse, records, tables, keep_repeats, strict)
+
+
+def load_ledger_records(
+    warehouse: Warehouse,
+    records: DataFrame,
+    tables: Sequence[Table] = LEDGER_EXTRACTS,
+    keep_repeats: bool = False,
+    strict: bool = False,
+) -> dict[str, int]:
+    """``load_detail_layer`` for a delivery that has been read already."""
 
     def load(table: Table) -> int:
         done = []
@@ -109,9 +145,6 @@ def load_detail_layer(
         audit.record(warehouse, *done, audit.entry(audit.UPLOAD, table, audit.COMPLETED, f"{loaded} records"))
         return loaded
 
-    if not set(tables) <= set(LEDGER_EXTRACTS):
-        raise ValueError("only the six ledger tables belong to the detail layer")
-    records = read_delivery(warehouse.spark, location, tables)
     audit.record(warehouse, *(audit.entry(audit.UPLOAD, table, audit.STARTED) for table in tables))
     counts = run_together(warehouse.spark, *(partial(load, table) for table in tables))
     return {table.name: count for table, count in zip(tables, counts)}

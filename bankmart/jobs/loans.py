@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from bankmart.jobs.diagnosis import profile_loans
 from bankmart.jobs.loads import append_files
 from bankmart.jobs.screening import accepted_files
 from bankmart.operators.duplicates import first_per_key
@@ -27,7 +28,7 @@ def append_deals(warehouse: Warehouse, location: str) -> int:
 def append_product_versions(warehouse: Warehouse, location: str, start_dates: Sequence[date]) -> int:
     """Add only the product lines that start on one of ``start_dates``, written exactly as yyyy-MM-dd."""
     records = read_delivery(warehouse.spark, location, [PRODUCTS])
-    return append_files(warehouse, records, PRODUCTS, _starts_on(start_dates))
+    return append_files(warehouse, records, PRODUCTS, starting_on(start_dates))
 
 
 def stage_products(warehouse: Warehouse, location: str) -> int:
@@ -53,17 +54,22 @@ def repair(warehouse: Warehouse, location: str, start_dates: Sequence[date]) ->
     the deals that are still duplicated, which do not stop the rebuild. Run it once per delivery.
     """
     records = read_delivery(warehouse.spark, location, [DEALS, PRODUCTS])
-    before = map(warehouse.read, (DEALS, HOLIDAYS, PRODUCTS, STAGED_PRODUCTS, LOAN_MART))
-    warehouse.note("loan_profile", loan_mart.version_profile(*before))
+    warehouse.note("loan_profile", profile_loans(warehouse))
+    repair_sources(warehouse, records, start_dates)
+    rebuild_mart(warehouse)
+    return warehouse.report("duplicated_deals", loan_mart.duplicated_deals(warehouse.read(LOAN_MART))).rows
+
+
+def repair_sources(warehouse: Warehouse, records: DataFrame, start_dates: Sequence[date]) -> None:
+    """The part of ``repair`` that changes the deals and products, and leaves the mart as it is."""
 
     def repair_products() -> None:
-        append_files(warehouse, records, PRODUCTS, _starts_on(start_dates))
+        append_files(warehouse, records, PRODUCTS, starting_on(start_dates))
         deduplicate(warehouse, PRODUCTS)
 
     run_together(warehouse.spark, partial(append_files, warehouse, records, DEALS), repair_products)
-    rebuild_mart(warehouse)
-    return warehouse.report("duplicated_deals", loan_mart.duplicated_deals(warehouse.read(LOAN_MART))).rows
 
 
-def _starts_on(days: Sequence[date]) -> Column:
+def starting_on(days: Sequence[date]) -> Column:
+    """Picks the parsed product lines whose version date is written as one of ``days``."""
     return text_of(PRODUCTS, loan_mart.VERSION).isin([day.isoformat() for day in days])

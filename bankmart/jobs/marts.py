@@ -21,16 +21,15 @@ from bankmart.jobs.gate import store_unless_clashing
 from bankmart.operators.merge import labelled_union
 from bankmart.operators.temporal import grouped_by_days
 from bankmart.periods import ONE_DAY, Period
-from bankmart.plans import balances, turnover
+from bankmart.plans import balances, runs, turnover
 from bankmart.plans.controls import overlaps
 from bankmart.plans.dimensions import account_spans, rate_spans
 from bankmart.plans.postings import booking_days
-from bankmart.plans.runs import completed_days
 from bankmart.session import alongside, run_together
 from bankmart.sources import audit
 from bankmart.sources.scratch import ScratchFolder
 from bankmart.sources.warehouse import Warehouse
-from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, SNAPSHOTS, TURNOVER, Table
+from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, RELOADS, SNAPSHOTS, TURNOVER, Table
 
 log = logging.getLogger(__name__)
 
@@ -129,8 +128,8 @@ def backfill(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED, cut
 
 def first_unfinished_day(warehouse: Warehouse, period: Period) -> date | None:
     """The first day of ``period`` for which the audit log does not show both marts as completed."""
-    runs = warehouse.read(AUDIT_LOG)
-    both = completed_days(runs, audit.FILL_TURNOVER).join(completed_days(runs, audit.FILL_BALANCES), "day", "semi")
+    logged = partial(runs.completed_days, warehouse.read(AUDIT_LOG))
+    both = logged(audit.FILL_TURNOVER).join(logged(audit.FILL_BALANCES), "day", "semi")
     done = {row.day for row in both.where(period.holds("day")).collect()}
     return next((day for day in period.days() if day not in done), None)
 
@@ -148,13 +147,19 @@ def resume(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED) -> Pe
     return remaining
 
 
+def stale_days(warehouse: Warehouse) -> DataFrame:
+    """List the days whose turnover must be run again, because postings have arrived or been reloaded since."""
+    return runs.stale_days(*map(warehouse.read, (POSTINGS, AUDIT_LOG, RELOADS)))
+
+
 def restate(warehouse: Warehouse, period: Period, closed_at: datetime, rules: Rules = AS_BOOKED) -> DataFrame:
-    """Recompute ``period`` from the first day that has postings received since its close.
+    """Recompute ``period`` from the first day whose postings have arrived or been reloaded since its close.
 
     Returns the balances that changed, which are also kept under ``findings/restated_balances``.
     """
     late = warehouse.read(POSTINGS, period.days()).where(_received_since(closed_at))
-    first = late.agg(F.min("oper_date")).first()[0]
+    reloaded = warehouse.read(RELOADS).where(period.holds("oper_date") & _received_since(closed_at, "reloaded_at"))
+    first = late.select("oper_date").union(reloaded.select("oper_date")).agg(F.min("oper_date")).first()[0]
     affected = Period(first, period.last).days() if first else []
     with ScratchFolder(warehouse.spark) as scratch:
         before = scratch.store(warehouse.read(BALANCES, affected))
@@ -164,8 +169,8 @@ def restate(warehouse: Warehouse, period: Period, closed_at: datetime, rules: Ru
         return warehouse.report("restated_balances", changes).rows
 
 
-def _received_since(moment: datetime) -> Column:
-    return F.expr(f"coalesce(received_at >= TIMESTAMP_NTZ '{moment.isoformat()}', false)")
+def _received_since(moment: datetime, time: str = "received_at") -> Column:
+    return F.expr(f"coalesce({time} >= TIMESTAMP_NTZ '{moment.isoformat()}', false)")
 
 
 def _targets(days: Sequence[date]) -> dict[tuple[date], str]:

@@ -74,13 +74,25 @@ def import_f101(warehouse: Warehouse, location: str) -> int:
 
     The copy starts as a clone of the report table, which is never changed. Totals are not recomputed.
     """
-    records = read_delivery(warehouse.spark, location, [F101])
+    return merge_corrections(warehouse, read_delivery(warehouse.spark, location, [F101]))
+
+
+def merge_corrections(warehouse: Warehouse, records: DataFrame) -> int:
+    """``import_f101`` for a delivery that has been read already."""
     warehouse.create(F101_COPY, warehouse.read(F101))
     require_valid(warehouse.read(F101_COPY), F101_COPY)
     for_copy = records.where(F.col("target_table") == F101.name).withColumn("target_table", F.lit(F101_COPY.name))
     return upsert_files(warehouse, for_copy, F101_COPY)
 
 
+def check_f101(warehouse: Warehouse, table: Table = F101, period: Period | None = None) -> DataFrame:
+    """List the rules that the stored report, or its corrected copy, fails in one or all periods. Changes nothing."""
+    faults = f101.filing_faults(warehouse.read(table), warehouse.read(CHART))
+    if period is None:
+        return faults
+    return faults.where((F.col("from_date") == period.first) & (F.col("to_date") == period.last))
+
+
 def _trial_balance(warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
     balances = warehouse.read(BALANCES, {day for period in periods for day in (period.eve, period.last)})
     turnover = warehouse.read(TURNOVER, {day for period in periods for day in period.days()})

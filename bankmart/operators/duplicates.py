@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bankmart.operators.constraints import repeated_keys
 from bankmart.operators.joins import lookup_join
+from bankmart.operators.merge import labelled_union
 from bankmart.operators.ordering import ascending, top_per_key
 from bankmart.operators.sizes import measured
 
@@ -27,24 +28,23 @@ def duplicated_entities(rows: DataFrame, key: str, version: str) -> DataFrame:
     return lookup_join(rows, measured(duplicated), [key], "semi")
 
 
-def _side_counts(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Each distinct row with its number of copies on either side. Nulls equal nulls."""
-    both = stored.withColumn("_staged", F.lit(False)).unionByName(staged.withColumn("_staged", F.lit(True)))
-    return both.groupBy(*stored.columns).agg(
-        F.count_if(~F.col("_staged")).alias("stored_rows"), F.count_if("_staged").alias("staged_rows")
-    )
+def side_counts(**sides: DataFrame) -> DataFrame:
+    """Each distinct row with its number of copies on each side, as ``<side>_rows``. Nulls equal nulls."""
+    both = labelled_union("_side", sides)
+    counts = (F.count_if(F.col("_side") == side).alias(f"{side}_rows") for side in sides)
+    return both.groupBy(both.drop("_side").columns).agg(*counts)
 
 
 def symmetric_difference(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The distinct rows that only one side has: EXCEPT in both directions, in one shuffle."""
-    return _side_counts(stored, staged).where("stored_rows = 0 OR staged_rows = 0").select(stored.columns)
+    return side_counts(stored=stored, staged=staged).where("stored_rows = 0 OR staged_rows = 0").select(stored.columns)
 
 
 def keyed_difference(stored: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose sets of distinct rows differ, as 'added', 'removed' or 'changed', with both row counts."""
     change = "CASE WHEN stored_rows = 0 THEN 'added' WHEN staged_rows = 0 THEN 'removed' ELSE 'changed' END AS change"
     return (
-        _side_counts(stored, staged)
+        side_counts(stored=stored, staged=staged)
         .groupBy(*keys)
         .agg(
             F.expr("bool_or(stored_rows = 0 OR staged_rows = 0)").alias("differs"),

@@ -22,6 +22,8 @@ from bankmart.periods import Period
 from bankmart.plans.dimensions import CHART_NUMBER, account_timeline, newest_chart
 from bankmart.tables import F101, F101_MEASURES
 
+AMOUNTS = [field.name for field in F101.fields if field.type == MONEY]
+
 
 def ledger_totals(
     accounts: DataFrame, balances: DataFrame, turnover: DataFrame, periods: Sequence[Period]
@@ -108,13 +110,17 @@ def omitted_ledger_accounts(totals: DataFrame) -> DataFrame:
     )
 
 
+def _expected_closing() -> Column:
+    net_debit = F.col("turn_deb_total") - F.col("turn_cre_total")
+    return F.col("balance_in_total") + signed(debit_sign("characteristic"), net_debit)
+
+
 def balance_identity(totals: DataFrame, chart: DataFrame) -> DataFrame:
     """How far opening plus turnover is from closing, and how much of that is the last day's turnover.
 
     Booked balances trail turnover by a day, so that part of the difference is expected.
     """
-    sign = debit_sign("characteristic")
-    expected = F.col("balance_in_total") + signed(sign, F.col("turn_deb_total") - F.col("turn_cre_total"))
+    sign, expected = debit_sign("characteristic"), _expected_closing()
     difference = expected - F.col("balance_out_total")
     last_day = signed(sign, F.col("last_day_net_debit"))
     amounts = {
@@ -166,10 +172,9 @@ def chart_rollup(report: DataFrame, chart: DataFrame) -> DataFrame:
 
 def corrections(report: DataFrame, corrected: DataFrame) -> DataFrame:
     """Every amount in which the corrected copy differs from the report, and whether its whole row is new."""
-    amounts = [field.name for field in F101.fields if field.type == MONEY]
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
-        return rows.unpivot(list(F101.key), amounts, "column_name", name)
+        return rows.unpivot(list(F101.key), AMOUNTS, "column_name", name)
 
     reported = cells(report, "reported").withColumn("was_reported", F.lit(True))
     return (
@@ -180,6 +185,54 @@ def corrections(report: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
+def changed_amounts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each amount that two states of the report differ in, and all amounts of a row that only one of them has."""
+
+    def cells(report: DataFrame, side: str) -> DataFrame:
+        return report.unpivot(list(F101.key), AMOUNTS, "measure", f"{side}_amount").withColumn(side, F.lit(True))
+
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change"
+    return (
+        cells(old, "old")
+        .join(cells(new, "new"), [*F101.key, "measure"], "full")
+        .selectExpr(*F101.key, "measure", change, "old_amount", "new_amount")
+        .where("change <> 'changed' OR old_amount IS DISTINCT FROM new_amount")
+    )
+
+
+def filing_faults(report: DataFrame, chart: DataFrame) -> DataFrame:
+    """One row for each rule that a stored report row fails, with the ``difference`` for the last two.
+
+    - incomplete: an amount is missing, or the side is unknown;
+    - split: a total is not its rouble part plus its foreign part;
+    - chart: the chapter or side is not that of the chart;
+    - identity: opening plus turnover is not closing;
+    - continuity: the opening balance is not the closing one of the period that ends the day before.
+    """
+    headings = newest_chart(chart, ["chapter", "characteristic"]).toDF("ledger_account", "chart_chapter", "chart_side")
+    closings = (
+        report.groupBy("ledger_account", "to_date")
+        .agg(F.max_by("balance_out_total", "from_date").alias("closed_with"))
+        .selectExpr("ledger_account", "to_date + 1 AS from_date", "closed_with")
+    )
+    failures = {
+        "incomplete": F.exists(F.array(*AMOUNTS), lambda amount: amount.isNull()) | debit_sign("characteristic").isNull(),
+        "split": F.expr(" OR ".join(f"{name}_total <> {name}_rub + {name}_val" for name in F101_MEASURES)),
+        "chart": F.expr("chapter IS DISTINCT FROM chart_chapter OR characteristic IS DISTINCT FROM chart_side"),
+    }
+    differences = {
+        "identity": _expected_closing() - F.col("balance_out_total"),
+        "continuity": F.col("balance_in_total") - F.col("closed_with"),
+    }
+    failures |= {rule: difference != 0 for rule, difference in differences.items()}
+    outcomes = (
+        F.struct(F.lit(rule).alias("rule"), F.lit(differences.get(rule)).cast(TOTAL).alias("difference"), fails.alias("fails"))
+        for rule, fails in failures.items()
+    )
+    rows = report.join(headings, "ledger_account", "left").join(closings, ["ledger_account", "from_date"], "left")
+    return rows.select(*F101.key, F.inline(F.array(*outcomes))).where("fails").drop("fails")
+
+
 def with_clash(report: DataFrame, chart: DataFrame) -> DataFrame:
     """Add ``clash``: whether the chart has several rows for the ledger account, whatever their dates."""
     versions = chart.groupBy(F.expr(CHART_NUMBER)).agg(F.count("*").alias("versions"))

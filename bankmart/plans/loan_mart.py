@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.dates import open_ended
 from bankmart.operators import temporal
-from bankmart.operators.duplicates import duplicated_entities, first_per_key
+from bankmart.operators.duplicates import duplicated_entities, first_per_key, side_counts
 from bankmart.operators.joins import lookup_join, multiplying_join
 from bankmart.operators.merge import labelled_union
 from bankmart.operators.ordering import count_copies
@@ -82,6 +82,36 @@ def fanout(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFr
     return duplicated_deals(materialize(loan_holiday_info(deals, holidays, products).drop("account_rk")))
 
 
+def audit(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The deal versions that the stored mart holds twice, or in other rows than the ``expected`` mart does."""
+    return (
+        side_counts(stored=stored, expected=expected)
+        .groupBy(*DEAL_VERSION)
+        .agg(
+            F.sum("stored_rows").alias("stored_rows"),
+            F.sum("expected_rows").alias("expected_rows"),
+            F.expr("sum(greatest(expected_rows - stored_rows, 0)) AS missing_rows"),
+            F.expr("sum(greatest(stored_rows - expected_rows, 0)) AS surplus_rows"),
+        )
+        .withColumn("duplicated", F.expr("deal_rk IS NOT NULL AND stored_rows > 1"))
+        .where("duplicated OR missing_rows > 0 OR surplus_rows > 0")
+    )
+
+
+def reconciled(counts: DataFrame, key: str) -> DataFrame:
+    """Per version date, how delivered and stored rows compare, from the ``side_counts`` of the two."""
+    measures = {
+        "delivered_rows": "sum(delivered_rows)",
+        "stored_rows": "sum(stored_rows)",
+        "only_delivered": "count_if(stored_rows = 0)",
+        "only_stored": "count_if(delivered_rows = 0)",
+        "in_both": "count_if(delivered_rows > 0 AND stored_rows > 0)",
+    }
+    per_key = counts.groupBy(VERSION, key).agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
+    new_keys = F.expr(f"count_if({key} IS NOT NULL AND stored_rows = 0) AS new_keys")
+    return per_key.groupBy(VERSION).agg(*(F.sum(name).alias(name) for name in measures), new_keys)
+
+
 def version_profile(
     deals: DataFrame, holidays: DataFrame, products: DataFrame, staged_products: DataFrame, mart: DataFrame
 ) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.functions.dates import seconds_between
+from bankmart.functions.dates import on_days, seconds_between
+from bankmart.functions.money import times
+from bankmart.operators.duplicates import side_counts, symmetric_difference
 from bankmart.operators.joins import lookup_join
 from bankmart.operators.sizes import measured
-from bankmart.plans.postings import legs
+from bankmart.plans.postings import booking_days, legs
 from bankmart.sources import audit
+from bankmart.sources.scratch import materialize
+from bankmart.tables import POSTING_EXTRACT
 
 
 def completed_days(log: DataFrame, procedure: audit.Procedure) -> DataFrame:
@@ -54,18 +58,56 @@ def run_durations(log: DataFrame) -> DataFrame:
     )
 
 
-def stale_days(postings: DataFrame, log: DataFrame) -> DataFrame:
-    """The days with postings that arrived after the day's last completed turnover run, or that never had one."""
-    last_runs = completed_days(log, audit.FILL_TURNOVER).withColumnRenamed("day", "oper_date")
-    missed = lookup_join(postings, measured(last_runs), ["oper_date"]).where(
-        "last_run_at IS NULL OR received_at > last_run_at"
+def stale_days(postings: DataFrame, log: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The days whose postings arrived or were reloaded after their last completed turnover run, or that had none.
+
+    A posting that a reload has added or removed counts as missed, and as received at the time of the reload.
+    """
+    last_runs = measured(completed_days(log, audit.FILL_TURNOVER).withColumnRenamed("day", "oper_date"))
+    missed = lookup_join(postings, last_runs, ["oper_date"]).where("last_run_at IS NULL OR received_at > last_run_at")
+    arrived = (
+        legs(missed, "last_run_at", "received_at")
+        .groupBy("oper_date", "last_run_at")
+        .agg(F.expr("count_if(side = 'debet')"), F.count_distinct("account_rk"), F.max("received_at"))
     )
     return (
-        legs(missed, "last_run_at", "received_at")
+        reloads.join(last_runs, "oper_date")
+        .where("reloaded_at > last_run_at")
+        .selectExpr("oper_date", "last_run_at", "added_rows + removed_rows AS rows", "changed_accounts", "reloaded_at")
+        .union(arrived)
         .groupBy("oper_date", "last_run_at")
         .agg(
-            F.expr("count_if(side = 'debet')").alias("missed_postings"),
-            F.count_distinct("account_rk").alias("missed_accounts"),
-            F.max("received_at").alias("last_received_at"),
+            F.sum("rows").alias("missed_postings"),
+            F.max("changed_accounts").alias("missed_accounts"),
+            F.max("reloaded_at").alias("last_received_at"),
         )
     )
+
+
+def reloaded_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per booking day on which two sets of postings differ: their rows, and the accounts whose sums change.
+
+    Days are first compared by count and checksum, so the postings of unchanged days are never shuffled.
+    """
+    amounts = ("credit_amount", "debet_amount")
+    old, new = (postings.select(POSTING_EXTRACT.columns) for postings in (old, new))
+    checksum = F.sum(F.xxhash64(*POSTING_EXTRACT.columns, *map(F.isnull, amounts)).cast("decimal(20)"))
+    per_day = (postings.groupBy("oper_date").agg(F.count("*"), checksum.alias("checksum")) for postings in (old, new))
+    changed = on_days("oper_date", booking_days(symmetric_difference(*per_day)))
+    counts = materialize(side_counts(old=old.where(changed), new=new.where(changed)))
+    counts = counts.withColumn("gain", F.expr("new_rows - old_rows"))
+    accounts = (
+        legs(counts.where("gain <> 0"), "gain")
+        .groupBy("oper_date", "account_rk", "side")
+        .agg(F.sum(times("amount", "gain")).alias("change"))
+        .where("change <> 0")
+        .groupBy("oper_date")
+        .agg(F.count_distinct("account_rk").alias("changed_accounts"))
+    )
+    rows = counts.groupBy("oper_date").agg(
+        F.sum("old_rows").alias("old_rows"),
+        F.sum("new_rows").alias("new_rows"),
+        F.expr("sum(greatest(gain, 0)) AS added_rows"),
+        F.expr("sum(greatest(-gain, 0)) AS removed_rows"),
+    )
+    return rows.join(accounts, "oper_date", "left").fillna(0)

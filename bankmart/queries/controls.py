@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.jobs import marts
 from bankmart.operators.merge import labelled_union, union_all
 from bankmart.operators.profiles import missing_parents
 from bankmart.plans import controls, dimensions, runs
-from bankmart.queries.defaults import QUARTER, read
+from bankmart.queries.defaults import QUARTER, as_stored, read
 from bankmart.sources.warehouse import open_tables
 from bankmart.tables import (
     ACCOUNTS,
@@ -84,5 +85,5 @@ def audit_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose turnover must be run again because postings arrived after its last run."""
-    return runs.stale_days(*read(spark, data_dir, POSTINGS, AUDIT_LOG))
+    """The days whose turnover must be run again because postings arrived or were reloaded after its last run."""
+    return marts.stale_days(as_stored(spark, data_dir))

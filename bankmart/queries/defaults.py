@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bankmart.periods import Period
 from bankmart.sources.scratch import ScratchFolder
 from bankmart.sources.warehouse import Warehouse, open_tables
-from bankmart.tables import EXPORTED_TABLES, Table
+from bankmart.tables import ALL_TABLES, EXPORTED_TABLES, RELOADS, Table
 
 JANUARY = Period(date(2018, 1, 1), date(2018, 1, 31))
 JANUARY_REPORT_DATE = date(2018, 2, 1)
@@ -28,3 +28,8 @@ def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in scratch space that starts with the source tables of ``data_dir`` and empty marts."""
     return Warehouse(spark, ScratchFolder(spark).path, open_tables(spark, data_dir), EXPORTED_TABLES)
+
+
+def as_stored(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Like ``trial_warehouse``, but starting with everything that ``data_dir`` holds, its marts too."""
+    return Warehouse(spark, ScratchFolder(spark).path, open_tables(spark, data_dir), (*ALL_TABLES, RELOADS))

@@ -69,6 +69,11 @@ def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_load(spark, data_dir, tables.POSTING_EXTRACT)
 
 
+def posting_reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the postings from the delivered files and list the booking days that this changes."""
+    return loads.reload_postings(trial_warehouse(spark, data_dir), data_dir)
+
+
 def collapsed_posting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and money that loading the posting files drops as repeats, for their sender to confirm."""
     records = read_delivery(spark, data_dir, [tables.POSTING_EXTRACT])

@@ -127,6 +127,12 @@ def _lines(table: Table, cells: str = "accepted_cells") -> str:
         FROM {cells} WHERE target_table = '{table.name}' GROUP BY file_no, line_no)"""
 
 
+def faultless_rows(table: Table) -> str:
+    """The typed lines that have no fault of their own, from all files."""
+    cells = "(FROM cells ANTI JOIN faults USING (target_table, file_no, line_no))"
+    return f"SELECT * EXCLUDE (file_no, carried, texts) FROM {_lines(table, cells)}"
+
+
 def upserted(table: Table, stored: str | None = None) -> str:
     key = ", ".join(table.key)
     others = [name for name in table.columns if name not in table.key]
@@ -176,6 +182,27 @@ LOAD_LEDGER_ACCOUNTS = f"WITH {CHECKED_FILES} {upserted(tables.CHART)}"
 LOAD_BALANCE_SNAPSHOTS = f"WITH {CHECKED_FILES} {upserted(tables.SNAPSHOTS)}"
 LOAD_POSTINGS = f"WITH {CHECKED_FILES} {LOADED_POSTINGS}"
 
+POSTING_RELOAD_CHANGES = f"""
+WITH {CHECKED_FILES},
+old AS (SELECT * EXCLUDE (received_at) FROM ft_posting_f), new AS MATERIALIZED ({LOADED_POSTINGS}),
+marked AS (
+    SELECT *, 'old' AS mark FROM old UNION ALL SELECT *, 'new' FROM new
+    UNION ALL SELECT *, 'added' FROM (FROM new EXCEPT ALL FROM old)
+    UNION ALL SELECT *, 'removed' FROM (FROM old EXCEPT ALL FROM new)
+),
+moved AS (
+    SELECT oper_date, account FROM (
+        SELECT oper_date, mark, 'credit' AS side, credit_account_rk AS account, credit_amount AS amount FROM marked
+        UNION ALL SELECT oper_date, mark, 'debet', debet_account_rk, debet_amount FROM marked
+    ) GROUP BY oper_date, account, side
+    HAVING coalesce(sum(amount) FILTER (mark = 'old'), 0) <> coalesce(sum(amount) FILTER (mark = 'new'), 0)
+)
+SELECT oper_date, count(*) FILTER (mark = 'old') AS old_rows, count(*) FILTER (mark = 'new') AS new_rows,
+    count(*) FILTER (mark = 'added') AS added_rows, count(*) FILTER (mark = 'removed') AS removed_rows,
+    (SELECT count(DISTINCT account) FROM moved WHERE moved.oper_date = marked.oper_date) AS changed_accounts
+FROM marked GROUP BY oper_date HAVING added_rows + removed_rows > 0
+"""
+
 COLLAPSED_POSTING_LINES = f"""
 WITH {CHECKED_FILES}
 SELECT oper_date, credit_account_rk, debet_account_rk, count(*) AS dropped_lines,

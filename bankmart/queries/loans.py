@@ -5,17 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bankmart.jobs import loans
-from bankmart.operators.duplicates import duplicated_entities, keyed_difference, symmetric_difference
+from bankmart.jobs import diagnosis, loans
+from bankmart.operators.duplicates import duplicated_entities, keyed_difference
 from bankmart.operators.merge import labelled_union
 from bankmart.operators.ordering import sort_evenly
 from bankmart.operators.profiles import column_profile
 from bankmart.periods import month_end
 from bankmart.plans import loan_book, loan_mart
 from bankmart.plans.loan_mart import DEAL_VERSION, PRODUCT_VERSION, VERSION
-from bankmart.queries.defaults import MISSING_PRODUCT_DATES, read, trial_warehouse
+from bankmart.queries.defaults import MISSING_PRODUCT_DATES, as_stored, read, trial_warehouse
+from bankmart.sources.deliveries import read_delivery
 from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS, STAGED_PRODUCTS
 
 COMPARED_PRODUCT_DATE = date(2023, 3, 15)
@@ -94,8 +94,27 @@ def duplicate_holiday_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of each deal that the stored loan-holiday mart holds twice within one version date."""
-    return loan_mart.duplicated_deals(loan_holiday_mart(spark, data_dir))
+    """All rows of each deal that the stored loan-holiday mart holds twice within one version date.
+
+    Only if ``data_dir`` has no such mart is one built first.
+    """
+    warehouse = as_stored(spark, data_dir)
+    if not warehouse.base.exists(LOAN_MART):
+        loans.rebuild_mart(warehouse)
+    return diagnosis.stored_duplicates(warehouse, LOAN_MART)
+
+
+def stored_loan_mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a stored loan-holiday mart duplicates, lacks or holds out of date once its sources have been repaired."""
+    warehouse = trial_warehouse(spark, data_dir)
+    loans.rebuild_mart(warehouse)
+    loans.repair_sources(warehouse, read_delivery(spark, data_dir, [DEALS, PRODUCTS]), MISSING_PRODUCT_DATES)
+    return diagnosis.audit_loan_mart(warehouse)
+
+
+def loan_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version date, how the delivered deal and product files differ from the stored tables."""
+    return diagnosis.reconcile_delivery(as_stored(spark, data_dir), data_dir)
 
 
 def duplicate_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +128,7 @@ def duplicate_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows found in only one of the stored products and the staged versions of 15 March 2023."""
-    stored, staged = read(spark, data_dir, PRODUCTS, STAGED_PRODUCTS)
-    return symmetric_difference(stored, staged.where(F.col(VERSION) == COMPARED_PRODUCT_DATE))
+    return diagnosis.compare_products(as_stored(spark, data_dir), COMPARED_PRODUCT_DATE)
 
 
 def product_keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:

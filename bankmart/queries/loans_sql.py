@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from bankmart.queries.loads_sql import APPENDED_DEALS, APPENDED_PRODUCTS, CHECKED_FILES, DELIVERED_PRODUCTS
-from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS
+from bankmart.queries.loads_sql import (
+    APPENDED_DEALS,
+    APPENDED_PRODUCTS,
+    CHECKED_FILES,
+    DELIVERED_PRODUCTS,
+    faultless_rows,
+)
+from bankmart.tables import DEALS, HOLIDAYS, LOAN_MART, PRODUCTS, Table
 
 
 def components(links: str) -> str:
@@ -30,6 +36,24 @@ def _key_profile(name: str, key: str, rows: str | None = None, min_rows: int = 1
         FROM {rows or name} GROUP BY 2 HAVING count(*) >= {min_rows}"""
 
 
+def _reconciliation(table: Table, key: str) -> str:
+    versions = f"SELECT effective_from_date, {key} FROM"
+    counted = {
+        "delivered_rows": "FROM sent",
+        "stored_rows": f"FROM {table.name}",
+        "only_delivered": f"FROM sent EXCEPT FROM {table.name}",
+        "only_stored": f"FROM {table.name} EXCEPT FROM sent",
+        "in_both": f"FROM sent INTERSECT FROM {table.name}",
+        "new_keys": f"{versions} sent WHERE {key} IS NOT NULL EXCEPT {versions} {table.name}",
+    }
+    marked = " UNION ALL ".join(f"SELECT effective_from_date, '{name}' mark FROM ({rows})" for name, rows in counted.items())
+    return f"""(
+        WITH sent AS MATERIALIZED ({faultless_rows(table)})
+        SELECT '{table.name}' AS target_table, effective_from_date,
+            {", ".join(f"count(*) FILTER (mark = '{name}') AS {name}" for name in counted)}
+        FROM ({marked}) GROUP BY 2)"""
+
+
 _TERMS = DEALS.columns[1:-2]
 _HOLIDAY_END = "coalesce(loan_holiday_fact_finish_date, loan_holiday_finish_date)"
 
@@ -57,6 +81,23 @@ WITH {CHECKED_FILES}, deal_info AS ({APPENDED_DEALS}), product AS (SELECT DISTIN
 {LOAN_HOLIDAY_MART}
 """
 
+STORED_LOAN_MART_AUDIT = f"""
+WITH held AS MATERIALIZED ({LOAN_HOLIDAY_MART}), expected AS MATERIALIZED ({LOAN_MART_REPAIR})
+SELECT deal_rk, effective_from_date,
+    count(*) FILTER (mark = 'stored') AS stored_rows, count(*) FILTER (mark = 'expected') AS expected_rows,
+    count(*) FILTER (mark = 'missing') AS missing_rows, count(*) FILTER (mark = 'surplus') AS surplus_rows,
+    deal_rk IS NOT NULL AND stored_rows > 1 AS duplicated
+FROM (
+    SELECT *, 'stored' AS mark FROM held UNION ALL SELECT *, 'expected' FROM expected
+    UNION ALL SELECT *, 'missing' FROM (FROM expected EXCEPT ALL FROM held)
+    UNION ALL SELECT *, 'surplus' FROM (FROM held EXCEPT ALL FROM expected)
+) GROUP BY 1, 2 HAVING duplicated OR missing_rows + surplus_rows > 0
+"""
+
+LOAN_DELIVERY_RECONCILIATION = f"""
+WITH {CHECKED_FILES} {_reconciliation(DEALS, "deal_rk")} UNION ALL {_reconciliation(PRODUCTS, "product_rk")}
+"""
+
 LOAN_MART_FANOUT_CHECK = _duplicated(f"(SELECT * EXCLUDE (account_rk) FROM ({LOAN_HOLIDAY_MART}))", "deal_rk")
 DUPLICATE_MART_ROWS = _duplicated(f"({LOAN_HOLIDAY_MART})", "deal_rk")
 DUPLICATE_DEAL_ROWS = _duplicated("deal_info", "deal_rk")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankmart.jobs import close, marts, reports
+from bankmart.jobs import close, marts, reports, restatement
 from bankmart.operators.temporal import clip
 from bankmart.periods import Period
 from bankmart.plans import balances, f101
@@ -76,6 +76,18 @@ def f101_hand_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return f101.corrections(warehouse.read(F101), warehouse.read(F101_COPY))
 
 
+def f101_filing_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that the stored copy of the report fails, hand corrections included, before it is filed."""
+    return reports.check_f101(_with_corrections(spark, data_dir), F101_COPY)
+
+
+def backdated_corrections_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts of the closed quarter's reports that the delivered accounts, rates and opening balances change."""
+    warehouse = trial_warehouse(spark, data_dir)
+    close.rebuild(warehouse, QUARTER, QUARTER_REPORT_DATES)
+    return restatement.restate_corrections(warehouse, data_dir, QUARTER, QUARTER_REPORT_DATES)
+
+
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close January 2018 from the delivered files, and return the exported report as read back."""
     warehouse = trial_warehouse(spark, data_dir)

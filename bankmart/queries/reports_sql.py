@@ -80,6 +80,45 @@ SELECT * FROM (
 ) WHERE reported IS DISTINCT FROM corrected
 """
 
+F101_FILING_CHECKS = f"""{_JANUARY}, {CHECKED_FILES},
+merged AS MATERIALIZED ({upserted(tables.F101, "report")}),
+gaps AS (
+    SELECT *, 'identity' AS rule, balance_in_total - balance_out_total
+        + CASE characteristic WHEN 'А' THEN 1 WHEN 'П' THEN -1 END * (turn_deb_total - turn_cre_total) AS difference
+    FROM merged
+    UNION ALL
+    SELECT *, 'continuity', balance_in_total - (SELECT arg_max_null(e.balance_out_total, e.from_date) FROM merged e
+        WHERE e.ledger_account = m.ledger_account AND e.to_date = m.from_date - 1)
+    FROM merged m
+)
+SELECT from_date, to_date, ledger_account, rule, difference::DECIMAL(38,8) AS difference FROM (
+    FROM gaps WHERE difference <> 0
+    UNION ALL SELECT *, 'incomplete', NULL FROM merged
+    WHERE {" + ".join(_AMOUNTS)} IS NULL OR coalesce(characteristic, '') NOT IN ('А', 'П')
+    UNION ALL SELECT *, 'split', NULL FROM merged
+    WHERE {" OR ".join(f"{name}_total <> {name}_rub + {name}_val" for name in tables.F101_MEASURES)}
+    UNION ALL SELECT m.*, 'chart', NULL FROM merged m LEFT JOIN chart c ON c.ledger_account = m.ledger_account
+    WHERE m.chapter IS DISTINCT FROM c.chapter OR m.characteristic IS DISTINCT FROM c.characteristic
+)
+"""
+
+_CORRECTED = (tables.ACCOUNTS, tables.RATES, tables.SNAPSHOTS)
+
+BACKDATED_CORRECTIONS_RESTATEMENT = f"""
+WITH old AS MATERIALIZED ({F101_MULTI_PERIOD}),
+new AS MATERIALIZED (
+    WITH {CHECKED_FILES}, {", ".join(f"{table.name} AS MATERIALIZED ({upserted(table)})" for table in _CORRECTED)}
+    SELECT * FROM ({F101_MULTI_PERIOD})
+)
+SELECT * FROM (
+    SELECT from_date, to_date, ledger_account, unnest({_AMOUNTS}) AS measure,
+        CASE WHEN old.to_date IS NULL THEN 'added' WHEN new.to_date IS NULL THEN 'removed' ELSE 'changed' END AS change,
+        unnest([{", ".join(f"old.{name}" for name in _AMOUNTS)}]) AS old_amount,
+        unnest([{", ".join(f"new.{name}" for name in _AMOUNTS)}]) AS new_amount
+    FROM old FULL JOIN new USING (from_date, to_date, ledger_account)
+) WHERE change <> 'changed' OR old_amount IS DISTINCT FROM new_amount
+"""
+
 MONTH_END_CLOSE = f"""
 WITH {CHECKED_FILES},
 ft_posting_f AS MATERIALIZED ({LOADED_POSTINGS}),
