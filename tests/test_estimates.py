@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from bankmart.plans.estimates import heavy_accounts
 from bankmart.queries import postings, postings_sql
 from tests.helpers import run_sql
 
@@ -39,3 +40,15 @@ def test_heavy_accounts_are_all_found_and_no_light_one(spark, folder):
     thousandth = sum(exact.values()) / 2 / 1000
     assert {key for key, count in exact.items() if count >= 2 * thousandth} <= found.keys()
     assert all(exact[key] >= thousandth and abs(exact[key] - count) <= thousandth for key, count in found.items())
+
+
+def test_heavy_accounts_are_found_among_far_more_accounts_than_the_sketch_has_counters(spark):
+    account = "CASE WHEN id % 400 = 0 THEN -1 WHEN id % 1200 = 1 THEN -2 ELSE id END"
+    rows = spark.range(2_000_000).selectExpr(
+        "DATE '2018-01-09' AS oper_date",
+        f"{account} AS credit_account_rk",
+        "id AS debet_account_rk",
+        "1 AS credit_amount",
+        "1 AS debet_amount",
+    )
+    assert [tuple(row) for row in heavy_accounts(rows).collect()] == [("credit", -1, pytest.approx(5_000, abs=2_000))]

@@ -11,14 +11,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from bankmart.jobs import learning
 from bankmart.models import anomalies, classifier, holidays, segments, volume
 from bankmart.plans.postings import converted_legs
 from bankmart.queries import models
-from bankmart.queries.defaults import read
+from bankmart.queries.defaults import read, trial_warehouse
 from bankmart.queries.loans_sql import DEDUP_DEAL_VERSIONS
 from bankmart.queries.postings_sql import POSTING_LEGS_CONVERTED
 from bankmart.tables import ACCOUNTS, DEALS, HOLIDAYS, POSTINGS, RATES
-from tests.helpers import bag, frame, run_sql
+from tests.helpers import bag, frame, jan, run_sql
 
 
 def table_of(data_dir: str, sql: str) -> pd.DataFrame:
@@ -93,6 +94,38 @@ def test_the_forecast_beats_the_mean_and_ignores_later_postings(spark, larger_da
     assert bag(blind.drop("actual")) == bag(forecast.drop("actual"))
 
 
+def test_postings_of_the_first_training_day_count_in_the_forecast(spark, bank):
+    postings = frame(spark, POSTINGS, [(jan(1), 1, 1, 5, 5)] * 1_000)
+    forecast, _ = volume.forecast_volume(postings, bank.read(ACCOUNTS), models.VOLUME_TRAINING)
+    assert max(forecast.collect(), key=lambda row: row.forecast).on_date.weekday() == jan(1).weekday()
+    assert 50 < forecast.agg(F.max("forecast")).first()[0] < 2_000 / 11
+
+
+def test_a_fit_that_stops_early_goes_on_until_the_segments_have_settled(spark, data_dir, monkeypatch):
+    k_means = segments.KMeans
+    monkeypatch.setattr(segments, "KMeans", lambda **options: k_means(**options | {"maxIter": 0}))
+    legs = converted_legs(*read(spark, data_dir, POSTINGS, ACCOUNTS, RATES))
+    unsettled, settled = (
+        segments.segment_accounts(legs, settled_share=share)[0].selectExpr("sum(distance * distance)").first()[0]
+        for share in (0, 1)
+    )
+    assert settled < unsettled
+
+
+def test_each_model_saves_how_well_it_did(spark, data_dir):
+    warehouse = trial_warehouse(spark, data_dir)
+    learning.score_holiday_uptake(warehouse, models.TEST_DEALS_FROM)
+    learning.score_early_finish(warehouse, models.TEST_HOLIDAYS_FROM)
+    forecast = learning.forecast_volume(warehouse, models.VOLUME_TRAINING)
+    members = learning.segment_accounts(warehouse)
+    assert 0 < warehouse.findings("model_quality/holiday_uptake").first().auc <= 1
+    assert 0 < warehouse.findings("model_quality/early_finish").first().baseline_error < 1
+    error = forecast.selectExpr("sum(abs(actual - forecast))").first()[0]
+    assert warehouse.findings("model_quality/volume_forecast").first().error == pytest.approx(error)
+    sizes = warehouse.findings("model_quality/account_segments").select("segment", "accounts")
+    assert bag(sizes) == bag(members.groupBy("segment").count())
+
+
 @pytest.mark.parametrize("folder", ["larger_data_dir", "odd_dir"])
 def test_segments_are_tight_and_each_account_is_in_its_nearest(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from bankmart.operators import joins
 from bankmart.queries import controls_sql, loads_sql, loans_sql, marts_sql, postings_sql, reports_sql, streams_sql
@@ -30,7 +30,20 @@ JOINING_QUERIES = [
     "connected_borrower_groups",
     "circular_transfers",
     "large_funds_trace",
+    "stream_account_turnover",
+    "stream_debit_bursts",
+]
+
+# These treat a large table differently when it meets a small batch.
+BATCH_QUERIES = [
+    "load_accounts",
+    "load_exchange_rates",
+    "stream_account_turnover",
+    "stream_account_position",
+    "stream_account_upsert",
+    "stream_deal_holiday_join",
 ]
+BROADCAST_THRESHOLDS = {"no broadcasts": "-1", "some broadcasts": "5k"}
 
 # These take decisions on what they find in the tables.
 BRANCHING_QUERIES = [
@@ -49,26 +62,40 @@ CASES = [
     *((name, "samples") for name in SQL),
     *((name, "odd rows") for name in SQL),
     *((name, "no broadcasts") for name in JOINING_QUERIES),
+    *((name, "some broadcasts") for name in BATCH_QUERIES),
     *((name, "empty tables") for name in BRANCHING_QUERIES),
 ]
 
 
+def assert_scales(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert costly not in plan
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir, odd_dir, empty_dir):
     """The selected cases' results. Small queries mostly wait, so several run at once in sessions of their own."""
-    folders = {"samples": data_dir, "odd rows": odd_dir, "no broadcasts": odd_dir, "empty tables": empty_dir}
+    folders = {"odd rows": odd_dir, "no broadcasts": odd_dir, "empty tables": empty_dir}
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scales(writer._df)
+        write(writer, *arguments, **options)
 
     def run(name: str, scenario: str) -> tuple[DataFrame, str]:
-        session = spark.newSession()
-        if scenario == "no broadcasts":
-            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        return all_queries()[name](session, folders[scenario]), folders[scenario]
+        session, folder = spark.newSession(), folders.get(scenario, data_dir)
+        if scenario in BROADCAST_THRESHOLDS:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLDS[scenario])
+        return all_queries()[name](session, folder), folder
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
         # So that even these small tables have hot keys to spread.
         patch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
         patch.setattr(joins, "MIN_SAMPLED_ROWS_PER_LANE", 1)
+        # A stored job returns a bare scan, so it is the plans that it writes which are checked.
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
         yield {case: pool.submit(run, *case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -77,5 +104,4 @@ def results(request, spark, data_dir, odd_dir, empty_dir):
 def test_query_matches_its_sql(results, case):
     result, folder = results[case].result()
     assert_matches_sql(result, folder, SQL[case[0]])
-    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert costly not in plan_of(result)
+    assert_scales(result)
