@@ -14,8 +14,6 @@ from bankmart.sources.scratch import ScratchFolder
 # Uncompressed sizes: of the largest table to broadcast, and of a row of a few numbers in a hash table.
 BROADCAST_BYTES = 64 << 20
 ROW_BYTES = 64
-SIEVE_WORDS = 1 << 18
-SIEVE_BITS_PER_KEY = 4
 
 
 class Lookup(NamedTuple):
@@ -35,15 +33,3 @@ class Lookup(NamedTuple):
         if self.size <= BROADCAST_BYTES:
             return join_on(facts, F.broadcast(self.rows), keys, how)
         return lookup_join(facts, self.rows, keys, how)
-
-
-def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All ``rows`` whose keys occur in ``wanted``, and some others: a Bloom filter of fixed size before a join."""
-    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
-    word, flags = F.shiftright(hashed, 6 * SIEVE_BITS_PER_KEY).bitwiseAND(SIEVE_WORDS - 1), F.lit(0).cast("long")
-    for shift in range(0, 6 * SIEVE_BITS_PER_KEY, 6):
-        bit = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
-        flags = flags.bitwiseOR(F.call_function("shiftleft", one, bit))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(flags).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (flags.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(sieve), may_be_wanted, "semi")
