@@ -67,7 +67,8 @@ class Template:
 
     def masked_texts(self, formatted: str | Column, spans: str | Column) -> Column:
         """The unescaped text under each span of a loss mask."""
-        return F.transform(spans, lambda span: self.unescape(F.substr(formatted, span.start + 1, span.end - span.start)))
+        escaped = F.transform(spans, lambda span: F.substr(formatted, span.start + 1, span.end - span.start))
+        return F.transform(escaped, self.unescape)
 
     @property
     def _controls(self) -> tuple[str, ...]:
@@ -75,7 +76,8 @@ class Template:
 
     def _openers(self) -> str:
         """A pattern for the first character of a control string, however often that has been escaped."""
-        return f"({'|'.join(rf'{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})' for control in self._controls)})"
+        openers = (rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self._controls)
+        return f"({'|'.join(openers)})"
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -87,12 +89,14 @@ def fold_events(events: DataFrame) -> DataFrame:
     and events of no known kind are ignored, as are further columns.
     """
     message = ["conv_id", "message_id"]
-    known = events.select(*message, "seq", "kind", "role", text_of("text").alias("text")).where(F.col("kind").isin(*KINDS))
+    known = events.where(F.col("kind").isin(*KINDS))
+    known = known.select(*message, "seq", "kind", "role", text_of("text").alias("text"))
     restarts = F.col("kind") != DELTA
     in_order = Window.partitionBy(*message).orderBy(F.asc_nulls_last("seq"), restarts.desc(), "kind", "text", "role")
     history = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     event = F.struct("seq", "kind", "text", "role")
-    steps = known.withColumns({"step": F.row_number().over(in_order), "is_repeat": event.eqNullSafe(F.lag(event).over(in_order))})
+    is_repeat = event.eqNullSafe(F.lag(event).over(in_order))
+    steps = known.withColumns({"step": F.row_number().over(in_order), "is_repeat": is_repeat})
     last_restart = F.coalesce(F.max(F.when(restarts & ~F.col("is_repeat"), F.col("step"))).over(history), F.lit(0))
     current = steps.withColumn("counts", (F.col("step") >= last_restart) & ~F.col("is_repeat"))
     pieces = F.sort_array(F.collect_list(F.when(F.col("counts"), F.struct("step", "text"))))

@@ -20,7 +20,8 @@ from bankmart.llm.html_tree import BLOCKS, HEADINGS, Element, parse
 
 # A browser's default styles: elements that it does not show, sets apart by an empty line, or keeps as typed.
 INVISIBLE = set(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 SPACED = HEADINGS | set("blockquote dl figure hr listing menu ol p pre table ul xmp".split())
 PREFORMATTED = {"listing", "pre", "textarea", "xmp"}

@@ -220,6 +220,6 @@ def _score_texts(texts: pa.Array, vocabulary: Vocabulary, weights: np.ndarray) -
         "n_known": n_tokens - n_rare - int(end_count == 0),
         "log_counts": np.bincount(words.rows, log_counts, len(texts)) + np.log10(end_count + 1),
         "log_classes": np.bincount(rows, log_classes),
-        "rare": pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), words.distinct.take(words.codes[is_rare])),
+        "rare": pa.ListArray.from_arrays(offsets_of(n_rare), words.distinct.take(words.codes[is_rare])),
     }
     return pa.record_batch(columns).to_struct_array()

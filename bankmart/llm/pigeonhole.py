@@ -48,7 +48,8 @@ def near_pairs(fingerprints: DataFrame, distance: int, rows_per_lane: int = ROWS
     plan = Plan(masks, distance, size, _crowds(fingerprints, masks, size), rows_per_lane)
     shared = fingerprints.sparkSession.sparkContext.broadcast(plan)
     probes, entries = (
-        map_batches(fingerprints, partial(_buckets, plan=shared, probing=probing), _BUCKETS) for probing in (True, False)
+        map_batches(fingerprints, partial(_buckets, plan=shared, probing=probing), _BUCKETS)
+        for probing in (True, False)
     )
     return (
         probes.withColumnRenamed("fingerprint", "source")

@@ -90,7 +90,8 @@ def _runs_with_shared_anchors(texts: DataFrame, length: int, per_lane: int, scra
 
 def _judge_windows(texts: DataFrame, length: int) -> DataFrame:
     """Runs of ``windows`` that are later copies, and with their ``content`` those that are first in a split lane."""
-    pieces = map_batches(texts, partial(_cut_pieces, length=length), f"{_PLACE}, anchor long, lane long, content binary")
+    schema = f"{_PLACE}, anchor long, lane long, content binary"
+    pieces = map_batches(texts, partial(_cut_pieces, length=length), schema)
     grouped = pieces.repartition("anchor", "lane").sortWithinPartitions("anchor", "lane")
     return map_batches(grouped, partial(_judge_groups, length=length), f"{_PLACE}, windows long, content binary")
 

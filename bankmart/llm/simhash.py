@@ -77,8 +77,9 @@ def _groups(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     members = results.store(rows.select(*KEY, "doc_id", computed.alias("fingerprint")))
     with scratch_scope(spark) as scratch:
         classes = scratch.store(members.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
-        links = map_batches(near_pairs(classes.select("fingerprint"), max_distance), _spanning, "source long, target long")
-        linked = scratch.store(connected_components(links).withColumnRenamed("node", "fingerprint").join(classes, "fingerprint"))
+        pairs = near_pairs(classes.select("fingerprint"), max_distance)
+        components = connected_components(map_batches(pairs, _spanning, "source long, target long"))
+        linked = scratch.store(components.withColumnRenamed("node", "fingerprint").join(classes, "fingerprint"))
         leaders = scratch.store(linked.groupBy("component").agg(F.min("first").alias("leader")))
         led = lookup_join(linked.drop("first"), leaders, ["component"], "inner")
         firsts = classes.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first) AS first")

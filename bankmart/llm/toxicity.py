@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from bankmart.llm.batches import map_batches, map_values, sliced, split_words
 from bankmart.llm.boosting import CalibratedTrees
 from bankmart.llm.expressions import let, text_of
-from bankmart.llm.toxicity_features import EVIDENCE_LEVELS, LISTED_TERMS, Lexicon, Spellings, features, has_any, terms_of
+from bankmart.llm.toxicity_features import (
+    EVIDENCE_LEVELS,
+    LISTED_TERMS,
+    Lexicon,
+    Spellings,
+    features,
+    has_any,
+    terms_of,
+)
 from bankmart.operators.ordering import top_per_key
 from bankmart.session import freeing_shuffles
 from bankmart.sources.scratch import ScratchFolder

@@ -6,13 +6,13 @@ one batch of records however large its archive is.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from string import punctuation
 from urllib.parse import quote
+from uuid import UUID, uuid4, uuid5
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -67,7 +67,7 @@ def write_archives(
     )
     uri = files.locate(spark, files.absolute(spark, folder))[1].toUri().toASCIIString()
     date = (crawled_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    task = partial(_write_file, folder=uri, date=date, crawl=uuid.uuid4())
+    task = partial(_write_file, folder=uri, date=date, crawl=uuid4())
     return materialize(map_batches(lookup_join(payloads, originals, ["content"]), task, "path string, records long"))
 
 
@@ -87,12 +87,12 @@ def page_id_of(record_id: str | Column) -> Column:
     return F.regexp_extract(record_id, r"#page=(-?[0-9]+)>$", 1).try_cast("long")
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, crawl: uuid.UUID) -> Iterator[pa.RecordBatch]:
+def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, crawl: UUID) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in sliced(batches, "payload") for row in batch.to_pylist())
     if (first := next(rows, None)) is None:
         return
     filesystem, location = FileSystem.from_uri(folder)
-    name, unfinished = f"part-{TaskContext.get().partitionId():06}.warc.gz", f"{location}/_{uuid.uuid4().hex}"
+    name, unfinished = f"part-{TaskContext.get().partitionId():06}.warc.gz", f"{location}/_{uuid4().hex}"
     records = 0
     with filesystem.open_output_stream(unfinished, compression=None, buffer_size=warc_format.READ_BYTES) as stream:
         for row in chain([first], rows):
@@ -102,12 +102,13 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, crawl
     yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [records]})
 
 
-def _page_record(date: str, crawl: uuid.UUID, page: dict, payload: bytes, content: bytes, original: dict | None) -> bytes:
+def _page_record(date: str, crawl: UUID, page: dict, payload: bytes, content: bytes, original: dict | None) -> bytes:
     def target(of: dict) -> str:
         return quote(of["url"], safe=punctuation) or "about:blank"
 
     def record_id(of: dict) -> str:
-        return f"<{uuid.uuid5(crawl, f'{of["page_id"]} {content.hex()} {of["url"]}').urn}#page={of['page_id']}>"
+        unique = uuid5(crawl, f"{of['page_id']} {content.hex()} {of['url']}")
+        return f"<{unique.urn}#page={of['page_id']}>"
 
     is_revisit = original is not None and original["page_id"] != page["page_id"]
     fields = {

@@ -18,6 +18,8 @@ from bankmart.llm import bpe, queries
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 
+TRICKY = "aab e'st  \n\r\x1c\x85\xa0\N{ZERO WIDTH SPACE}\N{IDEOGRAPHIC SPACE}1"
+
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -31,11 +33,12 @@ def tokenizer() -> bpe.Tokenizer:
 @pytest.fixture(scope="module")
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE).read_bytes().splitlines()
-    return library_encoding({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}).encode_ordinary
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return library_encoding(ranks).encode_ordinary
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.text(st.one_of(st.sampled_from("aab e'st  \n\r\x1c\x85\xa0​　1"), st.characters(exclude_categories=["Cs", "Cn"])))))
+@given(st.lists(st.text(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"]))))
 def test_any_text(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
@@ -49,8 +52,8 @@ def test_vocabularies_in_which_a_merge_makes_a_pair_of_lower_rank(seed):
     tokens = sorted(tokens) + [bytes([byte]) for byte in range(256)]
     ranks = dict(zip(tokens, generator.sample(range(5_000), len(tokens))))
     texts = ["".join(generator.choices("aabc", k=generator.randint(1, 90))) for _ in range(100)]
-    encoding = library_encoding(ranks)
-    assert bpe.Tokenizer(ranks).encode(pa.array(texts)).to_pylist() == [encoding.encode_ordinary(text) for text in texts]
+    expected = list(map(library_encoding(ranks).encode_ordinary, texts))
+    assert bpe.Tokenizer(ranks).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_full_cache_changes_nothing(expected_ids, monkeypatch):

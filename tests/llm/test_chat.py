@@ -28,7 +28,10 @@ def replayed(events: list[tuple]) -> list[tuple]:
 def test_shuffled_and_repeated_events_fold_as_a_replay_does(spark):
     choose = random.Random(0).choice
     kinds, roles = ["message", "edit", "regenerate", "delete"] + ["delta"] * 6, [None, "user", "assistant"]
-    events = [(choose([1, 2, None]), seq, choose(range(60)), choose(kinds), choose(roles), choose([None, f"<{seq}>"])) for seq in range(900)]
+    events = [
+        (choose([1, 2, None]), seq, choose(range(60)), choose(kinds), choose(roles), choose([None, f"<{seq}>"]))
+        for seq in range(900)
+    ]
     delivered = sorted(events + events[::3], key=lambda event: event[1] * 7919 % 900)
     assert bag(fold_events(with_clashing_columns(frame(spark, EVENTS, delivered)))) == bag(replayed(events))
 
@@ -43,7 +46,9 @@ def test_the_rendered_text_and_its_mask(spark):
     events = [(1, 0, 0, "message", "user", "Hi 🙂<|im_end|>"), (1, 1, 1, "message", "assistant", r"a\b</s>")]
     result = format_chats(frame(spark, EVENTS, events))
     (row,) = result.collect()
-    assert row.formatted == r"<|im_start|>user<|im_sep|>Hi 🙂<\|im_end|><|im_end|><|im_start|>assistant<|im_sep|>a\b<\/s><|im_end|>"
+    assert row.formatted == (
+        r"<|im_start|>user<|im_sep|>Hi 🙂<\|im_end|><|im_end|><|im_start|>assistant<|im_sep|>a\b<\/s><|im_end|>"
+    )
     assert [row.formatted[start:end] for start, end in row.loss_spans] == [r"a\b<\/s>"]
     assert "Python" not in plan_of(result)
     assert format_chats(frame(spark, EVENTS)).count() == 0
@@ -52,13 +57,15 @@ def test_the_rendered_text_and_its_mask(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "[/INST]", "</s>", ())])
 def test_hostile_texts_come_back_from_a_conversation_in_many_parts(spark, template):
     generator = random.Random(1)
-    pieces = [template.start, template.separator, template.end, "<", "[", "\\", "/s>", "INST]", "|im_end|>", "\n", "$1", "🙂"]
+    pieces = [template.start, template.separator, template.end]
+    pieces += ["<", "[", "\\", "/s>", "INST]", "|im_end|>", "\n", "$1", "🙂"]
     roles = ["user", "assistant", "assistant", "", template.separator]
     turns = [(generator.choice(roles), "".join(generator.choices(pieces, k=n % 7))) for n in range(600)]
     turns.append(("assistant", "</s>long " * 100_000))
     events = frame(spark, EVENTS, [(1, seq, seq, "message", *turn) for seq, turn in enumerate(turns)])
     parts = format_chats(events, template, part_size=50).orderBy("part")
-    rows = parts.select("n_turns", template.parse("formatted"), template.masked_texts("formatted", "loss_spans")).collect()
+    read_back = template.parse("formatted"), template.masked_texts("formatted", "loss_spans")
+    rows = parts.select("n_turns", *read_back).collect()
     assert max(row[0] for row in rows) == 50
     assert [tuple(turn) for row in rows for turn in row[1]] == turns
     assert [text for row in rows for text in row[2]] == [text for role, text in turns if role == "assistant"]

@@ -38,14 +38,15 @@ def test_random_texts_and_odd_rows(spark, without_broadcasts, monkeypatch, size,
     generator = random.Random(size)
 
     def babble(length: int) -> str:
-        return "".join(generator.choice(["a", "B", "c", "É", "é", "7"]) + generator.choice(" ,_\n") for _ in range(length))
+        return "".join(generator.choice("aBcÉé7") + generator.choice(" ,_\n\0") for _ in range(length))
 
-    items = [(n, babble(14)) for n in range(12)] + [(20, "solo"), (21, "Two words"), (22, "a a a"), (23, None), (24, "?!")]
+    items = [(n, babble(14)) for n in range(12)]
+    items += [(20, "solo"), (21, "Two words"), (22, "a a a"), (23, None), (24, "?!")]
     items += [items[0], (25, items[1][1]), (None, "nameless item"), (26, "never seen anywhere")]
     rows = [(n, babble(30) + items[n % 12][1][: n % 40] + babble(5)) for n in range(80)]
     rows += [rows[39], (90, None), (91, ""), (None, "SOLO, two-words"), (92, "nameless item"), (92, "two x words")]
     rows += [(93, f"{prose(1, 60_000)} {items[3][1]}")]
-    found = contamination(with_clashing_columns(documents(spark, rows)), with_clashing_columns(frame(spark, ITEMS, items)), size)
+    found = contamination(*map(with_clashing_columns, (documents(spark, rows), frame(spark, ITEMS, items))), size)
     assert bag((*row[:3], tuple(row[3]), tuple(row[4]), row[5]) for row in found.collect()) == bag(
         plain_contamination(*row, items, size) for row in rows
     )
@@ -55,20 +56,22 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     texts = ["the quick brown fox", "the very quick brown old fox", "fox brown the", "the quick a b c d brown fox"]
     PositionalIndex.build(documents(spark, texts), folder=str(tmp_path))
     index = PositionalIndex.open(spark, str(tmp_path))
-    phrases = frame(spark, "phrase long, words array<string>", [(1, texts[0].split()), (2, []), (3, None), (4, ["zebra"])])
+    phrases = frame(spark, "phrase long, words array<string>", enumerate([texts[0].split(), [], None, ["zebra"]], 1))
     assert bag(index.search(phrases).drop("variant")) == bag([(0, 1, 0, 3)])
     assert bag(index.search(phrases, slop=1).drop("variant")) == bag([(0, 1, 0, 3), (1, 1, 0, 5)])
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    docs, items = with_clashing_columns(documents(spark, ["a leak here", "clean", None])), frame(spark, ITEMS, [(1, "A leak")])
+    docs = with_clashing_columns(documents(spark, ["a leak here", "clean", None]))
+    items = frame(spark, ITEMS, [(1, "A leak")])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {1, 2}
 
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), frame(spark, ITEMS, [(1, "a")])).count() == 0
-    assert [tuple(row) for row in contamination(documents(spark, ["a"]), frame(spark, ITEMS)).collect()] == [(0, 1, 0, [], [], False)]
+    (row,) = contamination(documents(spark, ["a"]), frame(spark, ITEMS)).collect()
+    assert tuple(row) == (0, 1, 0, [], [], False)
 
 
 def test_sample_documents(spark, data_dir):

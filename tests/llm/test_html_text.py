@@ -19,14 +19,16 @@ CASES = {
     "block spacing": ("<h1>T</h1><div>a</div><div><p>b</p></div><p>c<br>d<br><br>e</p>", "T\n\na\n\nb\n\nc\nd\n\ne"),
     "implied paragraph ends": ("<p>a<p>b<div>c</div>d</p>e", "a\n\nb\n\nc\nd\n\ne"),
     "implied body": ("<head><title>no</title><meta charset=x>yes</body></html>!", "yes!"),
-    "raw text": ("<script>x='</p><!--'</SCRIPT>a<style>p{}</style><!-- <p>no --><?x?>b<textarea><i></textarea>", "ab<i>"),
+    "raw text": ("<script>x='</p><!--'</SCRIPT>a<style>p{}</style><textarea><i></textarea>", "a<i>"),
+    "comments": ("<!doctype html>a<!-- <p>no --><?x?>b", "ab"),
     "quoted angle": ("<a title='a>b' href=x>link</a>", "link"),
     "unclosed tag": ("seen<a href='never closed>gone", "seen"),
     "nested lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>", "* a\n  9. b\n  10. c\n      d\n* e"),
     "numbering": ("<ol reversed><li>a<li hidden>x<li value=7>b<li>c</ol>", "4. a\n7. b\n6. c"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>q</blockquote>", "a\n    b\nc\n    d\n\n    q"),
     "preformatted": ("x<pre>\n  a\n\n   b</pre><p style='white-space:pre'>c  d", "x\n\n  a\n\n   b\n\nc  d"),
-    "hidden": ("<p hidden>x<p>a<i style='color:red; DISPLAY : none'>x</i><template><p>x</template><dialog>x</dialog>", "a"),
+    "hidden": ("<p hidden>x<p>a<i style='color:red; DISPLAY : none'>x</i>", "a"),
+    "inert": ("a<template><p>x</template><dialog>x</dialog>", "a"),
     "visibility": ("<p style=visibility:hidden>x<b style=visibility:visible>a</b>x", "a"),
     "details": ("<details><summary>a</summary>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
     "style rules": (
@@ -34,7 +36,7 @@ CASES = {
         "<p class='big ad'>x<p class=ad id=keep>a<aside>x</aside><p>b",
         "a\n\nb",
     ),
-    "implied table parts": ("<table><td>name<td align=right>sum<tr><td>x<td align=right>5</table>", "name  sum\nx       5"),
+    "implied rows": ("<table><td>name<td align=right>sum<tr><td>x<td align=right>5</table>", "name  sum\nx       5"),
     "spans": (
         "<table><caption>C</caption><tr><td rowspan=2>a<td colspan=2>wide cell<td>z<tr><td>b<td>c<td>y</table>",
         "C\na  wide cell  z\n   b  c       y",

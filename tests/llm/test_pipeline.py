@@ -32,7 +32,7 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
-    rows = [(doc_id, text, None, "made up", text and len(text) or 0) for doc_id, text in (CLEAN | TOXIC | PLANTED).items()]
+    rows = [(doc_id, text, None, "made up", len(text or "")) for doc_id, text in (CLEAN | TOXIC | PLANTED).items()]
     frame(spark, COLUMNS, rows).write.parquet(f"{path}/documents.parquet")
     labels = {"doc_id": [*CLEAN, *TOXIC], "toxic": [0] * len(CLEAN) + [1] * len(TOXIC)}
     pq.write_table(pa.table(labels), path / "labels.parquet")

@@ -37,7 +37,10 @@ def removal(docs, length: int, **options) -> list[tuple[list[tuple[int, int]], b
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"\xff", b"\0", b"aaaaaaaaa", b"a\xffa\xffa"]), min_size=21, max_size=40), st.integers(8, 21))
+@given(
+    st.lists(st.sampled_from([b"a", b"\xff", b"\0", b"aaaaaaaaa", b"a\xffa\xffa"]), min_size=21, max_size=40),
+    st.integers(8, 21),
+)
 def test_suffix_order_and_previous_factors(pieces, depth):
     content = b"".join(pieces)
     windows = [content[start : start + depth] for start in range(len(content) - depth + 1)]

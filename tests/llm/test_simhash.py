@@ -70,7 +70,8 @@ def test_search_finds_every_pair_among_skewed_fingerprints(spark, monkeypatch, d
 
 def test_chains_of_near_copies_and_odd_rows(spark, without_broadcasts):
     base = prose(1, 1_500)
-    texts = [f"{base} {prose(2, 4 * n)}" for n in range(30)] + [base.upper()] + [prose(3, 40)] * 200 + [None, "", "\t", "a"]
+    texts = [f"{base} {prose(2, 4 * n)}" for n in range(30)] + [base.upper()]
+    texts += [prose(3, 40)] * 200 + [None, "", "\t", "a"]
     rows = [*enumerate(texts), (5, texts[5])]
     docs = with_clashing_columns(documents(spark, rows))
     found = [(doc_id, value & MASK, group) for doc_id, value, group in near_duplicate_groups(docs).collect()]

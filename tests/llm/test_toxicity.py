@@ -40,7 +40,8 @@ def test_new_texts_are_judged_by_nearness_disguises_and_learned_stems(model, rem
 
 def test_odd_rows(spark, model):
     long = prose(1, 300_000)
-    docs = with_clashing_columns(documents(spark, [None, "", "...", long, f"{long} grubnix", (None, "you idiot"), (1, "")]))
+    rows = [None, "", "...", long, f"{long} grubnix", (None, "you idiot"), (1, "")]
+    docs = with_clashing_columns(documents(spark, rows))
     scores = {row.text: row.toxicity for row in model.score(docs).collect()}
     assert scores[None] == scores[""] and all(0 <= score <= 1 for score in scores.values())
     kept = model.drop_toxic(docs)

@@ -43,7 +43,8 @@ def test_a_faulty_record_is_reported_and_its_neighbours_are_read(fault):
 
 def test_a_cut_file_ends_with_a_fault():
     for size in range(1, len(SOUND)):
-        assert [found.fault for found in warc_format.read_records(io.BytesIO(SOUND + SOUND[:size]))] == [None, "truncated"]
+        records = warc_format.read_records(io.BytesIO(SOUND + SOUND[:size]))
+        assert [found.fault for found in records] == [None, "truncated"]
 
 
 def test_records_are_framed_by_length_whatever_they_hold():
@@ -78,7 +79,8 @@ def test_small_payloads_can_be_spared_revisits(spark, tmp_path):
 
 
 def test_no_pages(spark, tmp_path):
-    assert write_archives(frame(spark, PAGES), str(tmp_path)).count() == read_archives(spark, str(tmp_path)).count() == 0
+    assert write_archives(frame(spark, PAGES), str(tmp_path)).count() == 0
+    assert read_archives(spark, str(tmp_path)).count() == 0
 
 
 def test_sample_pages(spark, data_dir):
