@@ -67,7 +67,8 @@ def segment_accounts(
 
 
 def _summary(assigned: DataFrame) -> dict[int, Segment]:
-    means = assigned.groupBy("segment").agg(F.count("*"), *(F.avg(F.get("point", axis)) for axis in range(len(FEATURES))))
+    axes = (F.avg(F.get("point", axis)) for axis in range(len(FEATURES)))
+    means = assigned.groupBy("segment").agg(F.count("*"), *axes)
     return {number: Segment(size, dict(zip(FEATURES, centre))) for number, size, *centre in sorted(means.collect())}
 
 

@@ -162,7 +162,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
 def differing_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """The parts of spans that only one side has: the whole of a new or changed one, the tail of one that was cut."""
     sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    ends = ", ".join(f"coalesce(max(last_date) FILTER (WHERE {side}), first_date - 1)" for side in ("is_new", "NOT is_new"))
+    ends = ", ".join(f"max(IF({side}, last_date, first_date - 1))" for side in ("is_new", "NOT is_new"))
     return (
         sides.groupBy(old.drop("last_date").columns)
         .agg(F.expr(f"least({ends}) AS shared_end"), F.expr(f"greatest({ends}) AS last_date"))

@@ -216,7 +216,7 @@ def filing_faults(report: DataFrame, chart: DataFrame) -> DataFrame:
         .selectExpr("ledger_account", "to_date + 1 AS from_date", "closed_with")
     )
     failures = {
-        "incomplete": F.exists(F.array(*AMOUNTS), lambda amount: amount.isNull()) | debit_sign("characteristic").isNull(),
+        "incomplete": F.exists(F.array(*AMOUNTS), F.isnull) | debit_sign("characteristic").isNull(),
         "split": F.expr(" OR ".join(f"{name}_total <> {name}_rub + {name}_val" for name in F101_MEASURES)),
         "chart": F.expr("chapter IS DISTINCT FROM chart_chapter OR characteristic IS DISTINCT FROM chart_side"),
     }
@@ -226,7 +226,11 @@ def filing_faults(report: DataFrame, chart: DataFrame) -> DataFrame:
     }
     failures |= {rule: difference != 0 for rule, difference in differences.items()}
     outcomes = (
-        F.struct(F.lit(rule).alias("rule"), F.lit(differences.get(rule)).cast(TOTAL).alias("difference"), fails.alias("fails"))
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(differences.get(rule)).cast(TOTAL).alias("difference"),
+            fails.alias("fails"),
+        )
         for rule, fails in failures.items()
     )
     rows = report.join(headings, "ledger_account", "left").join(closings, ["ledger_account", "from_date"], "left")

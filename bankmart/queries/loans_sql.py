@@ -46,7 +46,9 @@ def _reconciliation(table: Table, key: str) -> str:
         "in_both": f"FROM sent INTERSECT FROM {table.name}",
         "new_keys": f"{versions} sent WHERE {key} IS NOT NULL EXCEPT {versions} {table.name}",
     }
-    marked = " UNION ALL ".join(f"SELECT effective_from_date, '{name}' mark FROM ({rows})" for name, rows in counted.items())
+    marked = " UNION ALL ".join(
+        f"SELECT effective_from_date, '{name}' AS mark FROM ({rows})" for name, rows in counted.items()
+    )
     return f"""(
         WITH sent AS MATERIALIZED ({faultless_rows(table)})
         SELECT '{table.name}' AS target_table, effective_from_date,

@@ -24,7 +24,7 @@ SMALL_BANK_RESULTS = {
     ],
     "dimension_interval_audit": [
         ("md_exchange_rate_d", 44, jan(1), None, "open_end", None),
-        *(("md_ledger_account_s", number, date(2017, 1, 1), None, "open_end", None) for number in (30102, 40702, 40817)),
+        *(("md_ledger_account_s", key, date(2017, 1, 1), None, "open_end", None) for key in (30102, 40702, 40817)),
     ],
     "orphan_references": [
         ("ft_posting_f", "debet_account_rk", 99, 1),

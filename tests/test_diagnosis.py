@@ -23,7 +23,8 @@ def test_a_duplicate_that_is_only_in_the_stored_mart_is_found(spark, warehouse):
 
     assert bag(duplicate_mart_rows(spark, warehouse.root).select("deal_rk")) == bag([(2,), (2,)])
     assert (LOAN_MART.name, jan(1), 3, 2) in bag(diagnosis.profile_loans(warehouse))
-    assert bag(diagnosis.audit_loan_mart(warehouse)) == bag([(2, jan(1), 2, 1, 0, 1, True), (3, None, 0, 1, 1, 0, False)])
+    expected = [(2, jan(1), 2, 1, 0, 1, True), (3, None, 0, 1, 1, 0, False)]
+    assert bag(diagnosis.audit_loan_mart(warehouse)) == bag(expected)
     assert bag(warehouse.findings("loan_mart_profile").drop("run")) == bag([(jan(1), 3, 2)])
     assert warehouse.findings("duplicated_deals").count() == 2
     assert warehouse.read(LOAN_MART).inputFiles() == stored
@@ -31,14 +32,16 @@ def test_a_duplicate_that_is_only_in_the_stored_mart_is_found(spark, warehouse):
 
 def test_staged_products_are_compared_for_any_date(spark, warehouse, capsys):
     warehouse.create(PRODUCTS, frame(spark, PRODUCTS, [(1, "Same", jan(2))]))
-    warehouse.create(STAGED_PRODUCTS, frame(spark, PRODUCTS, [(1, "Same", jan(2)), (2, "New", jan(2)), (3, "Later", jan(3))]))
+    staged = [(1, "Same", jan(2)), (2, "New", jan(2)), (3, "Later", jan(3))]
+    warehouse.create(STAGED_PRODUCTS, frame(spark, PRODUCTS, staged))
     assert cli.main(["--warehouse", warehouse.root, "compare-products", "2018-01-02"]) == 0
     shown = capsys.readouterr().out
     assert [name in shown for name in ("Same", "New", "Later")] == [False, True, False]
 
 
 def test_the_sound_lines_of_a_faulty_file_are_reconciled(spark, warehouse, tmp_path):
-    warehouse.create(PRODUCTS, frame(spark, PRODUCTS, [(1, "Same", jan(2)), (2, "Old", jan(2)), (4, "Other day", jan(3))]))
+    stored = [(1, "Same", jan(2)), (2, "Old", jan(2)), (4, "Other day", jan(3))]
+    warehouse.create(PRODUCTS, frame(spark, PRODUCTS, stored))
     lines = ["1,Same,02.01.2018", "2,Renamed,2018-01-02", "3,New,2018-01-02", "3,New,2018-01-02", "x,Broken,2018-01-02"]
     (tmp_path / "product.csv").write_text("\n".join(["product_rk,product_name,effective_from_date", *lines]))
     found = diagnosis.reconcile_delivery(warehouse, str(tmp_path), [jan(2)])

@@ -63,7 +63,9 @@ def test_a_reload_is_compared_by_value_and_changes_nothing_the_second_time(spark
     ],
     ids=["rate", "later closing", "renumbering", "opening balance"],
 )
-def test_corrections_are_restated_from_the_first_day_they_touch(closed, deliver, table, row, last_kept_day, closing_change):
+def test_corrections_are_restated_from_the_first_day_they_touch(
+    closed, deliver, table, row, last_kept_day, closing_change
+):
     def files_by_day() -> dict[date, set[str]]:
         return {day: set(closed.read(BALANCES, [day]).inputFiles()) for day in [JANUARY.eve, *JANUARY.days()]}
 

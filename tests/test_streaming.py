@@ -100,7 +100,8 @@ def test_streamed_turnover_equals_the_batch_mart_at_any_sizes(spark, bank, tmp_p
     idle = [(jan(1), jan(31), 10**6 + n, str(n), "А", 34, "810") for n in range(idle_accounts)]
     bank.create(ACCOUNTS, frame(spark, ACCOUNTS, small_bank.ROWS[ACCOUNTS] + idle).coalesce(1))
     # Account 2 is in dollars and moves in the first batch only.
-    batches = [[(jan(9), 3, 2, 115, 2), *((jan(9), 1, 100 + n, n, n) for n in range(other_postings))], [(jan(9), 3, 1, 5, 5)]]
+    others = [(jan(9), 1, 100 + n, n, n) for n in range(other_postings)]
+    batches = [[(jan(9), 3, 2, 115, 2), *others], [(jan(9), 3, 1, 5, 5)]]
     feed = Feed(spark, tmp_path, POSTINGS)
     with settings_for(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         for batch in batches:
