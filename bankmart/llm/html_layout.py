@@ -9,8 +9,9 @@ from itertools import zip_longest
 from typing import NamedTuple
 
 COLUMN_GAP = 2
-# A wider cell holds prose and not data, so its row is set cell below cell instead of padding every other row.
+# A wider cell or row is page layout and not data, so it is set cell below cell instead of padding other rows.
 MAX_CELL_WIDTH = 120
+MAX_ROW_WIDTH = 1_000
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 
@@ -96,8 +97,9 @@ def table_lines(rows: list[list[Cell]]) -> Iterator[str]:
     placed = list(_placed(rows))
     is_prose = [any(cell.width > MAX_CELL_WIDTH for cell in row) for row in rows]
     edges = _column_edges([entry for row, prose in zip(placed, is_prose) if not prose for entry in row])
-    for row, prose in zip(placed, is_prose):
-        if prose:
+    for cells, prose in zip(placed, is_prose):
+        row = [(column, cell) for column, cell in cells if cell.lines]
+        if prose or any(edges[column + cell.columns] > MAX_ROW_WIDTH for column, cell in row):
             yield from (line for _, cell in row for line in cell.lines)
             continue
         for texts in zip_longest(*(cell.lines for _, cell in row), fillvalue=""):

@@ -59,6 +59,11 @@ def test_a_row_of_prose_is_stacked_and_pads_no_other_row():
     assert render(f"<table><tr><td>{long}<td>side<tr><td>a<td>b</table>") == f"{long.strip()}\nside\na  b"
 
 
+def test_an_endlessly_wide_table_does_not_blow_up_the_text():
+    html = "<table><tr>" + "<td>x" * 5_000 + "<tr><td colspan=4999><td>y" * 5_000
+    assert render(html).split("\n") == ["x"] * 5_000 + ["y"] * 5_000
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<table><tr><td>", "<ul><li>", "<b>", "<svg><g/>"])
 def test_any_depth_of_nesting_keeps_all_text(opening):
     assert render(f"{opening}x " * 2_000).count("x") == 2_000
