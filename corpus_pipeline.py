@@ -3,10 +3,15 @@
 ``sf_dir`` holds ``documents.parquet``, the toxicity ``labels.parquet`` and the ``benchmark.parquet`` to protect.
 Each stage works on all that the one before has kept. Its result is written to shared storage and read back,
 so a lost executor never costs more than a part of one stage.
+
+In every stage a null text counts as empty, a null id comes last, further columns pass through, and no rows
+give no rows. Of repeated rows, one is left after the near-duplicate stage; the others treat them all alike.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,7 @@ from bankmart.llm import bpe, decontamination, repeats, simhash
 from bankmart.llm.expressions import bytes_of
 from bankmart.llm.queries import read_table, standard_tokenizer, training_labels
 from bankmart.llm.toxicity import ToxicityModel
-from bankmart.session import freeing_shuffles
+from bankmart.session import freeing_shuffles, get_session
 from bankmart.sources.scratch import ScratchFolder, scratch_scope
 
 
@@ -30,11 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the later copies of passages of 100 bytes or more, and drop the documents that consist of nothing else."""
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")), 100)
-    is_untouched = F.size("removed_spans") == 0
-    text = F.when(is_untouched, F.col("text")).otherwise(F.col("kept_text"))
-    n_chars = F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("kept_text"))
-    row = F.col("row").withField("text", text).withField("n_chars", n_chars)
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
+    cut, is_untouched = repeats.remove_repeats(packed, min_bytes=100), F.size("removed_spans") == 0
+    row = F.col("row").withField("text", F.when(is_untouched, F.col("text")).otherwise(F.col("kept_text")))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("kept_text")))
     kept = cut.where(is_untouched | (F.col("kept_text") != "")).select(row.alias("row"))
     return kept.select([F.col("row")[name].alias(name) for name in docs.columns])
 
@@ -73,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    arguments = parser.parse_args()
+    run(get_session(arguments.master), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
