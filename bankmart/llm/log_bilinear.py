@@ -14,7 +14,7 @@ import numpy as np
 
 NOISE_SAMPLES = 32
 TOKENS_PER_STEP = 1024
-TOKENS_PER_PRODUCT = 512
+TOKENS_PER_PRODUCT = 256
 INITIAL_SPREAD = 0.05
 
 
@@ -49,17 +49,25 @@ class Network:
         return Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes)))
 
     def log_probabilities(self, flat: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log of each target's probability, normalised over all classes."""
-        weights, result = self.split(flat), np.empty(len(targets))
-        biases = (weights.biases + np.log(self.prior)).astype(np.float32)[:, None]
+        """The natural log of each target's probability, normalised over all classes.
+
+        One product gives every class's score less the target's, in bits, so their powers of two add up to 1 / p.
+        """
+        weights, bits = self.split(flat), np.empty(len(targets))
+        columns = [weights.classes, weights.biases + np.log(self.prior), np.full(len(self.prior), -np.log(2))]
+        classes, ones = (np.column_stack(columns) / np.log(2)).astype(np.float32), np.ones(len(self.prior), np.float32)
         for first in range(0, len(targets), TOKENS_PER_PRODUCT):
             block = slice(first, first + TOKENS_PER_PRODUCT)
-            scores = weights.classes @ (self._embedded(weights, contexts[block]) @ weights.positions).T
-            scores += biases
-            scores -= scores.max(axis=0)
-            own = scores[targets[block], np.arange(scores.shape[1])]
-            result[block] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return result
+            own = classes.take(targets[block], axis=0)
+            predicted = np.ones_like(own)
+            predicted[:, : self.width] = self._embedded(weights, contexts[block]) @ weights.positions
+            predicted[:, -1] = np.einsum("ij,ij->i", predicted[:, :-1], own[:, :-1])
+            scores = predicted @ classes.T
+            with np.errstate(over="ignore", invalid="ignore"):
+                bits[block] = np.log2(np.exp2(scores, out=scores) @ ones)
+            if not np.isfinite(bits[block]).all():
+                bits[block] = np.logaddexp2.reduce(predicted @ classes.T, axis=1)
+        return -np.maximum(bits, 0) * np.log(2)
 
     def add_gradient(
         self, gradient: Weights, weights: Weights, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray
@@ -92,11 +100,12 @@ class Trainer:
     """AdaGrad ascent on a private copy of the weights."""
 
     def __init__(self, network: Network, start: np.ndarray, rate: float, seed: list[int]):
-        self.flat, self.tokens = start.copy(), 0
+        # A new array, because ``np.add.at`` is ten times slower with the type descriptor of an unpickled one.
+        self.flat, self.tokens = np.fromiter(start, np.float32), 0
         self._network, self._random = network, np.random.default_rng(seed)
-        self._gradient, self._squares = np.zeros_like(start), np.ones_like(start)
+        self._gradient, self._squares = np.zeros_like(self.flat), np.ones_like(self.flat)
         # All tokens move the position matrices, and biases start out right, so both take smaller steps.
-        self._rates = np.full_like(start, rate)
+        self._rates = np.full_like(self.flat, rate)
         for steady in (network.split(self._rates).positions, network.split(self._rates).biases):
             steady /= 10
 

@@ -43,7 +43,20 @@ def test_the_gradient_is_that_of_the_contrastive_likelihood():
     gradient = np.zeros_like(flat)
     network.add_gradient(network.split(gradient), network.split(flat), contexts, targets, noise)
     steps = np.eye(len(flat)) * 1e-6
-    assert gradient == pytest.approx([(likelihood(flat + step) - likelihood(flat - step)) / 2e-6 for step in steps], abs=1e-5)
+    slopes = [(likelihood(flat + step) - likelihood(flat - step)) / 2e-6 for step in steps]
+    assert gradient == pytest.approx(slopes, abs=1e-5)
+
+
+@pytest.mark.parametrize("spread", [0.5, 8])
+def test_probabilities_are_a_softmax_even_for_extreme_weights(spread):
+    network, generator = Network(6, 2, 3, np.array([0.1, 0.2, 0.3, 0.4])), np.random.default_rng(1)
+    flat = generator.normal(0, spread, len(network.initial()))
+    contexts, targets = generator.integers(6, size=(600, 2)), generator.integers(4, size=600)
+    weights = network.split(flat)
+    scores = weights.symbols[contexts].reshape(600, -1) @ weights.positions @ weights.classes.T
+    scores += weights.biases + np.log(network.prior)
+    expected = scores[np.arange(600), targets] - np.logaddexp.reduce(scores, axis=1)
+    assert network.log_probabilities(flat, contexts, targets) == pytest.approx(expected, rel=1e-4, abs=1e-3)
 
 
 def test_all_tokens_add_up_to_one_after_a_context(spark):
@@ -67,7 +80,9 @@ def test_word_order_is_learned(spark):
     assert orderly.score > orderly.base_score / 3 and shuffled.score < shuffled.base_score
 
 
-@pytest.mark.parametrize("training", [[], [None, "", "A b\x0bÉ é", "x" * 5_000, prose(1, 900, 300), prose(1, 900, 300)]], ids=["none", "odd"])
+@pytest.mark.parametrize(
+    "training", [[], [None, "", "A b\x0bÉ é", "x" * 5_000, *[prose(1, 900, 300)] * 2]], ids=["none", "odd"]
+)
 def test_counts_are_exact_beyond_the_common_tokens(spark, without_broadcasts, training):
     model = LanguageModel.fit(with_clashing_columns(documents(spark, training)), TINY)
     counts = Counter(token for text in training for token in tokens(text))
