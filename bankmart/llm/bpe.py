@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from itertools import chain, islice
 from pathlib import Path
@@ -111,6 +111,10 @@ class Tokenizer:
         offsets = pa.array(offsets_of(sizes_of(ids)), pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=ids.is_null()), b"")
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self._ranks.items()}
@@ -188,9 +192,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", output: st
     Every row gives one row, repeated ones too. A null or empty text has no ids, and strings that look like
     special tokens are ordinary text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    ids = map_values(docs.sparkSession, text_of(text), lambda texts: shared.value.encode(texts), "array<int>")
-    return docs.withColumn(output, ids)
+    return docs.withColumn(output, _applied(docs, tokenizer, Tokenizer.encode, text_of(text), "array<int>"))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
@@ -198,6 +200,17 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", output
 
     The result is binary because a part of a text's ids may end inside a character.
     """
+    return rows.withColumn(output, _applied(rows, tokenizer, Tokenizer.decode, F.col(ids), "binary"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, to verify the ids. A task needs one Python process for that instead of two."""
+    both = _applied(docs, tokenizer, Tokenizer.round_trip, text_of(text), "token_ids array<int>, decoded binary")
+    fields = {name: F.col("decoded")[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn("decoded", both).withColumns(fields)
+
+
+def _applied(rows: DataFrame, tokenizer: Tokenizer, method: Callable, values: Column, return_type: str) -> Column:
+    """The tokenizer is broadcast, so a worker keeps its tables and its cache from task to task."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-    decoded = map_values(rows.sparkSession, F.col(ids), lambda lists: shared.value.decode(lists), "binary")
-    return rows.withColumn(output, decoded)
+    return map_values(rows.sparkSession, values, lambda array: method(shared.value, array), return_type)

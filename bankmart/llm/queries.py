@@ -117,9 +117,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode its ids again."""
-    tokenizer = standard_tokenizer()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), standard_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -19,15 +19,7 @@ from pyspark.sql import functions as F
 from bankmart.llm.batches import map_batches, map_values, sliced, split_words
 from bankmart.llm.boosting import CalibratedTrees
 from bankmart.llm.expressions import let, text_of
-from bankmart.llm.toxicity_features import (
-    EVIDENCE_LEVELS,
-    LISTED_TERMS,
-    Lexicon,
-    Spellings,
-    features,
-    has_any,
-    terms_of,
-)
+from bankmart.llm.toxicity_features import EVIDENCE_LEVELS, LISTED_TERMS, Lexicon, Spellings, features, terms_of
 from bankmart.operators.ordering import top_per_key
 from bankmart.session import freeing_shuffles
 from bankmart.sources.scratch import ScratchFolder
@@ -65,7 +57,7 @@ class ToxicityModel:
         spark = docs.sparkSession
         with freeing_shuffles(spark), ScratchFolder(spark) as scratch:
             examples = scratch.store(_examples(docs, labels, max_examples))
-            lexicon = Lexicon(list(listed_terms), *_learn_terms(_unexplained(examples, listed_terms), max_terms))
+            lexicon = Lexicon(list(listed_terms), *_learn_terms(examples, listed_terms, max_terms, scratch))
             task = partial(_describe, lexicon=lexicon)
             table = map_batches(examples, task, "family long, toxic int, fold int, features array<float>").toArrow()
         table = table.sort_by([("family", "ascending"), ("toxic", "ascending")])
@@ -116,26 +108,27 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _unexplained(examples: DataFrame, listed_terms: Sequence[str]) -> DataFrame:
-    """Without the toxic texts that have a listed word, since those say little about their other words."""
-    has_listed = map_values(examples.sparkSession, F.col("text"), partial(has_any, terms=listed_terms), "boolean")
-    return examples.where("toxic = 0").union(examples.where("toxic = 1").where(~has_listed))
+def _learn_terms(
+    examples: DataFrame, listed_terms: Sequence[str], max_terms: int, scratch: ScratchFolder
+) -> tuple[pa.Array, np.ndarray]:
+    """The terms that mark toxic texts, and their evidence without each fold in turn and then with all."""
 
+    def uses(label: str, view: int) -> Column:
+        return sum(F.col(f"{label}_{fold}") for fold in range(FOLDS) if fold != view)
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """The terms that mark toxic texts, and their evidence without each fold in turn and then with all."""
-    sizes = np.zeros((FOLDS + 1, 2))
-    distinct_words = F.size(F.array_distinct(F.split("text", r"\s+")))
-    for fold, toxic, size in examples.groupBy("fold", "toxic").agg(F.sum(distinct_words)).collect():
-        sizes[fold, toxic] = size
-    counts = map_batches(examples, _count_terms, ", ".join(["term string", *(f"{name} long" for name in _COUNTERS)]))
-    views = []
-    for view, (clean, toxic) in enumerate(sizes.sum(axis=0) - sizes):
-        seen = [sum(F.sum(f"{label}_{fold}") for fold in range(FOLDS) if fold != view) for label in ("clean", "toxic")]
-        views.append(_evidence(*seen, usual_share=float((toxic + 1) / (clean + toxic + 2))))
+    def all_words(label: str, view: int) -> Column:
+        return F.coalesce(F.sum(F.when(~F.col("term").endswith(" "), uses(label, view))), F.lit(0)) + 1
+
+    schema, views = ", ".join(["term string", *(f"{name} long" for name in _COUNTERS)]), range(FOLDS + 1)
+    tallies = map_batches(examples, partial(_count_terms, listed_terms=listed_terms), schema)
+    counts, seen = scratch.store_observed(
+        tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTERS)),
+        odds=F.array(*(all_words("toxic", view) / all_words("clean", view) for view in views)),
+    )
+    shares = [odds / (1 + odds) for odds in seen["odds"]]
+    by_view = F.array(*(_evidence(uses("clean", view), uses("toxic", view), shares[view]) for view in views))
     found = (
-        counts.groupBy("term")
-        .agg(F.array(*views).cast("array<float>").alias("evidence"))
+        counts.select("term", by_view.cast("array<float>").alias("evidence"))
         .where(F.array_max("evidence") >= EVIDENCE_LEVELS[0])
         .orderBy(F.array_max("evidence").desc(), "term")
         .limit(max_terms)
@@ -152,12 +145,17 @@ def _evidence(clean: Column, toxic: Column, usual_share: float) -> Column:
     return F.when(share >= usual_share + MIN_PURITY * (1 - usual_share), ratio).otherwise(0.0)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term's uses in a batch, by fold and label. A word that a text repeats is one use."""
+def _count_terms(batches: Iterator[pa.RecordBatch], listed_terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Each term's uses in a batch, by fold and label. A word that a text repeats is one use.
+
+    Toxic texts that have a listed word are left out, since they say little about their other words.
+    """
     for batch in sliced(batches, "text"):
-        words, counters = split_words(batch["text"]), 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        plain = Spellings.of(words.distinct).plain.dictionary_encode()
-        pairs = np.sort(words.rows << 32 | plain.indices.to_numpy()[words.codes])
+        words, toxic = split_words(batch["text"]), batch["toxic"].to_numpy()
+        spellings, counters = Spellings.of(words.distinct), 2 * batch["fold"].to_numpy() + toxic
+        listed = np.bincount(words.rows, spellings.among(listed_terms)[words.codes], len(batch))
+        plain = spellings.plain.dictionary_encode()
+        pairs = np.sort((words.rows << 32 | plain.indices.to_numpy()[words.codes])[(toxic * listed == 0)[words.rows]])
         rows, used = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
         for terms in terms_of(plain.dictionary):
             encoded = terms.dictionary_encode()

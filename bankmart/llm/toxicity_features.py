@@ -76,13 +76,6 @@ def terms_of(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
-def has_any(texts: pa.Array, terms: Sequence[str]) -> pa.BooleanArray:
-    """Whether each text has one of these words, in any spelling."""
-    words = split_words(texts)
-    found = Spellings.of(words.distinct).among(terms)[words.codes]
-    return pa.array(np.bincount(words.rows[found], minlength=len(texts)) > 0)
-
-
 def features(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> np.ndarray:
     """A row of numbers for each text, which sees the lexicon in its own one of ``views``."""
     words = split_words(texts)
