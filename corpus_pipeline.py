@@ -51,11 +51,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``, and say whether decoding them gives it back."""
-    tokenizer = standard_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output="round_trips")
-    return decoded.withColumns(
-        {"round_trips": F.col("round_trips") == bytes_of("text"), "n_tokens": F.size("token_ids").cast("long")}
-    ).drop("text")
+    encoded = bpe.encode_and_decode(docs, standard_tokenizer())
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == bytes_of("text")}
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
