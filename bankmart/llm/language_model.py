@@ -14,7 +14,7 @@ are looked up by a join, so every count is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from math import log10
 from typing import NamedTuple
@@ -23,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm.batches import Words, map_batches, map_values, offsets_of, sliced, split_words
 from bankmart.llm.expressions import text_of
 from bankmart.llm.log_bilinear import Network, Trainer
+from bankmart.llm.model_files import read_model, write_model
 from bankmart.operators.joins import lookup_join
 from bankmart.session import freeing_shuffles
 from bankmart.sources.scratch import ScratchFolder, materialize
@@ -154,6 +155,22 @@ class LanguageModel:
             weights = weights + _mean_change(share, vocabulary, weights, number)
         return cls(counts, tokens, distinct, vocabulary, weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        saved = read_model(spark, f"{folder}/network.json")
+        words = {name: pa.array(saved[name], pa.string()) for name in ("common", "endings")}
+        numbers = {name: np.array(saved[name]) for name in ("counts", "class_sizes")}
+        vocabulary = Vocabulary(Settings(**saved["settings"]), **words, **numbers)
+        counts, weights = spark.read.parquet(f"{folder}/counts"), np.array(saved["weights"], np.float32)
+        return cls(counts, *saved["totals"], vocabulary, weights)
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Until then its counts last only as long as the scratch space."""
+        self.counts.write.parquet(f"{folder}/counts")
+        parts = vars(self.vocabulary) | {"settings": asdict(self.vocabulary.settings), "weights": self.weights}
+        totals = self.train_tokens, self.distinct_tokens
+        write_model(self.counts.sparkSession, f"{folder}/network.json", totals=totals, **parts)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row its ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``score`` and ``base_score``.
 

@@ -13,12 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm.batches import map_batches, map_values, sliced, split_words
-from bankmart.llm.boosting import CalibratedTrees
+from bankmart.llm.boosting import CalibratedTrees, Tree
 from bankmart.llm.expressions import let, text_of
+from bankmart.llm.model_files import read_model, write_model
 from bankmart.llm.toxicity_features import EVIDENCE_LEVELS, LISTED_TERMS, Lexicon, Spellings, features, terms_of
 from bankmart.operators.ordering import top_per_key
 from bankmart.session import freeing_shuffles
@@ -64,6 +65,18 @@ class ToxicityModel:
         rows = np.array(table["features"].to_numpy().tolist())
         return cls(lexicon, CalibratedTrees.fit(rows, table["toxic"].to_numpy() * 1.0, table["fold"].to_numpy()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        saved = read_model(spark, f"{folder}/toxicity.json")
+        listed, terms, evidence = saved["lexicon"]
+        trees = [Tree(questions, np.array(leaves)) for questions, leaves in saved["trees"]]
+        lexicon = Lexicon(listed, pa.array(terms, pa.string()), np.array(evidence, np.float32))
+        return cls(lexicon, CalibratedTrees(trees, *map(np.array, saved["curve"])))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        curve = self.trees.margins, self.trees.probabilities
+        write_model(spark, f"{folder}/toxicity.json", lexicon=self.lexicon, trees=self.trees.trees, curve=curve)
+
     def score(self, docs: DataFrame, text: str = "text", output: str = "toxicity") -> DataFrame:
         """Add the probability that each whole text is toxic as ``output``, which replaces a column of that name.
 

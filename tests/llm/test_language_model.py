@@ -72,12 +72,15 @@ def test_all_tokens_add_up_to_one_after_a_context(spark):
     assert total == pytest.approx(1, abs=1e-5)
 
 
-def test_word_order_is_learned(spark):
+def test_word_order_is_learned_and_saved(spark, tmp_path):
     cycle = [f"w{n}" for n in range(12)] * 40
     model = LanguageModel.fit(documents(spark, [" ".join(cycle[n % 12 : 200 + n]) for n in range(200)]))
     texts = [" ".join(cycle[:60]), " ".join(random.Random(0).sample(cycle[:60], 60))]
     orderly, shuffled = model.score(documents(spark, texts)).orderBy("doc_id").collect()
     assert orderly.score > orderly.base_score / 3 and shuffled.score < shuffled.base_score
+    model.save(str(tmp_path))
+    again = LanguageModel.load(spark, str(tmp_path)).score(documents(spark, texts))
+    assert again.orderBy("doc_id").collect() == [orderly, shuffled]
 
 
 @pytest.mark.parametrize(

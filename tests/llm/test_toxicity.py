@@ -38,6 +38,12 @@ def test_new_texts_are_judged_by_nearness_disguises_and_learned_stems(model, rem
     assert ((scores >= 0.5) == toxic).all()
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = pa.array([with_remark(seed, remark.format("s")) for seed, (remark, _) in enumerate(REMARKS)])
+    assert ToxicityModel.load(spark, str(tmp_path)).predict(texts) == model.predict(texts)
+
+
 def test_odd_rows(spark, model):
     long = prose(1, 300_000)
     rows = [None, "", "...", long, f"{long} grubnix", (None, "you idiot"), (1, "")]
