@@ -21,15 +21,16 @@ from bankmart.operators.joins import sieved
 from bankmart.session import freeing_shuffles
 from bankmart.sources.scratch import ScratchFolder, materialize
 
-# Runs of ASCII digits, lower-case letters and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are the runs between these: all of ASCII but digits and letters.
+SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 # The term of the empty word that closes every document. Its position is the document's length.
 END = -1
 
 
 def words_of(text: str | Column) -> Column:
     """The words of a text with A-Z in lower case; none for null."""
-    return F.regexp_extract_all(F.translate(text_of(text), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    spaced = F.translate(text_of(text), ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 @dataclass(frozen=True)

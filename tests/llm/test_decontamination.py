@@ -9,10 +9,11 @@ import pytest
 
 from bankmart.llm import lookups, queries, queries_sql
 from bankmart.llm.decontamination import contamination, drop_contaminated
-from bankmart.llm.phrase_index import WORD, PositionalIndex
+from bankmart.llm.phrase_index import PositionalIndex
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, prose, sql_rows, with_clashing_columns
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = "item_id long, text string"
 
 
