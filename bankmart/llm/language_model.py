@@ -85,7 +85,7 @@ class Vocabulary:
         """``total`` is the sum of every token's count plus one."""
         words = counts.where(F.col("token") != END)
         short = words.where(F.octet_length("token") <= MAX_COMMON_TOKEN_BYTES)
-        top = short.orderBy(F.desc("count"), "token").limit(settings.common_tokens).toArrow()
+        top = _commonest(short, settings.common_tokens)
         common = pa.array([END, *top["token"].to_pylist()], pa.string())
         common_counts = np.array([texts, *top["count"].to_pylist()])
         endings = (
@@ -198,6 +198,15 @@ class LanguageModel:
         )
 
 
+def _commonest(counts: DataFrame, wanted: int) -> pa.Table:
+    """The top tokens. A histogram first finds the least count among them, or each task would send its own top."""
+    least, found = 0, 0
+    for power, tokens in sorted(counts.groupBy(F.length(F.bin("count")) - 1).count().collect(), reverse=True):
+        if found < wanted:
+            least, found = 2**power, found + tokens
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(wanted).toArrow()
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text"):
         words = split_words(pc.ascii_lower(batch["text"]))
