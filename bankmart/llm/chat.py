@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.llm.expressions import text_of
+from bankmart.llm.expressions import let, text_of
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 SEQUENCE_NUMBERS_PER_PART = 1024
@@ -67,8 +67,14 @@ class Template:
 
     def masked_texts(self, formatted: str | Column, spans: str | Column) -> Column:
         """The unescaped text under each span of a loss mask."""
-        escaped = F.transform(spans, lambda span: F.substr(formatted, span.start + 1, span.end - span.start))
-        return F.transform(escaped, self.unescape)
+
+        # UTF-32 reaches a code point without counting from the start. Each cut takes one character more at its
+        # front, because the decoder would drop a byte-order mark there.
+        def cut(wide: Column, span: Column) -> Column:
+            text = F.decode(F.substr(wide, 4 * span.start - 3, 4 * (span.end - span.start + 1)), "UTF-32")
+            return self.unescape(F.substr(text, F.lit(2)))
+
+        return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(spans, lambda span: cut(wide, span)))
 
     @property
     def _controls(self) -> tuple[str, ...]:

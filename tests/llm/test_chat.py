@@ -58,7 +58,7 @@ def test_the_rendered_text_and_its_mask(spark):
 def test_hostile_texts_come_back_from_a_conversation_in_many_parts(spark, template):
     generator = random.Random(1)
     pieces = [template.start, template.separator, template.end]
-    pieces += ["<", "[", "\\", "/s>", "INST]", "|im_end|>", "\n", "$1", "🙂"]
+    pieces += ["<", "[", "\\", "/s>", "INST]", "|im_end|>", "\n", "$1", "🙂", "﻿"]
     roles = ["user", "assistant", "assistant", "", template.separator]
     turns = [(generator.choice(roles), "".join(generator.choices(pieces, k=n % 7))) for n in range(600)]
     turns.append(("assistant", "</s>long " * 100_000))
