@@ -151,7 +151,7 @@ class Warehouse:
         """
         levels = self.levels(table)
         if not levels or not self.exists(table) or self._pending(table):
-            return Region(table, set(), self.read(table))
+            return Region(table, self._all_folders(table), self.read(table))
         batch = self._with_bucket(table, batch)
         touched = batch.select([level if level in batch.columns else F.lit("*") for level in levels]).distinct()
         folders = self._stored_folders(table, (_folder(levels, values) for values in touched.collect()))
@@ -221,8 +221,7 @@ class Warehouse:
     def refill(self, table: Table, rows: DataFrame) -> int:
         """``replace_slices`` for all partitions: a full refresh that writes a large table only once."""
         self._finish_interrupted_write(table)
-        stored = self._stored_folders(table, [_folder(self.levels(table), repeat("*"))])
-        return self._empty_others(table, stored, self._write(table, rows, TOUCHED_PARTITIONS))
+        return self._empty_others(table, self._all_folders(table), self._write(table, rows, TOUCHED_PARTITIONS))
 
     def note(self, subject: str, rows: DataFrame, /, **measures: Column) -> Findings:
         """Save rows for the record under ``<root>/findings/<subject>``, taking ``measures`` of them on the way."""
@@ -302,6 +301,9 @@ class Warehouse:
         run_together(self.spark, *(partial(self._empty_partition, table, folder) for folder in emptied))
         return written.rows
 
+    def _all_folders(self, table: Table) -> set[str]:
+        return self._stored_folders(table, [_folder(levels, repeat("*"))] if (levels := self.levels(table)) else [])
+
     def _stored_folders(self, table: Table, patterns: Iterable[str]) -> set[str]:
         paths = (path for pattern in patterns for path in files.matching(self.spark, f"{self.path(table)}/{pattern}"))
         return {"/".join(path.split("/")[-len(self.levels(table)) :]) for path in paths}
