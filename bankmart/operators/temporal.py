@@ -117,6 +117,14 @@ def timeline(spans: DataFrame, keys: Sequence[str], *tie_break: str) -> DataFram
     )
 
 
+def timeline_during(spans: DataFrame, keys: Sequence[str], period: Period | None) -> DataFrame:
+    """A ``timeline`` that is good only for the days of ``period``. For one day that takes just an aggregation."""
+    spans = touching(spans, period)
+    if period and period.first == period.last:
+        return latest_per_key(spans, keys)
+    return touching(timeline(spans, keys), period)
+
+
 def _pieces_of_nest() -> str:
     """SQL for the pieces of a sorted ``nest`` up to ``nest_end``, in time n log n.
 

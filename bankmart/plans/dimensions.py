@@ -31,7 +31,7 @@ def account_spans(accounts: DataFrame, columns: Sequence[str] = (), period: Peri
 
 def account_timeline(accounts: DataFrame, columns: Sequence[str], period: Period | None = None) -> DataFrame:
     """``account_spans`` without overlaps. With a ``period``, it is good only for that period's days."""
-    return temporal.touching(temporal.timeline(account_spans(accounts, columns, period), ["account_rk"]), period)
+    return temporal.timeline_during(account_spans(accounts, columns), ["account_rk"], period)
 
 
 def account_history(accounts: DataFrame, columns: Sequence[str], period: Period | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def with_rate(
     facts: DataFrame, rates: DataFrame, day: str, period: Period | None = None, open_ended_rates: bool = False
 ) -> DataFrame:
     """Add the ``rate`` of each row's ``currency_rk`` on its ``day``: null if there is none, never an earlier one."""
-    pieces = temporal.timeline(rate_spans(rates, period, open_ended_rates), ["currency_rk"])
+    pieces = temporal.timeline_during(rate_spans(rates, open_ended_rates=open_ended_rates), ["currency_rk"], period)
     return temporal.lookup_series(facts, pieces.withColumnRenamed("reduced_cource", "rate"), ["currency_rk"], day)
 
 
