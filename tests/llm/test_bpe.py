@@ -56,6 +56,20 @@ def test_vocabularies_in_which_a_merge_makes_a_pair_of_lower_rank(seed):
     assert bpe.Tokenizer(ranks).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_the_library_does(pattern):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    (matched,) = bpe.Tokenizer(ranks, pattern).split(pa.array([everything]))
+    assert not set(matched) ^ set(library.decode(library.encode_ordinary(everything)))
+
+
+def test_a_newer_letter_does_not_end_a_word(tokenizer, expected_ids):
+    texts = ["a\u088f's 1\U00011de0'll \U000323b0't", "it's plain"]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_full_cache_changes_nothing(expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "CACHE_ENTRIES", 30)
     tokenizer = queries.standard_tokenizer()
