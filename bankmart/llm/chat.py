@@ -8,13 +8,14 @@ An event has ``conv_id``, an integer ``seq``, ``message_id``, ``kind``, ``role``
 - ``regenerate``: the text so far is discarded and the answer starts again, with this text;
 - ``delete``: the message is withdrawn, until it is started, edited or regenerated again.
 
-Events are folded message by message and long conversations are rendered in parts, so no step needs a whole
-conversation in one task.
+Logs are partitioned by conversation, and that one shuffle serves both folding and rendering. A very long
+conversation is instead folded message by message and rendered part by part, so that many tasks share it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,10 @@ from bankmart.llm.expressions import let, text_of
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 SEQUENCE_NUMBERS_PER_PART = 1024
+# A conversation with more events is spread over tasks. It is known by its hash slot, so the list that is
+# broadcast has at most one entry per slot. Neither number affects the results.
+LONG_CONVERSATION_EVENTS = 8_192
+CONVERSATION_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -86,6 +91,18 @@ class Template:
         return f"({'|'.join(openers)})"
 
 
+def partition_logs(events: DataFrame, long_events: int = LONG_CONVERSATION_EVENTS) -> tuple[DataFrame, DataFrame]:
+    """The ordinary conversations, partitioned by ``conv_id``, and the others, left where they lie.
+
+    The others are those of more than ``long_events`` events, and the few that share a hash slot with one.
+    """
+    events = events.select("conv_id", "message_id", "seq", "kind", "role", "text")
+    slot = F.xxhash64("conv_id").bitwiseAND(CONVERSATION_SLOTS - 1)
+    long = events.groupBy("conv_id").count().where(F.col("count") > long_events)
+    long_slots, is_listed = F.broadcast(long.select(slot.alias("slot")).distinct()), slot == F.col("slot")
+    return events.join(long_slots, is_listed, "anti").repartition("conv_id"), events.join(long_slots, is_listed, "semi")
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages: ``conv_id``, ``message_id``, ``seq`` (of its first event), ``role`` and ``text``.
 
@@ -124,10 +141,11 @@ def render(
     template: Template = Template(),
     trained_role: str = "assistant",
     part_size: int = SEQUENCE_NUMBERS_PER_PART,
+    tie_break: Sequence[str] = ("message_id",),
 ) -> DataFrame:
     """One row per ``conv_id`` and ``part``, with ``n_turns``, the ``formatted`` text and its ``loss_spans``.
 
-    A part has the messages that start within ``part_size`` sequence numbers, by ``seq`` and ``message_id``.
+    A part has the messages that start within ``part_size`` sequence numbers, by ``seq`` and ``tie_break``.
     A conversation's text is that of its parts in ascending order, the null part last. Loss spans give the code
     points (``start``, exclusive ``end``) of each text of ``trained_role`` within the part, without markers.
     """
@@ -135,14 +153,14 @@ def render(
         "conv_id",
         F.expr(f"seq DIV {part_size} AS part"),
         "seq",
-        "message_id",
+        F.struct(*tie_break).alias("tie_break"),
         (F.col("role") == trained_role).alias("is_trained"),
         template.turn_opening(text_of("role")).alias("opening"),
         template.escape(text_of("text")).alias("text"),
-    ).withColumn("turn", F.concat("opening", "text", F.lit(template.end)))
-    in_order = Window.partitionBy("conv_id", "part").orderBy("seq", "message_id", "turn")
+    ).withColumns({"turn": F.concat("opening", "text", F.lit(template.end)), "text_chars": F.length("text")})
+    in_order = Window.partitionBy("conv_id", "part").orderBy("seq", "tie_break", "turn")
     text_end = F.sum(F.length("turn")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.end)
-    span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
+    span = F.struct((F.col("end") - F.col("text_chars")).alias("start"), "end")
     return (
         turns.withColumn("end", text_end)
         .groupBy("conv_id", "part")
@@ -154,6 +172,20 @@ def render(
     )
 
 
-def format_chats(events: DataFrame, template: Template = Template(), **options: str | int) -> DataFrame:
-    """``fold_events``, then ``render`` with its ``options``. A conversation without a final message gives no row."""
-    return render(fold_events(events), template, **options)
+def format_chats(
+    events: DataFrame,
+    template: Template = Template(),
+    long_events: int = LONG_CONVERSATION_EVENTS,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda parts: parts,
+    **options: str | int | Sequence[str],
+) -> DataFrame:
+    """``partition_logs``, ``fold_events``, then ``render`` with its ``options``.
+
+    A conversation without a final message gives no row. ``per_conversation`` is a further step on the rendered
+    parts that treats each conversation on its own. It runs while the ordinary ones are still partitioned,
+    so grouping them by ``conv_id`` takes no second shuffle.
+    """
+    ordinary, long = (
+        per_conversation(render(fold_events(log), template, **options)) for log in partition_logs(events, long_events)
+    )
+    return ordinary.unionByName(long)

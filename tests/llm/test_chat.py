@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from bankmart.llm.chat import Template, fold_events, format_chats
+from bankmart.llm.chat import Template, fold_events, format_chats, partition_logs, render
 from tests.helpers import bag, frame, plan_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -71,6 +71,47 @@ def test_hostile_texts_come_back_from_a_conversation_in_many_parts(spark, templa
     assert [text for row in rows for text in row[2]] == [text for role, text in turns if role == "assistant"]
 
 
+def skewed_log(spark, long_conversation: int | None):
+    """Forty conversations of six events, and one of three hundred."""
+    sizes = {long_conversation: 300} | dict.fromkeys(range(100, 140), 6)
+    events = [
+        (conv_id, seq, seq // 3, "delta" if seq % 3 else "message", ["user", "assistant"][seq // 3 % 2], f"<s>{seq}")
+        for conv_id, size in sizes.items()
+        for seq in range(size)
+    ]
+    return frame(spark, EVENTS, events)
+
+
+@pytest.mark.parametrize("long_conversation", [7, None])
+def test_only_a_long_conversation_is_kept_from_a_single_task(spark, long_conversation):
+    ordinary, long = partition_logs(with_clashing_columns(skewed_log(spark, long_conversation)), long_events=6)
+    assert bag(long.select("conv_id")) == bag([(long_conversation,)] * 300)
+    assert ordinary.count() == 240
+
+
+@pytest.mark.parametrize("long_events", [0, 6, 300])
+def test_spreading_conversations_changes_no_result(spark, long_events):
+    events = skewed_log(spark, None)
+    result = format_chats(events, long_events=long_events, part_size=50)
+    assert sorted(map(str, result.collect())) == sorted(map(str, render(fold_events(events), part_size=50).collect()))
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    def joined(parts):
+        return parts.groupBy("conv_id").agg({"formatted": "collect_list"})
+
+    result = format_chats(skewed_log(spark, 7), per_conversation=joined)
+    assert len(result.collect()) == 41
+    assert plan_of(result).split("Initial Plan")[0].count("Exchange") == 1
+
+
+def test_messages_that_start_together_follow_the_tie_break(spark):
+    events = frame(spark, EVENTS, [(1, 0, 1, "message", "user", "b"), (1, 0, 2, "message", "user", "a")])
+    texts = Template().parse("formatted").text
+    assert format_chats(events).select(texts).first()[0] == ["b", "a"]
+    assert format_chats(events, tie_break=["text"]).select(texts).first()[0] == ["a", "b"]
+
+
 def test_templates_whose_escapes_could_not_be_undone_are_refused():
     with pytest.raises(ValueError):
         Template("###", ":", "\n\n")
