@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from bankmart.llm.batches import map_values
 from bankmart.llm.expressions import text_of
 from bankmart.llm.html_layout import Cell, Flow, table_lines
+from bankmart.llm.html_styles import Cascade
 from bankmart.llm.html_tree import BLOCKS, HEADINGS, Element, parse
 
 # A browser's default styles: elements that it does not show, sets apart by an empty line, or keeps as typed.
@@ -29,9 +30,11 @@ LISTS = {"dir", "menu", "ol", "ul"}
 INDENTS = {"blockquote": "    ", "dd": "    "}
 BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row"}
 BULLET = "* "
+# The CSS names of list styles, with the ``type`` attribute that means the same.
+LIST_TYPES = {"decimal": "1", "lower-alpha": "a", "upper-alpha": "A", "lower-roman": "i", "upper-roman": "I"}
+LIST_TYPES |= {"lower-latin": "a", "upper-latin": "A"}
+ROMAN_NUMERALS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
 
@@ -53,27 +56,14 @@ def render(html: str) -> str:
 
     Hidden are scripts, metadata, fallback content, closed dialogs and details, and whatever the ``hidden``
     attribute, ``display`` or ``visibility`` hides. Styles come from ``style`` attributes and from the
-    page's own rules for a tag, a class or an id; rules with other selectors or conditions are not applied.
+    page's own style sheets, as far as ``html_styles`` applies them.
     """
     body, sheets = parse(html)
     flow = Flow()
-    _Renderer(sheets).draw(body, flow, _Inherited())
+    _draw(body, flow, _Inherited(Cascade.of(sheets, body)))
     return "\n".join(flow.lines())
 
 
-def _rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """The selectors outside any at-rule, each with the declarations that matter for text."""
-    pieces, depth, selectors = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), 0, ""
-    for text, brace in zip(pieces[::2], pieces[1::2]):
-        if brace == "{":
-            depth, selectors = depth + 1, text.rpartition(";")[2]
-            continue
-        depth = max(depth - 1, 0)
-        if not depth and (declared := dict(_DECLARATION.findall(text.lower()))):
-            yield from ((selector.strip(), declared) for selector in selectors.split(","))
-        selectors = ""
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     digits = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default
@@ -83,116 +73,123 @@ def _elements(parent: Element, tag: str | None = None) -> list[Element]:
     return [child for child in parent.children if isinstance(child, Element) and tag in (None, child.tag)]
 
 
+def _spelled(number: int, list_type: str) -> str:
+    """A list item's number in letters or Roman numerals; in digits where the type has no way to write it."""
+    text = ""
+    if list_type in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif list_type in ("i", "I") and 0 < number < 4000:
+        for numeral, worth in ROMAN_NUMERALS.items():
+            times, number = divmod(number, worth)
+            text += numeral * times
+    return (text.upper() if list_type.isupper() else text) or str(number)
+
+
+def _list_type(element: Element, style: dict[str, str], default: str) -> str:
+    return LIST_TYPES.get(style.get("list-style-type"), element.attributes.get("type", default))
+
+
 @dataclass
 class _Numbering:
     """The count of an ordered list."""
 
     number: int
     step: int
+    list_type: str
 
     @classmethod
-    def of(cls, element: Element) -> _Numbering:
-        if "reversed" in element.attributes:
-            return cls(_number(element, "start", len(_elements(element, "li"))), -1)
-        return cls(_number(element, "start", 1), 1)
+    def of(cls, element: Element, style: dict[str, str]) -> _Numbering:
+        first, step = (len(_elements(element, "li")), -1) if "reversed" in element.attributes else (1, 1)
+        return cls(_number(element, "start", first), step, _list_type(element, style, "1"))
 
-    def marker(self, item: Element) -> str:
+    def marker(self, item: Element, style: dict[str, str]) -> str:
         number = _number(item, "value", self.number)
         self.number = number + self.step
-        return f"{number}. "
+        return f"{_spelled(number, _list_type(item, style, self.list_type))}. "
 
 
 class _Inherited(NamedTuple):
     """What an element passes on to its children."""
 
+    cascade: Cascade
     visible: bool = True
     verbatim: bool = False
     in_list: bool = False
     numbering: _Numbering | None = None
 
-    def within(self, element: Element, style: dict[str, str]) -> _Inherited:
-        visible, verbatim, in_list, numbering = self
-        verbatim = verbatim or element.tag in PREFORMATTED
+    def enter(self, element: Element) -> tuple[dict[str, str], _Inherited] | None:
+        """The style of a child and what that passes on in turn, or None if it is not displayed."""
+        tag, attributes, (cascade, visible, verbatim, in_list, numbering) = element.tag, element.attributes, self
+        style, cascade = cascade.enter(element)
+        is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+        if tag in INVISIBLE or style.get("display", "none" if is_hidden else "") == "none":
+            return None
+        verbatim = verbatim or tag in PREFORMATTED
         if style:
             visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), visible)
             verbatim = style["white-space"].startswith(("pre", "break")) if "white-space" in style else verbatim
-        if element.tag in LISTS:
-            in_list, numbering = True, _Numbering.of(element) if element.tag == "ol" else None
-        return _Inherited(visible, verbatim, in_list, numbering)
-
-
-class _Renderer:
-    def __init__(self, sheets: list[str]):
-        self._rules: dict[str, dict[str, tuple[int, str]]] = {}
-        for order, (selector, declared) in enumerate(rule for sheet in sheets for rule in _rules(sheet)):
-            self._rules.setdefault(selector, {}).update((name, (order, value)) for name, value in declared.items())
-
-    def draw(self, element: Element, flow: Flow, outer: _Inherited) -> None:
-        tag, style = element.tag, self._style(element)
-        if style is None:
-            return
-        if tag == "br":
-            flow.break_line()
-            return
-        inner = outer.within(element, style)
-        is_block = style["display"] in BLOCK_DISPLAYS if "display" in style else tag in BLOCKS or tag == "option"
-        if not is_block and tag != "table":
-            self._draw_content(element, flow, inner)
-            return
-        margin = int(tag in SPACED and not (tag in LISTS and outer.in_list))
-        marker = INDENTS.get(tag, "")
-        if tag == "li":
-            marker = outer.numbering.marker(element) if outer.numbering else BULLET
-        flow.end_block(margin)
-        flow.hang(marker)
-        (self._draw_table if tag == "table" else self._draw_content)(element, flow, inner)
-        flow.end_block(margin)
-        flow.unhang(marker)
-
-    def _draw_content(self, element: Element, flow: Flow, state: _Inherited) -> None:
-        children = element.children
-        if element.tag == "details" and "open" not in element.attributes:
-            children = _elements(element, "summary")[:1]
-        elif element.tag in PREFORMATTED and children and isinstance(children[0], str):
-            children = [children[0].removeprefix("\n"), *children[1:]]
-        for child in children:
-            if isinstance(child, Element):
-                self.draw(child, flow, state)
-            elif state.visible:
-                (flow.write_verbatim if state.verbatim else flow.write)(child)
-
-    def _draw_table(self, table: Element, flow: Flow, state: _Inherited) -> None:
-        sections: dict[str, list[list[Cell]]] = {"thead": [], "tbody": [], "tfoot": []}
-        for part, _, in_part in self._shown(table, state):
-            if part.tag not in sections:
-                self._draw_content(part, flow, in_part)
-                flow.end_block()
-                continue
-            for row, _, in_row in self._shown(part, in_part):
-                sections[part.tag].append([self._cell(*shown) for shown in self._shown(row, in_row)])
-        flow.write_verbatim("\n".join(table_lines([row for rows in sections.values() for row in rows])))
-
-    def _cell(self, cell: Element, style: dict[str, str], state: _Inherited) -> Cell:
-        content = Flow()
-        self._draw_content(cell, content, state)
-        columns, rows = (max(_number(cell, span, 1), 1) for span in ("colspan", "rowspan"))
-        return Cell(content.lines(), columns, rows, style.get("text-align", cell.attributes.get("align", "").lower()))
-
-    def _shown(self, parent: Element, state: _Inherited) -> Iterator[tuple[Element, dict[str, str], _Inherited]]:
-        for child in _elements(parent):
-            if (style := self._style(child)) is not None:
-                yield child, style, state.within(child, style)
-
-    def _style(self, element: Element) -> dict[str, str] | None:
-        """The declarations that win the cascade, or None if the element is not displayed."""
-        tag, attributes, style = element.tag, element.attributes, {}
-        if self._rules:
-            classes, own = attributes.get("class", "").split(), f"#{attributes.get('id', '')}"
-            by_class = [f".{name}" for name in classes]
-            for selectors in ([tag], by_class, [tag + name for name in by_class], [own], [tag + own]):
-                found = [entry for selector in selectors for entry in self._rules.get(selector, {}).items()]
-                style.update((name, value) for name, (_, value) in sorted(found, key=lambda entry: entry[1]))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-        return None if tag in INVISIBLE or style.get("display", "none" if is_hidden else "") == "none" else style
+        if tag in LISTS:
+            in_list, numbering = True, _Numbering.of(element, style) if tag == "ol" else None
+        return style, _Inherited(cascade, visible, verbatim, in_list, numbering)
+
+
+def _draw(element: Element, flow: Flow, outer: _Inherited) -> None:
+    if not (entered := outer.enter(element)):
+        return
+    tag, (style, inner) = element.tag, entered
+    if tag == "br":
+        flow.break_line()
+        return
+    is_block = style["display"] in BLOCK_DISPLAYS if "display" in style else tag in BLOCKS or tag == "option"
+    if not is_block and tag != "table":
+        _draw_content(element, flow, inner)
+        return
+    margin = int(tag in SPACED and not (tag in LISTS and outer.in_list))
+    marker = INDENTS.get(tag, "")
+    if tag == "li":
+        marker = outer.numbering.marker(element, style) if outer.numbering else BULLET
+    flow.end_block(margin)
+    flow.hang(marker)
+    (_draw_table if tag == "table" else _draw_content)(element, flow, inner)
+    flow.end_block(margin)
+    flow.unhang(marker)
+
+
+def _draw_content(element: Element, flow: Flow, state: _Inherited) -> None:
+    children = element.children
+    if element.tag == "details" and "open" not in element.attributes:
+        children = _elements(element, "summary")[:1]
+    elif element.tag in PREFORMATTED and children and isinstance(children[0], str):
+        children = [children[0].removeprefix("\n"), *children[1:]]
+    for child in children:
+        if isinstance(child, Element):
+            _draw(child, flow, state)
+        elif state.visible:
+            (flow.write_verbatim if state.verbatim else flow.write)(child)
+
+
+def _draw_table(table: Element, flow: Flow, state: _Inherited) -> None:
+    sections: dict[str, list[list[Cell]]] = {"thead": [], "tbody": [], "tfoot": []}
+    for part, _, in_part in _shown(table, state):
+        if part.tag not in sections:
+            _draw_content(part, flow, in_part)
+            flow.end_block()
+            continue
+        for row, _, in_row in _shown(part, in_part):
+            sections[part.tag].append([_cell(*shown) for shown in _shown(row, in_row)])
+    flow.write_verbatim("\n".join(table_lines([row for rows in sections.values() for row in rows])))
+
+
+def _cell(cell: Element, style: dict[str, str], state: _Inherited) -> Cell:
+    content = Flow()
+    _draw_content(cell, content, state)
+    columns, rows = (max(_number(cell, span, 1), 1) for span in ("colspan", "rowspan"))
+    return Cell(content.lines(), columns, rows, style.get("text-align", cell.attributes.get("align", "").lower()))
+
+
+def _shown(parent: Element, state: _Inherited) -> Iterator[tuple[Element, dict[str, str], _Inherited]]:
+    for child in _elements(parent):
+        if entered := state.enter(child):
+            yield child, *entered

@@ -25,6 +25,8 @@ CASES = {
     "unclosed tag": ("seen<a href='never closed>gone", "seen"),
     "nested lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>", "* a\n  9. b\n  10. c\n      d\n* e"),
     "numbering": ("<ol reversed><li>a<li hidden>x<li value=7>b<li>c</ol>", "4. a\n7. b\n6. c"),
+    "letters": ("<ol type=a start=26><li>x<li>y<li type=A>z<li value=0>o</ol>", "z. x\naa. y\nAB. z\n0. o"),
+    "numerals": ("<ol style=list-style-type:upper-roman start=3999><li>x<li>y</ol>", "MMMCMXCIX. x\n4000. y"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>q</blockquote>", "a\n    b\nc\n    d\n\n    q"),
     "preformatted": ("x<pre>\n  a\n\n   b</pre><p style='white-space:pre'>c  d", "x\n\n  a\n\n   b\n\nc  d"),
     "hidden": ("<p hidden>x<p>a<i style='color:red; DISPLAY : none'>x</i>", "a"),
@@ -54,6 +56,33 @@ def test_layout(html, text):
     assert render(html) == text
 
 
+STYLED_PAGE = "<div id=top class='x y'>a<span lang=en>b<i>c</i></span><i style=display:inline>d</i></div><i>e</i>"
+SHEETS = {
+    "div i {display:none}": "abde",
+    "div > span > I {display:none}": "abde",
+    "body>i {display:none}": "abcd",
+    "html .x.y * {display:none}": "ade",
+    "[lang] {display:none}": "ade",
+    "[lang='en'] i, [lang=de] {display:none}": "abde",
+    "i {display:none ! important}": "ab",
+    "#top i {display:inline} div span i, i {display:none}": "abcd",
+    "span {display:none} span {display:none; display:inline}": "abcde",
+    "span {display:none!important} #top span {display:inline}": "ade",
+    "i:hover, span + i, :not(a, i, b), [title='a, i, b'], > i, div > {display:none}": "abcde",
+}
+
+
+@pytest.mark.parametrize("sheet, shown", SHEETS.items())
+def test_the_cascade(sheet, shown):
+    assert "".join(render(f"<style>{sheet}</style>{STYLED_PAGE}").split()) == shown
+
+
+def test_many_rules_over_a_deep_page():
+    sheet = "".join(f".menu{number} div {{display:none}}" for number in range(20_000))
+    sheet += "div " * 50 + "b {display:none}"
+    assert render(f"<style>{sheet}</style>" + "<div>x" * 5_000 + "<b>hidden").split() == ["x"] * 5_000
+
+
 def test_a_row_of_prose_is_stacked_and_pads_no_other_row():
     long = "word " * 100
     assert render(f"<table><tr><td>{long}<td>side<tr><td>a<td>b</table>") == f"{long.strip()}\nside\na  b"
