@@ -17,28 +17,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.llm.batches import map_values, offsets_of, sizes_of, slices
 from bankmart.llm.expressions import text_of
+from bankmart.llm.pre_tokens import SPLIT_PATTERN, split
 
-# The pre-tokens of GPT-2 style vocabularies: contractions, then runs of letters, digits, other signs or space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The letters and digits that Unicode added after version 16. The tiktoken library splits by that version,
-# and so takes them for other signs, whereas ``regex`` knows them.
-NEWER_CHARACTERS = regex.compile(
-    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
-    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
-    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f"
-    "\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
-    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
-    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
-    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
-    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
-    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
-)
 # Encoded pre-tokens that a worker remembers, and their greatest length. Neither affects the ids.
 CACHE_ENTRIES = 340_000
 CACHED_LENGTH = 64
@@ -91,7 +76,7 @@ class Tokenizer:
             raise ValueError("a byte-level vocabulary needs every single byte, and a rank of its own for each token")
         self._ranks = dict(ranks)
         self._size = max(ranks.values()) + 1
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         self._cache: dict[str, bytes] = {}
 
@@ -101,30 +86,23 @@ class Tokenizer:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def split(self, texts: pa.Array) -> list[list[str]]:
-        """The pre-tokens of each text. ``NEWER_CHARACTERS`` count as neither letters nor digits."""
-
-        def split_masked(text: str) -> list[str]:
-            masked = NEWER_CHARACTERS.sub("\N{REPLACEMENT CHARACTER}", text)
-            return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
-
-        marked = zip(texts.to_pylist(), pc.match_substring_regex(texts, NEWER_CHARACTERS.pattern).to_pylist())
-        return [split_masked(text) if has_newer else self._pattern.findall(text) for text, has_newer in marked]
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        pieces, cache = self.split(texts), self._cache
-        new = list(set(chain.from_iterable(pieces)).difference(cache))
+        pieces, cache = split(texts, self._pattern), self._cache
+        numbered = pieces.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [piece for piece in distinct if piece not in cache]
         cache.update(zip(new, self._encode_pieces([piece.encode() for piece in new])))
-        packed = [b"".join(map(cache.__getitem__, text)) for text in pieces]
+        encoded = pa.array([cache[piece] for piece in distinct], pa.binary()).take(numbered.indices)
+        packed = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, encoded), b"")
         for piece in new:
             if len(piece) > CACHED_LENGTH:
                 del cache[piece]
         # Frequent pre-tokens tend to come first, so it is the latest ones that make room.
         if len(cache) > CACHE_ENTRIES:
             self._cache = dict(islice(cache.items(), CACHE_ENTRIES * 2 // 3))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // ids.itemsize
+        ids = np.frombuffer(b"".join(packed.to_pylist()), np.int32)
+        offsets = offsets_of(sizes_of(packed)) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

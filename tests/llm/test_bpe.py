@@ -14,11 +14,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bankmart.llm import bpe, queries
+from bankmart.llm import bpe, pre_tokens, queries
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 
 TRICKY = "aab e'st  \n\r\x1c\x85\xa0\N{ZERO WIDTH SPACE}\N{IDEOGRAPHIC SPACE}1"
+EVERY_CHARACTER = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -59,13 +60,21 @@ def test_vocabularies_in_which_a_merge_makes_a_pair_of_lower_rank(seed):
 @pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
 def test_every_code_point_is_classed_as_the_library_does(pattern):
     ranks = {bytes([byte]): byte for byte in range(256)}
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    (matched,) = bpe.Tokenizer(ranks, pattern).split(pa.array([everything]))
-    assert not set(matched) ^ set(library.decode(library.encode_ordinary(everything)))
+    (matched,) = pre_tokens.split(pa.array([EVERY_CHARACTER]), pattern).to_pylist()
+    assert not set(matched) ^ set(library.decode(library.encode_ordinary(EVERY_CHARACTER)))
 
 
-def test_a_newer_letter_does_not_end_a_word(tokenizer, expected_ids):
+def test_cutting_by_runs_equals_matching_the_pattern():
+    generator = random.Random(0)
+    pieces = [*TRICKY, *"'''  lrv.", *pre_tokens.CONTRACTIONS, "é", "🙂"]
+    texts = ["".join(generator.choices(pieces, k=generator.randrange(9))) for _ in range(50_000)]
+    texts = pa.array([*texts, EVERY_CHARACTER])
+    matched = pre_tokens.split(texts, f"(?:{pre_tokens.SPLIT_PATTERN})")
+    assert pre_tokens.split(texts).cast(matched.type).equals(matched)
+
+
+def test_newer_letters_and_digits_are_encoded_as_signs(tokenizer, expected_ids):
     texts = ["a\u088f's 1\U00011de0'll \U000323b0't", "it's plain"]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
