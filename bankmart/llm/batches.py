@@ -49,13 +49,17 @@ def map_batches(
 
 
 def map_values(
-    spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], return_type: str
+    spark: SparkSession,
+    values: Column,
+    function: Callable[[pa.Array], pa.Array],
+    return_type: str,
+    slice_size: int = SLICE_BYTES,
 ) -> Column:
     """A column computed by ``function`` from slices of ``values``, which must have ``sizes_of``."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
-            yield from (function(array[rows]) for rows in slices(sizes_of(array)))
+            yield from (function(array[rows]) for rows in slices(sizes_of(array), slice_size))
 
     ship_library(spark)
     # Otherwise the optimizer copies the call into every filter and function that uses its result.

@@ -29,6 +29,8 @@ CACHE_ENTRIES = 340_000
 CACHED_LENGTH = 64
 # Short pre-tokens share a queue up to this many bytes, which spreads its upkeep over them.
 QUEUE_BYTES = 1 << 15
+# A worker holds the vocabulary and its cache, so it takes less text at a time than other operators do.
+SLICE_BYTES = 1 << 19
 NONE = -1
 
 
@@ -214,4 +216,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text")
 def _applied(rows: DataFrame, tokenizer: Tokenizer, method: Callable, values: Column, return_type: str) -> Column:
     """The tokenizer is broadcast, so a worker keeps its tables and its cache from task to task."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-    return map_values(rows.sparkSession, values, lambda array: method(shared.value, array), return_type)
+    return map_values(rows.sparkSession, values, lambda array: method(shared.value, array), return_type, SLICE_BYTES)

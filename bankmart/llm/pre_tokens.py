@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from bankmart.llm.batches import offsets_of
+from bankmart.llm.batches import offsets_of, sizes_of
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, then runs of letters, digits, other signs or space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,12 +45,13 @@ def split(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
 
 def _split_by_runs(texts: pa.Array) -> pa.ListArray:
     """The matches of ``SPLIT_PATTERN``, found for all texts at once and without a Python object for each."""
-    joined, borders = "".join(texts.to_pylist()), offsets_of(pc.utf8_length(texts).to_numpy())
-    cuts = np.flatnonzero(_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), borders))
-    data = joined.encode() + b"\0"
-    byte_offsets = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[cuts]
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_offsets), pa.py_buffer(data))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts, borders), pa.int32()), pieces)
+    data, borders = b"".join(texts.cast(pa.large_binary()).to_pylist()), offsets_of(pc.utf8_length(texts).to_numpy())
+    starts = _starts(np.frombuffer(data.decode().encode("utf-32-le"), "<u4"), borders)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[np.append((np.frombuffer(data, np.uint8) & 0xC0) != 0x80, True)] = starts
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts, offsets_of(sizes_of(texts))), pa.int32()), pieces)
 
 
 def _starts(points: np.ndarray, borders: np.ndarray) -> np.ndarray:
