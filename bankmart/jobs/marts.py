@@ -17,8 +17,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.money import moved_compactly
 from bankmart.jobs.gate import store_unless_clashing
 from bankmart.operators.merge import labelled_union
+from bankmart.operators.sizes import looks_small, tasks_to_sort
 from bankmart.operators.temporal import grouped_by_days
 from bankmart.periods import ONE_DAY, Period
 from bankmart.plans import balances, runs, turnover
@@ -33,8 +35,8 @@ from bankmart.tables import ACCOUNTS, AUDIT_LOG, BALANCES, POSTINGS, RATES, RELO
 
 log = logging.getLogger(__name__)
 
-# A task writes the balances of this many days, so an idle account is shuffled once per so many days.
-BALANCE_DAYS_PER_TASK = 4
+# A task writes this many days of a mart, so an idle account is shuffled once per so many days.
+DAYS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,14 @@ def fill_turnover(
     if not days:
         return 0
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
-    rows = turnover.account_turnover(postings, accounts, rates, period, rules.open_ended_rates)
+    rows = turnover.account_turnover(postings, accounts, rates, period, rules.open_ended_rates, DAYS_PER_TASK)
+    # A join to rates that cannot be broadcast undoes the grouping.
+    grouped = period is not None and looks_small(rates)
     with (
         audit.audited_run(warehouse, audit.FILL_TURNOVER, _targets(days).values()),
         _reporting_overlaps(warehouse, TURNOVER, Period.spanning(days), [ACCOUNTS, RATES]),
     ):
-        return warehouse.replace_slices(TURNOVER, rows, _targets(days))
+        return warehouse.replace_slices(TURNOVER, rows, _targets(days), grouped)
 
 
 def fill_turnover_strictly(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
@@ -94,12 +98,14 @@ def seed_balances(warehouse: Warehouse, day: date, rules: Rules = AS_BOOKED) ->
 def fill_balances(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED) -> int:
     """Roll the stored balances of the day before ``period`` through it, and return the rows written."""
     days = period.days()
+    accounts = warehouse.read(ACCOUNTS)
     opening, moves = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, [period.eve, *days])
     if not opening.inputFiles():
         log.warning("no balances are stored for %s, so every account starts from 0", period.eve)
-    spans = balances.balance_spans(warehouse.read(ACCOUNTS), opening, moves, period, rules.same_day)
-    if len(days) > BALANCE_DAYS_PER_TASK:
-        spans = grouped_by_days(spans, period, BALANCE_DAYS_PER_TASK)
+    spans = balances.balance_spans(accounts, opening, moves, period, rules.same_day)
+    if len(days) > DAYS_PER_TASK:
+        lanes = tasks_to_sort(balances.most_daily_balances(accounts, period) * DAYS_PER_TASK / len(days))
+        spans = moved_compactly(spans, lambda rows: grouped_by_days(rows, period, DAYS_PER_TASK, ["account_rk"], lanes))
     with (
         audit.audited_run(warehouse, audit.FILL_BALANCES, _targets(days).values()),
         _reporting_overlaps(warehouse, BALANCES, period, [ACCOUNTS]),

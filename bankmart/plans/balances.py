@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.accounts import debit_sign, is_rouble
 from bankmart.functions.dates import day_count, each_day, open_ended
-from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, or_zero, to_roubles
+from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, moved_compactly, or_zero, to_roubles
 from bankmart.operators import temporal
 from bankmart.operators.merge import union_all
 from bankmart.periods import Period
-from bankmart.plans.dimensions import account_timeline, with_rate
+from bankmart.plans.dimensions import account_spans, account_timeline, with_rate
 
 
 def opening_balances(snapshots: DataFrame, rates: DataFrame, day: date, open_ended_rates: bool = False) -> DataFrame:
@@ -49,6 +49,7 @@ def balance_spans(
     idle days take no part in that; ``daily_balances`` fills them in.
     """
     events = _events(accounts, opening, turnover, period, 0 if same_day else 1, account_columns)
+    events = moved_compactly(events, lambda rows: rows.repartition("account_rk"))
     # Yesterday's flow counts only if there was a balance row yesterday, so not on the day of a reopening.
     counts = "true" if same_day else f"first_date = DATE '{period.eve}' OR first_date > reopened_on"
 
@@ -135,6 +136,12 @@ def daily_balances(spans: DataFrame) -> DataFrame:
     return spans.select(each_day("first_date", "last_date").alias("on_date"), "*").drop("first_date", "last_date")
 
 
+def most_daily_balances(accounts: DataFrame, period: Period) -> int:
+    """The most rows that the ``daily_balances`` of ``period`` can have: one for each day of each account version."""
+    versions = temporal.clip(account_spans(accounts), period)
+    return versions.agg(F.sum(day_count("first_date", "last_date"))).first()[0] or 0
+
+
 def changed_balances(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days and accounts whose balance differs between two states of the mart. Null equals null."""
 
