@@ -23,6 +23,7 @@ from bankmart.functions.dates import day_count, each_day, open_ended
 from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, moved_compactly, or_zero, to_roubles
 from bankmart.operators import temporal
 from bankmart.operators.merge import union_all
+from bankmart.operators.sizes import shuffle_for
 from bankmart.periods import Period
 from bankmart.plans.dimensions import account_spans, account_timeline, with_rate
 
@@ -49,7 +50,7 @@ def balance_spans(
     idle days take no part in that; ``daily_balances`` fills them in.
     """
     events = _events(accounts, opening, turnover, period, 0 if same_day else 1, account_columns)
-    events = moved_compactly(events, lambda rows: rows.repartition("account_rk"))
+    events = moved_compactly(events, shuffle_for(events, "account_rk", sorts=3))
     # Yesterday's flow counts only if there was a balance row yesterday, so not on the day of a reopening.
     counts = "true" if same_day else f"first_date = DATE '{period.eve}' OR first_date > reopened_on"
 

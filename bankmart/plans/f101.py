@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.accounts import debit_sign, is_rouble
 from bankmart.functions.dates import on_days
-from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, moved_compactly, or_zero, signed, total
+from bankmart.functions.money import MONEY, SUBTOTAL, TOTAL, or_zero, signed, total
 from bankmart.operators.merge import union_all
-from bankmart.operators.temporal import join_as_of
 from bankmart.periods import Period
-from bankmart.plans.dimensions import CHART_NUMBER, account_timeline, newest_chart
+from bankmart.plans.dimensions import CHART_NUMBER, newest_chart, with_account
 from bankmart.tables import F101, F101_MEASURES
 
 AMOUNTS = [field.name for field in F101.fields if field.type == MONEY]
@@ -39,10 +38,9 @@ def ledger_totals(
     """
     periods = sorted(set(periods))
     whole_range = Period.spanning(day for period in periods for day in (period.first, period.last))
-    versions = account_timeline(accounts, ["ledger_account", "currency_code"], whole_range)
     entries = _entries(balances, turnover, periods)
     daily = (
-        moved_compactly(entries, lambda rows: join_as_of(rows, versions, ["account_rk"], "day", "inner"))
+        with_account(entries, accounts, ["ledger_account", "currency_code"], "day", whole_range, "inner")
         .groupBy("block", "day", "ledger_account", is_rouble("currency_code").alias("is_rouble"))
         .agg(F.count("*").alias("accounts"), *(F.sum(name).alias(name) for name in ("balance", "debit", "credit")))
     )

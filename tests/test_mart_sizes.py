@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from bankmart.functions.money import moved_compactly
-from bankmart.jobs import marts
+from bankmart.jobs import close, marts
 from bankmart.operators import sizes
-from bankmart.queries.defaults import JANUARY, QUARTER
+from bankmart.queries.defaults import JANUARY, JANUARY_REPORT_DATE, QUARTER
 from bankmart.queries.index import all_queries
 from bankmart.session import settings_for
 from bankmart.sources.warehouse import Dump, Warehouse
-from bankmart.tables import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, SNAPSHOTS, TURNOVER
+from bankmart.tables import ACCOUNTS, BALANCES, CHART, F101, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from tests import small_bank
 from tests.helpers import assert_matches_sql, bag, frame, jan, plan_of, write_dump
 from tests.test_queries_match_sql import SQL
@@ -85,7 +86,7 @@ def test_amounts_travel_as_longs_and_arrive_exactly(spark):
     rows = frame(spark, BALANCES, [(jan(1), 1, own, rub) for own in amounts for rub in amounts])
     rows = rows.selectExpr("*", "balance_out - balance_out_rub AS flow", "balance_out_rub - balance_out AS flow_rub")
 
-    def shuffled(parts):
+    def shuffled(parts: DataFrame) -> DataFrame:
         assert all(getattr(field.dataType, "precision", 0) <= 18 for field in parts.schema)
         return parts.repartition(3)
 
@@ -114,3 +115,11 @@ def test_days_too_large_for_one_task_are_written_by_a_few_in_account_order(large
 @pytest.mark.parametrize("name", ["backdated_corrections_restatement"])
 def test_results_stay_the_same_when_days_are_split_over_tasks(spark, bank_dir, small_tasks, name):
     assert_matches_sql(all_queries()[name](spark, bank_dir), bank_dir, SQL[name])
+
+
+def test_balances_and_reports_get_their_tasks_by_the_rows_that_they_read(large_bank, written_plans):
+    close.rebuild(large_bank, JANUARY, [JANUARY_REPORT_DATE])
+    rows = large_bank.read(TURNOVER).count()
+    for table in (BALANCES, F101):
+        tasks = re.search(r"Exchange hashpartitioning\(account_rk#\w+, (\d+)\)", written_plans[large_bank.path(table)])
+        assert rows / int(tasks[1]) <= ROWS_PER_TASK
