@@ -26,6 +26,11 @@ from tests.test_queries_match_sql import SQL
 
 ROWS_PER_TASK = 4000
 
+# These store a month of balances or more.
+STORING_QUERIES = [
+    "f101_multi_period",
+]
+
 
 @pytest.fixture(scope="module")
 def bank_dir(tmp_path_factory) -> str:
@@ -123,3 +128,12 @@ def test_balances_and_reports_get_their_tasks_by_the_rows_that_they_read(large_b
     for table in (BALANCES, F101):
         tasks = re.search(r"Exchange hashpartitioning\(account_rk#\w+, (\d+)\)", written_plans[large_bank.path(table)])
         assert rows / int(tasks[1]) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", STORING_QUERIES)
+def test_stored_balances_are_summed_in_bounded_tasks(spark, bank_dir, small_tasks, written_plans, name):
+    result = all_queries()[name](spark, bank_dir)
+    paths = {Path(path).name: path for path in written_plans}
+    tasks = re.search(r"Exchange hashpartitioning\(account_rk#\w+, (\d+)\)", written_plans[paths[BALANCES.name]])
+    assert spark.read.parquet(paths[TURNOVER.name]).count() / int(tasks[1]) <= ROWS_PER_TASK
+    assert_matches_sql(result, bank_dir, SQL[name])
