@@ -29,6 +29,7 @@ ROWS_PER_TASK = 4000
 # These store a month of balances or more.
 STORING_QUERIES = [
     "f101_multi_period",
+    "f101_period_breaks",
 ]
 
 
