@@ -30,6 +30,7 @@ ROWS_PER_TASK = 4000
 STORING_QUERIES = [
     "f101_multi_period",
     "f101_period_breaks",
+    "f101_strict_key_gate",
 ]
 
 
