@@ -11,11 +11,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from bankmart.functions.money import moved_compactly
 from bankmart.jobs import close, marts
 from bankmart.operators import sizes
-from bankmart.queries.defaults import JANUARY, JANUARY_REPORT_DATE, QUARTER
+from bankmart.plans.turnover import account_turnover
+from bankmart.queries.defaults import JANUARY, JANUARY_REPORT_DATE, QUARTER, read
 from bankmart.queries.index import all_queries
 from bankmart.session import settings_for
 from bankmart.sources.warehouse import Dump, Warehouse
@@ -132,6 +134,22 @@ def test_balances_and_reports_get_their_tasks_by_the_rows_that_they_read(large_b
         assert rows / int(tasks[1]) <= ROWS_PER_TASK
 
 
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    return max(bag(row[-1:] for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_turnover_that_is_not_stored_meets_its_accounts_in_bounded_tasks(spark, bank_dir, small_tasks):
+    turnover = account_turnover(*read(spark, bank_dir, POSTINGS, ACCOUNTS, RATES), QUARTER)
+    assert most_rows_in_a_task(turnover) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", ["currency_revaluation"])
+def test_daily_balances_spread_over_more_tasks_than_the_session_has(spark, bank_dir, small_tasks, name):
+    result = all_queries()[name](spark, bank_dir)
+    assert most_rows_in_a_task(result) < 0.15 * result.count()
+    assert_matches_sql(result, bank_dir, SQL[name])
+
+
 @pytest.mark.parametrize("name", STORING_QUERIES)
 def test_stored_balances_are_summed_in_bounded_tasks(spark, bank_dir, small_tasks, written_plans, name):
     result = all_queries()[name](spark, bank_dir)
