@@ -197,13 +197,14 @@ def dropped_balances(spans: DataFrame, opening: DataFrame, period: Period) -> Da
     The ``reason`` is that on that day the account is 'not_open' or has an 'unknown_type'.
     """
     eve = opening.where(F.col("on_date") == period.eve).selectExpr("*", "on_date AS first_date", "on_date AS last_date")
+    held = union_all([eve, spans])
     by_date = Window.partitionBy("account_rk").orderBy("first_date")
     reason = """CASE
         WHEN next.first_date IS DISTINCT FROM last_date + 1 THEN 'not_open'
         WHEN next.balance_out IS NULL THEN 'unknown_type'
     END AS reason"""
     return (
-        union_all([eve, spans])
+        held.transform(shuffle_for(held, "account_rk", sorts=2))
         .withColumn("next", F.lead(F.struct("first_date", "balance_out")).over(by_date))
         .selectExpr("last_date AS on_date", "account_rk", "balance_out", "balance_out_rub", reason)
         .where(F.col("on_date") < period.last)

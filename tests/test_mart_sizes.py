@@ -143,7 +143,7 @@ def test_turnover_that_is_not_stored_meets_its_accounts_in_bounded_tasks(spark,
     assert most_rows_in_a_task(turnover) <= ROWS_PER_TASK
 
 
-@pytest.mark.parametrize("name", ["currency_revaluation", "account_balance_same_day"])
+@pytest.mark.parametrize("name", ["currency_revaluation", "account_balance_same_day", "dropped_balances"])
 def test_daily_balances_spread_over_more_tasks_than_the_session_has(spark, bank_dir, small_tasks, name):
     result = all_queries()[name](spark, bank_dir)
     assert most_rows_in_a_task(result) < 0.15 * result.count()
