@@ -33,6 +33,7 @@ STORING_QUERIES = [
     "f101_multi_period",
     "f101_period_breaks",
     "f101_strict_key_gate",
+    "month_end_close",
 ]
 
 
