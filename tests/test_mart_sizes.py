@@ -36,6 +36,7 @@ STORING_QUERIES = [
     "month_end_close",
     "marts_resume_after_stop",
     "account_balance_backfill",
+    "f101_filing_checks",
 ]
 
 
