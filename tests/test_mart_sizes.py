@@ -37,6 +37,7 @@ STORING_QUERIES = [
     "marts_resume_after_stop",
     "account_balance_backfill",
     "f101_filing_checks",
+    "f101_hand_corrections",
 ]
 
 
