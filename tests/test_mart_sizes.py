@@ -39,6 +39,7 @@ STORING_QUERIES = [
     "f101_filing_checks",
     "f101_hand_corrections",
     "f101_import_merge",
+    "f101_report",
 ]
 
 
