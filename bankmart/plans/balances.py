@@ -145,9 +145,10 @@ def most_daily_balances(accounts: DataFrame, period: Period) -> int:
 
 def changed_balances(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days and accounts whose balance differs between two states of the mart. Null equals null."""
+    shuffled = shuffle_for(new, "on_date", "account_rk", sorts=2)
 
     def named(balances: DataFrame, state: str) -> DataFrame:
-        return balances.selectExpr(
+        return shuffled(balances).selectExpr(
             "on_date", "account_rk", f"balance_out AS {state}_balance", f"balance_out_rub AS {state}_balance_rub"
         )
 

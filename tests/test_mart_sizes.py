@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.money import moved_compactly
 from bankmart.jobs import close, marts
 from bankmart.operators import sizes
+from bankmart.plans.balances import changed_balances
 from bankmart.plans.turnover import account_turnover
 from bankmart.queries.defaults import JANUARY, JANUARY_REPORT_DATE, QUARTER, read
 from bankmart.queries.index import all_queries
@@ -40,6 +41,7 @@ STORING_QUERIES = [
     "f101_hand_corrections",
     "f101_import_merge",
     "f101_report",
+    "late_postings_restatement",
 ]
 
 
@@ -157,6 +159,13 @@ def test_daily_balances_spread_over_more_tasks_than_the_session_has(spark, bank_
     assert_matches_sql(result, bank_dir, SQL[name])
 
 
+def test_two_states_of_the_balances_are_compared_in_bounded_tasks(large_bank):
+    marts.backfill(large_bank, JANUARY)
+    old = large_bank.read(BALANCES)
+    changes = changed_balances(old, old.withColumn("balance_out", F.col("balance_out") + 1))
+    assert changes.count() == old.count() and most_rows_in_a_task(changes) <= ROWS_PER_TASK
+
+
 @pytest.mark.parametrize("name", STORING_QUERIES)
 def test_stored_balances_are_summed_in_bounded_tasks(spark, bank_dir, small_tasks, written_plans, name):
     result = all_queries()[name](spark, bank_dir)
