@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.money import moved_compactly
 from bankmart.jobs.gate import store_unless_clashing
 from bankmart.operators.merge import labelled_union
-from bankmart.operators.sizes import looks_small, tasks_to_sort
+from bankmart.operators.sizes import looks_small, sized_to_group, tasks_to_sort
 from bankmart.operators.temporal import grouped_by_days
 from bankmart.periods import ONE_DAY, Period
 from bankmart.plans import balances, runs, turnover
@@ -68,14 +68,15 @@ def fill_turnover(
     if not days:
         return 0
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
-    rows = turnover.account_turnover(postings, accounts, rates, period, rules.open_ended_rates, DAYS_PER_TASK)
     # A join to rates that cannot be broadcast undoes the grouping.
     grouped = period is not None and looks_small(rates)
-    with (
-        audit.audited_run(warehouse, audit.FILL_TURNOVER, _targets(days).values()),
-        _reporting_overlaps(warehouse, TURNOVER, Period.spanning(days), [ACCOUNTS, RATES]),
-    ):
-        return warehouse.replace_slices(TURNOVER, rows, _targets(days), grouped)
+    with sized_to_group(postings, turnover.LEGS):
+        rows = turnover.account_turnover(postings, accounts, rates, period, rules.open_ended_rates, DAYS_PER_TASK)
+        with (
+            audit.audited_run(warehouse, audit.FILL_TURNOVER, _targets(days).values()),
+            _reporting_overlaps(warehouse, TURNOVER, Period.spanning(days), [ACCOUNTS, RATES]),
+        ):
+            return warehouse.replace_slices(TURNOVER, rows, _targets(days), grouped)
 
 
 def fill_turnover_strictly(warehouse: Warehouse, period: Period | None = None) -> DataFrame:

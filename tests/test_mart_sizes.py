@@ -173,3 +173,31 @@ def test_stored_balances_are_summed_in_bounded_tasks(spark, bank_dir, small_task
     tasks = re.search(r"Exchange hashpartitioning\(account_rk#\w+, (\d+)\)", written_plans[paths[BALANCES.name]])
     assert spark.read.parquet(paths[TURNOVER.name]).count() / int(tasks[1]) <= ROWS_PER_TASK
     assert_matches_sql(result, bank_dir, SQL[name])
+
+
+def assert_summed_in_bounded_tasks(postings: DataFrame, written_plans: dict[str, str]) -> None:
+    """The legs are summed before their shuffle, and that has enough tasks even if no two of them add up."""
+    shuffle = r"Exchange hashpartitioning\(on_date#\w+, account_rk#\w+, (\d+)\).*\n.*partial_sum\(credit_amount"
+    tasks = min(map(int, re.findall(shuffle, "\n".join(written_plans.values()))), default=1)
+    assert 2 * postings.count() / tasks <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "f101_multi_period",
+    ],
+)
+def test_postings_are_summed_in_bounded_tasks(spark, bank_dir, small_tasks, written_plans, name):
+    all_queries()[name](spark, bank_dir)
+    assert_summed_in_bounded_tasks(*read(spark, bank_dir, POSTINGS), written_plans)
+
+
+def test_a_scan_is_split_for_its_groups_only_within_the_block(spark, bank_dir, small_tasks):
+    (postings,) = read(spark, bank_dir, POSTINGS)
+    with settings_for(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        before = spark.conf.getAll
+        with pytest.raises(ZeroDivisionError), sizes.sized_to_group(postings, groups_per_row=2):
+            assert 2 * postings.count() / postings.select("*").rdd.getNumPartitions() <= ROWS_PER_TASK
+            raise ZeroDivisionError
+        assert spark.conf.getAll == before
