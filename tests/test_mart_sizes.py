@@ -203,3 +203,8 @@ def test_a_scan_is_split_for_its_groups_only_within_the_block(spark, bank_dir, s
             assert 2 * postings.count() / postings.select("*").rdd.getNumPartitions() <= ROWS_PER_TASK
             raise ZeroDivisionError
         assert spark.conf.getAll == before
+
+
+def test_postings_are_summed_in_bounded_tasks_without_a_stored_mart(spark, bank_dir, small_tasks, written_plans):
+    all_queries()["account_balance_same_day"](spark, bank_dir)
+    assert_summed_in_bounded_tasks(*read(spark, bank_dir, POSTINGS), written_plans)
