@@ -17,6 +17,7 @@ from bankmart.jobs.screening import accepted_files
 from bankmart.operators.extracts import typed_columns
 from bankmart.operators.merge import upsert
 from bankmart.operators.ordering import count_copies
+from bankmart.operators.sizes import sized_to_group
 from bankmart.plans.runs import reloaded_days
 from bankmart.session import run_together
 from bankmart.sources import audit
@@ -146,5 +147,6 @@ def load_ledger_records(
         return loaded
 
     audit.record(warehouse, *(audit.entry(audit.UPLOAD, table, audit.STARTED) for table in tables))
-    counts = run_together(warehouse.spark, *(partial(load, table) for table in tables))
+    with sized_to_group(records):
+        counts = run_together(warehouse.spark, *(partial(load, table) for table in tables))
     return {table.name: count for table, count in zip(tables, counts)}

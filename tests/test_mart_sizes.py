@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from bankmart.functions.money import moved_compactly
-from bankmart.jobs import close, marts
+from bankmart.jobs import close, loads, marts
 from bankmart.operators import sizes
 from bankmart.plans.balances import changed_balances
 from bankmart.plans.turnover import account_turnover
@@ -22,9 +22,9 @@ from bankmart.queries.defaults import JANUARY, JANUARY_REPORT_DATE, QUARTER, rea
 from bankmart.queries.index import all_queries
 from bankmart.session import settings_for
 from bankmart.sources.warehouse import Dump, Warehouse
-from bankmart.tables import ACCOUNTS, BALANCES, CHART, F101, POSTINGS, RATES, SNAPSHOTS, TURNOVER
+from bankmart.tables import ACCOUNTS, BALANCES, CHART, DELIVERY, F101, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from tests import small_bank
-from tests.helpers import assert_matches_sql, bag, frame, jan, plan_of, write_dump
+from tests.helpers import assert_matches_sql, bag, delivery, frame, jan, plan_of, write_dump
 from tests.test_queries_match_sql import SQL
 
 ROWS_PER_TASK = 4000
@@ -208,3 +208,18 @@ def test_a_scan_is_split_for_its_groups_only_within_the_block(spark, bank_dir, s
 def test_postings_are_summed_in_bounded_tasks_without_a_stored_mart(spark, bank_dir, small_tasks, written_plans):
     all_queries()["account_balance_same_day"](spark, bank_dir)
     assert_summed_in_bounded_tasks(*read(spark, bank_dir, POSTINGS), written_plans)
+
+
+def test_repeated_posting_lines_are_dropped_in_bounded_tasks(warehouse, tmp_path, small_tasks, written_plans):
+    header = "oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount"
+    lines = [f"{jan(9)};{account};1;2.50;2.50" for account in range(3 * ROWS_PER_TASK)]
+    location = write_dump(tmp_path / "delivery", {DELIVERY: delivery(POSTINGS, [header, *lines, *lines[:100]])})
+    assert loads.load_detail_layer(warehouse, location)[POSTINGS.name] == len(lines)
+    tasks = re.search(r"Exchange hashpartitioning\(texts#\w+, (\d+)\)", written_plans[warehouse.path(POSTINGS)])
+    assert len(lines) / int(tasks[1]) <= ROWS_PER_TASK
+
+
+def test_a_close_sums_its_own_months_postings_in_bounded_tasks(spark, bank_dir, small_tasks, written_plans):
+    all_queries()["month_end_close"](spark, bank_dir)
+    (postings,) = read(spark, bank_dir, POSTINGS)
+    assert_summed_in_bounded_tasks(postings.where(JANUARY.holds("oper_date")), written_plans)
