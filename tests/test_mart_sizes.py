@@ -193,6 +193,7 @@ def assert_summed_in_bounded_tasks(postings: DataFrame, written_plans: dict[str,
         "f101_filing_checks",
         "f101_hand_corrections",
         "f101_import_merge",
+        "f101_report",
     ],
 )
 def test_postings_are_summed_in_bounded_tasks(spark, bank_dir, small_tasks, written_plans, name):
