@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bankmart.functions.money import moved_compactly
 from bankmart.jobs.gate import store_unless_clashing
 from bankmart.operators.merge import labelled_union
-from bankmart.operators.sizes import looks_small, sized_to_group, tasks_to_sort
+from bankmart.operators.sizes import looks_small, sized_to_group, sized_to_read, tasks_to_sort
 from bankmart.operators.temporal import grouped_by_days
 from bankmart.periods import ONE_DAY, Period
 from bankmart.plans import balances, runs, turnover
@@ -108,6 +108,7 @@ def fill_balances(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED
         lanes = tasks_to_sort(balances.most_daily_balances(accounts, period) * DAYS_PER_TASK / len(days))
         spans = moved_compactly(spans, lambda rows: grouped_by_days(rows, period, DAYS_PER_TASK, ["account_rk"], lanes))
     with (
+        sized_to_read(opening, moves),
         audit.audited_run(warehouse, audit.FILL_BALANCES, _targets(days).values()),
         _reporting_overlaps(warehouse, BALANCES, period, [ACCOUNTS]),
     ):

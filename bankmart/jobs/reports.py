@@ -13,6 +13,7 @@ from bankmart.jobs.gate import store_unless_clashing
 from bankmart.jobs.loads import upsert_files
 from bankmart.operators.constraints import require_valid
 from bankmart.operators.extracts import parse_lines, violations
+from bankmart.operators.sizes import sized_to_read
 from bankmart.periods import Period, parse_date
 from bankmart.plans import f101
 from bankmart.sources import audit
@@ -31,7 +32,9 @@ def fill_f101(warehouse: Warehouse, report_dates: Sequence[date]) -> int:
     periods = [Period.reported_on(day) for day in report_dates]
     targets = _targets(periods)
     with audit.audited_run(warehouse, audit.FILL_F101, targets.values()):
-        written = warehouse.replace_slices(F101, _trial_balance(warehouse, periods), targets)
+        ledger = _ledger(warehouse, periods)
+        with sized_to_read(*ledger):
+            written = warehouse.replace_slices(F101, _trial_balance(warehouse, ledger, periods), targets)
     stored = warehouse.read(F101).where(F.col("to_date").isin([period.last for period in periods]))
     clashing = f101.with_clash(stored, warehouse.read(CHART)).where("clash").select(*F101.key)
     warehouse.report(f"clashing_keys/{F101.name}", clashing)
@@ -41,7 +44,7 @@ def fill_f101(warehouse: Warehouse, report_dates: Sequence[date]) -> int:
 def fill_f101_strictly(warehouse: Warehouse, report_dates: Sequence[date]) -> DataFrame:
     """Replace the report of each period, unless a ledger account in it has several chart rows."""
     periods = [Period.reported_on(day) for day in report_dates]
-    rows = f101.with_clash(_trial_balance(warehouse, periods), warehouse.read(CHART))
+    rows = f101.with_clash(_trial_balance(warehouse, _ledger(warehouse, periods), periods), warehouse.read(CHART))
     return store_unless_clashing(warehouse, audit.FILL_F101, rows, _targets(periods))
 
 
@@ -93,11 +96,15 @@ def check_f101(warehouse: Warehouse, table: Table = F101, period: Period | None
     return faults.where((F.col("from_date") == period.first) & (F.col("to_date") == period.last))
 
 
-def _trial_balance(warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
+def _ledger(warehouse: Warehouse, periods: Sequence[Period]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The accounts, balances and turnover that the reports of ``periods`` are made from."""
     balances = warehouse.read(BALANCES, {day for period in periods for day in (period.eve, period.last)})
     turnover = warehouse.read(TURNOVER, {day for period in periods for day in period.days()})
-    totals = f101.ledger_totals(warehouse.read(ACCOUNTS), balances, turnover, periods)
-    return f101.trial_balance(totals, warehouse.read(CHART))
+    return warehouse.read(ACCOUNTS), balances, turnover
+
+
+def _trial_balance(warehouse: Warehouse, ledger: Sequence[DataFrame], periods: Sequence[Period]) -> DataFrame:
+    return f101.trial_balance(f101.ledger_totals(*ledger, periods), warehouse.read(CHART))
 
 
 def _targets(periods: Sequence[Period]) -> dict[tuple[date, date], str]:

@@ -229,3 +229,35 @@ def test_a_close_sums_its_own_months_postings_in_bounded_tasks(spark, bank_dir,
     all_queries()["month_end_close"](spark, bank_dir)
     (postings,) = read(spark, bank_dir, POSTINGS)
     assert_summed_in_bounded_tasks(postings.where(JANUARY.holds("oper_date")), written_plans)
+
+
+@pytest.fixture
+def turnover_scans(monkeypatch) -> list[tuple[int, int]]:
+    """The rows and the tasks of each scan of the turnover mart that feeds a write."""
+    scans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        leaves = writer._df.select("*")._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            paths = list(leaf.relation().inputFiles()) if leaf.nodeName().startswith("Scan parquet") else []
+            if any(f"/{TURNOVER.name}/" in name for name in paths):
+                rows = sum(pq.read_metadata(name).num_rows for name in paths)
+                scans.append((rows, leaf.inputRDD().getNumPartitions()))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return scans
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "f101_period_breaks",
+    ],
+)
+def test_stored_turnover_is_read_in_bounded_tasks(spark, bank_dir, small_tasks, turnover_scans, name):
+    with settings_for(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        before = spark.conf.getAll
+        all_queries()[name](spark, bank_dir)
+        assert spark.conf.getAll == before
+    assert max(rows / tasks for rows, tasks in turnover_scans) <= ROWS_PER_TASK
