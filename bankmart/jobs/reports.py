@@ -44,8 +44,10 @@ def fill_f101(warehouse: Warehouse, report_dates: Sequence[date]) -> int:
 def fill_f101_strictly(warehouse: Warehouse, report_dates: Sequence[date]) -> DataFrame:
     """Replace the report of each period, unless a ledger account in it has several chart rows."""
     periods = [Period.reported_on(day) for day in report_dates]
-    rows = f101.with_clash(_trial_balance(warehouse, _ledger(warehouse, periods), periods), warehouse.read(CHART))
-    return store_unless_clashing(warehouse, audit.FILL_F101, rows, _targets(periods))
+    ledger = _ledger(warehouse, periods)
+    with sized_to_read(*ledger):
+        rows = f101.with_clash(_trial_balance(warehouse, ledger, periods), warehouse.read(CHART))
+        return store_unless_clashing(warehouse, audit.FILL_F101, rows, _targets(periods))
 
 
 def export_f101(warehouse: Warehouse, folder: str, report_date: date | str | None = None) -> str:
