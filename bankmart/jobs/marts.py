@@ -70,7 +70,7 @@ def fill_turnover(
     accounts, rates = warehouse.read(ACCOUNTS), warehouse.read(RATES)
     # A join to rates that cannot be broadcast undoes the grouping.
     grouped = period is not None and looks_small(rates)
-    with sized_to_group(postings, turnover.LEGS):
+    with sized_to_group(postings, turnover.LEGS), sized_to_read(accounts):
         rows = turnover.account_turnover(postings, accounts, rates, period, rules.open_ended_rates, DAYS_PER_TASK)
         with (
             audit.audited_run(warehouse, audit.FILL_TURNOVER, _targets(days).values()),

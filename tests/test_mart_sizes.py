@@ -254,6 +254,7 @@ def turnover_scans(monkeypatch) -> list[tuple[int, int]]:
     [
         "f101_period_breaks",
         "f101_strict_key_gate",
+        "marts_resume_after_stop",
     ],
 )
 def test_stored_turnover_is_read_in_bounded_tasks(spark, bank_dir, small_tasks, turnover_scans, name):
@@ -262,3 +263,12 @@ def test_stored_turnover_is_read_in_bounded_tasks(spark, bank_dir, small_tasks,
         all_queries()[name](spark, bank_dir)
         assert spark.conf.getAll == before
     assert max(rows / tasks for rows, tasks in turnover_scans) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("fill", [marts.fill_turnover])
+def test_versions_of_idle_accounts_are_sorted_in_bounded_tasks(spark, tmp_path, small_tasks, written_plans, fill):
+    versions = [(jan(1), jan(31), key, f"40702{key:015}", "А", 34, "810") for key in range(3 * ROWS_PER_TASK)]
+    dump = Dump(spark, write_dump(tmp_path / "dump", small_bank.ROWS | {ACCOUNTS: versions}))
+    fill(Warehouse(spark, str(tmp_path / "bank"), dump), JANUARY)
+    tasks = re.findall(r"Exchange hashpartitioning\(account_rk#\w+, (\d+)\)", "\n".join(written_plans.values()))
+    assert len(versions) / min(map(int, tasks)) <= ROWS_PER_TASK
