@@ -108,7 +108,7 @@ def fill_balances(warehouse: Warehouse, period: Period, rules: Rules = AS_BOOKED
         lanes = tasks_to_sort(balances.most_daily_balances(accounts, period) * DAYS_PER_TASK / len(days))
         spans = moved_compactly(spans, lambda rows: grouped_by_days(rows, period, DAYS_PER_TASK, ["account_rk"], lanes))
     with (
-        sized_to_read(opening, moves),
+        sized_to_read(accounts, opening, moves),
         audit.audited_run(warehouse, audit.FILL_BALANCES, _targets(days).values()),
         _reporting_overlaps(warehouse, BALANCES, period, [ACCOUNTS]),
     ):

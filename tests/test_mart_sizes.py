@@ -265,7 +265,7 @@ def test_stored_turnover_is_read_in_bounded_tasks(spark, bank_dir, small_tasks,
     assert max(rows / tasks for rows, tasks in turnover_scans) <= ROWS_PER_TASK
 
 
-@pytest.mark.parametrize("fill", [marts.fill_turnover])
+@pytest.mark.parametrize("fill", [marts.fill_turnover, marts.fill_balances])
 def test_versions_of_idle_accounts_are_sorted_in_bounded_tasks(spark, tmp_path, small_tasks, written_plans, fill):
     versions = [(jan(1), jan(31), key, f"40702{key:015}", "А", 34, "810") for key in range(3 * ROWS_PER_TASK)]
     dump = Dump(spark, write_dump(tmp_path / "dump", small_bank.ROWS | {ACCOUNTS: versions}))
