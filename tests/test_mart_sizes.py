@@ -258,6 +258,7 @@ def turnover_scans(monkeypatch) -> list[tuple[int, int]]:
         "f101_filing_checks",
         "f101_hand_corrections",
         "f101_import_merge",
+        "f101_report",
     ],
 )
 def test_stored_turnover_is_read_in_bounded_tasks(spark, bank_dir, small_tasks, turnover_scans, name):
